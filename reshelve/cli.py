@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(JOBS.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--data", action="append", required=True, help="an input folder; of several, the first wins")
+        command.add_argument("--data", action="append", required=True, help="input folder; repeat to overlay")
         command.add_argument("--out", required=True, help="the output folder; give it again to resume")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         parameters = inspect.signature(job).parameters
@@ -77,7 +77,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = JOBS[options["job"]]
     taken = {name: value for name, value in settings.items() if name in inspect.signature(job).parameters}
-    result = job(spark, options["data"], **taken)
     with Workspace(spark, options["out"]).publish(f"{options['job']}_result") as out:
-        out.write("result", result)
+        out.write("result", job(spark, options["data"], **taken))
     out.read("result").show()

@@ -52,8 +52,8 @@ def record_body() -> Column:
 def unfit_for_xml() -> Column:
     """Whether any text in the record holds a character that XML 1.0 forbids."""
     subfields = F.flatten(entries("datafields.subfields"))
-    texts = ["leader", "controlfields.tag", "controlfields.value", "datafields.tag", "datafields.ind1", "datafields.ind2"]
-    return F.concat_ws("", *texts, subfields["code"], subfields["value"]).rlike(_FORBIDDEN_IN_XML)
+    labels = ["controlfields.tag", "datafields.tag", "datafields.ind1", "datafields.ind2", subfields["code"]]
+    return F.concat_ws("", "leader", *labels, "controlfields.value", subfields["value"]).rlike(_FORBIDDEN_IN_XML)
 
 
 def fields_tagged(tag: str) -> Column:

@@ -25,7 +25,10 @@ def _text(element: Element) -> str:
     return "".join(element.itertext()) if len(element) else element.text or ""
 
 
-def _parse(document: bytes | None) -> tuple:
+def _parse(document: bytes) -> tuple:
+    if b"\0" in document:
+        # XML forbids this character, but the parser would take it for a sign of UTF-16.
+        return "not well-formed (NUL character)", None, None, None, None
     tree = TreeBuilder()
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
@@ -33,7 +36,7 @@ def _parse(document: bytes | None) -> tuple:
     parser.EndElementHandler = tree.end
     parser.CharacterDataHandler = tree.data
     try:
-        parser.Parse(document or b"", True)
+        parser.Parse(document, True)
     except expat.ExpatError as error:
         return str(error), None, None, None, None
     record = tree.close()
@@ -53,7 +56,7 @@ def _parse(document: bytes | None) -> tuple:
 @F.arrow_udf(PARSED_RECORD)
 def parse_marcxml(documents: pa.Array) -> pa.Array:
     """UTF-8 bytes to a nested record; ``xml_error`` is set instead if they are not a well-formed document."""
-    return pa.array([_parse(document) for document in documents.to_pylist()], _ARROW_TYPE)
+    return pa.array([_parse(document or b"") for document in documents.to_pylist()], _ARROW_TYPE)
 
 
 # The parser travels with each task, so executors need no copy of this package.

@@ -43,7 +43,8 @@ def dispatch_rows(requests: DataFrame, handler_factory: HandlerFactory) -> DataF
     The factory runs once per task, so that is where to log in. An error in the factory fails the task; an error in the
     handler affects only its row. Every action on the result sends the rows again, so write it once.
     """
-    return requests.mapInArrow(partial(_send, handler_factory=handler_factory), StructType([*requests.schema, *OUTCOME]))
+    send = partial(_send, handler_factory=handler_factory)
+    return requests.mapInArrow(send, StructType([*requests.schema, *OUTCOME]))
 
 
 def dispatch_once(

@@ -42,7 +42,7 @@ def _contract_chunks(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[p
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    found = lookup_join(df, labels.toDF(column, "_label"), column)
+    found = lookup_join(df, labels.toDF(column, "_label"), column, stored=True)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -98,7 +98,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             F.col("node").alias("target"), F.struct("target", "hops", "open").alias("onward")
         )
         finished.append(latest.where("not open"))
-        jumped = lookup_join(latest.where("open"), onward, "target", "inner", spread_by="node")
+        jumped = lookup_join(latest.where("open"), onward, "target", "inner", spread_by="node", stored=True)
         hops = F.col("hops") + F.col("onward.hops")
         latest = materialize(jumped.select("node", "onward.target", "onward.open", hops.alias("hops")))
     in_cycles = latest.withColumns({"target": F.lit(None).cast("long"), "hops": F.lit(None).cast("long")})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.operators.joins import lookup_join
-from reshelve.operators.numbering import assign_ids, next_id
+from reshelve.operators.numbering import assign_ids
 from reshelve.operators.screening import live
 
 
@@ -20,15 +20,15 @@ def best_record(id_column: str) -> Column:
 
 def unmapped_records(records: DataFrame, members: DataFrame) -> DataFrame:
     """The ``source`` id, ``fingerprint`` and ``quality`` of live, fingerprinted records that are in no group."""
-    candidates = live(records).dropna(subset="fingerprint").select(F.col("id").alias("source"), "fingerprint", "quality")
-    return candidates.join(members.select("source").distinct(), "source", "left_anti")
+    candidates = live(records).select(F.col("id").alias("source"), "fingerprint", "quality")
+    return candidates.dropna(subset="fingerprint").join(members.select("source").distinct(), "source", "left_anti")
 
 
-def elect_masters(pending: DataFrame, groups: DataFrame) -> DataFrame:
-    """A new group for each pending fingerprint that has none, numbered after the others in fingerprint order."""
+def elect_masters(pending: DataFrame, groups: DataFrame, first_id: int) -> DataFrame:
+    """A new group for each pending fingerprint that has none, numbered from ``first_id`` in fingerprint order."""
     masters = pending.groupBy("fingerprint").agg(best_record("source").alias("master_record"))
     missing = masters.join(groups.select("fingerprint").distinct(), "fingerprint", "left_anti")
-    return assign_ids(missing, ["fingerprint"], next_id(groups)).select("id", "fingerprint", "master_record")
+    return assign_ids(missing, ["fingerprint"], first_id).select("id", "fingerprint", "master_record")
 
 
 def map_to_groups(pending: DataFrame, groups: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def lookup_join(
     how: str = "left",
     *,
     spread_by: str | None = None,
+    stored: bool = False,
     typical_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key.
@@ -59,7 +60,8 @@ def lookup_join(
     Otherwise both sides are shuffled with the hot keys salted. Beyond small inputs, this call therefore runs jobs.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that tells the rows of
-    one key apart; by default all columns are hashed. A stream cannot be sampled, so it brings ``typical_rows``.
+    one key apart; by default all columns are hashed. ``stored`` says that the lookup is a whole written table, so that
+    writing it again would tell nothing. A stream cannot be sampled, so it brings ``typical_rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -68,7 +70,7 @@ def lookup_join(
         raise TypeError(f"The join keys {keys} must have the same types on both sides, so that they hash alike")
 
     small = fits_broadcast(lookup)
-    if not small:
+    if not small and not stored:
         lookup = materialize(lookup)
         small = fits_broadcast(lookup)
     if small:
@@ -80,6 +82,11 @@ def lookup_join(
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
+def rows_with_keys_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``wanted``. If those keys are few, the table is only scanned."""
+    return lookup_join(table, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str, **options) -> DataFrame:
     """Add a true-or-false ``flag``: whether ``column`` is among ``keys``, a single column of distinct values."""
     marked = keys.toDF(column).withColumn(flag, F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.config import NO_ID
+from reshelve.operators.graph import follow_pointers
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.screening import key_counts, reject
 
@@ -45,7 +46,16 @@ def lowest_leads(merges: DataFrame) -> DataFrame:
     return merges.dropna(subset=["lead_id", "sub_id"]).groupBy("sub_id").agg(F.min("lead_id").alias("lead_id"))
 
 
-def remap_merged_ids(df: DataFrame, column: str, merges: DataFrame, out: str, spread_by: str | None = None) -> DataFrame:
+def final_leads(merges: DataFrame) -> DataFrame:
+    """For each ``sub_id``, the ``lead_id`` at the end of its chain and the ``hops`` to it; null in a cycle."""
+    pointers = lowest_leads(merges.where(F.col("lead_id") != F.col("sub_id"))).toDF("node", "target")
+    ends = follow_pointers(pointers).select("node", "target", F.col("hops").cast("int"))
+    return ends.toDF("sub_id", "lead_id", "hops")
+
+
+def remap_merged_ids(
+    df: DataFrame, column: str, merges: DataFrame, out: str, spread_by: str | None = None
+) -> DataFrame:
     """Set ``out`` to the record that ``column`` was merged into, or to ``column`` itself. Only one hop is taken."""
     leads = lowest_leads(merges).toDF(column, "_lead")
     found = lookup_join(df, leads, column, spread_by=spread_by)

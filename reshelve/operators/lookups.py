@@ -26,7 +26,8 @@ def lookup_enrich(
     """Add ``columns``, computed from the worksheet line whose name equals ``key``. A miss gives nulls."""
     comparable = fold_case if ignore_case else F.col
     values = F.struct(*(as_column(value).alias(name) for name, value in columns.items()))
-    first_lines = sheet.groupBy(comparable("name").alias(_KEY)).agg(F.min_by(values, "entry_no").alias("line"))
+    unnumbered_last = F.struct(F.col("entry_no").isNull(), "entry_no")
+    first_lines = sheet.groupBy(comparable("name").alias(_KEY)).agg(F.min_by(values, unnumbered_last).alias("line"))
     return lookup_join(df.withColumn(_KEY, comparable(key)), first_lines.select(_KEY, "line.*"), _KEY).drop(_KEY)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.operators.joins import lookup_join
+from reshelve.operators.joins import flag_matches, lookup_join
+from reshelve.operators.screening import reject
 from reshelve.operators.shaping import union_all
 
 GENERATED_TCN_PREFIX = "AUTO-"
@@ -36,12 +37,14 @@ def match_fingerprints(target: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     leads = elect_leads(pool_fingerprints(target, incoming)).where("has_subs").drop("has_subs")
     matched = lookup_join(incoming, leads, "fingerprint", "inner", spread_by="id")
-    return matched.where(F.col("id") != F.col("lead_id")).withColumnRenamed("id", "sub_id").drop("fingerprint", "quality")
+    subs = matched.where(F.col("id") != F.col("lead_id"))
+    return subs.withColumnRenamed("id", "sub_id").drop("fingerprint", "quality")
 
 
 def select_loadset(records: DataFrame, merges: DataFrame) -> DataFrame:
-    """The records that were not merged away."""
-    return records.join(merges.select(F.col("sub_id").alias("id")), "id", "left_anti")
+    """Refuse the records that were merged away; the accepted ones are the load set."""
+    flagged = flag_matches(records, "id", merges.select("sub_id").distinct(), "_merged", spread_by="id")
+    return reject(flagged, F.col("_merged"), "merged").drop("_merged")
 
 
 def assign_control_numbers(records: DataFrame, used: DataFrame) -> DataFrame:
@@ -76,5 +79,8 @@ def assign_control_numbers(records: DataFrame, used: DataFrame) -> DataFrame:
     kept = F.when(outcome == "kept", F.col("old_id"))
     generated = F.concat_ws("", "_generated", F.repeat(F.lit("+"), F.col("_marks")))
     return named.select(
-        *records.columns, outcome.alias("outcome"), kept.alias("kept_tcn"), F.coalesce(kept, generated).alias("tcn_value")
+        *records.columns,
+        outcome.alias("outcome"),
+        kept.alias("kept_tcn"),
+        F.coalesce(kept, generated).alias("tcn_value"),
     )

@@ -77,7 +77,7 @@ def _pairs_by_subset(subsets: DataFrame) -> DataFrame:
     )
     smallest = listed.where("not is_left").groupBy("subset").agg(F.min(F.struct("size", "id")).alias("partner"))
     similarity = _jaccard(F.col("shared"), F.col("size"), F.col("partner.size"))
-    pairs = listed.where("is_left").join(smallest, "subset")
+    pairs = lookup_join(listed.where("is_left"), smallest, "subset", "inner", spread_by="id")
     return pairs.select("id", F.col("partner.id").alias("match_id"), similarity.alias("similarity"))
 
 
@@ -105,7 +105,7 @@ def _pairs_by_rare_word(ranked: DataFrame, found: DataFrame, longest_short: int,
     shape = ["word", "match_size", "match_at"]
     size, match_size = F.size("words"), F.col("match_size")
     bound = _jaccard(F.least(size - F.col("at"), match_size - F.col("match_at")), size, match_size)
-    promising = probes.join(postings.select(*shape).distinct(), "word").where(
+    promising = lookup_join(probes, postings.select(*shape).distinct(), "word", "inner", spread_by="id").where(
         (bound >= threshold) & (bound > F.col("similarity")) & (F.greatest(size, match_size) > longest_short)
     )
     similarity = _jaccard(F.size(F.array_intersect("words", "match_words")), size, match_size)
@@ -126,9 +126,8 @@ def most_similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> Da
 
     Both sides have a unique ``id`` and ``words``, a sorted list of distinct words without spaces.
     """
-    sides = [left.select(F.lit(True).alias("is_left"), "id", "words"), right.select(F.lit(False).alias("is_left"), "id", "words")]
-    rows = materialize(union_all(sides)).where(F.size("words") > 0)
-    sets = rows.groupBy("is_left", "words").agg(F.min("id").alias("id"))
+    rows = union_all([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
+    sets = materialize(rows.groupBy("is_left", "words").agg(F.min("id").alias("id"))).where(F.size("words") > 0)
 
     longest_short = _longest_short(threshold)
     ranked = materialize(_rarest_first(sets.where(F.size("words") >= _fewest_shared(longest_short + 1, threshold))))
@@ -137,4 +136,4 @@ def most_similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> Da
     best = _best(union_all([found, _pairs_by_rare_word(ranked, found, longest_short, threshold)]), threshold)
 
     best_by_words = sets.where("is_left").join(best, "id").select("words", "match_id", "similarity")
-    return lookup_join(rows.where("is_left"), best_by_words, "words", "inner", spread_by="id").drop("is_left", "words")
+    return lookup_join(left, best_by_words, "words", "inner", spread_by="id").drop("words")

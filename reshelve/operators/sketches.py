@@ -25,7 +25,7 @@ def _bit_positions(key: str) -> list[Column]:
 
 
 def build_bloom_filter(df: DataFrame, key: str) -> DataFrame:
-    """A split-block Bloom filter of the non-null keys, one row per block. A key sets one bit in each word of a block."""
+    """A split-block Bloom filter of the non-null keys, one row per block. A key sets one bit per word."""
     keys = df.select(key).dropna()
     n_blocks = keys.agg(F.approx_count_distinct(key)).first()[0] // KEYS_PER_BLOCK + 1
     words = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in _bit_positions(key)]
@@ -51,5 +51,6 @@ def frequent_values(df: DataFrame, keys: Sequence[str], min_rows: float, out: st
     """
     hashed = df.select(*keys, F.pmod(F.xxhash64(*keys), COUNTING_BUCKETS).alias("_bucket"))
     busy = hashed.groupBy("_bucket").count().where(F.col("count") >= min_rows).select("_bucket")
+    # At most COUNTING_BUCKETS integers, whatever the size of the input.
     suspects = hashed.join(F.broadcast(busy), "_bucket", "left_semi")
     return suspects.groupBy(*keys).agg(F.count("*").alias(out)).where(F.col(out) >= min_rows)

@@ -18,7 +18,8 @@ def closest_entry(texts: DataFrame, column: str, dictionary: DataFrame, max_dist
     compared = lookup_join(texts.withColumn("_length", F.length(column)), by_length, "_length")
     compared = compared.withColumn("distance", F.levenshtein(column, "suggestion", max_distance))
     nearest = F.min(F.when(F.col("distance") >= 0, F.struct("distance", "suggestion"))).alias("nearest")
-    return compared.groupBy(*texts.columns).agg(nearest).select(*texts.columns, "nearest.suggestion", "nearest.distance")
+    decided = compared.groupBy(*texts.columns).agg(nearest)
+    return decided.select(*texts.columns, "nearest.suggestion", "nearest.distance")
 
 
 def _with_one_deletion(texts: DataFrame, block: str, column: str) -> DataFrame:

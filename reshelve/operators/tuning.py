@@ -20,11 +20,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to give every core a scan task. Larger inputs are not shuffled."""
+    """Deal out an input whose few, small files would leave most cores without a scan task. Others are not shuffled."""
     size = source_bytes(df)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return df.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SCAN_BYTES else df
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, size // SMALLEST_TASK_BYTES)
+    if 2 * (size // SMALLEST_SCAN_BYTES + 1) > wanted or 2 * len(df.inputFiles()) > wanted:
+        return df
+    return df.repartition(wanted)
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:

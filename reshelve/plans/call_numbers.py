@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
 from reshelve.functions.text import trim_spaces
-from reshelve.operators.links import drop_orphans, keep_referenced, link_call_numbers, remap_merged_ids
+from reshelve.operators.joins import lookup_join
+from reshelve.operators.links import (
+    children_of,
+    drop_orphans,
+    final_leads,
+    keep_referenced,
+    link_call_numbers,
+    remap_merged_ids,
+)
 from reshelve.operators.numbering import next_id, sort_rows
-from reshelve.operators.screening import accepted, is_accepted
+from reshelve.operators.screening import accepted, is_accepted, live
 from reshelve.operators.shaping import build_dimension, conform_schema
 from reshelve.plans.holdings import screen_holdings
-from reshelve.schemas import CALL_NUMBERS
+from reshelve.schemas import CALL_NUMBERS, RECORD_MERGES
 from reshelve.sources.delivery import Delivery, Folders
+from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Workspace
 
 
@@ -22,7 +31,9 @@ def new_call_numbers(items: DataFrame, record_entries: DataFrame, first_id: int,
     return conform_schema(build_dimension(known, ["label", "record"], constants, first_id), CALL_NUMBERS)
 
 
-def call_numbers_build(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def call_numbers_build(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Build the library's call numbers from its kept holdings. Merges apply first, so merged records share them."""
     data = Delivery(spark, data_dir)
     kept = accepted(screen_holdings(data.table("holdings"), site))
@@ -33,23 +44,53 @@ def call_numbers_build(spark: SparkSession, data_dir: Folders, out_dir: str | No
     return out.read("staged_call_numbers")
 
 
-def call_numbers_link(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def call_numbers_link(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Link each holding to the library's existing call number, and quarantine those that could have several."""
     data = Delivery(spark, data_dir)
-    items = data.table("holdings").select("hseq", F.col("egid").alias("record"), trim_spaces("l_call_num").alias("label"))
+    items = data.table("holdings").select(
+        "hseq", F.col("egid").alias("record"), trim_spaces("l_call_num").alias("label")
+    )
     own = data.table("call_numbers").where(F.col("owning_lib") == site.library)
     status = F.when(F.col("n_matches") == 0, "missing").when(F.col("n_matches") == 1, "linked").otherwise("ambiguous")
     links = link_call_numbers(items, own, spread_by="hseq").withColumn("status", status)
     with Workspace(spark, out_dir).publish("call_numbers_link") as out:
-        out.split("links", links, quarantine=F.col("status") == "ambiguous", otherwise="settled")
+        out.split("links", links, settled=F.col("status") != "ambiguous")
     return out.read("links").select("hseq", "n_matches", "status", "call_number")
 
 
 def orphan_call_numbers_drop(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Move the call numbers that no copy uses to a side table, and return those that stay."""
+    """Write the next call numbers, with those that no copy uses set aside in its quarantine; return those that stay."""
     data = Delivery(spark, data_dir)
     judged = drop_orphans(data.table("call_numbers"), data.table("copies"), "call_number", "n_copies")
     with Workspace(spark, out_dir).publish("orphan_call_numbers_drop") as out:
-        out.split("judged", judged, used=is_accepted(), otherwise="removed")
-        out.write("call_numbers", out.read("judged", "used").select(*CALL_NUMBERS.names, "n_copies"))
-    return out.read("call_numbers").select("id", "label", "record", "owning_lib", "n_copies")
+        out.split("call_numbers", judged, used=is_accepted())
+    return out.read("call_numbers", "used").select("id", "label", "record", "owning_lib", "n_copies")
+
+
+def call_numbers_consolidate(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Move every library's call numbers off merged-away records, and fold repeated call numbers into the oldest.
+
+    Retiring a record would otherwise hide the copies that other libraries have on it, and repeated call numbers make
+    links ambiguous. Merges are followed to the final survivor and apply if that is a live record. Call numbers are
+    repeats if they then agree in a non-null label, record and library. The next call numbers and copies are published
+    together. Returns each call number that was ``moved`` or ``folded``, with the one that its copies now use.
+    """
+    data = Delivery(spark, data_dir)
+    call_numbers, keys = data.table("call_numbers"), ["label", "record", "owning_lib"]
+    with Workspace(spark, out_dir).publish("call_numbers_consolidate") as out:
+        survivors = children_of(final_leads(data.table("record_merges")), "lead_id", live(data.table("record_entries")))
+        moved = call_numbers.withColumn("old_record", F.col("record"))
+        moved = materialize(remap_merged_ids(moved, "old_record", survivors, "record", spread_by="id"))
+        oldest = moved.groupBy(*keys).agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
+        judged = lookup_join(moved, oldest.drop("n"), keys, spread_by="id")
+        judged = judged.withColumn("kept_id", F.coalesce("kept_id", "id"))
+        is_folded = F.col("id") != F.col("kept_id")
+        action = F.when(is_folded, "folded").when(F.col("record") != F.col("old_record"), "moved").alias("action")
+        out.write("changes", judged.select("id", action, "old_record", "record", "kept_id").dropna(subset="action"))
+        out.write("call_numbers", judged.where(~is_folded).select(*CALL_NUMBERS.names))
+
+        folds = out.read("changes").where(is_folded).select("kept_id", "id").toDF(*RECORD_MERGES.names)
+        out.write("copies", remap_merged_ids(data.table("copies"), "call_number", folds, "call_number", spread_by="id"))
+    return out.read("changes")

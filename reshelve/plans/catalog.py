@@ -10,7 +10,7 @@ from reshelve.functions import marc
 from reshelve.operators.matching import assign_control_numbers, match_fingerprints, select_loadset
 from reshelve.operators.records import clean_records, drop_fields, explode_holdings, fingerprint_records, stamp_ids
 from reshelve.operators.screening import REASON, accepted, is_accepted, live, live_keys, status
-from reshelve.operators.shaping import append_aligned, union_all
+from reshelve.operators.shaping import append_aligned, assign_columns, union_all
 from reshelve.operators.tuning import use_all_cores
 from reshelve.plans.exports import keep_refused_payload
 from reshelve.plans.records import catalog_fingerprints, clean_incoming, lengthen_barcodes, renumber
@@ -58,22 +58,22 @@ def dedupe_catalog(out: Draft, data: Delivery, site: Site) -> None:
     """
     record_entries = data.table("record_entries")
     target = out.start(lambda: materialize(catalog_fingerprints(live(record_entries))))
-    judged = clean_records(read_marc_binary(use_all_cores(data.exports("marc"))))
-    out.split("decoded", keep_refused_payload(judged, *RECORD_COLUMNS), clean=is_accepted(), otherwise="quarantine")
+    judged = clean_records(read_marc_binary(data.exports("marc")))
+    out.split("decoded", keep_refused_payload(judged, *RECORD_COLUMNS), clean=is_accepted())
 
     clean = out.read("decoded", "clean").select(*RECORD_KEY, *RECORD_COLUMNS)
     records = describe_and_number(clean, RECORD_KEY, record_entries, site)
     prints = records.select("id", REASON, "fingerprint", "quality")
     out.write("record_merges", match_fingerprints(target.result(), accepted(prints)))
     out.write("new_entries", build_record_entries(records, record_entries, site, keep=RECORD_KEY))
-    out.write("incoming_records", records.select(F.col("id").alias("rec_no"), *RECORD_COLUMNS))
     out.export("records_xml", partial(write_marcxml, records))
     out.write("id_map", records.select(*RECORD_KEY, "old_id", "id"))
     out.split("fingerprints", prints, usable=is_accepted(), otherwise="exceptions")
 
     merges = out.read("record_merges")
     out.export("merge_map_text", partial(write_copy_text, merges, columns=RECORD_MERGES.names))
-    out.export("load_set_xml", partial(write_marcxml, select_loadset(records, merges)))
+    renumbered = select_loadset(records.select("id", *RECORD_COLUMNS), merges).withColumnRenamed("id", "rec_no")
+    out.split("incoming_records", renumbered, load_set=is_accepted(), otherwise="merged_away")
 
 
 def prepare_entries(out: Draft, data: Delivery, site: Site) -> None:
@@ -91,7 +91,7 @@ def load_entries(out: Draft, data: Delivery, site: Site) -> None:
     tables = {"n_before": record_entries, "n_loaded": new_entries, "n_after": out.read("record_entries")}
     rows = union_all(table.select(F.lit(1).alias(name)) for name, table in tables.items())
     counts = rows.agg(*(F.count(name).alias(name) for name in tables))
-    out.write("load_log", counts.select(F.lit(site.library).alias("library"), F.lit(site.run_date).alias("run_date"), "*"))
+    out.write("load_log", assign_columns(counts, {"library": site.library, "run_date": site.run_date}))
 
 
 def extract_items(out: Draft, data: Delivery, site: Site) -> None:
@@ -134,7 +134,9 @@ def catalog_load(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     )
 
 
-def holdings_extract(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def holdings_extract(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Turn the holdings embedded in the incoming records into a flat, numbered bulk-load file with long barcodes."""
     with Workspace(spark, out_dir).publish("holdings_extract") as out:
         extract_items(out, Delivery(spark, data_dir), site)

@@ -8,7 +8,6 @@ from reshelve.functions.text import has_text, trim_spaces, word_set
 from reshelve.operators.graph import cluster_by_shared_keys
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.set_similarity import most_similar_sets
-from reshelve.operators.shaping import union_all
 from reshelve.operators.spelling import within_one_edit
 from reshelve.plans.records import live_catalog
 from reshelve.sources.delivery import Delivery, Folders
@@ -37,8 +36,9 @@ def record_clusters(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """
     data = Delivery(spark, data_dir)
     keys = F.concat(_labelled("isbn", marc.isbns()), _labelled("network", marc.network_numbers()))
-    sides = [live_catalog(data.table("record_entries")), data.table("incoming_records").withColumnRenamed("rec_no", "id")]
-    records = union_all(side.select(F.lit(rank).alias("side"), "id", keys.alias("keys")) for rank, side in enumerate(sides))
+    target = live_catalog(data.table("record_entries")).select(F.lit(0), "id", keys)
+    incoming = data.table("incoming_records").select(F.lit(1), "rec_no", keys)
+    records = target.union(incoming).toDF("side", "id", "keys")
     records = materialize(records.withColumn("node", F.monotonically_increasing_id()))
 
     members = cluster_by_shared_keys(records.drop("keys"), records.select("node", F.explode("keys").alias("key")))
@@ -54,7 +54,7 @@ def record_clusters(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def patron_contact_clusters(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find households and double registrations: patrons that any chain of shared emails or phone numbers connects."""
-    patrons = Delivery(spark, data_dir).table("patrons").dropna(subset="patron_id").withColumnRenamed("patron_id", "node")
+    patrons = Delivery(spark, data_dir).table("patrons").withColumnRenamed("patron_id", "node").dropna(subset="node")
     email = F.when(has_text("email"), F.lower(trim_spaces("email")))
     digits = F.regexp_replace("phone", "[^0-9]+", "")
     phone_without_extension = F.when(F.length(digits) >= 10, F.substring(digits, 1, 10))
@@ -85,7 +85,8 @@ def patron_account_matches(spark: SparkSession, data_dir: Folders) -> DataFrame:
         _full_name("family_name", "first_given_name").alias("account_name"),
         F.explode(F.array_distinct("addresses.post_code")).alias("postal_code"),
     )
-    namesakes = accounts.dropna().groupBy("postal_code", "account_name").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    by_name = accounts.dropna().groupBy("postal_code", "account_name")
+    namesakes = by_name.agg(F.min("id").alias("id"), F.count("*").alias("n"))
 
     keys = ["postal_code", "name"]
     matches = within_one_edit(patrons.select(*keys).distinct(), namesakes, "postal_code", "name", "account_name")

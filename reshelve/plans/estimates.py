@@ -38,7 +38,8 @@ def distinct_keys_estimate(spark: SparkSession, data_dir: Folders) -> DataFrame:
         "est_call_numbers": F.when(has_call_number, F.xxhash64("egid", trim_spaces("l_call_num"))),
     }
     sketches = Delivery(spark, data_dir).table("holdings").groupBy(_location()).agg(
-        F.count("*").alias("n_rows"), *(F.hll_sketch_agg(key, HLL_LOG_REGISTERS).alias(name) for name, key in keys.items())
+        F.count("*").alias("n_rows"),
+        *(F.hll_sketch_agg(key, HLL_LOG_REGISTERS).alias(name) for name, key in keys.items()),
     )
     overall = sketches.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), *(F.hll_union_agg(name) for name in keys))
     both = sketches.select(F.lit("location").alias("scope"), "*").union(overall.select(F.lit("all"), F.lit(""), "*"))
@@ -52,17 +53,18 @@ def price_quantiles_estimate(spark: SparkSession, data_dir: Folders) -> DataFram
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("cents", list(fractions.values()), round(1 / RANK_ERROR))
     summary = prices.groupBy("location").agg(F.count("cents").alias("n_prices"), quantiles.alias("cents"))
-    return summary.where(F.col("n_prices") > 0).select(
-        "location",
-        "n_prices",
-        *((F.col("cents")[at].cast("decimal(10,0)") / 100).cast(MONEY).alias(name) for at, name in enumerate(fractions)),
-    )
+    as_prices = {name: (F.col("cents")[at].cast("decimal") / 100).cast(MONEY) for at, name in enumerate(fractions)}
+    return summary.where(F.col("n_prices") > 0).withColumns(as_prices).drop("cents")
 
 
 def heavy_keys_estimate(spark: SparkSession, data_dir: Folders, share: float = HEAVY_SHARE) -> DataFrame:
-    """Spot catch-all records and placeholder barcodes and call numbers: values in at least ``share`` of the holdings."""
+    """Spot catch-all records and placeholder barcodes and labels: values in at least ``share`` of the holdings."""
     holdings = Delivery(spark, data_dir).table("holdings")
-    keys = {"egid": F.col("egid").cast("string"), "l_barcode": trim_spaces("l_barcode"), "l_call_num": trim_spaces("l_call_num")}
+    keys = {
+        "egid": F.col("egid").cast("string"),
+        "l_barcode": trim_spaces("l_barcode"),
+        "l_call_num": trim_spaces("l_call_num"),
+    }
     values = holdings.withColumns(keys).unpivot([], list(keys), "column_name", "value").dropna()
     return frequent_values(values, values.columns, share * holdings.count(), "est_rows")
 

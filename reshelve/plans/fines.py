@@ -1,15 +1,16 @@
 """The legacy system's outstanding fines. They are reported for staff to act on; nothing is billed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
 from reshelve.functions.barcodes import fine_barcode
-from reshelve.functions.text import compose_note
+from reshelve.functions.text import compose_note, or_empty
 from reshelve.functions.values import money_total, parse_money
 from reshelve.operators.numbering import sort_rows
-from reshelve.operators.screening import accepted
+from reshelve.operators.screening import accepted, status
 from reshelve.plans.holdings import kept_barcodes
+from reshelve.plans.patrons import screen_patrons
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.sources.reports import read_report_csv, report_rejects
@@ -46,13 +47,35 @@ def fines_report(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     return out.read("fines")
 
 
+def _balances(fines: DataFrame, key: Column, amount: str) -> DataFrame:
+    return (
+        fines.withColumn("owed", parse_money(amount))
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("n_fines"),
+            F.count_if(F.col("owed").isNull()).alias("n_unreadable"),
+            money_total("owed").alias("balance"),
+        )
+    )
+
+
 def fine_balances(spark: SparkSession, data_dir: Folders, site: Site = SITE) -> DataFrame:
     """Total the outstanding fines per item barcode, and name the holding if that item migrates."""
     data = Delivery(spark, data_dir)
     fines = build_fines(read_report_csv(data.exports("fines"), FINE_CELLS), site)
-    balances = fines.withColumn("amount", parse_money("amount")).groupBy("barcode").agg(
-        F.count("*").alias("n_fines"),
-        F.count_if(F.col("amount").isNull()).alias("n_unreadable"),
-        money_total("amount").alias("balance"),
-    )
+    balances = _balances(fines, F.col("barcode"), "amount")
     return balances.join(kept_barcodes(data.table("holdings"), site), "barcode", "left")
+
+
+def patron_fine_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Total the outstanding fines per patron, to show how much is owed by people who will not be migrated.
+
+    ``patron_status`` is ``loaded``, the reason why the patron is quarantined, or ``unknown`` if the export has no
+    patron with exactly that card number. Fines that name no patron are totalled under ''.
+    """
+    data = Delivery(spark, data_dir)
+    fines = accepted(read_report_csv(data.exports("fines"), ["PatronId", "OutstandingFine"]))
+    balances = _balances(fines, or_empty("PatronId").alias("patron_barcode"), "OutstandingFine")
+    patrons = screen_patrons(data.table("patrons").select("row_no", "patron_id"), data.table("accounts"))
+    statuses = patrons.select("usrname", status("loaded")).distinct().toDF("patron_barcode", "patron_status")
+    return balances.join(statuses, "patron_barcode", "left").fillna({"patron_status": "unknown"})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reshelve.config import SITE, Site
 from reshelve.functions.text import trim_spaces
 from reshelve.functions.values import bare_amount, money_total, parse_date, parse_money
+from reshelve.operators.joins import lookup_join
 from reshelve.operators.screening import (
     REASON,
     accepted,
@@ -28,6 +29,7 @@ from reshelve.plans.locations import apply_location_map
 from reshelve.schemas import COPIES, HOLDINGS
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.sources.header_csv import read_reject_csv, write_reject_csv
+from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
 
 BLANK_BARCODE = "blank_barcode"
@@ -88,15 +90,19 @@ def parse_holdings(holdings: DataFrame, site: Site) -> DataFrame:
             "bad_date": F.col("create_date").isNull() & (trim_spaces("l_create_date") != "").eqNullSafe(True),
         }
     )
-    return flag_recent(parsed, "create_date", "age_protect", site.protection_rule, site.run_date, site.protection_months)
+    return flag_recent(
+        parsed, "create_date", "age_protect", site.protection_rule, site.run_date, site.protection_months
+    )
 
 
 def write_screened(out: Draft, holdings: DataFrame) -> None:
     """Write screened holdings as the table ``screened``, in the parts ``kept``, ``duplicates`` and ``quarantine``."""
-    out.split("screened", holdings, kept=is_accepted(), duplicates=F.col(REASON) == DUPLICATE, otherwise="quarantine")
+    out.split("screened", holdings, kept=is_accepted(), duplicates=F.col(REASON) == DUPLICATE)
 
 
-def holdings_cleanse(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def holdings_cleanse(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Parse and screen every legacy holding, and say why each dropped one is dropped."""
     holdings = use_all_cores(Delivery(spark, data_dir).table("holdings"))
     with Workspace(spark, out_dir).publish("holdings_cleanse") as out:
@@ -131,6 +137,24 @@ def duplicate_barcode_counts(spark: SparkSession, data_dir: Folders, site: Site
     )
 
 
+def duplicate_barcode_triage(spark: SparkSession, data_dir: Folders, site: Site = SITE) -> DataFrame:
+    """Tell staff what to do with each holding that is quarantined for a repeated barcode.
+
+    Where all rows of a barcode agree in record, label, location, price and date, one item was exported several times:
+    ``keep`` the first row and ``drop`` the others. Otherwise different items share it, and each needs a ``relabel``.
+    """
+    screened = accepted(screen_each(Delivery(spark, data_dir).table("holdings"), site))
+    repeated = lookup_join(screened, duplicate_key_counts(screened, "barcode"), "barcode", "inner", spread_by="hseq")
+    item = F.struct("egid", "label", "legacy_location", "price", "create_date").alias("item")
+    described = materialize(parse_holdings(repeated, site).select("hseq", "barcode", "n_rows", item))
+    verdicts = described.groupBy("barcode").agg(
+        F.min("hseq").alias("first_hseq"), (F.min("item") == F.max("item")).alias("one_item")
+    )
+    action = F.when(~F.col("one_item"), "relabel").when(F.col("hseq") == F.col("first_hseq"), "keep").otherwise("drop")
+    judged = lookup_join(described, verdicts, "barcode", spread_by="hseq")
+    return judged.select("hseq", "barcode", "n_rows", action.alias("action"))
+
+
 def barcode_collisions(spark: SparkSession, data_dir: Folders, site: Site = SITE) -> DataFrame:
     """List each pair of a kept holding and a live copy, of any library, that already has its barcode."""
     data = Delivery(spark, data_dir)

@@ -55,7 +55,8 @@ def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
     lookups = data.table("lookups")
     holdings = screen_holdings(use_all_cores(data.table("holdings")), site)
     holdings = remap_merged_ids(holdings, "egid", data.table("record_merges"), "record", spread_by="hseq")
-    write_screened(out, parse_holdings(map_locations(holdings, lookups), site))
+    holdings = parse_holdings(map_locations(holdings, lookups), site)
+    write_screened(out, holdings.drop("l_barcode", "l_call_num", "l_location", "location_key", "mapped"))
 
     map_keys = worksheet(lookups, "location_map").withColumn("location_key", fold_case("name"))
     out.write("repeated_map_keys", check_unique(map_keys, ["location_key"], ["mapped_to", "shelf"]))
@@ -64,12 +65,13 @@ def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
     first_shelf = first_free_shelf_id(data.shelves(), site)
 
     kept = out.read("screened", "kept")
-    unreadable = kept.where(F.col("bad_price") | F.col("bad_date"))
-    out.write("invalid_values", unreadable.select("hseq", "barcode", "bad_price", "l_price", "bad_date", "l_create_date"))
+    raw_values = kept.select("hseq", "barcode", "bad_price", "l_price", "bad_date", "l_create_date")
+    out.write("invalid_values", raw_values.where(F.col("bad_price") | F.col("bad_date")))
 
     # A shelf that only duplicates stand on is created too: staff will put those items there once they are relabelled.
     names = out.read("screened", "kept", "duplicates").select(F.col("shelf").alias("name")).dropna()
-    shelves = out.start(lambda: build_dimension(names, ["name"], {"owning_lib": site.library}, first_shelf, "location_id"))
+    owner = {"owning_lib": site.library}
+    shelves = out.start(lambda: build_dimension(names, ["name"], owner, first_shelf, "location_id"))
     numbered = out.start(lambda: shift_ids(kept, "hseq", first_copy.result()))
     call_numbers = new_call_numbers(kept, data.table("record_entries"), first_call_number.result(), site)
 
@@ -82,7 +84,7 @@ def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
 
 
 def replace_items(out: Draft, data: Delivery, site: Site) -> None:
-    """Stage: swap the library's copies and shelves for the staged ones, drop the old copies' loans, add call numbers."""
+    """Stage: replace the library's copies and shelves, drop the old copies' loans, and add the call numbers."""
     copies = data.table("copies")
     old_copies = copies.where(F.col("circ_lib") == site.library)
     out.write("copies", replace_scope(copies, data.table("staged_copies"), "circ_lib", site.library))
@@ -173,10 +175,11 @@ def library_purge(spark: SparkSession, data_dir: Folders, out_dir: str | None =
         out.write("copies", outside_scope(copies, "circ_lib", site.library))
         out.write("circulations", cascade_delete(circulations, "target_copy", trial))
         out.write("copy_locations", outside_scope(shelves, "owning_lib", site.library))
+    own_shelves = shelves.where(F.col("owning_lib") == site.library)
     removed = {
         "copies": trial.select("id", "id"),
         "circulations": children_of(circulations.select("id", "target_copy"), "target_copy", trial),
-        "copy_locations": shelves.where(F.col("owning_lib") == site.library).select("entry_no", F.lit(None)),
+        "copy_locations": own_shelves.select(F.coalesce("entry_no", "location_id"), F.lit(None)),
     }
     return union_all(
         ids.toDF("row_id", "copy_id").select(F.lit(table).alias("table_name"), "*") for table, ids in removed.items()
@@ -203,8 +206,8 @@ def _copy_changes(data: Delivery, site: Site) -> DataFrame:
         .when(F.col("new") == F.col("old"), "same")
         .otherwise("update")
     )
-    compared = exported.join(standing, "barcode", "full").withColumns({"action": action, "new": F.coalesce("new", "old")})
-    return compared.select("*", "new.*").drop("new", "old")
+    compared = exported.join(standing, "barcode", "full").withColumn("action", action)
+    return compared.withColumn("new", F.coalesce("new", "old")).select("*", "new.*").drop("new", "old")
 
 
 def _upsert_copies(out: Draft, data: Delivery, site: Site) -> None:
@@ -213,11 +216,12 @@ def _upsert_copies(out: Draft, data: Delivery, site: Site) -> None:
     first_id = next_id(copies)
 
     change = F.struct("action", "copy_id", "price", "circ_modifier").alias("change")
-    trial = lookup_join(
-        copies.where(_in_trial_load(site)), out.read("changes", "existing").select("barcode", change), "barcode", spread_by="id"
-    )
+    changes = out.read("changes", "existing").select("barcode", change)
+    trial = lookup_join(copies.where(_in_trial_load(site)), changes, "barcode", spread_by="id")
     stands = (F.col("id") == F.col("change.copy_id")) & (F.col("change.action") != "retire")
-    updates = {name: F.when(stands, F.col("change")[name]).otherwise(F.col(name)) for name in ("price", "circ_modifier")}
+    updates = {
+        name: F.when(stands, F.col("change")[name]).otherwise(F.col(name)) for name in ("price", "circ_modifier")
+    }
     updated = trial.withColumns({"deleted": ~stands, **updates}).drop("change")
 
     inserts = shift_ids(out.read("changes", "inserts"), "hseq", first_id).withColumn("call_number", F.lit(NO_ID))

@@ -138,7 +138,7 @@ def loan_precheck(spark: SparkSession, data_dir: Folders, site: Site = SITE) ->
 
 
 def _resolve_barcode(requests: DataFrame, column: str, owners: DataFrame, out: str, subject: str) -> DataFrame:
-    """Set ``out`` to the one id that ``owners`` (barcode, id) has for a barcode; refuse if there are none or several."""
+    """Set ``out`` to the one id that ``owners`` (barcode, id) has for a barcode; none or several refuse."""
     sole = F.when(F.min("id") == F.max("id"), F.min("id"))
     ids = key_counts(owners.toDF(column, "id"), column, sole.alias(out))
     found = lookup_join(requests, ids, column, spread_by="rec_no")
@@ -162,10 +162,10 @@ def checkout_live_outcomes(
     on_loan = circulations.where(F.col("checkin_time").isNull()).select("target_copy").distinct()
     requests = flag_matches(_screen_dates(requests), "target_copy", on_loan, "on_loan", spread_by="rec_no")
     requests = reject(requests, F.col("on_loan"), "already_out")
-    judged = _screen_superseded(requests.select(*RECORD_KEY, "barcode", "usr", "target_copy", "lent_on", "due_on", REASON))
+    loans = requests.select(*RECORD_KEY, "barcode", "usr", "target_copy", "lent_on", "due_on", REASON)
 
     with Workspace(spark, out_dir).publish("checkout_live_outcomes") as out:
-        out.split("loans", judged, granted=is_accepted(), otherwise="refused")
+        out.split("loans", _screen_superseded(loans), granted=is_accepted(), otherwise="refused")
         first_id = next_id(circulations)
         granted = out.read("loans", "granted")
         lent = flag_matches(copies, "id", granted.select("target_copy"), "lent", spread_by="id")
@@ -176,8 +176,9 @@ def checkout_live_outcomes(
         started = assign_ids(granted, ["lent_on", *RECORD_KEY], first_id).withColumns(
             {"xact_start": utc_midnight("lent_on"), "due_date": end_of_due_day, "copy_status": F.lit(CHECKED_OUT)}
         )
+        out.write("new_circulations", started)
         out.write("circulations", append_aligned(circulations, started))
-    return union_all([started, out.read("loans", "refused")]).select(
+    return union_all([out.read("new_circulations"), out.read("loans", "refused")]).select(
         *RECORD_KEY,
         status("checked_out"),
         "usr",

@@ -17,7 +17,7 @@ SAMPLE_PER_SHELF = 25
 
 
 def apply_location_map(df: DataFrame, lookups: DataFrame) -> DataFrame:
-    """From ``l_location``, add its ``location_key``, whether it is ``mapped``, and its ``shelf`` and ``circ_modifier``."""
+    """Look up ``l_location``, adding ``location_key``, ``mapped``, ``shelf`` and ``circ_modifier``."""
     keyed = df.withColumn("location_key", location_key("l_location"))
     columns = {"mapped": F.lit(True), "shelf": "shelf", "circ_modifier": "mapped_to"}
     found = lookup_enrich(keyed, worksheet(lookups, "location_map"), "location_key", columns, ignore_case=True)
@@ -40,7 +40,7 @@ def first_free_shelf_id(shelves: DataFrame, site: Site) -> int:
 
 
 def location_counts(holdings: DataFrame) -> DataFrame:
-    """``n_rows`` for each ``l_location`` in its looked-up form. Questions about locations start from this small table."""
+    """``n_rows`` for each ``l_location`` in its looked-up form."""
     return holdings.groupBy(location_key("l_location").alias("l_location")).agg(F.count("*").alias("n_rows"))
 
 

@@ -3,32 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshelve.operators.graph import follow_pointers
 from reshelve.operators.joins import lookup_join
-from reshelve.operators.links import lowest_leads, remap_merged_ids
+from reshelve.operators.links import final_leads, remap_merged_ids
 from reshelve.operators.screening import duplicate_key_counts, key_counts
 from reshelve.plans.items import retire_merged_records
 from reshelve.sources.delivery import Delivery, Folders
+from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Workspace
 
 
-def final_leads(merges: DataFrame) -> DataFrame:
-    """For each ``sub_id``, the ``final_id`` at the end of its chain and the ``hops`` to it; nulls in a cycle."""
-    pointers = lowest_leads(merges.where(F.col("lead_id") != F.col("sub_id"))).toDF("node", "target")
-    return follow_pointers(pointers).select(
-        F.col("node").alias("sub_id"), F.col("target").alias("final_id"), F.col("hops").cast("int")
-    )
-
-
 def merge_map_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Judge each distinct pair of a hand-edited merge map before it moves holdings and retires records."""
     data = Delivery(spark, data_dir)
     pairs = data.table("record_merges").groupBy("lead_id", "sub_id").agg(F.count("*").alias("n_rows"))
     subs = pairs.groupBy(F.col("sub_id").alias("id")).agg(F.count("lead_id").alias("n_leads"))
     # For any id, "deleted" is null unless it is a record, and "n_leads" is null unless it is a sub.
-    facts = data.table("record_entries").join(subs, "id", "full").select("id", F.struct("deleted", "n_leads"))
+    known_ids = data.table("record_entries").join(subs, "id", "full")
+    facts = materialize(known_ids.select("id", F.struct("deleted", "n_leads").alias("facts")))
     for role, other in (("sub", "lead"), ("lead", "sub")):
-        pairs = lookup_join(pairs, facts.toDF(f"{role}_id", role), f"{role}_id", spread_by=f"{other}_id")
+        pairs = lookup_join(pairs, facts.toDF(f"{role}_id", role), f"{role}_id", spread_by=f"{other}_id", stored=True)
     status = (
         F.when(F.col("lead_id").isNull() | F.col("sub_id").isNull(), "incomplete")
         .when(F.col("lead_id") == F.col("sub_id"), "self")
@@ -59,7 +52,8 @@ def merged_records_retire(spark: SparkSession, data_dir: Folders, out_dir: str |
         retire_merged_records(out, data)
     deleted_before = data.table("record_entries").where("deleted").select("id", F.lit(True).alias("before"))
     changed = F.col("deleted") & F.col("before").isNull()
-    return out.read("record_entries").join(deleted_before, "id", "left").select("id", "deleted", changed.alias("changed"))
+    written = out.read("record_entries").join(deleted_before, "id", "left")
+    return written.select("id", "deleted", changed.alias("changed"))
 
 
 def merge_chains_resolve(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -70,8 +64,8 @@ def merge_chains_resolve(spark: SparkSession, data_dir: Folders, out_dir: str |
     data = Delivery(spark, data_dir)
     chains = final_leads(data.table("record_merges"))
     with Workspace(spark, out_dir).publish("merge_chains_resolve") as out:
-        out.write("record_merges", chains.select(F.col("final_id").alias("lead_id"), "sub_id").dropna())
+        out.write("record_merges", chains.select("lead_id", "sub_id").dropna())
     holdings = key_counts(data.table("holdings"), "egid").toDF("sub_id", "n_holdings")
-    status = F.when(F.col("final_id").isNull(), "cycle").otherwise("resolved")
+    status = F.when(F.col("lead_id").isNull(), "cycle").otherwise("resolved")
     counted = chains.join(holdings, "sub_id", "left").fillna({"n_holdings": 0})
-    return counted.select("sub_id", status.alias("status"), "final_id", "hops", "n_holdings")
+    return counted.select("sub_id", status.alias("status"), F.col("lead_id").alias("final_id"), "hops", "n_holdings")

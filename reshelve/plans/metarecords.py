@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from reshelve.config import SITE, Site
 from reshelve.operators.grouping import best_record, elect_masters, map_to_groups, unmapped_records
 from reshelve.operators.joins import lookup_join
+from reshelve.operators.numbering import next_id
 from reshelve.operators.screening import key_counts, live
 from reshelve.operators.shaping import append_aligned, soft_delete, union_all
 from reshelve.sources.delivery import Delivery, Folders
+from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
 
 
 def group_records(out: Draft, data: Delivery) -> None:
     """Stage: write the next groups and memberships, and the memberships that were ``added``."""
     groups, members = data.groups(), data.memberships()
-    pending = unmapped_records(data.table("record_entries"), members)
-    new_groups = elect_masters(pending, groups)
+    first_id = out.start(lambda: next_id(groups))
+    pending = materialize(unmapped_records(data.table("record_entries"), members))
+    new_groups = elect_masters(pending, groups, first_id.result())
     out.write("metarecords", append_aligned(groups, new_groups))
     marked = union_all([groups.withColumn("is_new", F.lit(False)), new_groups.withColumn("is_new", F.lit(True))])
     out.write("added", map_to_groups(pending, marked))
@@ -52,7 +55,8 @@ def metarecord_master_repair(spark: SparkSession, data_dir: Folders, out_dir: st
         )
         action = F.when(F.col("n_members").isNull(), "drop").when(F.col("has_master"), "keep").otherwise("reelect")
         master = F.when(F.col("has_master"), F.col("master_record")).otherwise(F.col("best"))
-        out.write("repairs", groups.join(remaining, "id", "left").withColumns({"action": action, "master_record": master}))
+        judged = groups.join(remaining, "id", "left")
+        out.write("repairs", judged.withColumns({"action": action, "master_record": master}))
         out.write("metarecords", out.read("repairs").where(F.col("action") != "drop").select(*groups.columns))
     return out.read("repairs").fillna({"n_members": 0}).select("id", "action", "master_record", "n_members")
 
@@ -64,20 +68,19 @@ def metarecord_holdings_rollup(spark: SparkSession, data_dir: Folders, site: Sit
     """
     data = Delivery(spark, data_dir)
     elsewhere = live(data.table("copies")).where(F.col("circ_lib") != site.library)
-    records_of = data.table("call_numbers").select(F.col("id").alias("call_number"), F.col("record").alias("source"))
+    copy_counts = elsewhere.groupBy("call_number", "circ_lib").agg(F.count("*").alias("n_copies"))
+    records_of = data.table("call_numbers").select("id", "record").toDF("call_number", "source")
+    live_records = live(data.table("record_entries")).select(F.col("id").alias("source"))
     facts = union_all(
         [
-            live(data.table("record_entries")).select(F.col("id").alias("source"), F.lit(1).alias("n_records")),
-            elsewhere.groupBy("call_number", "circ_lib").agg(F.count("*").alias("n_copies")).join(records_of, "call_number"),
+            live_records.withColumn("n_records", F.lit(1)),
+            copy_counts.join(records_of, "call_number"),
             key_counts(data.table("holdings"), "egid").toDF("source", "n_incoming"),
         ]
     )
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_records", "n_copies", "n_incoming")]
-    # Library numbers are a fixed list of codes, so a record's set of them is small.
-    stock = facts.groupBy("source").agg(*totals, F.collect_set("circ_lib").alias("libraries")).where("n_records > 0")
-    members = lookup_join(data.memberships().withColumnRenamed("metarecord", "id"), stock, "source", "inner")
-    per_library = members.select("*", F.posexplode_outer("libraries").alias("at", "circ_lib"))
-    counted_once = {name: F.when(F.nvl("at", F.lit(0)) == 0, F.col(name)) for name in ("n_records", "n_copies", "n_incoming")}
-    rows = union_all([data.groups().select("id"), per_library.withColumns(counted_once)])
+    stock = facts.groupBy("source", "circ_lib").agg(*totals)
+    members = lookup_join(data.memberships().toDF("id", "source"), live_records, "source", "left_semi")
+    rows = union_all([data.groups().select("id"), lookup_join(members, stock, "source", "inner")])
     rolled_up = rows.groupBy("id").agg(*totals, F.count_distinct("circ_lib").alias("n_libraries"))
     return rolled_up.select("id", "n_records", "n_copies", "n_libraries", "n_incoming")

@@ -64,7 +64,8 @@ def full_migration(
     """
     versions = run_migration(spark, data_dir, out_dir, site, handler_factory=handler_factory)
     users = versions["patron_migration"].read("users").select(F.col("usrname").alias("patron_barcode"))
-    loans = lookup_join(versions["loan_migration"].read("requests"), users, "patron_barcode", "left_semi", spread_by="rec_no")
+    requests = versions["loan_migration"].read("requests")
+    loans = lookup_join(requests, users, "patron_barcode", "left_semi", spread_by="rec_no")
     claims = {"n_loans": loans, "n_fines": versions["fines_report"].read("fines")}
     counts = union_all(rows.select("barcode", F.lit(1).alias(name)) for name, rows in claims.items())
     counts = counts.groupBy("barcode").agg(*(F.count(name).alias(name) for name in claims))

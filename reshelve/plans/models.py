@@ -7,10 +7,11 @@ matching ``predict_`` function. Predictions are rounded, so the order in which p
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.functions import marc
@@ -47,7 +48,8 @@ def _token(kind: str, value: Column) -> Column:
 def _call_number_tokens() -> list[Column]:
     """What a call number says about an item: the collection code that opens it, and the shape of the whole label."""
     label = F.regexp_replace(fold_case(F.trim(or_empty("l_call_num"))), r"\d+", "9")
-    return [_token("collection", F.substring_index(label, " ", 1)), _token("shape", F.regexp_replace(label, r"(?<= )\p{L}+", "A"))]
+    shape = F.regexp_replace(label, r"(?<= )\p{L}+", "A")
+    return [_token("collection", F.substring_index(label, " ", 1)), _token("shape", shape)]
 
 
 def _fit_on_tokens(train: DataFrame, *stages: Estimator) -> PipelineModel:
@@ -89,7 +91,8 @@ def circ_modifier_predict(spark: SparkSession, data_dir: Folders, out_dir: str |
     )
     with Workspace(spark, out_dir).publish("circ_modifier_predict") as out:
         out.export("model", model.save)
-        out.write("predictions", predict_modifiers(holdings, model).select("hseq", "split", "label", "predicted", "confidence"))
+        predicted = predict_modifiers(holdings, model)
+        out.write("predictions", predicted.select("hseq", "split", "label", "predicted", "confidence"))
         report = out.read("predictions").where(_in_split("test")).agg(
             F.count("*").alias("n_test"),
             F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
@@ -122,8 +125,9 @@ def price_impute(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     )
     train = holdings.where(_in_split("train"))
     # Least squares on the weighted means of equal rows has the same solution as on the rows themselves.
-    means = train.groupBy(_price_tokens().alias("tokens")).agg(F.avg(F.log("price")).alias("log_price"), F.count("*").alias("n"))
-    model = _fit_on_tokens(materialize(means), LinearRegression(labelCol="log_price", weightCol="n", regParam=0.01, solver="normal"))
+    alike = train.groupBy(_price_tokens().alias("tokens"))
+    means = materialize(alike.agg(F.avg(F.log("price")).alias("log_price"), F.count("*").alias("n")))
+    model = _fit_on_tokens(means, LinearRegression(labelCol="log_price", weightCol="n", regParam=0.01, solver="normal"))
     with Workspace(spark, out_dir).publish("price_impute") as out:
         out.export("model", model.save)
         out.write("predictions", predict_prices(holdings, model).select("hseq", "split", "price", "predicted"))
@@ -163,14 +167,11 @@ def predict_merges(pairs: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _ranking_report(scored: DataFrame) -> DataFrame:
-    """The chance that a true pair outscores a false one. Scores are rounded, so the window holds few rows."""
-    levels = scored.groupBy("score").agg(F.count_if("label").alias("true"), F.count_if(~F.col("label")).alias("false"))
-    beaten = F.sum("false").over(Window.orderBy("score")) - F.col("false") / 2
-    return levels.withColumn("wins", F.col("true") * beaten).agg(
-        F.sum("true").alias("n_true"),
-        F.sum("false").alias("n_false"),
-        F.try_divide(F.try_divide(F.sum("wins"), F.sum("true")), F.sum("false")).alias("area_under_roc"),
-    )
+    """The chance that a true pair outscores a false one; null unless there are pairs of both kinds."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="merged", numBins=0)
+    area = evaluator.evaluate(scored.withColumn("merged", F.col("label").cast("double")))
+    counts = scored.agg(F.count_if("label").alias("n_true"), F.count_if(~F.col("label")).alias("n_false"))
+    return counts.withColumn("area_under_roc", F.when(F.least("n_true", "n_false") > 0, area))
 
 
 def merge_pair_score(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -182,17 +183,19 @@ def merge_pair_score(spark: SparkSession, data_dir: Folders, out_dir: str | None
     printed = data.table("record_entries").where(F.col("fingerprint") != "").select("id", "fingerprint", "marc")
     oldest = printed.groupBy("fingerprint").agg(F.min("id").alias("lead_id"), F.max("id").alias("newest"))
     shared = oldest.where(F.col("newest") > F.col("lead_id")).drop("newest")
-    records = materialize(record_traits(lookup_join(printed, shared, "fingerprint", "inner", spread_by="id").drop("fingerprint")))
+    in_groups = lookup_join(printed, shared, "fingerprint", "inner", spread_by="id")
+    records = materialize(record_traits(in_groups.select(F.col("id").alias("sub_id"), "lead_id", "marc")))
 
-    is_lead = F.col("id") == F.col("lead_id")
+    is_lead = F.col("sub_id") == F.col("lead_id")
     leads = records.where(is_lead).select("lead_id", F.col("traits").alias("lead_traits"))
-    pairs = lookup_join(records.where(~is_lead), leads, "lead_id", "inner", spread_by="id").withColumnRenamed("id", "sub_id")
+    pairs = lookup_join(records.where(~is_lead), leads, "lead_id", "inner", spread_by="sub_id")
     decided = data.table("record_merges").distinct().withColumn("label", F.lit(True))
     pairs = pairs.join(decided, ["lead_id", "sub_id"], "left").fillna({"label": False})
     pairs = pairs.withColumn("split", _split("sub_id", PAIRS_TEST_STEP))
 
-    train = _with_agreements(pairs.where(_in_split("train"))).groupBy("agreements", F.col("label").cast("int").alias("merged")).count()
-    train = materialize(train).withColumn("features", array_to_vector(F.col("agreements")))
+    examples = _with_agreements(pairs.where(_in_split("train")))
+    patterns = examples.groupBy("agreements", F.col("label").cast("int").alias("merged")).count()
+    train = materialize(patterns).withColumn("features", array_to_vector(F.col("agreements")))
     learner = LogisticRegression(labelCol="merged", weightCol="count", regParam=0.01, maxIter=25)
     model = Pipeline(stages=[] if train.isEmpty() else [learner]).fit(train)
     with Workspace(spark, out_dir).publish("merge_pair_score") as out:

@@ -27,7 +27,7 @@ def clean_incoming(data: Delivery) -> DataFrame:
 
 
 def renumber(records: DataFrame, order_by: list[str], record_entries: DataFrame, site: Site) -> DataFrame:
-    """Give records consecutive ids from the site's first record id, or from above the target's ids if that is higher."""
+    """Give records consecutive ids, starting at the site's first record id or above the target's ids."""
     return assign_ids(records, order_by, max(site.first_record_id, next_id(record_entries)))
 
 
@@ -51,11 +51,14 @@ def lengthen_barcodes(records: DataFrame, site: Site) -> DataFrame:
 def records_clean(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Clean the incoming records unattended: drop empty content and quarantine records that cannot be loaded."""
     with Workspace(spark, out_dir).publish("records_clean") as out:
-        out.split("records", clean_incoming(Delivery(spark, data_dir)), clean=is_accepted(), otherwise="quarantine")
-    return out.read("records").select("rec_no", status(), F.when(is_accepted(), marc.record_body()).alias("body"))
+        out.split("incoming_records", clean_incoming(Delivery(spark, data_dir)), clean=is_accepted())
+    body = F.when(is_accepted(), marc.record_body())
+    return out.read("incoming_records").select("rec_no", status(), body.alias("body"))
 
 
-def records_renumber(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def records_renumber(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Give clean records consecutive target ids in delivery order, stamp them in, and keep the old-to-new map."""
     data = Delivery(spark, data_dir)
     clean = accepted(clean_incoming(data)).withColumn("old_id", marc.control_number())
@@ -75,7 +78,9 @@ def records_fingerprint(spark: SparkSession, data_dir: Folders, out_dir: str | N
     return out.read("fingerprints").select("rec_no", status(), "fingerprint", "quality")
 
 
-def local_fields_strip(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def local_fields_strip(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Remove holdings and local notes from the incoming records before they enter the shared catalogue."""
     n_fields = F.size(marc.entries("datafields"))
     records = use_all_cores(Delivery(spark, data_dir).table("incoming_records")).withColumn("n_before", n_fields)
@@ -96,7 +101,10 @@ def holding_barcodes_rewrite(
 
     fields = rewritten.select("rec_no", F.posexplode(F.arrays_zip("before", "datafields")).alias("field_at", "field"))
     holdings = fields.where(F.col("field.before.tag") == site.holding_tag).select(
-        "rec_no", "field_at", F.col("field.before.subfields").alias("old"), F.col("field.datafields.subfields").alias("new")
+        "rec_no",
+        "field_at",
+        F.col("field.before.subfields").alias("old"),
+        F.col("field.datafields.subfields").alias("new"),
     )
     subfields = holdings.select("rec_no", "field_at", F.posexplode(F.arrays_zip("old", "new")).alias("at", "subfield"))
     changes = subfields.where(F.col("subfield.old.code") == dict(site.holding_subfields)["l_barcode"]).select(
@@ -118,8 +126,8 @@ def tcn_assign(spark: SparkSession, data_dir: Folders, out_dir: str | None = Non
     record_entries = data.table("record_entries")
     with Workspace(spark, out_dir).publish("tcn_assign") as out:
         out.write("used_control_numbers", live_keys(record_entries, "tcn_value"))
-        candidates = accepted(clean_incoming(data)).select("rec_no", marc.control_number().alias("old_id"))
-        numbered = renumber(materialize(candidates), ["rec_no"], record_entries, site)
+        out.write("candidates", accepted(clean_incoming(data)).select("rec_no", marc.control_number().alias("old_id")))
+    numbered = renumber(out.read("candidates"), ["rec_no"], record_entries, site)
     assigned = assign_control_numbers(numbered, out.read("used_control_numbers"))
     return assigned.select("rec_no", "id", "outcome", "kept_tcn", "tcn_value")
 
@@ -156,12 +164,15 @@ def fingerprint_pool_sort(
         incoming = accepted(renumber(materialize(prints), ["rec_no"], record_entries, site))
         order = [F.desc("fingerprint"), F.desc("id")]
         pool = assign_ids(pool_fingerprints(target.result(), incoming), order, name="position")
+        out.write("pool", pool.select("position", "origin", "id", "fingerprint", "quality"))
         columns = ["fingerprint", "id", "quality", "origin"]
         out.export("pool_text", partial(write_copy_text, sort_rows(pool, ["position"]), columns=columns))
-    return pool.select("position", "origin", "id", "fingerprint", "quality")
+    return out.read("pool")
 
 
-def fingerprint_match(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
+def fingerprint_match(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+) -> DataFrame:
     """Find the incoming records that duplicate a live target record or each other, and choose each one's lead.
 
     Writes the merge map and the load set, which is the clean records that remain.
@@ -176,5 +187,5 @@ def fingerprint_match(spark: SparkSession, data_dir: Folders, out_dir: str | Non
         merges = out.read("record_merges")
         out.export("merge_map_text", partial(write_copy_text, merges, columns=RECORD_MERGES.names))
         stamped = stamp_ids(records, *marc.NEW_ID_FIELD).select("id", "rec_no", *RECORD_COLUMNS)
-        out.write("load_set", select_loadset(stamped, merges))
+        out.write("load_set", accepted(select_loadset(stamped, merges)))
     return merges

@@ -1,12 +1,6 @@
 -- The fines of each barcode, and the kept holding that has it.
--- Uses: fines_report, holdings_cleanse
-WITH valued AS (
-    SELECT barcode, trim(replace(replace(amount, ',', ''), 'p$', ''), ' ') AS bare,
-           CASE WHEN regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-                THEN try_cast(round(try_cast(bare AS DECIMAL(38, 18)), 2) AS DECIMAL(8, 2)) END AS owed
-    FROM fines_report
-)
+-- Uses: valued_fines, holdings_cleanse
 SELECT barcode, count(*) AS n_fines, count(*) - count(owed) AS n_unreadable,
        coalesce(sum(owed), 0)::DECIMAL(18, 2) AS balance, hseq
-FROM valued LEFT JOIN (FROM holdings_cleanse WHERE status = 'kept') USING (barcode)
+FROM valued_fines LEFT JOIN (FROM holdings_cleanse WHERE status = 'kept') USING (barcode)
 GROUP BY barcode, hseq

@@ -6,7 +6,8 @@ WITH masters AS (
 ), all_groups AS (
     SELECT id, fingerprint, master_record, false AS is_new FROM metarecords
     UNION ALL
-    SELECT (SELECT coalesce(max(id), 0) FROM metarecords) + row_number() OVER (ORDER BY fingerprint), fingerprint, id, true
+    SELECT (SELECT coalesce(max(id), 0) FROM metarecords) + row_number() OVER (ORDER BY fingerprint),
+           fingerprint, id, true
     FROM masters
 )
 SELECT g.id AS metarecord, p.id AS source, fingerprint, g.master_record, g.is_new

@@ -7,6 +7,6 @@ WITH named AS (
 )
 SELECT file_name, rec_no, kind, cell,
        coalesce(if(kind = 'fines', replace(cell['CopyID'], ' ', ''), cell['CopyID']), '') AS item,
-       if(starts_with(item, '33577'), item,
-          printf('33577%09d', coalesce(try_cast(regexp_extract(item, '^[\s\v]*([+-]?\d+)', 1) AS HUGEINT), 0))) AS long_form
+       coalesce(try_cast(regexp_extract(item, '^[\s\v]*([+-]?\d+)', 1) AS HUGEINT), 0) AS item_number,
+       if(starts_with(item, '33577'), item, printf('33577%09d', item_number)) AS long_form
 FROM named JOIN report_lines USING (file_name, rec_no)

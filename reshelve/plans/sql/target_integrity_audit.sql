@@ -21,4 +21,6 @@ WITH links (reference, row_id, missing_id, parent) AS (
     UNION SELECT 'card of ' || id, unnest([c.id FOR c IN cards]) FROM accounts
     UNION SELECT 'address of ' || id, unnest([a.id FOR a IN addresses]) FROM accounts
 )
-SELECT reference, row_id, missing_id FROM links ANTI JOIN parents USING (parent, missing_id) WHERE missing_id IS NOT NULL
+SELECT reference, row_id, missing_id
+FROM links ANTI JOIN parents USING (parent, missing_id)
+WHERE missing_id IS NOT NULL

@@ -1,7 +1,5 @@
 """What the delimited formats share: splitting at commas, unquoting, and binding cells to a schema by position."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -29,15 +27,13 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def bind_by_position(
-    records: DataFrame, schema: StructType, text_of: Callable[[Column], Column], padded_numbers: bool
-) -> DataFrame:
+def bind_by_position(records: DataFrame, schema: StructType, padded_numbers: bool) -> DataFrame:
     """Turn the list ``cells`` into the typed columns of a schema.
 
     A record with an unreadable integer is refused as ``bad_id``, one with any other unreadable value as ``bad_value``.
     Refused records keep their ``line`` and have no values.
     """
-    named = records.withColumns({name: text_of(F.get("cells", at)) for at, name in enumerate(schema.names)})
+    named = records.withColumns({name: F.get("cells", at) for at, name in enumerate(schema.names)})
     for field in (field for field in schema if field.dataType != TEXT):
         text = trim_spaces(field.name) if padded_numbers else F.col(field.name)
         integral = isinstance(field.dataType, IntegralType)

@@ -35,7 +35,7 @@ def read_copy_text(lines: DataFrame, schema: StructType, skip_lines: int = 0) ->
     cells = F.when(line.contains("\\"), F.transform(raw, _unescape)).otherwise(raw)
     split = compute_once(lines.where(F.col("rec_no") > skip_lines), "cells", cells)
     split = reject(split, F.size("cells") != len(schema), "cell_count")
-    return bind_by_position(split, schema, lambda cell: cell, padded_numbers=False)
+    return bind_by_position(split, schema, padded_numbers=False)
 
 
 def database_text(field: StructField) -> Column:
@@ -55,6 +55,7 @@ def write_copy_text(df: DataFrame, path: str, columns: Sequence[str] | None = No
 
     def cell(field: StructField) -> Column:
         text = database_text(field)
-        return F.coalesce(text if isinstance(field.dataType, NumericType) else replace_literals(text, escapes), F.lit(NULL))
+        escaped = text if isinstance(field.dataType, NumericType) else replace_literals(text, escapes)
+        return F.coalesce(escaped, F.lit(NULL))
 
     df.select(F.concat_ws("\t", *(cell(df.schema[name]) for name in columns or df.columns))).write.text(path)

@@ -13,6 +13,7 @@ from reshelve.operators.shaping import conform_schema, union_all
 from reshelve.schemas import COPY_LOCATIONS, EXPORT_RECORDS, PATRON_FILE, TABLES
 from reshelve.sources import raw_files
 from reshelve.storage import files
+from reshelve.storage.workspace import PART, QUARANTINE
 
 Folders = str | Sequence[str]
 
@@ -20,9 +21,12 @@ RAW_READERS = {
     "fines": raw_files.read_lines,
     "holdings": raw_files.read_lines,
     "loans": raw_files.read_lines,
+    "location_map": raw_files.read_lines,
     "marc": raw_files.read_binary_records,
     "marcxml": raw_files.read_xml_records,
+    "merges": raw_files.read_lines,
     "patrons": partial(raw_files.read_csv_records, width=len(PATRON_FILE)),
+    "profile_map": raw_files.read_lines,
 }
 # A stream takes up a backlog in batches of at most this size per core.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -51,9 +55,13 @@ class Delivery:
     def has(self, name: str) -> bool:
         return self._find(f"{name}.parquet") is not None
 
+    def has_files(self, kind: str) -> bool:
+        return self._find(f"exports/{kind}") is not None
+
     def table(self, name: str) -> DataFrame:
-        """A table, read with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(self._table_path(name))
+        """A table, read with its declared schema and without the rows that an earlier job quarantined."""
+        rows = self.spark.read.schema(TABLES[name]).parquet(self._table_path(name))
+        return rows.where(F.col(PART) != QUARANTINE).drop(PART) if PART in rows.columns else rows
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and will get."""
@@ -75,7 +83,7 @@ class Delivery:
         return union_all(parts)
 
     def shelves(self) -> DataFrame:
-        """The target's shelves: a table of their own once a job has published one, before that a list in ``lookups``."""
+        """The target's shelves: a table of their own once published, before that a list in ``lookups``."""
         if self.has("copy_locations"):
             return self.table("copy_locations")
         return worksheet(self.table("lookups"), "copy_location").select(*COPY_LOCATIONS.names)

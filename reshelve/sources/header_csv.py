@@ -28,9 +28,10 @@ def has_cells(record: Column, width: int) -> Column:
 
 def read_header_csv(records: DataFrame, schema: StructType) -> DataFrame:
     """Type the records after each file's header by position. One that does not fit is refused as ``malformed``."""
-    split = compute_once(records.where(F.col("rec_no") > 1), "cells", csv_cells(or_empty("line")))
+    cells = F.transform(csv_cells(or_empty("line")), lambda cell: F.when(cell != "", unquote(cell)))
+    split = compute_once(records.where(F.col("rec_no") > 1), "cells", cells)
     split = reject(split, ~F.array_size("cells").eqNullSafe(len(schema)), "malformed")
-    return bind_by_position(split, schema, lambda cell: F.when(cell != "", unquote(cell)), padded_numbers=True)
+    return bind_by_position(split, schema, padded_numbers=True)
 
 
 def write_reject_csv(df: DataFrame, path: str) -> None:

@@ -1,13 +1,23 @@
-"""Binary MARC (ISO 2709) in the MARC-8 character set, decoded with column expressions."""
+"""Binary MARC (ISO 2709) in the MARC-8 character set.
 
-from pyspark.sql import Column, DataFrame
+A record is cut up by its own directory. That is done in Arrow batches, which is several times faster than the same
+walk written with Spark's higher-order functions.
+"""
+
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from reshelve.operators.screening import REASON, is_accepted, reject
-from reshelve.operators.tuning import compute_once
+from reshelve.operators.tuning import compute_once, use_all_cores
+from reshelve.schemas import CONTROL_FIELDS, DATA_FIELDS, TEXT, columns
 
 RECORD_END = "\x1d"
-LEADER_BYTES = 24
+SUBFIELD_START = "\x1f"
 
 # The MARC-8 bytes beyond ASCII that can be decoded: special Latin letters, and marks that precede their base letter.
 LETTERS = {0xA1: "Ł", 0xA2: "Ø", 0xA5: "Æ", 0xB1: "ł", 0xB2: "ø", 0xB5: "æ"}
@@ -23,76 +33,58 @@ COMBINING_MARKS = {
 }
 
 _CHARACTERS = LETTERS | COMBINING_MARKS
-_KNOWN_BYTES = "".join(map(chr, _CHARACTERS))
-_MARK_BYTES = "".join(map(chr, COMBINING_MARKS))
-_UNDECODABLE = rf"[^\x00-\x1A\x1C-\x7F{_KNOWN_BYTES}]"
-
-# 1D ends a record, 1E the directory and each field, and 1F starts a subfield.
-_DIRECTORY = r"(?s)\A(?:.{3}\d{9})*+\x1E\z"
-_CONTROL_FIELD = r"\A[^\x1D\x1E]*+\x1E\z"
-_DATA_FIELD = r"\A[^\x1D-\x1F]{2}(?:\x1F[^\x1D-\x1F]++)*+\x1E\z"
-
-
-def _bytes_at(offset: Column | int, length: Column | int) -> Column:
-    """A stretch of the payload as text with one character per byte."""
-    return F.decode(F.substring("payload", offset + 1, length), "ISO-8859-1")
-
-
-def _leader_number(offset: int) -> Column:
-    digits = _bytes_at(offset, 5)
-    return F.when(digits.rlike(r"\A\d{5}\z"), digits.try_cast("int"))
+_UNDECODABLE = re.compile(rf"[^\x00-\x1a\x1c-\x7f{''.join(map(chr, _CHARACTERS))}]")
+_MARKS_THEN_BASE = re.compile(f"([{''.join(map(chr, COMBINING_MARKS))}]++)(.?)", re.DOTALL)
 
+# The layout, over text with one character per byte. 1E ends the directory and each field.
+_FRAME = re.compile(r"(?P<leader>(?P<length>[0-9]{5}).{7}(?P<start>[0-9]{5}).{7}).*\x1d", re.DOTALL)
+_DIRECTORY = re.compile(r"(?:.{3}[0-9]{9})*\x1e", re.DOTALL)
+_ENTRY = re.compile("(.{3})(.{4})(.{5})", re.DOTALL)
+_CONTROL_FIELD = re.compile(r"[^\x1d\x1e]*\x1e")
+_DATA_FIELD = re.compile(r"[^\x1d-\x1f]{2}(?:\x1f[^\x1d-\x1f]++)*\x1e")
 
-def _to_unicode(text: Column, reorder: bool = False) -> Column:
-    """Decode MARC-8. With ``reorder``, marks move behind their base letter, where Unicode has them."""
-    ordered = F.regexp_replace(text, f"(?s)([{_MARK_BYTES}]++)(.?)", "$2$1") if reorder else text
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text).otherwise(F.translate(ordered, _KNOWN_BYTES, "".join(_CHARACTERS.values())))
+_DECODED = columns(reason=TEXT, leader=TEXT, controlfields=CONTROL_FIELDS, datafields=DATA_FIELDS)
+_ARROW_TYPE = to_arrow_type(_DECODED)
+_BROKEN_LAYOUT = ("structure", None, None, None)
+_UNKNOWN_BYTES = ("encoding", None, None, None)
 
 
-def _raw_fields() -> Column:
-    """The ``tag`` and ``data`` of each directory entry; null unless leader, directory and terminator agree."""
-    data_start = F.col("data_start")
-    directory = _bytes_at(LEADER_BYTES, data_start - LEADER_BYTES)
-    framed = (
-        (_leader_number(0) == F.length("payload"))
-        & (F.substring("payload", -1, 1) == F.lit(RECORD_END.encode()))
-        & directory.rlike(_DIRECTORY)
-    )
+def _label(text: str) -> str:
+    return text if text.isascii() else text.translate(_CHARACTERS)
 
-    def field(entry: Column) -> Column:
-        length, offset = F.substring(entry, 4, 4).cast("int"), F.substring(entry, 8, 5).cast("int")
-        return F.struct(F.substring(entry, 1, 3).alias("tag"), _bytes_at(data_start + offset, length).alias("data"))
 
-    return F.when(framed, F.transform(F.regexp_extract_all(directory, F.lit("(?s).{12}"), 0), field))
+def _value(text: str) -> str:
+    """Decode a value, moving each mark behind its base letter, where Unicode has it."""
+    return text if text.isascii() else _label(_MARKS_THEN_BASE.sub(r"\2\1", text))
 
 
-def _is_control(field: Column) -> Column:
-    return field["tag"].startswith("00")
+def _decode(payload: bytes | None) -> tuple:
+    record = (payload or b"").decode("latin-1")
+    frame = _FRAME.fullmatch(record)
+    if not frame or int(frame["length"]) != len(record):
+        return _BROKEN_LAYOUT
+    directory, data = record[frame.end("leader") : int(frame["start"])], record[int(frame["start"]) :]
+    if not _DIRECTORY.fullmatch(directory):
+        return _BROKEN_LAYOUT
 
+    controlfields, datafields = [], []
+    for tag, length, offset in _ENTRY.findall(directory):
+        field = data[int(offset) : int(offset) + int(length)]
+        if not (_CONTROL_FIELD if tag.startswith("00") else _DATA_FIELD).fullmatch(field):
+            return _BROKEN_LAYOUT
+        if tag.startswith("00"):
+            controlfields.append((_label(tag), _value(field[:-1])))
+        else:
+            indicators, *parts = field[:-1].split(SUBFIELD_START)
+            subfields = [(_label(part[0]), _value(part[1:])) for part in parts]
+            datafields.append((_label(tag), *_label(indicators), subfields))
+    return _UNKNOWN_BYTES if _UNDECODABLE.search(record) else (None, _label(frame["leader"]), controlfields, datafields)
 
-def _is_whole(field: Column) -> Column:
-    return F.when(_is_control(field), field["data"].rlike(_CONTROL_FIELD)).otherwise(field["data"].rlike(_DATA_FIELD))
 
-
-def _control_field(field: Column) -> Column:
-    value = F.left(field["data"], F.length(field["data"]) - 1)
-    return F.struct(_to_unicode(field["tag"]).alias("tag"), _to_unicode(value, reorder=True).alias("value"))
-
-
-def _subfield(text: Column) -> Column:
-    code, value = F.substring(text, 1, 1), F.substr(text, F.lit(2))
-    return F.struct(_to_unicode(code).alias("code"), _to_unicode(value, reorder=True).alias("value"))
-
-
-def _data_field(field: Column) -> Column:
-    subfields = F.regexp_extract_all(field["data"], F.lit(r"\x1F([^\x1E\x1F]++)"))
-    return F.struct(
-        _to_unicode(field["tag"]).alias("tag"),
-        _to_unicode(F.substring(field["data"], 1, 1)).alias("ind1"),
-        _to_unicode(F.substring(field["data"], 2, 1)).alias("ind2"),
-        F.transform(subfields, _subfield).alias("subfields"),
-    )
+@F.arrow_udf(_DECODED)
+def decode_marc(payloads: pa.Array) -> pa.Array:
+    """A record's bytes to its nested Unicode form, or to the ``reason`` why they cannot be decoded."""
+    return pa.array([_decode(payload) for payload in payloads.to_pylist()], _ARROW_TYPE)
 
 
 def read_marc_binary(records: DataFrame) -> DataFrame:
@@ -101,14 +93,9 @@ def read_marc_binary(records: DataFrame) -> DataFrame:
     A record is refused as ``structure`` if it breaks the layout, and as ``encoding`` if it escapes to another script or
     holds an unknown byte. Guessing would put wrong text into a shared catalogue.
     """
-    cut = compute_once(records.withColumn("data_start", _leader_number(12)), "fields", _raw_fields())
-    judged = reject(cut, F.col("fields").isNull() | ~F.forall("fields", _is_whole), "structure")
-    judged = reject(judged, F.decode("payload", "ISO-8859-1").rlike(_UNDECODABLE), "encoding")
-    fields = F.when(is_accepted(), F.col("fields"))
-    return judged.select(
-        *records.columns,
-        REASON,
-        F.when(is_accepted(), _to_unicode(_bytes_at(0, LEADER_BYTES))).alias("leader"),
-        F.transform(F.filter(fields, _is_control), _control_field).alias("controlfields"),
-        F.transform(F.filter(fields, lambda field: ~_is_control(field)), _data_field).alias("datafields"),
-    )
+    decoded = compute_once(use_all_cores(records), "_decoded", decode_marc("payload"))
+    return decoded.select(*records.columns, "_decoded.*")
+
+
+# The decoder travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,7 @@ from reshelve.functions.text import or_empty
 from reshelve.functions.xml_parser import parse_marcxml
 from reshelve.operators.screening import REASON, reject
 from reshelve.operators.tuning import compute_once, use_all_cores
+from reshelve.storage.files import fill_empty_output
 
 _RECORD_START = "<record"
 _XML_OPTIONS = {"rowTag": "record", "indent": ""}
@@ -86,3 +87,4 @@ def write_marcxml(records: DataFrame, path: str, id_column: str = "id") -> None:
     """Write records as UTF-8 collection files. They must hold no character that XML forbids."""
     elements = records.select(F.col(id_column).alias("_id"), *_elements())
     elements.write.format("xml").options(rootTag="collection", **_XML_OPTIONS).save(path)
+    fill_empty_output(records.sparkSession, path, "<collection/>")

@@ -1,26 +1,28 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -28,14 +30,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def change_stamp(spark: SparkSession, path: str) -> str:
     """A text that changes when a file is rewritten, or when a folder gains, loses or resizes a file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -43,14 +45,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small new file that readers see whole or not at all."""
-    system, location = _locate(spark, path)
-    pending = location.suffix(".pending")
-    stream = system.create(pending, False)
+def _write(system: JavaObject, location: JavaObject, text: str, overwrite: bool) -> None:
+    stream = system.create(location, overwrite)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small new file that readers see whole or not at all."""
+    system, location = locate(spark, path)
+    pending = location.suffix(".pending")
+    _write(system, pending, text, overwrite=False)
     if system.exists(location) or not system.rename(pending, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+def fill_empty_output(spark: SparkSession, folder: str, text: str) -> None:
+    """Put a text into the zero-byte file that a write leaves when its first task has no rows."""
+    system, first_part = locate(spark, f"{folder}/part-00000-*")
+    for status in system.globStatus(first_part):
+        if status.getLen() == 0:
+            _write(system, status.getPath(), text, overwrite=True)

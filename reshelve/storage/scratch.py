@@ -4,10 +4,16 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reshelve.storage.files import locate
+
 _CHOOSING_FOLDER = threading.Lock()
+_TABLES_MADE: ContextVar[list[str]] = ContextVar("tables_made")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,5 +41,20 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells them its true size.
     """
     path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    _TABLES_MADE.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` created inside it, and nothing else."""
+    made: list[str] = []
+    outer = _TABLES_MADE.set(made)
+    try:
+        yield
+    finally:
+        _TABLES_MADE.reset(outer)
+        for own_table in made:
+            system, location = locate(spark, own_table)
+            system.delete(location, True)

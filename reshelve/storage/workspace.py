@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reshelve.storage import files
-from reshelve.storage.scratch import new_folder
+from reshelve.storage.scratch import new_folder, temporary_tables
 
 MANIFEST = "_manifest.json"
+# The partition column of a table that is written in parts, and the part that later jobs do not take as input.
+PART = "part"
+QUARANTINE = "quarantine"
 CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
@@ -44,7 +48,7 @@ class Version:
     def table_paths(self, name: str, *parts: str) -> list[str]:
         """The folders of a table, or of the named parts of a table that was written with ``split``."""
         path = self.path(name)
-        return [f"{path}/part={part}" for part in parts or self.tables[name]["parts"]] or [path]
+        return [f"{path}/{PART}={part}" for part in parts or self.tables[name]["parts"]] or [path]
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
@@ -69,7 +73,7 @@ class Draft(Version):
 
     def start(self, action: Callable[[], Result]) -> "Future[Result]":
         """Run Spark actions beside the writes, in the caller's job group."""
-        return self._pool.submit(inheritable_thread_target(self.spark)(action))
+        return self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(action))
 
     def export(self, name: str, writer: Callable[[str], None]) -> None:
         """Write an output of any format: ``writer`` is given the path to fill."""
@@ -81,15 +85,15 @@ class Draft(Version):
         self.tables[name] = {"schema": df.schema.jsonValue(), "parts": []}
         self.export(name, df.write.parquet)
 
-    def split(self, name: str, df: DataFrame, *, otherwise: str, **parts: Column) -> None:
+    def split(self, name: str, df: DataFrame, *, otherwise: str = QUARANTINE, **parts: Column) -> None:
         """In one pass, write each row to the first part whose condition holds, or else to the part ``otherwise``."""
         names = [*parts, otherwise]
         route = F.coalesce(*(F.when(condition, part) for part, condition in parts.items()), F.lit(otherwise))
 
         def write_parts(path: str) -> None:
-            df.withColumn("part", route).write.partitionBy("part").parquet(path)
+            df.withColumn(PART, route).write.partitionBy(PART).parquet(path)
             for part in names:
-                files.make_folder(self.spark, f"{path}/part={part}")
+                files.make_folder(self.spark, f"{path}/{PART}={part}")
 
         self.tables[name] = {"schema": df.schema.jsonValue(), "parts": names}
         self.export(name, write_parts)
@@ -130,12 +134,15 @@ class Workspace:
 
     @contextmanager
     def publish(self, stage: str, basis: Sequence[str] = ()) -> Iterator[Draft]:
-        """Write the next version of a stage. It takes the place of the current one only if every write succeeds."""
+        """Write the next version of a stage. It takes the place of the current one only if every write succeeds.
+
+        Intermediate tables that are made inside the block last until its end, so read results from the version.
+        """
         taken = self._version_names(stage)
         number = int(taken[-1][1:]) + 1 if taken else 1
         folder = f"{self.folder}/{stage}/v{number:06d}"
         files.make_folder(self.spark, folder)
-        with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        with temporary_tables(self.spark), ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
             draft = Draft(self.spark, folder, basis, pool)
             yield draft
             draft.commit()

@@ -43,7 +43,8 @@ class Journal:
         rows = self.read(name)
         if len(self.versions) == 1:
             return rows.drop(BATCH_NO)
-        return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH_NO).alias("row")).select("row.*").drop(BATCH_NO)
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH_NO).alias("row"))
+        return latest.select("row.*").drop(BATCH_NO)
 
     def catch_up(self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None]) -> None:
         """Process what has arrived since the last run, calling ``apply`` to write each batch's changes."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
 from reshelve.functions.values import utc_day
-from reshelve.operators.joins import flag_matches, lookup_join
+from reshelve.operators.joins import flag_matches, lookup_join, rows_with_keys_of
 from reshelve.plans.loans import LOAN_CELLS, build_checkouts
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
@@ -48,7 +48,10 @@ def stream_loan_checkouts(
         requests = build_checkouts(report, site).fillna("").groupBy(*REQUEST_KEY, "permit_override")
         out.write("reported", requests.agg(F.count("*").alias("n_lines"), F.min("file_name").alias("first_file")))
         unsent = out.read("reported").drop("n_lines")
-        out.write("outbox", unsent if journal.is_empty() else unsent.join(journal.read("outbox"), REQUEST_KEY, "left_anti"))
+        if not journal.is_empty():
+            sent = rows_with_keys_of(journal.read("outbox"), unsent, REQUEST_KEY)
+            unsent = unsent.join(sent, REQUEST_KEY, "left_anti")
+        out.write("outbox", unsent)
 
     arrivals = Delivery(spark, data_dir).stream("export_records").where(F.col("kind") == "loans")
     journal.catch_up(arrivals.select(*RECORD_KEY, "line"), issue)

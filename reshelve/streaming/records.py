@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.operators.grouping import elect_masters, map_to_groups, unmapped_records
-from reshelve.operators.joins import lookup_join
+from reshelve.operators.joins import lookup_join, rows_with_keys_of
 from reshelve.operators.matching import elect_leads
+from reshelve.operators.numbering import next_id
 from reshelve.operators.records import fingerprint_records
 from reshelve.operators.screening import REASON, key_counts, live
 from reshelve.operators.shaping import union_all
+from reshelve.operators.tuning import fits_broadcast
 from reshelve.plans.records import catalog_fingerprints
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.scratch import materialize
@@ -30,10 +32,12 @@ def stream_record_matching(spark: SparkSession, data_dir: Folders, out_dir: str
     leads = workspace.once("target_leads", [data.stamp("record_entries")], index_target).read("leads")
 
     def route(batch: DataFrame, out: Draft) -> None:
-        matched = lookup_join(batch, leads, "fingerprint", spread_by="rec_no")
+        candidates = leads if fits_broadcast(leads) else rows_with_keys_of(leads, batch, ["fingerprint"])
+        matched = lookup_join(batch, candidates, "fingerprint", spread_by="rec_no")
         status = F.coalesce(REASON, F.when(F.col("lead_id").isNull(), "new").otherwise("matched"))
         routed = matched.withColumn("status", status).drop(REASON)
-        out.split("records", routed, matched=F.col("status") == "matched", new=F.col("status") == "new", otherwise="untitled")
+        parts = {part: F.col("status") == part for part in ("matched", "new")}
+        out.split("records", routed, **parts, otherwise="untitled")
 
     journal = Journal(workspace, "stream_record_matching")
     journal.catch_up(fingerprint_records(data.stream("incoming_records")), route)
@@ -50,9 +54,12 @@ def stream_metarecord_grouping(spark: SparkSession, data_dir: Folders, out_dir:
     journal = Journal(Workspace(spark, out_dir), "stream_metarecord_grouping")
 
     def group(batch: DataFrame, out: Draft) -> None:
-        pending = materialize(unmapped_records(batch, data.memberships()))
-        known = journal.extend("groups", data.groups().withColumn("is_new", F.lit(False)))
-        created = elect_masters(pending, known).withColumn("is_new", F.lit(True))
+        batch = materialize(batch)
+        members = rows_with_keys_of(data.memberships(), batch.withColumnRenamed("id", "source"), ["source"])
+        pending = materialize(unmapped_records(batch, members))
+        groups = journal.extend("groups", data.groups().withColumn("is_new", F.lit(False)))
+        known = rows_with_keys_of(groups, pending, ["fingerprint"])
+        created = elect_masters(pending, known, next_id(groups)).withColumn("is_new", F.lit(True))
         out.write("groups", created)
         oldest = [F.min_by(name, "id").alias(name) for name in ("id", "master_record", "is_new")]
         out.write("members", map_to_groups(pending, union_all([known, created]).groupBy("fingerprint").agg(*oldest)))

@@ -41,15 +41,20 @@ def target_ranks(folder):
 def convert(folder, delivered):
     """The clean records in order, stamped, with everything that conversion decides about each."""
     entries = read_table(folder, "record_entries")
-    used = {entry["tcn_value"].lstrip(" \t\n\r\f\v") for entry in entries if entry["tcn_value"] and not entry["deleted"]}
+    used = {
+        entry["tcn_value"].lstrip(" \t\n\r\f\v") for entry in entries if entry["tcn_value"] and not entry["deleted"]
+    }
     ids = count(max([150_000, *(entry["id"] + 1 for entry in entries)]))
     converted, claimed, ranks = [], set(), target_ranks(folder)
     for record in (record for status, record in map(records.clean, delivered) if status == "ok"):
         old_id = next((field["value"].strip(" ") for field in record["controlfields"] if field["tag"] == "001"), None)
-        outcome = "missing" if not old_id else "in_use" if old_id in used else "claimed" if old_id in claimed else "kept"
+        tests = {"missing": not old_id, "in_use": old_id in used, "claimed": old_id in claimed}
+        outcome = next((name for name, applies in tests.items() if applies), "kept")
         claimed.add(old_id)
         record = record | records.fingerprint(record) | {"id": next(ids), "old_id": old_id, "outcome": outcome}
-        converted.append(records.stamp(record, "903", "a", record["id"]) | {"kept_tcn": old_id if outcome == "kept" else None})
+        converted.append(
+            records.stamp(record, "903", "a", record["id"]) | {"kept_tcn": old_id if outcome == "kept" else None}
+        )
         if record["fingerprint"]:
             ranks[record["fingerprint"]].append((True, -record["quality"], record["id"]))
     for record in converted:
@@ -73,7 +78,9 @@ def extract_holdings(delivered, id_column):
     for record in delivered:
         for field in (field for field in present(record["datafields"]) if field["tag"] == "852"):
             first = {subfield["code"]: subfield["value"] for subfield in reversed(present(field["subfields"]))}
-            row = {"hseq": next(numbers), "egid": record[id_column]} | {name: first.get(code) or "" for name, code in codes.items()}
+            row = {"hseq": next(numbers), "egid": record[id_column]} | {
+                name: first.get(code) or "" for name, code in codes.items()
+            }
             yield row | {"l_barcode": holding_barcode(row["l_barcode"])}
 
 
@@ -99,7 +106,9 @@ def local_fields_strip(folder):
 
 def records_renumber(folder):
     for record in convert(folder, incoming(folder)):
-        yield pick(record, "rec_no", "id", "old_id") | {"tags": ",".join(field["tag"] for field in record["datafields"])}
+        yield pick(record, "rec_no", "id", "old_id") | {
+            "tags": ",".join(field["tag"] for field in record["datafields"])
+        }
 
 
 def records_fingerprint(folder):
@@ -108,7 +117,9 @@ def records_fingerprint(folder):
 
 def tcn_assign(folder):
     for record in convert(folder, incoming(folder)):
-        yield pick(record, "rec_no", "id", "outcome", "kept_tcn") | {"tcn_value": record["kept_tcn"] or f"AUTO-{record['id']}"}
+        yield pick(record, "rec_no", "id", "outcome", "kept_tcn") | {
+            "tcn_value": record["kept_tcn"] or f"AUTO-{record['id']}"
+        }
 
 
 def fingerprint_match(folder):

@@ -75,7 +75,9 @@ def patron_account_matches(folder):
                 residents[address["post_code"]][account["id"]] = full_name
     for row_no, patron in {patron["row_no"]: patron for patron in read_table(folder, "patrons")}.items():
         if own := name(patron["last_name"], patron["first_name"]):
-            distances = [(edit_distance(own, other), number) for number, other in residents[patron["postal_code"]].items()]
+            distances = [
+                (edit_distance(own, other), number) for number, other in residents[patron["postal_code"]].items()
+            ]
             if near := sorted(pair for pair in distances if pair[0] <= 1):
                 yield {"row_no": row_no, "account_id": near[0][1], "distance": near[0][0], "n_candidates": len(near)}
 

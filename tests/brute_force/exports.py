@@ -1,5 +1,7 @@
 """What the jobs that read and write export files should return for a delivery."""
 
+from collections import Counter
+
 from reshelve.schemas import HOLDINGS, PATRON_FILE
 from tests.brute_force import formats, records
 from tests.support import read_table
@@ -62,3 +64,14 @@ def marcxml_read(folder):
 def marcxml_write(folder):
     for record in filter(records.fits_xml, read_table(folder, "incoming_records")):
         yield {"rec_no": record["rec_no"], "leader": record["leader"] or "", "body": records.body(record)}
+
+
+def delivery_import(folder):
+    tables = {
+        "holdings": bulk_text_read(folder),
+        "patrons": patron_csv_read(folder),
+        "incoming_records": [*marc_binary_read(folder), *marcxml_validate(folder)],
+    }
+    counts = Counter((table, row["file_name"], row["status"]) for table, rows in tables.items() for row in rows)
+    for key, count in counts.items():
+        yield dict(zip(["table_name", "file_name", "status", "n_records"], [*key, count]))

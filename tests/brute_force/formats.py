@@ -7,7 +7,9 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 MARC8_LETTERS = dict(zip(b"\xa1\xa2\xa5\xb1\xb2\xb5", "ŁØÆłøæ"))
-MARC8_MARKS = dict(zip(b"\xe1\xe2\xe3\xe4\xe8\xe9\xea\xf0", map(chr, [0x300, 0x301, 0x302, 0x303, 0x308, 0x30C, 0x30A, 0x327])))
+MARC8_MARKS = dict(
+    zip(b"\xe1\xe2\xe3\xe4\xe8\xe9\xea\xf0", map(chr, [0x300, 0x301, 0x302, 0x303, 0x308, 0x30C, 0x30A, 0x327]))
+)
 
 
 def price(text):
@@ -19,7 +21,11 @@ def price(text):
 
 
 def day(text):
-    layouts = {r"(\d{4})-(\d\d)-(\d\d)": (1, 2, 3), r"(\d{4})(\d\d)(\d\d)": (1, 2, 3), r"(\d\d?)/(\d\d?)/(\d{4})": (3, 1, 2)}
+    layouts = {
+        r"(\d{4})-(\d\d)-(\d\d)": (1, 2, 3),
+        r"(\d{4})(\d\d)(\d\d)": (1, 2, 3),
+        r"(\d\d?)/(\d\d?)/(\d{4})": (3, 1, 2),
+    }
     for pattern, order in layouts.items():
         if found := re.fullmatch(pattern, (text or "").strip(" "), re.ASCII):
             try:
@@ -147,5 +153,7 @@ def binary_record(payload):
             record["controlfields"].append(field | {"value": _marc8(data)})
         else:
             subfields = [{"code": _marc8(part[:1]), "value": _marc8(part[1:])} for part in data.split(b"\x1f")[1:]]
-            record["datafields"].append(field | {"ind1": _marc8(data[:1]), "ind2": _marc8(data[1:2]), "subfields": subfields})
+            record["datafields"].append(
+                field | {"ind1": _marc8(data[:1]), "ind2": _marc8(data[1:2]), "subfields": subfields}
+            )
     return "ok", record

@@ -49,7 +49,9 @@ def stamp(record, tag, code, value):
 
 
 def a_values(record, tag):
-    subfields = (item for field in present(record["datafields"]) if field["tag"] == tag for item in present(field["subfields"]))
+    subfields = (
+        item for field in present(record["datafields"]) if field["tag"] == tag for item in present(field["subfields"])
+    )
     return [item["value"] for item in subfields if item["code"] == "a" and filled(item["value"])]
 
 

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from reshelve import build_session
@@ -8,6 +9,11 @@ from reshelve.operators import joins
 from tests.odd_delivery import write_odd_delivery
 from tests.support import session_settings
 
+hypothesis.settings.register_profile(
+    "spark", max_examples=3, deadline=None, database=None, derandomize=True, phases=[hypothesis.Phase.generate]
+)
+hypothesis.settings.load_profile("spark")
+
 
 def pytest_addoption(parser):
     parser.addoption(

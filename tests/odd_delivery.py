@@ -23,7 +23,29 @@ LAYOUTS = {
     "record_entries": (["id", "deleted"], ["fingerprint"]),
     "record_merges": ([], ["lead_id"]),
 }
-ODD_TEXTS = ["", " ", "  ", "\t", "\r", "\n", "\\", "\\N", '"', '""', ",", "0", "-", "#", "<&>", "|", "$", "É", "😀", "\xa0"]
+ODD_TEXTS = [
+    "",
+    " ",
+    "  ",
+    "\t",
+    "\r",
+    "\n",
+    "\\",
+    "\\N",
+    '"',
+    '""',
+    ",",
+    "0",
+    "-",
+    "#",
+    "<&>",
+    "|",
+    "$",
+    "É",
+    "😀",
+    "\xa0",
+]
+ODD_BYTES = [b"", b" ", b"7", b"&", b"\x1b", b"\x1e", b"\x1f", b"\xe2", b"\xff"]
 
 
 def _distort(value, rng: random.Random):
@@ -39,7 +61,7 @@ def _distort(value, rng: random.Random):
         return rng.choice([odd, odd + value, value + odd, value[:at] + odd + value[at:], value.swapcase()])
     if isinstance(value, bytes) and value and roll < 0.3:
         at = rng.randrange(len(value))
-        return value[:at] + rng.choice([b"", b" ", b"7", b"&", b"\x1b", b"\x1e", b"\x1f", b"\xe2", b"\xff"]) + value[at + 1 :]
+        return value[:at] + rng.choice(ODD_BYTES) + value[at + 1 :]
     return value
 
 

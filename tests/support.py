@@ -1,17 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reshelve import Workspace
 from reshelve.schemas import TABLES
+from reshelve.storage.workspace import Draft
 
 
 def rows_of(df) -> list[dict]:
@@ -31,12 +36,41 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}"
 
 
+def plan_of(df, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
+
+
 def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
     """The result of a column expression for each value."""
     df = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
     return [row["result"] for row in rows_of(df.select(expression(F.col("value")).alias("result")))]
 
 
+def texts_from(*pieces: str) -> st.SearchStrategy[list[str]]:
+    """Batches of texts glued from the pieces. A batch is large, because each one costs a Spark job."""
+    return st.randoms(use_true_random=True).map(
+        lambda rng: ["".join(rng.choices(pieces, k=rng.randint(0, 7))) for _ in range(1500)]
+    )
+
+
+def nested_record(rec_no: int, *subfields: tuple[str, str, str], control_number: str | None = None) -> dict:
+    """An incoming record with one data field for each (tag, code, value)."""
+    fields = [{"tag": tag, "subfields": [{"code": code, "value": value}]} for tag, code, value in subfields]
+    return {"rec_no": rec_no, "controlfields": [{"tag": "001", "value": control_number}], "datafields": fields}
+
+
+def binary_record(*fields: tuple[bytes, bytes]) -> bytes:
+    """A binary record with the given (tag, data) fields."""
+    directory = data = b""
+    for tag, content in fields:
+        directory += b"%s%04d%05d" % (tag, len(content) + 1, len(data))
+        data += content + b"\x1e"
+    start = 24 + len(directory) + 1
+    return b"%05dnam  22%05d a 4500%s\x1e%s\x1d" % (start + len(data) + 1, start, directory, data)
+
+
 @cache
 def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -56,6 +90,19 @@ def write_delivery(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_export(folder: Path, kind: str, contents: dict[str, str | bytes]) -> str:
+    """Put raw export files into a delivery."""
+    (folder / "exports" / kind).mkdir(parents=True)
+    for name, content in contents.items():
+        (folder / "exports" / kind / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def published(spark, out_dir, stage: str):
+    """The current version of a stage, as a later reader finds it."""
+    return Workspace(spark, str(out_dir)).latest(stage)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
@@ -84,3 +131,21 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+def stop_at_commit(stage: str, after: bool = False):
+    """Crash when a stage is about to be published, or just after it has been."""
+    commit = Draft.commit
+
+    def crashing_commit(draft: Draft) -> None:
+        is_stage = Path(draft.folder).parent.name == stage
+        if after or not is_stage:
+            commit(draft)
+        if is_stage:
+            raise Stop(stage)
+
+    return patch.object(Draft, "commit", crashing_commit)

@@ -32,6 +32,7 @@ EXACT = [
     duplicates.patron_contact_clusters,
     duplicates.record_clusters,
     exports.bulk_text_read,
+    exports.delivery_import,
     exports.marc_binary_read,
     exports.marcxml_read,
     exports.marcxml_write,

@@ -11,5 +11,7 @@ from tests.support import assert_same_rows, run_sql
 def test_job_agrees_with_its_statement(spark, delivery, name):
     actual = JOBS[name](spark, delivery).toArrow()
     expected = run_sql(delivery, statement(name))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -55,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
                 metavar="MODULE:FUNCTION",
                 help="makes the checkout handler; without it, checkouts are only rehearsed",
             )
+        if "every" in parameters:
+            command.add_argument("--every", metavar="INTERVAL", help="keep following the input, as in '1 minute'")
         if job is full_migration:
             command.add_argument("--stage", choices=STAGE_NAMES, help="run this stage alone")
     return parser
@@ -76,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[options["job"]]
-    taken = {name: value for name, value in settings.items() if name in inspect.signature(job).parameters}
+    taken = {name: value for name, value in (options | settings).items() if name in inspect.signature(job).parameters}
     with Workspace(spark, options["out"]).publish(f"{options['job']}_result") as out:
         out.write("result", job(spark, options["data"], **taken))
     out.read("result").show()

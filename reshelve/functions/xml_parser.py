@@ -4,21 +4,13 @@ Spark's ``from_xml`` is no faster and is not exact enough for a catalogue: it tu
 loses the text before a comment, and accepts anything after the closing tag.
 """
 
-import sys
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-
+from reshelve.functions.arrow import decoder_udf
 from reshelve.schemas import CONTROL_FIELDS, DATA_FIELDS, TEXT, columns
 
-PARSED_RECORD = columns(
-    xml_error=TEXT, xml_id=TEXT, leader=TEXT, controlfields=CONTROL_FIELDS, datafields=DATA_FIELDS
-)
-_ARROW_TYPE = to_arrow_type(PARSED_RECORD)
+_PARSED = columns(xml_error=TEXT, xml_id=TEXT, leader=TEXT, controlfields=CONTROL_FIELDS, datafields=DATA_FIELDS)
 
 
 def _text(element: Element) -> str:
@@ -26,6 +18,7 @@ def _text(element: Element) -> str:
 
 
 def _parse(document: bytes) -> tuple:
+    """UTF-8 bytes as a nested record, or an ``xml_error`` if they are not a well-formed document."""
     if b"\0" in document:
         # XML forbids this character, but the parser would take it for a sign of UTF-16.
         return "not well-formed (NUL character)", None, None, None, None
@@ -53,11 +46,4 @@ def _parse(document: bytes) -> tuple:
     return None, record.get("id"), record.findtext("leader"), controlfields, datafields
 
 
-@F.arrow_udf(PARSED_RECORD)
-def parse_marcxml(documents: pa.Array) -> pa.Array:
-    """UTF-8 bytes to a nested record; ``xml_error`` is set instead if they are not a well-formed document."""
-    return pa.array([_parse(document or b"") for document in documents.to_pylist()], _ARROW_TYPE)
-
-
-# The parser travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+parse_marcxml = decoder_udf(_parse, _PARSED)

@@ -1,15 +1,14 @@
 """Handing rows to a service outside Spark, one call per row, and recording what came of each."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reshelve.functions.arrow import send_with_tasks
 from reshelve.schemas import FLAG, TEXT, columns
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Workspace
@@ -79,5 +78,4 @@ def dispatch_once(
     return written()
 
 
-# The sending loop travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

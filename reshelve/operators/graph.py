@@ -4,17 +4,16 @@ Both algorithms need a number of passes that is logarithmic in the longest path,
 still unresolved.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reshelve.functions.arrow import send_with_tasks
 from reshelve.operators.joins import flag_matches, lookup_join
 from reshelve.operators.shaping import union_all
 from reshelve.storage.scratch import materialize
@@ -105,5 +104,4 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return union_all([*finished, in_cycles]).drop("open")
 
 
-# The contraction step travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

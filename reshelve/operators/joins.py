@@ -61,7 +61,8 @@ def lookup_join(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that tells the rows of
     one key apart; by default all columns are hashed. ``stored`` says that the lookup is a whole written table, so that
-    writing it again would tell nothing. A stream cannot be sampled, so it brings ``typical_rows``.
+    writing it again would tell nothing. Hot keys are looked for in ``typical_rows`` if ``rows`` is a stream or is
+    costly to compute twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -87,7 +88,7 @@ def rows_with_keys_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str])
     return lookup_join(table, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str, **options) -> DataFrame:
+def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str, **join_options) -> DataFrame:
     """Add a true-or-false ``flag``: whether ``column`` is among ``keys``, a single column of distinct values."""
     marked = keys.toDF(column).withColumn(flag, F.lit(True))
-    return lookup_join(rows, marked, column, **options).withColumn(flag, F.col(flag).isNotNull())
+    return lookup_join(rows, marked, column, **join_options).withColumn(flag, F.col(flag).isNotNull())

@@ -53,23 +53,21 @@ def final_leads(merges: DataFrame) -> DataFrame:
     return ends.toDF("sub_id", "lead_id", "hops")
 
 
-def remap_merged_ids(
-    df: DataFrame, column: str, merges: DataFrame, out: str, spread_by: str | None = None
-) -> DataFrame:
+def remap_merged_ids(df: DataFrame, column: str, merges: DataFrame, out: str, **join_options) -> DataFrame:
     """Set ``out`` to the record that ``column`` was merged into, or to ``column`` itself. Only one hop is taken."""
     leads = lowest_leads(merges).toDF(column, "_lead")
-    found = lookup_join(df, leads, column, spread_by=spread_by)
+    found = lookup_join(df, leads, column, **join_options)
     return found.withColumn(out, F.coalesce("_lead", column)).drop("_lead")
 
 
-def link_call_numbers(items: DataFrame, call_numbers: DataFrame, spread_by: str | None = None) -> DataFrame:
+def link_call_numbers(items: DataFrame, call_numbers: DataFrame, **join_options) -> DataFrame:
     """Find each item's ``call_number`` by ``label`` and ``record`` among one library's call numbers.
 
     No match gives the stand-in for "none". Several matches give null, and ``n_matches`` tells the cases apart.
     """
     keys = ["label", "record"]
     matches = call_numbers.groupBy(*keys).agg(F.count("*").alias("n_matches"), F.min("id").alias("call_number"))
-    linked = lookup_join(items, matches, keys, spread_by=spread_by).fillna({"n_matches": 0, "call_number": NO_ID})
+    linked = lookup_join(items, matches, keys, **join_options).fillna({"n_matches": 0, "call_number": NO_ID})
     return linked.withColumn("call_number", F.when(F.col("n_matches") <= 1, F.col("call_number")))
 
 

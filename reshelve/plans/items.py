@@ -7,7 +7,7 @@ from reshelve.config import NO_ID, SITE, Site
 from reshelve.functions.text import fold_case
 from reshelve.functions.values import utc_day, utc_midnight
 from reshelve.operators.joins import lookup_join
-from reshelve.operators.links import cascade_delete, children_of, link_call_numbers, remap_merged_ids
+from reshelve.operators.links import cascade_delete, children_of, link_call_numbers
 from reshelve.operators.lookups import check_unique, worksheet
 from reshelve.operators.numbering import next_id, shift_ids
 from reshelve.operators.screening import accepted
@@ -23,7 +23,7 @@ from reshelve.operators.shaping import (
 )
 from reshelve.operators.tuning import use_all_cores
 from reshelve.plans.call_numbers import new_call_numbers
-from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_holdings, write_screened
+from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_and_remap, screen_holdings, write_screened
 from reshelve.plans.locations import first_free_shelf_id, map_locations, resolve_shelves
 from reshelve.plans.stages import run_stage, run_stages
 from reshelve.schemas import COPIES
@@ -53,8 +53,7 @@ def as_copies(items: DataFrame, site: Site, keep: tuple[str, ...] = ()) -> DataF
 def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
     """Stage: cleanse the holdings and build ``staged_copies``, ``staged_shelves`` and ``staged_call_numbers``."""
     lookups = data.table("lookups")
-    holdings = screen_holdings(use_all_cores(data.table("holdings")), site)
-    holdings = remap_merged_ids(holdings, "egid", data.table("record_merges"), "record", spread_by="hseq")
+    holdings = screen_and_remap(use_all_cores(data.table("holdings")), data.table("record_merges"), site)
     holdings = parse_holdings(map_locations(holdings, lookups), site)
     write_screened(out, holdings.drop("l_barcode", "l_call_num", "l_location", "location_key", "mapped"))
 

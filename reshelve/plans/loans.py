@@ -47,8 +47,9 @@ def build_checkouts(report: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def checkout_requests(data: Delivery, site: Site) -> DataFrame:
-    return build_checkouts(read_report_csv(data.exports("loans"), LOAN_CELLS), site)
+def _stored_requests(data: Delivery, site: Site) -> DataFrame:
+    """The checkout requests as a table, so that the reports are parsed once however often the requests are read."""
+    return materialize(build_checkouts(read_report_csv(data.exports("loans"), LOAN_CELLS), site))
 
 
 def rehearsal_handler() -> Handler:
@@ -128,22 +129,34 @@ def _screen_superseded(requests: DataFrame) -> DataFrame:
 def loan_precheck(spark: SparkSession, data_dir: Folders, site: Site = SITE) -> DataFrame:
     """Before anything is loaded, find the loans whose patron, item or dates would fail, and the items out twice."""
     data = Delivery(spark, data_dir)
+    requests = _stored_requests(data, site)
     card_numbers = data.table("patrons").select(user_name()).union(data.cards().select("barcode")).distinct()
-    requests = flag_matches(checkout_requests(data, site), "patron_barcode", card_numbers, "known", spread_by="rec_no")
-    requests = lookup_join(requests, kept_barcodes(data.table("holdings"), site), "barcode", spread_by="rec_no")
-    requests = reject(requests, ~F.col("known"), "unknown_patron")
-    requests = _screen_dates(reject(requests, F.col("hseq").isNull(), "unknown_item"))
-    judged = _screen_superseded(requests.select(*RECORD_KEY, "barcode", "hseq", "lent_on", REASON))
+    items = kept_barcodes(data.table("holdings"), site)
+    loans = flag_matches(requests, "patron_barcode", card_numbers, "known", spread_by="rec_no")
+    loans = lookup_join(loans, items, "barcode", spread_by="rec_no", typical_rows=requests)
+    loans = reject(loans, ~F.col("known"), "unknown_patron")
+    loans = _screen_dates(reject(loans, F.col("hseq").isNull(), "unknown_item"))
+    judged = _screen_superseded(loans.select(*RECORD_KEY, "barcode", "hseq", "lent_on", REASON))
     return judged.select(*RECORD_KEY, "hseq", status("ready"))
 
 
-def _resolve_barcode(requests: DataFrame, column: str, owners: DataFrame, out: str, subject: str) -> DataFrame:
-    """Set ``out`` to the one id that ``owners`` (barcode, id) has for a barcode; none or several refuse."""
-    sole = F.when(F.min("id") == F.max("id"), F.min("id"))
-    ids = key_counts(owners.toDF(column, "id"), column, sole.alias(out))
-    found = lookup_join(requests, ids, column, spread_by="rec_no")
-    found = reject(found, F.col("n_rows").isNull(), f"unknown_{subject}")
-    return reject(found, F.col(out).isNull(), f"ambiguous_{subject}").drop("n_rows")
+def _judge_against_target(requests: DataFrame, data: Delivery) -> DataFrame:
+    """Resolve each request to its ``usr`` and ``target_copy``, and refuse those that the target could not accept."""
+    on_loan = data.table("circulations").where(F.col("checkin_time").isNull()).select("target_copy").distinct()
+    copies = flag_matches(live(data.table("copies")).select("id", "barcode"), "id", on_loan, "on_loan")
+    cards = data.cards().select("usr", "barcode").toDF("id", "patron_barcode")
+    sole_id = F.when(F.min("id") == F.max("id"), F.min("id"))
+    users = key_counts(cards, "patron_barcode", sole_id.alias("usr")).withColumnRenamed("n_rows", "n_cards")
+    items = key_counts(copies, "barcode", sole_id.alias("target_copy"), F.bool_or("on_loan").alias("on_loan"))
+
+    loans = lookup_join(requests, users, "patron_barcode", spread_by="rec_no")
+    loans = lookup_join(loans, items, "barcode", spread_by="rec_no", typical_rows=requests)
+    loans = reject(loans, F.col("n_cards").isNull(), "unknown_patron")
+    loans = reject(loans, F.col("usr").isNull(), "ambiguous_patron")
+    loans = reject(loans, F.col("n_rows").isNull(), "unknown_item")
+    loans = reject(loans, F.col("target_copy").isNull(), "ambiguous_item")
+    loans = reject(_screen_dates(loans), F.col("on_loan"), "already_out")
+    return _screen_superseded(loans.select(*RECORD_KEY, "barcode", "usr", "target_copy", "lent_on", "due_on", REASON))
 
 
 def checkout_live_outcomes(
@@ -156,16 +169,9 @@ def checkout_live_outcomes(
     """
     data = Delivery(spark, data_dir)
     copies, circulations = data.table("copies"), data.table("circulations")
-    requests = checkout_requests(data, site)
-    requests = _resolve_barcode(requests, "patron_barcode", data.cards().select("barcode", "usr"), "usr", "patron")
-    requests = _resolve_barcode(requests, "barcode", live(copies).select("barcode", "id"), "target_copy", "item")
-    on_loan = circulations.where(F.col("checkin_time").isNull()).select("target_copy").distinct()
-    requests = flag_matches(_screen_dates(requests), "target_copy", on_loan, "on_loan", spread_by="rec_no")
-    requests = reject(requests, F.col("on_loan"), "already_out")
-    loans = requests.select(*RECORD_KEY, "barcode", "usr", "target_copy", "lent_on", "due_on", REASON)
-
     with Workspace(spark, out_dir).publish("checkout_live_outcomes") as out:
-        out.split("loans", _screen_superseded(loans), granted=is_accepted(), otherwise="refused")
+        loans = _judge_against_target(_stored_requests(data, site), data)
+        out.split("loans", loans, granted=is_accepted(), otherwise="refused")
         first_id = next_id(circulations)
         granted = out.read("loans", "granted")
         lent = flag_matches(copies, "id", granted.select("target_copy"), "lent", spread_by="id")

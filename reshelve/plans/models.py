@@ -82,6 +82,7 @@ def circ_modifier_predict(spark: SparkSession, data_dir: Folders, out_dir: str |
         "split", F.when(F.col("label").isNull(), "unlabelled").otherwise(_split("hseq", HOLDINGS_TEST_STEP))
     )
     train = materialize(holdings.where(_in_split("train")).groupBy("label", _modifier_tokens().alias("tokens")).count())
+    # The labels come from the location map, so there are no more of them than it has lines.
     by_frequency = train.groupBy("label").agg(F.sum("count").alias("n")).collect()
     labels = [row.label for row in sorted(by_frequency, key=lambda row: (-row.n, row.label))]
     model = _fit_on_tokens(

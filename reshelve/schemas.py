@@ -107,7 +107,6 @@ COPIES = columns(
     active_date=INSTANT,
 )
 CIRCULATIONS = columns(id=LONG, target_copy=LONG, usr=LONG, xact_start=INSTANT, due_date=INSTANT, checkin_time=INSTANT)
-CARDS = columns(id=LONG, usr=LONG, barcode=TEXT)
 ACCOUNTS = columns(
     id=LONG,
     profile=LONG,
@@ -135,7 +134,6 @@ ACCOUNTS = columns(
 TABLES = {
     "accounts": ACCOUNTS,
     "call_numbers": CALL_NUMBERS,
-    "cards": CARDS,
     "circulations": CIRCULATIONS,
     "copies": COPIES,
     "copy_locations": COPY_LOCATIONS,

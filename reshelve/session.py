@@ -14,12 +14,20 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs write accepted and rejected rows in one pass; with a writer open for each, no sort comes first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    # Streams keep a little state for every barcode and patron, which in total is too much for the Java heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A migration runs hundreds of short plans. Keep their compiled code, and spend less on describing them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The settings only affect speed: the jobs give the same results in any session."""
+    """Start a session. The settings only affect speed and memory: the jobs give the same results in any session."""
     builder = SparkSession.builder.appName("reshelve").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

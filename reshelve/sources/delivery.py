@@ -32,6 +32,10 @@ RAW_READERS = {
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
+def _without_quarantine(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(PART) != QUARANTINE).drop(PART) if PART in rows.columns else rows
+
+
 class Delivery:
     """A folder with Parquet tables, ``<name>.parquet``, and perhaps raw files, ``exports/<kind>/``.
 
@@ -60,15 +64,19 @@ class Delivery:
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema and without the rows that an earlier job quarantined."""
-        rows = self.spark.read.schema(TABLES[name]).parquet(self._table_path(name))
-        return rows.where(F.col(PART) != QUARANTINE).drop(PART) if PART in rows.columns else rows
+        return _without_quarantine(self.spark.read.schema(TABLES[name]).parquet(self._table_path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and will get."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-        pattern = self._table_path(name).removesuffix(".parquet") + "[.]parquet"
-        return self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+        # By default, Spark ignores a file that is dated a week before the newest one, as a late copy may well be.
+        reader = reader.option("maxFileAge", "36500d")
+        path = self._table_path(name)
+        if not files.is_folder(self.spark, path):
+            # The file source refuses the path of a single file, but takes a pattern that matches only that path.
+            path = path.removesuffix(".parquet") + "[.]parquet"
+        return _without_quarantine(reader.parquet(path))
 
     def exports(self, *kinds: str) -> DataFrame:
         """The physical records of some kinds of export: from raw files if there are any, else from the table."""
@@ -89,8 +97,8 @@ class Delivery:
         return worksheet(self.table("lookups"), "copy_location").select(*COPY_LOCATIONS.names)
 
     def cards(self) -> DataFrame:
-        """The target's library cards: a table of their own once published, before that lists in ``accounts``."""
-        return self.table("cards") if self.has("cards") else derive_children(self.table("accounts"), "cards", "usr")
+        """The target's library cards, each with its user as ``usr``."""
+        return derive_children(self.table("accounts"), "cards", "usr")
 
     def groups(self) -> DataFrame:
         """The target's metarecords, without their members."""

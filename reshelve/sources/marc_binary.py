@@ -1,18 +1,14 @@
 """Binary MARC (ISO 2709) in the MARC-8 character set.
 
-A record is cut up by its own directory. That is done in Arrow batches, which is several times faster than the same
+A record is cut up by its own directory. That is done in Arrow batches, which is more than twice as fast as the same
 walk written with Spark's higher-order functions.
 """
 
 import re
-import sys
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
+from reshelve.functions.arrow import decoder_udf
 from reshelve.operators.tuning import compute_once, use_all_cores
 from reshelve.schemas import CONTROL_FIELDS, DATA_FIELDS, TEXT, columns
 
@@ -44,7 +40,6 @@ _CONTROL_FIELD = re.compile(r"[^\x1d\x1e]*\x1e")
 _DATA_FIELD = re.compile(r"[^\x1d-\x1f]{2}(?:\x1f[^\x1d-\x1f]++)*\x1e")
 
 _DECODED = columns(reason=TEXT, leader=TEXT, controlfields=CONTROL_FIELDS, datafields=DATA_FIELDS)
-_ARROW_TYPE = to_arrow_type(_DECODED)
 _BROKEN_LAYOUT = ("structure", None, None, None)
 _UNKNOWN_BYTES = ("encoding", None, None, None)
 
@@ -58,8 +53,17 @@ def _value(text: str) -> str:
     return text if text.isascii() else _label(_MARKS_THEN_BASE.sub(r"\2\1", text))
 
 
-def _decode(payload: bytes | None) -> tuple:
-    record = (payload or b"").decode("latin-1")
+def _data_field(tag: str, text: str) -> tuple:
+    indicators, *parts = text.split(SUBFIELD_START)
+    subfields = [(part[0], part[1:]) for part in parts]
+    if text.isascii():
+        return tag, *indicators, subfields
+    return tag, *_label(indicators), [(_label(code), _value(value)) for code, value in subfields]
+
+
+def _decode(payload: bytes) -> tuple:
+    """A record's bytes in nested Unicode form, or the ``reason`` why they cannot be decoded."""
+    record = payload.decode("latin-1")
     frame = _FRAME.fullmatch(record)
     if not frame or int(frame["length"]) != len(record):
         return _BROKEN_LAYOUT
@@ -68,23 +72,19 @@ def _decode(payload: bytes | None) -> tuple:
         return _BROKEN_LAYOUT
 
     controlfields, datafields = [], []
-    for tag, length, offset in _ENTRY.findall(directory):
-        field = data[int(offset) : int(offset) + int(length)]
-        if not (_CONTROL_FIELD if tag.startswith("00") else _DATA_FIELD).fullmatch(field):
+    for tag, length, offset in _ENTRY.findall(_label(directory)):
+        start = int(offset)
+        field, is_control = data[start : start + int(length)], tag.startswith("00")
+        if not (_CONTROL_FIELD if is_control else _DATA_FIELD).fullmatch(field):
             return _BROKEN_LAYOUT
-        if tag.startswith("00"):
-            controlfields.append((_label(tag), _value(field[:-1])))
+        if is_control:
+            controlfields.append((tag, _value(field[:-1])))
         else:
-            indicators, *parts = field[:-1].split(SUBFIELD_START)
-            subfields = [(_label(part[0]), _value(part[1:])) for part in parts]
-            datafields.append((_label(tag), *_label(indicators), subfields))
+            datafields.append(_data_field(tag, field[:-1]))
     return _UNKNOWN_BYTES if _UNDECODABLE.search(record) else (None, _label(frame["leader"]), controlfields, datafields)
 
 
-@F.arrow_udf(_DECODED)
-def decode_marc(payloads: pa.Array) -> pa.Array:
-    """A record's bytes to its nested Unicode form, or to the ``reason`` why they cannot be decoded."""
-    return pa.array([_decode(payload) for payload in payloads.to_pylist()], _ARROW_TYPE)
+decode_marc = decoder_udf(_decode, _DECODED)
 
 
 def read_marc_binary(records: DataFrame) -> DataFrame:
@@ -95,7 +95,3 @@ def read_marc_binary(records: DataFrame) -> DataFrame:
     """
     decoded = compute_once(use_all_cores(records), "_decoded", decode_marc("payload"))
     return decoded.select(*records.columns, "_decoded.*")
-
-
-# The decoder travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1 +1,5 @@
-"""Jobs that keep tables current while a delivery is still arriving."""
+"""Jobs that keep tables current while a delivery is still arriving.
+
+A job takes up the files that its table gained since its last run with the same ``out_dir``, and returns the result so
+far. Given an interval as ``every``, it keeps following the table until it is stopped.
+"""

@@ -21,7 +21,7 @@ def staged_holdings(journal: Journal) -> DataFrame:
 
 
 def stream_holdings_quarantine(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, every: str | None = None
 ) -> DataFrame:
     """Keep a staging table free of repeated barcodes, withdrawing an accepted holding as soon as its twin arrives.
 
@@ -43,6 +43,6 @@ def stream_holdings_quarantine(
             changes = changes.unionByName(withdrawn.withColumn(REASON, F.lit(DUPLICATE)))
         write_screened(out, changes)
 
-    journal.catch_up(union_all([arrivals, repeats]), stage)
+    journal.follow(union_all([arrivals, repeats]), stage, every)
     current = staged_holdings(journal).unionByName(journal.read("screened", "duplicates"))
     return current.select("hseq", "barcode", status("kept"))

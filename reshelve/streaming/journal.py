@@ -46,8 +46,11 @@ class Journal:
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH_NO).alias("row"))
         return latest.select("row.*").drop(BATCH_NO)
 
-    def catch_up(self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None]) -> None:
-        """Process what has arrived since the last run, calling ``apply`` to write each batch's changes."""
+    def follow(self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None], every: str | None) -> None:
+        """Process what has arrived since the last run, calling ``apply`` to write each batch's changes.
+
+        With an interval such as ``every="1 minute"``, keep looking for new files until the query is stopped.
+        """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             basis = [f"batch {batch_id}"]
@@ -59,11 +62,13 @@ class Journal:
                 apply(batch, out)
             self.versions.append(out)
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self.workspace.folder}/{self.stage}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if self.is_empty():
+            # Nothing has arrived yet. An empty batch gives readers empty tables instead of none.
             publish(self.workspace.spark.createDataFrame([], stream.schema), -1)

@@ -26,7 +26,7 @@ def waiting_lines(journal: Journal) -> DataFrame:
 
 
 def stream_loan_checkouts(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, every: str | None = None
 ) -> DataFrame:
     """Turn loan report lines into checkout requests as they arrive, putting each distinct one in an ``outbox`` once.
 
@@ -54,13 +54,13 @@ def stream_loan_checkouts(
         out.write("outbox", unsent)
 
     arrivals = Delivery(spark, data_dir).stream("export_records").where(F.col("kind") == "loans")
-    journal.catch_up(arrivals.select(*RECORD_KEY, "line"), issue)
+    journal.follow(arrivals.select(*RECORD_KEY, "line"), issue, every)
     totals = F.sum("n_lines").alias("n_lines"), F.min("first_file").alias("first_file")
     return journal.read("reported").groupBy(*REQUEST_KEY).agg(*totals)
 
 
 def stream_cutover_activity(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, every: str | None = None
 ) -> DataFrame:
     """Count checkouts per UTC day, and those on the library's trial copies, which a reload would delete.
 
@@ -82,5 +82,5 @@ def stream_cutover_activity(
         F.count_if("at_risk").alias("n_at_risk"),
         F.count_if(F.col("at_risk") & F.col("checkin_time").isNull()).alias("n_open_at_risk"),
     )
-    journal.catch_up(daily, lambda changed_days, out: journal.upsert(out, "daily_counts", changed_days))
+    journal.follow(daily, lambda changed_days, out: journal.upsert(out, "daily_counts", changed_days), every)
     return journal.current("daily_counts", ["day"])

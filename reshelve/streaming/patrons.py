@@ -14,7 +14,7 @@ from reshelve.streaming.journal import Journal
 
 
 def stream_patron_latest(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, every: str | None = None
 ) -> DataFrame:
     """Keep a table of each patron's newest version, which an older row that arrives later never overwrites.
 
@@ -41,5 +41,5 @@ def stream_patron_latest(
         columns = ["patron_id", "row_no", "last_name", "first_name", "email", day_phone, "profile", "n_versions"]
         journal.upsert(out, "current_patrons", patrons.select(*columns))
 
-    journal.catch_up(newest, upsert)
+    journal.follow(newest, upsert, every)
     return journal.current("current_patrons", ["patron_id"])

@@ -18,7 +18,9 @@ from reshelve.storage.workspace import Draft, Workspace
 from reshelve.streaming.journal import Journal
 
 
-def stream_record_matching(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def stream_record_matching(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match incoming records against the live target as they arrive, routing them to matched, new or untitled.
 
     The target's XML is parsed once into a table of leads, which later runs reuse while the target stays the same.
@@ -40,11 +42,13 @@ def stream_record_matching(spark: SparkSession, data_dir: Folders, out_dir: str
         out.split("records", routed, **parts, otherwise="untitled")
 
     journal = Journal(workspace, "stream_record_matching")
-    journal.catch_up(fingerprint_records(data.stream("incoming_records")), route)
+    journal.follow(fingerprint_records(data.stream("incoming_records")), route, every)
     return journal.read("records").select("rec_no", "status", "lead_id")
 
 
-def stream_metarecord_grouping(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def stream_metarecord_grouping(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Put newly loaded records into groups by stored fingerprint, creating each missing group once.
 
     A new group's master is its best record in the batch that created it, and stays. Returns each record grouped so
@@ -64,7 +68,7 @@ def stream_metarecord_grouping(spark: SparkSession, data_dir: Folders, out_dir:
         oldest = [F.min_by(name, "id").alias(name) for name in ("id", "master_record", "is_new")]
         out.write("members", map_to_groups(pending, union_all([known, created]).groupBy("fingerprint").agg(*oldest)))
 
-    journal.catch_up(data.stream("record_entries").select("id", "deleted", "fingerprint", "quality"), group)
+    journal.follow(data.stream("record_entries").select("id", "deleted", "fingerprint", "quality"), group, every)
     members = journal.read("members")
     added = key_counts(members, "fingerprint").withColumnRenamed("n_rows", "n_added")
     return lookup_join(members, added, "fingerprint", spread_by="source").select(

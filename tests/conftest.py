@@ -5,10 +5,14 @@ import hypothesis
 import pytest
 
 from reshelve import build_session
+from reshelve.cli import JOBS
 from reshelve.operators import joins
 from tests.odd_delivery import write_odd_delivery
 from tests.support import session_settings
 
+# Between them, these jobs use most operators.
+SOME_JOBS = ["full_migration", "loan_precheck", "metarecord_grouping", "near_title_matches", "stream_cutover_activity"]
+
 hypothesis.settings.register_profile(
     "spark", max_examples=3, deadline=None, database=None, derandomize=True, phases=[hypothesis.Phase.generate]
 )
@@ -21,12 +25,15 @@ def pytest_addoption(parser):
         action="append",
         help="check the jobs on this folder under TEST_DATA_DIR, or on 'distorted-<seed>', instead of the usual two",
     )
+    parser.addoption("--all-jobs", action="store_true", help="try every job on empty tables and as if they were large")
 
 
 def pytest_generate_tests(metafunc):
     if "delivery" in metafunc.fixturenames:
         names = metafunc.config.getoption("--delivery", None) or ["sf0.01", "distorted-1"]
         metafunc.parametrize("delivery", names, indirect=True, scope="session")
+    if "job_name" in metafunc.fixturenames:
+        metafunc.parametrize("job_name", sorted(JOBS) if metafunc.config.getoption("--all-jobs", None) else SOME_JOBS)
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +43,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone.

@@ -9,7 +9,8 @@ from tests.odd_delivery import LAYOUTS, write_odd_delivery
 from tests.support import assert_same_rows, plan_of, rows_of, write_delivery
 
 # Sketches merged from other partitions may differ within their error; test_estimates.py bounds that error.
-PARTITION_DEPENDENT = {"distinct_keys_estimate", "price_quantiles_estimate"}
+SKETCHED_COLUMNS = ["est_barcodes", "est_records", "est_call_numbers", "p50", "p90", "p99"]
+WITH_GRAND_TOTAL = {"distinct_keys_estimate"}
 NEED_LABELLED_ROWS = {"circ_modifier_predict", "price_impute"}
 ROWS_WITHOUT_INPUT = {"distinct_keys_estimate": 1, "item_publish": 5}
 
@@ -24,22 +25,21 @@ def empty(tmp_path_factory):
     return write_delivery(tmp_path_factory.mktemp("empty"), **dict.fromkeys(LAYOUTS, []))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - PARTITION_DEPENDENT))
-def test_the_plan_for_large_inputs_gives_the_same_rows(spark, distorted, request, name):
-    expected = rows_of(JOBS[name](spark, distorted))
+def test_the_plan_for_large_inputs_gives_the_same_rows(spark, distorted, request, job_name):
+    expected = rows_of(JOBS[job_name](spark, distorted).drop(*SKETCHED_COLUMNS))
     request.getfixturevalue("as_if_large")
-    result = JOBS[name](spark, distorted)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition", plan_of(result))
-    assert_same_rows(rows_of(result), expected)
+    result = JOBS[job_name](spark, distorted)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert ("SinglePartition" in plan_of(result)) == (job_name in WITH_GRAND_TOTAL)
+    assert_same_rows(rows_of(result.drop(*SKETCHED_COLUMNS)), expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables_are_no_error(spark, empty, name):
-    if name in NEED_LABELLED_ROWS:
+def test_empty_tables_are_no_error(spark, empty, job_name):
+    if job_name in NEED_LABELLED_ROWS:
         with pytest.raises(ValueError, match="no labelled holdings"):
-            JOBS[name](spark, empty)
+            JOBS[job_name](spark, empty)
     else:
-        assert len(rows_of(JOBS[name](spark, empty))) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert len(rows_of(JOBS[job_name](spark, empty))) == ROWS_WITHOUT_INPUT.get(job_name, 0)
 
 
 def test_filters_and_column_choices_reach_the_files(spark, tiny):

@@ -50,6 +50,7 @@ def loaded_text(spark, folder, schema):
         ("merged_records_retire", "changed"),
         ("metarecord_grouping", "true"),
         ("metarecord_master_repair", "action != 'keep'"),
+        ("patron_migration", "true"),
         ("patron_upsert", "action IN ('insert', 'update')"),
         ("records_clean", "status != 'ok'"),
         ("shelves_insert_missing", "is_new"),

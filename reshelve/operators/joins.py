@@ -58,6 +58,7 @@ def lookup_join(
     The lookup is broadcast only if its files are small. A lookup derived from large files is written out first and
     measured again, because summaries such as "repeated barcodes" are often tiny and then ``rows`` need no shuffle.
     Otherwise both sides are shuffled with the hot keys salted. Beyond small inputs, this call therefore runs jobs.
+    A lookup with many times more rows than its files must be materialized by the caller, so that the measure holds.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that tells the rows of
     one key apart; by default all columns are hashed. ``stored`` says that the lookup is a whole written table, so that

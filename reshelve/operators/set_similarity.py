@@ -75,9 +75,10 @@ def _pairs_by_subset(subsets: DataFrame) -> DataFrame:
         F.size("subset").alias("shared"),
         F.array_join("subset", " ").alias("subset"),
     )
-    smallest = listed.where("not is_left").groupBy("subset").agg(F.min(F.struct("size", "id")).alias("partner"))
+    by_subset = listed.where("not is_left").groupBy("subset")
+    smallest = materialize(by_subset.agg(F.min(F.struct("size", "id")).alias("partner")))
     similarity = _jaccard(F.col("shared"), F.col("size"), F.col("partner.size"))
-    pairs = lookup_join(listed.where("is_left"), smallest, "subset", "inner", spread_by="id")
+    pairs = lookup_join(listed.where("is_left"), smallest, "subset", "inner", spread_by="id", stored=True)
     return pairs.select("id", F.col("partner.id").alias("match_id"), similarity.alias("similarity"))
 
 

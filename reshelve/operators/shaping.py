@@ -17,6 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def count_rows(**frames: DataFrame | None) -> DataFrame:
+    """One row with the number of rows in each frame, under the frame's name; 0 for None."""
+    names = union_all(frame.select(F.lit(name).alias("frame")) for name, frame in frames.items() if frame is not None)
+    return names.agg(*(F.count_if(F.col("frame") == name).alias(name) for name in frames))
+
+
 def assign_columns(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Set columns to constants or expressions in one projection."""
     return df.withColumns({name: F.lit(value) for name, value in values.items()})

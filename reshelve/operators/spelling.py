@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.operators.joins import lookup_join
+from reshelve.storage.scratch import materialize
 
 
 def closest_entry(texts: DataFrame, column: str, dictionary: DataFrame, max_distance: int) -> DataFrame:
@@ -22,22 +23,26 @@ def closest_entry(texts: DataFrame, column: str, dictionary: DataFrame, max_dist
     return decided.select(*texts.columns, "nearest.suggestion", "nearest.distance")
 
 
-def _with_one_deletion(texts: DataFrame, block: str, column: str) -> DataFrame:
-    """Key each text once per code point that can be left out of it, and once whole."""
+def _deletion_variants(texts: DataFrame, block: str, column: str, handle: str) -> DataFrame:
+    """A text's ``handle`` with a hash of each way to leave out one of its code points, and of the whole text."""
     text = F.col(column)
     positions = texts.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
     shortened = F.concat(F.left(text, F.col("_at")), F.substr(text, F.col("_at") + 2))
-    return positions.withColumn("_variant", F.xxhash64(block, shortened)).drop("_at")
+    return positions.select(handle, F.xxhash64(block, shortened).alias("_variant"))
 
 
 def within_one_edit(left: DataFrame, right: DataFrame, block: str, left_text: str, right_text: str) -> DataFrame:
     """The pairs of rows that agree in ``block`` and whose texts are at most one edit apart, with their ``distance``.
 
     Such texts become equal when at most one code point is left out of each, so the join is on those variants. Its work
-    grows with the rows and the matches, however large a block is. Each side should hold a text only once per block.
+    grows with the rows and the matches, however large a block is. Only hashes are shuffled per variant; the pairs that
+    they suggest are then checked on the texts. Each side should hold a text only once per block.
     """
-    candidates = _with_one_deletion(left, block, left_text).join(
-        _with_one_deletion(right, block, right_text), ["_variant", block]
-    )
-    measured = candidates.drop("_variant").withColumn("distance", F.levenshtein(left_text, right_text, 1))
-    return measured.where(F.col("distance") >= 0).distinct()
+    left = materialize(left.withColumn("_left", F.xxhash64(block, left_text)))
+    right = materialize(right.withColumn("_right", F.xxhash64(block, right_text)))
+    # Spark sizes the variants by the few rows that they come from, and without the hint might broadcast them.
+    right_variants = _deletion_variants(right, block, right_text, "_right").hint("merge")
+    suggested = _deletion_variants(left, block, left_text, "_left").join(right_variants, "_variant")
+    pairs = suggested.drop("_variant").distinct().join(left, "_left").join(right, ["_right", block])
+    measured = pairs.drop("_left", "_right").withColumn("distance", F.levenshtein(left_text, right_text, 1))
+    return measured.where(F.col("distance") >= 0)

@@ -10,7 +10,7 @@ from reshelve.functions import marc
 from reshelve.operators.matching import assign_control_numbers, match_fingerprints, select_loadset
 from reshelve.operators.records import clean_records, drop_fields, explode_holdings, fingerprint_records, stamp_ids
 from reshelve.operators.screening import REASON, accepted, is_accepted, live, live_keys, status
-from reshelve.operators.shaping import append_aligned, assign_columns, union_all
+from reshelve.operators.shaping import append_aligned, assign_columns, count_rows, union_all
 from reshelve.operators.tuning import use_all_cores
 from reshelve.plans.exports import keep_refused_payload
 from reshelve.plans.records import catalog_fingerprints, clean_incoming, lengthen_barcodes, renumber
@@ -88,9 +88,7 @@ def load_entries(out: Draft, data: Delivery, site: Site) -> None:
     record_entries, new_entries = data.table("record_entries"), data.table("new_entries")
     out.export("new_entries_text", partial(write_copy_text, new_entries))
     out.write("record_entries", append_aligned(record_entries, new_entries))
-    tables = {"n_before": record_entries, "n_loaded": new_entries, "n_after": out.read("record_entries")}
-    rows = union_all(table.select(F.lit(1).alias(name)) for name, table in tables.items())
-    counts = rows.agg(*(F.count(name).alias(name) for name in tables))
+    counts = count_rows(n_before=record_entries, n_loaded=new_entries, n_after=out.read("record_entries"))
     out.write("load_log", assign_columns(counts, {"library": site.library, "run_date": site.run_date}))
 
 

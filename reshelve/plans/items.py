@@ -10,12 +10,13 @@ from reshelve.operators.joins import lookup_join
 from reshelve.operators.links import cascade_delete, children_of, link_call_numbers
 from reshelve.operators.lookups import check_unique, worksheet
 from reshelve.operators.numbering import next_id, shift_ids
-from reshelve.operators.screening import accepted
+from reshelve.operators.screening import accepted, live
 from reshelve.operators.shaping import (
     append_aligned,
     assign_columns,
     build_dimension,
     conform_schema,
+    count_rows,
     outside_scope,
     replace_scope,
     soft_delete,
@@ -132,57 +133,56 @@ def item_migration(spark: SparkSession, data_dir: Folders, out_dir: str | None =
     )
 
 
+def _trial_load_rows(data: Delivery, site: Site) -> dict[str, DataFrame]:
+    """Per table, the ``row_id`` and ``copy_id`` of the rows that go when the library's items are removed."""
+    copies = data.table("copies").where(F.col("circ_lib") == site.library)
+    shelves = data.shelves().where(F.col("owning_lib") == site.library)
+    ids = {
+        "copies": copies.select("id", "id"),
+        "circulations": children_of(data.table("circulations").select("id", "target_copy"), "target_copy", copies),
+        "copy_locations": shelves.select(F.coalesce("entry_no", "location_id"), F.lit(None)),
+    }
+    return {table: rows.toDF("row_id", "copy_id") for table, rows in ids.items()}
+
+
 def item_publish(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
     """Replace the library's items in the target with the staged ones, retire merged records, and count the changes.
 
     Copies, call numbers, shelves and circulations appear together. Records are flagged only afterwards, when no copy
-    of the library needs them any more. A restart goes on after the last of these stages that finished.
+    of the library needs them any more. A restart goes on after the last of these stages that finished. Each count is
+    taken on its own, so that they add up is a check of the written tables.
     """
     data = Delivery(spark, data_dir)
     staged, replaced, retired = run_stages(ITEM_STAGES, data, Workspace(spark, out_dir), site).values()
+    removed = _trial_load_rows(data, site)
+    added = {"copies": "staged_copies", "call_numbers": "staged_call_numbers", "copy_locations": "staged_shelves"}
 
-    def rows(table: str, state: str, df: DataFrame) -> DataFrame:
-        flagged = F.col("deleted") if table == "record_entries" else F.lit(False)
-        return df.select(F.lit(table).alias("table_name"), F.lit(state).alias("state"), flagged.alias("flagged"))
-
-    def count(state: str, condition: Column | bool = True) -> Column:
-        return F.count_if((F.col("state") == state) & condition)
-
-    additions = {"copies": "staged_copies", "call_numbers": "staged_call_numbers", "copy_locations": "staged_shelves"}
-    states = [rows(table, "added", staged.read(name)) for table, name in additions.items()]
-    for version in (replaced, retired):
-        for table in version.tables:
-            states.append(rows(table, "before", data.shelves() if table == "copy_locations" else data.table(table)))
-            states.append(rows(table, "after", version.read(table)))
-    # The list of names keeps a table in the report even if it was and stays empty.
-    names = spark.range(1).select(F.explode(F.lit([*replaced.tables, *retired.tables])).alias("table_name"))
-    return union_all([*states, names]).groupBy("table_name").agg(
-        count("before").alias("n_before"),
-        (count("before") + count("added") - count("after")).alias("n_removed"),
-        count("added").alias("n_added"),
-        (count("after", F.col("flagged")) - count("before", F.col("flagged"))).alias("n_flagged"),
-        count("after").alias("n_after"),
-    )
+    def account_for(table: str, after: DataFrame) -> DataFrame:
+        before = data.shelves() if table == "copy_locations" else data.table(table)
+        counts = count_rows(
+            n_before=before,
+            n_removed=removed.get(table),
+            n_added=staged.read(added[table]) if table in added else None,
+            n_flagged=children_of(live(before), "id", after.where("deleted")) if table == "record_entries" else None,
+            n_after=after,
+        )
+        return counts.select(F.lit(table).alias("table_name"), "*")
+
+    written = {table: version.read(table) for version in (replaced, retired) for table in version.tables}
+    return union_all(account_for(table, after) for table, after in written.items())
 
 
 def library_purge(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
     """Take the library's trial load out of the target, with the circulations that depend on it; list what went."""
     data = Delivery(spark, data_dir)
-    copies, circulations, shelves = data.table("copies"), data.table("circulations"), data.shelves()
+    copies = data.table("copies")
     trial = copies.where(F.col("circ_lib") == site.library)
     with Workspace(spark, out_dir).publish("library_purge") as out:
         out.write("copies", outside_scope(copies, "circ_lib", site.library))
-        out.write("circulations", cascade_delete(circulations, "target_copy", trial))
-        out.write("copy_locations", outside_scope(shelves, "owning_lib", site.library))
-    own_shelves = shelves.where(F.col("owning_lib") == site.library)
-    removed = {
-        "copies": trial.select("id", "id"),
-        "circulations": children_of(circulations.select("id", "target_copy"), "target_copy", trial),
-        "copy_locations": own_shelves.select(F.coalesce("entry_no", "location_id"), F.lit(None)),
-    }
-    return union_all(
-        ids.toDF("row_id", "copy_id").select(F.lit(table).alias("table_name"), "*") for table, ids in removed.items()
-    )
+        out.write("copy_locations", outside_scope(data.shelves(), "owning_lib", site.library))
+        out.write("circulations", cascade_delete(data.table("circulations"), "target_copy", trial))
+    removed = _trial_load_rows(data, site)
+    return union_all(rows.select(F.lit(table).alias("table_name"), "*") for table, rows in removed.items())
 
 
 def _in_trial_load(site: Site) -> Column:

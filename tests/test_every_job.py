@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, plan_of, rows_of, write_delivery
 
 # Sketches merged from other partitions may differ within their error; test_estimates.py bounds that error.
 SKETCHED_COLUMNS = ["est_barcodes", "est_records", "est_call_numbers", "p50", "p90", "p99"]
-WITH_GRAND_TOTAL = {"distinct_keys_estimate"}
+WITH_GRAND_TOTAL = {"distinct_keys_estimate", "item_publish"}
 NEED_LABELLED_ROWS = {"circ_modifier_predict", "price_impute"}
 ROWS_WITHOUT_INPUT = {"distinct_keys_estimate": 1, "item_publish": 5}
 

@@ -46,6 +46,16 @@ def dispatch_rows(requests: DataFrame, handler_factory: HandlerFactory) -> DataF
     return requests.mapInArrow(send, StructType([*requests.schema, *OUTCOME]))
 
 
+def _unsent(requests: DataFrame, outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The requests without an outcome. A new request under an old key is an error: it would silently go unsent."""
+    content = F.xxhash64(*requests.columns)
+    compared = requests.join(outcomes.select(*keys, content.alias("_sent")), list(keys), "left")
+    unmatched = materialize(compared.where(~content.eqNullSafe(F.col("_sent"))))
+    if changed := unmatched.dropna(subset="_sent").select(*keys).first():
+        raise ValueError(f"A different request was already sent as {changed.asDict()}; use a new output folder")
+    return unmatched.select(*requests.columns)
+
+
 def dispatch_once(
     requests: DataFrame,
     keys: Sequence[str],
@@ -66,7 +76,7 @@ def dispatch_once(
         paths = [version.path("outcomes") for version in workspace.history(stage)]
         return spark.read.schema(StructType([*requests.schema, *OUTCOME])).parquet(*paths)
 
-    pending = requests.join(written().select(*keys), list(keys), "left_anti") if workspace.latest(stage) else requests
+    pending = _unsent(requests, written(), keys) if workspace.latest(stage) else requests
     n_waves = pending.count() // (wave_size or cores * REQUESTS_PER_CORE_AND_WAVE) + 1
     waves = [pending]
     if n_waves > 1:

@@ -12,6 +12,8 @@ from reshelve.operators.joins import lookup_join
 # A block of eight 64-bit words for every 32 keys: two bytes per key, and about one false alarm in a thousand.
 WORDS_PER_BLOCK = 8
 KEYS_PER_BLOCK = 32
+# The filter is cut into files of this many blocks, so that file footers never outweigh it.
+BLOCKS_PER_FILE = 1 << 18
 # Frequent values are first looked for among this many hash buckets.
 COUNTING_BUCKETS = 1 << 14
 
@@ -30,7 +32,8 @@ def build_bloom_filter(df: DataFrame, key: str) -> DataFrame:
     n_blocks = keys.agg(F.approx_count_distinct(key)).first()[0] // KEYS_PER_BLOCK + 1
     words = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in _bit_positions(key)]
     blocks = keys.groupBy(_block(key, n_blocks)).agg(F.array(*words).alias("bits"))
-    return blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long"))
+    filed = blocks.repartition(n_blocks // BLOCKS_PER_FILE + 1, "block")
+    return filed.withColumn("n_blocks", F.lit(n_blocks).cast("long"))
 
 
 def might_contain(df: DataFrame, key: str, bloom_filter: DataFrame, out: str) -> DataFrame:

@@ -1,9 +1,14 @@
 """Following a patron feed that has late and repeated rows."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
+from reshelve.functions.arrow import send_with_tasks
 from reshelve.functions.text import clean_phone
 from reshelve.operators.screening import REASON
 from reshelve.plans.patrons import MISSING_ID, map_profiles
@@ -13,6 +18,13 @@ from reshelve.storage.workspace import Draft, Workspace
 from reshelve.streaming.journal import Journal
 
 
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, ``dropDuplicates`` does nothing before its shuffle, so one much-repeated row would flood a task."""
+    for batch in batches:
+        _, first_seen = np.unique(batch["row_no"].to_numpy(), return_index=True)
+        yield batch.take(first_seen)
+
+
 def stream_patron_latest(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, every: str | None = None
 ) -> DataFrame:
@@ -24,9 +36,9 @@ def stream_patron_latest(
     journal = Journal(Workspace(spark, out_dir), "stream_patron_latest")
     nameless = F.col("patron_id").isNull()
     version = F.struct("row_no", "last_name", "first_name", "email", "phone", "l_profile")
+    feed = data.stream("patrons").select("patron_id", "row_no", version.alias("version"))
     newest = (
-        data.stream("patrons")
-        .select("patron_id", "row_no", version.alias("version"))
+        feed.mapInArrow(_without_nearby_repeats, feed.schema)
         .dropDuplicates(["row_no"])
         .groupBy("patron_id", F.when(nameless, F.col("row_no")).alias("nameless_row"))
         .agg(F.max_by("version", "row_no").alias("version"), F.count("*").alias("n_versions"))
@@ -43,3 +55,6 @@ def stream_patron_latest(
 
     journal.follow(newest, upsert, every)
     return journal.current("current_patrons", ["patron_id"])
+
+
+send_with_tasks(__name__)

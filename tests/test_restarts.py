@@ -10,7 +10,7 @@ from reshelve.operators.dispatch import dispatch_once
 from reshelve.plans.loans import checkout_dispatch
 from reshelve.plans.migration import STAGE_NAMES, full_migration, run_migration
 from reshelve.plans.patrons import patron_migration
-from tests.support import Stop, add_file, published, stop_at_commit, tuples_of, write_delivery
+from tests.support import Stop, add_file, published, stop_at_commit, tuples_of, write_delivery, write_export
 
 
 def history(spark, folder, stage):
@@ -72,6 +72,13 @@ def test_a_restarted_dispatch_sends_only_requests_without_an_outcome(spark, tmp_
         assert answers == [(number, True, str(60 // number), None) for number in range(1, 60)]
 
 
+def test_a_new_loan_under_an_old_line_number_is_not_taken_for_sent(spark, tmp_path):
+    first, second = (write_export(tmp_path / item, "loans", {"a.csv": f"banner\nCopyID\n{item}\n"}) for item in "12")
+    checkout_dispatch(spark, first, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="different request"):
+        checkout_dispatch(spark, second, str(tmp_path / "out"))
+
+
 def test_a_rehearsal_does_not_count_as_sent(spark, tiny, tmp_path):
     n_requests = checkout_dispatch(spark, tiny, str(tmp_path)).count()
     outcomes = checkout_dispatch(spark, tiny, str(tmp_path), handler_factory=lambda: lambda request: "done")

@@ -16,6 +16,8 @@ class Site:
     barcode_width: int = 9
     first_record_id: int = 150_000
     run_date: date = date(2024, 8, 31)
+    # The character set of binary catalogue exports: "marc-8" or "utf-8".
+    marc_encoding: str = "marc-8"
 
     # Legacy locations whose items are not taken over.
     refused_locations: tuple[str, ...] = (
@@ -57,6 +59,8 @@ class Site:
     default_profile: int = 14
     ident_type: int = 3
     net_access_level: int = 2
+    # Whether a new user's first password is the card number. If not, the user has none until it is reset.
+    card_as_password: bool = True
 
 
 SITE = Site()

@@ -3,6 +3,8 @@
 Any list, list entry or text in a record may be null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,10 +99,9 @@ def network_numbers() -> Column:
     return F.transform(subfield_values(NETWORK_NUMBER_TAG), trim_spaces)
 
 
-def match_fingerprint() -> Column:
-    """``title|author|isbn``, each reduced to letters and digits, so that case and punctuation do not matter."""
-    parts = [letters_and_digits(or_empty(first_value(tag))) for tag in (TITLE_TAG, AUTHOR_TAG, ISBN_TAG)]
-    return F.concat_ws("|", *parts)
+def match_fingerprint(tags: Sequence[str]) -> Column:
+    """The first value under each tag, reduced to letters and digits and joined by '|', as in ``title|author|isbn``."""
+    return F.concat_ws("|", *(letters_and_digits(or_empty(first_value(tag))) for tag in tags))
 
 
 def record_quality() -> Column:

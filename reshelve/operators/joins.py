@@ -4,11 +4,12 @@ Legacy data is full of such keys: a catch-all record, a placeholder barcode, one
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.operators.tuning import fits_broadcast, source_bytes
+from reshelve.operators.tuning import array_literal, fits_broadcast, source_bytes
 from reshelve.storage.scratch import materialize
 
 # A key is hot from this many rows on. Past the most frequent MAX_HOT_KEYS, no key can hold more than 0.1% of the rows.
@@ -17,27 +18,33 @@ MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in about this much of the input.
 SAMPLE_BYTES = 64 << 20
 SMALLEST_SAMPLE = 1e-6
+# Pieces land on partitions by hash, so there must be several per partition for the load to even out.
+PIECES_PER_PARTITION = 8
 
 _SALT = "_salt"
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys, estimated from a sample of the key columns."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys, each with its count in a sample of the key columns."""
     fraction = max(SMALLEST_SAMPLE, min(1.0, SAMPLE_BYTES / max(1, source_bytes(rows))))
     counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
     hot = counts.where(F.col("count") >= max(2.0, HOT_KEY_ROWS * fraction))
-    return [row.hash for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int], spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Spread the rows of hot keys over all partitions, and repeat only those keys of the lookup to meet them.
+    """Cut the rows of each hot key into pieces, and repeat only those keys of the lookup, once for each piece.
 
-    The salt is a hash of the row and not a random number, so a task that is run again sends each row the same way.
+    The pieces are shared out by frequency, so the lookup grows by a few rows per partition at most. The salt is a hash
+    of the row and not a random number, so a task that is run again sends each row the same way.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fan_out = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1)
+    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = [ceil(all_pieces * count / sum(hot.values())) for count in hot.values()]
+    pieces_of = F.map_from_arrays(array_literal(list(hot), "bigint"), array_literal(pieces, "int"))
+    key = F.xxhash64(*keys)
+    fan_out = F.when(key.isin(*hot), pieces_of[key]).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), fan_out))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
@@ -77,7 +84,7 @@ def lookup_join(
         small = fits_broadcast(lookup)
     if small:
         joined = rows.join(F.broadcast(lookup), keys, how)
-    elif hot := hot_key_hashes(rows if typical_rows is None else typical_rows, keys):
+    elif spread_by not in keys and (hot := hot_keys(rows if typical_rows is None else typical_rows, keys)):
         joined = salted_join(rows, lookup, keys, how, hot, [spread_by] if spread_by else rows.columns)
     else:
         joined = rows.join(lookup, keys, how)

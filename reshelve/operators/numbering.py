@@ -1,6 +1,5 @@
 """New ids without a database sequence and without sending all rows through one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.functions.text import ColumnOrName
+from reshelve.operators.tuning import array_literal
 from reshelve.schemas import LONG
 from reshelve.storage.scratch import materialize
 
@@ -39,7 +39,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[ColumnOrName], start: int = 1,
     position = F.col(name).bitwiseAND((1 << POSITION_BITS) - 1)
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    return placed.withColumn(name, F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[range_no] + position)
+    return placed.withColumn(name, array_literal(list(starts), "bigint")[range_no] + position)
 
 
 def shift_ids(df: DataFrame, running_number: str, start: int, name: str = "id") -> DataFrame:

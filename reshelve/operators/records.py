@@ -61,9 +61,12 @@ def rewrite_subfield(records: DataFrame, tag: str, code: str, rewrite: Callable[
     return records.withColumn("datafields", F.transform("datafields", field_after))
 
 
-def fingerprint_records(records: DataFrame) -> DataFrame:
-    """Add the match ``fingerprint`` and the ``quality``; a record without a title is refused and has neither."""
-    printed = compute_once(records, "fingerprint", marc.match_fingerprint())
+def fingerprint_records(records: DataFrame, parts: Sequence[str] = (marc.AUTHOR_TAG, marc.ISBN_TAG)) -> DataFrame:
+    """Add the ``quality`` and a match ``fingerprint`` of the title and the tags in ``parts``.
+
+    A record without a title is refused and has neither.
+    """
+    printed = compute_once(records, "fingerprint", marc.match_fingerprint([marc.TITLE_TAG, *parts]))
     untitled = F.col("fingerprint").startswith("|")
     return reject(printed, untitled, "no_title").withColumns(
         {"fingerprint": F.when(~untitled, F.col("fingerprint")), "quality": F.when(~untitled, marc.record_quality())}

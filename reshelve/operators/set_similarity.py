@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.shaping import union_all
+from reshelve.operators.tuning import array_literal
 from reshelve.storage.scratch import materialize
 
 # A set is short if it has at most this many subsets to list, and few enough words for a bit mask.
@@ -56,7 +57,7 @@ def _all_subsets(sets: DataFrame, longest: int, threshold: float) -> DataFrame:
         ]
         for size in range(longest + 1)
     ]
-    masks = F.get(F.from_json(F.lit(str(masks_by_size)), "array<array<int>>"), F.size("words"))
+    masks = F.get(array_literal(masks_by_size, "array<int>"), F.size("words"))
     subset = F.filter("words", lambda _, at: F.bit_get("mask", at) == 1)
     return sets.withColumn("mask", F.explode(masks)).withColumn("subset", subset).drop("mask")
 

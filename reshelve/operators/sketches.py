@@ -41,7 +41,8 @@ def might_contain(df: DataFrame, key: str, bloom_filter: DataFrame, out: str) ->
     any_block = bloom_filter.select("n_blocks").first()
     if any_block is None:
         return df.withColumn(out, F.lit(False))
-    probed = lookup_join(df.select("*", _block(key, any_block.n_blocks)), bloom_filter.drop("n_blocks"), "block")
+    placed = df.select("*", _block(key, any_block.n_blocks))
+    probed = lookup_join(placed, bloom_filter.drop("n_blocks"), "block", stored=True)
     all_set = reduce(and_, (F.bit_get(F.col("bits")[word], bit) == 1 for word, bit in enumerate(_bit_positions(key))))
     return probed.select(*df.columns, F.coalesce(F.col(key).isNotNull() & all_set, F.lit(False)).alias(out))
 

@@ -1,5 +1,7 @@
 """Size checks and plan shaping. Nothing here changes a result."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def use_all_cores(df: DataFrame) -> DataFrame:
     return df.repartition(wanted)
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array as a single expression. ``lit`` would add one expression to the plan for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that Spark does not copy its expression into every filter that mentions it."""
     return df.withColumn(name, F.explode(F.array(value)))

@@ -58,7 +58,7 @@ def dedupe_catalog(out: Draft, data: Delivery, site: Site) -> None:
     """
     record_entries = data.table("record_entries")
     target = out.start(lambda: materialize(catalog_fingerprints(live(record_entries))))
-    judged = clean_records(read_marc_binary(data.exports("marc")))
+    judged = clean_records(read_marc_binary(data.exports("marc"), site.marc_encoding))
     out.split("decoded", keep_refused_payload(judged, *RECORD_COLUMNS), clean=is_accepted())
 
     clean = out.read("decoded", "clean").select(*RECORD_KEY, *RECORD_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reshelve.config import SITE, Site
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.numbering import assign_ids, next_id
 from reshelve.operators.screening import REASON, is_accepted, status
@@ -33,10 +34,10 @@ def _in_delivery_order(rows: DataFrame, exported: DataFrame, name: str) -> DataF
     return numbered.withColumns({"place_in_file": place, name: F.col("file_no") * stride + place}).drop("file_no")
 
 
-def _incoming_records(exported: DataFrame) -> DataFrame:
-    readers = {"marc": read_marc_binary, "marcxml": validate_records}
-    decoded = (read(exported.where(F.col("kind") == kind)) for kind, read in readers.items())
-    records = union_all(keep_refused_payload(part, *RECORD_COLUMNS) for part in decoded)
+def _incoming_records(exported: DataFrame, site: Site) -> DataFrame:
+    binary = read_marc_binary(exported.where(F.col("kind") == "marc"), site.marc_encoding)
+    xml = validate_records(exported.where(F.col("kind") == "marcxml"))
+    records = union_all(keep_refused_payload(part, *RECORD_COLUMNS) for part in (binary, xml))
     return _in_delivery_order(records, exported, "rec_no")
 
 
@@ -48,7 +49,7 @@ def _lookups(data: Delivery, kinds: list[str]) -> DataFrame:
     return union_all([lookups.where(~F.col("kind").isin(kinds)), entries])
 
 
-def delivery_import(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def delivery_import(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
     """Read all raw exports and worksheets into input tables, and count each file's records by status.
 
     Publishes whichever of ``holdings``, ``patrons``, ``incoming_records``, ``record_merges`` and ``lookups`` have
@@ -67,7 +68,7 @@ def delivery_import(spark: SparkSession, data_dir: Folders, out_dir: str | None
             exported = data.exports("patrons")
             tables["patrons"] = _in_delivery_order(read_header_csv(exported, PATRON_FILE), exported, "row_no")
         if kinds := delivered("marc", "marcxml"):
-            tables["incoming_records"] = _incoming_records(data.exports(*kinds))
+            tables["incoming_records"] = _incoming_records(data.exports(*kinds), site)
         if data.has_files("merges"):
             tables["record_merges"] = read_copy_text(data.exports("merges"), RECORD_MERGES)
         if kinds := [kind for kind in WORKSHEETS if data.has_files(kind)]:

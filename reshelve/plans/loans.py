@@ -132,8 +132,8 @@ def loan_precheck(spark: SparkSession, data_dir: Folders, site: Site = SITE) ->
     requests = _stored_requests(data, site)
     card_numbers = data.table("patrons").select(user_name()).union(data.cards().select("barcode")).distinct()
     items = kept_barcodes(data.table("holdings"), site)
-    loans = flag_matches(requests, "patron_barcode", card_numbers, "known", spread_by="rec_no")
-    loans = lookup_join(loans, items, "barcode", spread_by="rec_no", typical_rows=requests)
+    loans = flag_matches(requests, "patron_barcode", card_numbers, "known")
+    loans = lookup_join(loans, items, "barcode", typical_rows=requests)
     loans = reject(loans, ~F.col("known"), "unknown_patron")
     loans = _screen_dates(reject(loans, F.col("hseq").isNull(), "unknown_item"))
     judged = _screen_superseded(loans.select(*RECORD_KEY, "barcode", "hseq", "lent_on", REASON))
@@ -143,14 +143,14 @@ def loan_precheck(spark: SparkSession, data_dir: Folders, site: Site = SITE) ->
 def _judge_against_target(requests: DataFrame, data: Delivery) -> DataFrame:
     """Resolve each request to its ``usr`` and ``target_copy``, and refuse those that the target could not accept."""
     on_loan = data.table("circulations").where(F.col("checkin_time").isNull()).select("target_copy").distinct()
-    copies = flag_matches(live(data.table("copies")).select("id", "barcode"), "id", on_loan, "on_loan")
+    copies = flag_matches(live(data.table("copies")).select("id", "barcode"), "id", on_loan, "on_loan", spread_by="id")
     cards = data.cards().select("usr", "barcode").toDF("id", "patron_barcode")
     sole_id = F.when(F.min("id") == F.max("id"), F.min("id"))
     users = key_counts(cards, "patron_barcode", sole_id.alias("usr")).withColumnRenamed("n_rows", "n_cards")
     items = key_counts(copies, "barcode", sole_id.alias("target_copy"), F.bool_or("on_loan").alias("on_loan"))
 
-    loans = lookup_join(requests, users, "patron_barcode", spread_by="rec_no")
-    loans = lookup_join(loans, items, "barcode", spread_by="rec_no", typical_rows=requests)
+    loans = lookup_join(requests, users, "patron_barcode")
+    loans = lookup_join(loans, items, "barcode", typical_rows=requests)
     loans = reject(loans, F.col("n_cards").isNull(), "unknown_patron")
     loans = reject(loans, F.col("usr").isNull(), "ambiguous_patron")
     loans = reject(loans, F.col("n_rows").isNull(), "unknown_item")

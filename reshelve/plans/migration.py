@@ -13,6 +13,7 @@ from reshelve.plans.items import ITEM_STAGES
 from reshelve.plans.loans import migrate_loans, send_checkouts
 from reshelve.plans.patrons import migrate_patrons
 from reshelve.plans.stages import run_stages
+from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.workspace import Version, Workspace
 
@@ -64,8 +65,8 @@ def full_migration(
     """
     versions = run_migration(spark, data_dir, out_dir, site, handler_factory=handler_factory)
     users = versions["patron_migration"].read("users").select(F.col("usrname").alias("patron_barcode"))
-    requests = versions["loan_migration"].read("requests")
-    loans = lookup_join(requests, users, "patron_barcode", "left_semi", spread_by="rec_no")
+    requests = versions["loan_migration"].read("requests").select(*RECORD_KEY, "patron_barcode", "barcode")
+    loans = lookup_join(requests, users, "patron_barcode", "left_semi")
     claims = {"n_loans": loans, "n_fines": versions["fines_report"].read("fines")}
     counts = union_all(rows.select("barcode", F.lit(1).alias(name)) for name, rows in claims.items())
     counts = counts.groupBy("barcode").agg(*(F.count(name).alias(name) for name in claims))

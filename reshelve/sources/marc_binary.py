@@ -1,10 +1,11 @@
-"""Binary MARC (ISO 2709) in the MARC-8 character set.
+"""Binary MARC (ISO 2709), with text in MARC-8 or UTF-8.
 
 A record is cut up by its own directory. That is done in Arrow batches, which is more than twice as fast as the same
 walk written with Spark's higher-order functions.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -44,54 +45,81 @@ _BROKEN_LAYOUT = ("structure", None, None, None)
 _UNKNOWN_BYTES = ("encoding", None, None, None)
 
 
-def _label(text: str) -> str:
-    return text if text.isascii() else text.translate(_CHARACTERS)
+def _from_marc8(raw: str) -> str:
+    """Decode MARC-8, moving each mark behind its base letter, where Unicode has it."""
+    return _MARKS_THEN_BASE.sub(r"\2\1", raw).translate(_CHARACTERS)
 
 
-def _value(text: str) -> str:
-    """Decode a value, moving each mark behind its base letter, where Unicode has it."""
-    return text if text.isascii() else _label(_MARKS_THEN_BASE.sub(r"\2\1", text))
+def _from_utf8(raw: str) -> str:
+    return raw.encode("latin-1").decode("utf-8")
 
 
-def _data_field(tag: str, text: str) -> tuple:
-    indicators, *parts = text.split(SUBFIELD_START)
-    subfields = [(part[0], part[1:]) for part in parts]
-    if text.isascii():
-        return tag, *indicators, subfields
-    return tag, *_label(indicators), [(_label(code), _value(value)) for code, value in subfields]
-
-
-def _decode(payload: bytes) -> tuple:
-    """A record's bytes in nested Unicode form, or the ``reason`` why they cannot be decoded."""
-    record = payload.decode("latin-1")
+def _cut_up(record: str) -> tuple | None:
+    """The leader, control fields and data fields of a record, not yet decoded; None if it breaks the layout."""
     frame = _FRAME.fullmatch(record)
     if not frame or int(frame["length"]) != len(record):
-        return _BROKEN_LAYOUT
+        return None
     directory, data = record[frame.end("leader") : int(frame["start"])], record[int(frame["start"]) :]
     if not _DIRECTORY.fullmatch(directory):
-        return _BROKEN_LAYOUT
+        return None
 
     controlfields, datafields = [], []
-    for tag, length, offset in _ENTRY.findall(_label(directory)):
+    for tag, length, offset in _ENTRY.findall(directory):
         start = int(offset)
         field, is_control = data[start : start + int(length)], tag.startswith("00")
         if not (_CONTROL_FIELD if is_control else _DATA_FIELD).fullmatch(field):
-            return _BROKEN_LAYOUT
+            return None
         if is_control:
-            controlfields.append((tag, _value(field[:-1])))
+            controlfields.append((tag, field[:-1]))
         else:
-            datafields.append(_data_field(tag, field[:-1]))
-    return _UNKNOWN_BYTES if _UNDECODABLE.search(record) else (None, _label(frame["leader"]), controlfields, datafields)
+            indicators, *parts = field[:-1].split(SUBFIELD_START)
+            datafields.append((tag, *indicators, [(part[0], part[1:]) for part in parts]))
+    return frame["leader"], controlfields, datafields
+
+
+def _in_unicode(leader: str, controlfields: list, datafields: list, decode: Callable[[str], str]) -> tuple:
+    def text(raw: str) -> str:
+        return raw if raw.isascii() else decode(raw)
+
+    def bytewise(raw: str) -> str:
+        return raw if raw.isascii() else "".join(map(decode, raw))
+
+    return (
+        bytewise(leader),
+        [(bytewise(tag), text(value)) for tag, value in controlfields],
+        [
+            (bytewise(tag), text(ind1), text(ind2), [(text(code), text(value)) for code, value in subfields])
+            for tag, ind1, ind2, subfields in datafields
+        ],
+    )
+
+
+def _decode_marc8(payload: bytes) -> tuple:
+    record = payload.decode("latin-1")
+    if not (parts := _cut_up(record)):
+        return _BROKEN_LAYOUT
+    if _UNDECODABLE.search(record):
+        return _UNKNOWN_BYTES
+    return None, *(parts if record.isascii() else _in_unicode(*parts, _from_marc8))
+
+
+def _decode_utf8(payload: bytes) -> tuple:
+    if not (parts := _cut_up(payload.decode("latin-1"))):
+        return _BROKEN_LAYOUT
+    try:
+        return None, *(parts if payload.isascii() else _in_unicode(*parts, _from_utf8))
+    except UnicodeDecodeError:
+        return _UNKNOWN_BYTES
 
 
-decode_marc = decoder_udf(_decode, _DECODED)
+_DECODERS = {"marc-8": decoder_udf(_decode_marc8, _DECODED), "utf-8": decoder_udf(_decode_utf8, _DECODED)}
 
 
-def read_marc_binary(records: DataFrame) -> DataFrame:
-    """Decode each ``payload`` into a nested Unicode record.
+def read_marc_binary(records: DataFrame, encoding: str = "marc-8") -> DataFrame:
+    """Decode each ``payload`` from ``marc-8`` or ``utf-8``, whatever its leader claims, into a nested record.
 
     A record is refused as ``structure`` if it breaks the layout, and as ``encoding`` if it escapes to another script or
     holds an unknown byte. Guessing would put wrong text into a shared catalogue.
     """
-    decoded = compute_once(use_all_cores(records), "_decoded", decode_marc("payload"))
+    decoded = compute_once(use_all_cores(records), "_decoded", _DECODERS[encoding]("payload"))
     return decoded.select(*records.columns, "_decoded.*")

@@ -65,6 +65,7 @@ def stream_cutover_activity(
     """Count checkouts per UTC day, and those on the library's trial copies, which a reload would delete.
 
     Spark's state holds one row per day and has no watermark, so a row counts on its own day however late it comes.
+    Very busy copies are recognised from the circulations that are there when a run starts.
     """
     data = Delivery(spark, data_dir)
     journal = Journal(Workspace(spark, out_dir), "stream_cutover_activity")

@@ -39,7 +39,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails, as on a cluster.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -38,6 +38,16 @@ def test_marks_move_behind_their_letter_within_a_value(spark):
     assert tuples_of(decoded, record_body()) == [(f"001  x1 \n245 10$a{title}$b\n500   ",)]
 
 
+def test_binary_records_may_be_utf8(spark):
+    payloads = [(binary_record((b"245", "10\x1faŁódź 😀".encode())),), (RECORD,), (RECORD[:-1],)]
+    decoded = read_marc_binary(spark.createDataFrame(payloads, "payload binary"), "utf-8")
+    assert tuples_of(decoded, status(), record_body()) == [
+        ("encoding", ""),
+        ("ok", "245 10$aŁódź 😀"),
+        ("structure", ""),
+    ]
+
+
 def test_every_single_byte_fault_is_judged_by_the_layout(spark):
     faults = [b"", b"0", b"9", b" ", b"\x1b", b"\x1d", b"\x1e", b"\x1f", b"\xb2", b"\xe2", b"\xff"]
     payloads = [RECORD[:at] + fault + RECORD[at + 1 :] for at in range(len(RECORD)) for fault in faults]

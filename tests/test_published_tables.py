@@ -113,6 +113,25 @@ def test_each_new_user_owns_the_card_and_address_pointed_at(run, given):
     assert "password" not in quarantine.columns
 
 
+def test_new_users_can_be_left_without_a_password(run):
+    users, _ = run("patron_migration", site=Site(card_as_password=False))
+    assert set(tuples_of(users, "passwd")) == {(None,)}
+
+
+def test_replayed_loans_check_their_copies_out_once(spark, tiny, run, tmp_path):
+    _, items = run("item_publish")
+    _, patrons = run("patron_migration")
+    migrated = [items.folder, patrons.folder, tiny]
+    out_dir = str(tmp_path)
+    lent = JOBS["checkout_live_outcomes"](spark, migrated, out_dir).where("status = 'checked_out'")
+    replayed = published(spark, out_dir, "checkout_live_outcomes")
+    copies = tuples_of(lent, "target_copy")
+    assert len(set(copies)) == len(copies) > 50
+    assert set(copies) <= set(tuples_of(replayed.read("copies").where("status = 1"), "id"))
+    again = JOBS["checkout_live_outcomes"](spark, [replayed.folder, *migrated])
+    assert again.where("status = 'checked_out'").count() == 0
+
+
 def test_upsert_conflicts_are_quarantined(run):
     users, version = run("patron_upsert")
     conflicts = version.read("quarantine").where("reason = 'conflict'").selectExpr("string(patron_id)")

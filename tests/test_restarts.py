@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from reshelve import Site, Workspace
 from reshelve.cli import main
 from reshelve.operators.dispatch import dispatch_once
+from reshelve.operators.numbering import assign_ids
 from reshelve.plans.loans import checkout_dispatch
 from reshelve.plans.migration import STAGE_NAMES, full_migration, run_migration
 from reshelve.plans.patrons import patron_migration
@@ -72,6 +74,23 @@ def test_a_restarted_dispatch_sends_only_requests_without_an_outcome(spark, tmp_
         assert answers == [(number, True, str(60 // number), None) for number in range(1, 60)]
 
 
+def test_tasks_that_die_halfway_leave_no_gaps_and_no_repeats(spark, tmp_path, as_if_large):
+    def die_after_first_batch(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    def connect():
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("no login")
+        return lambda request: request["key"]
+
+    rows = spark.range(1000).toDF("key").mapInArrow(die_after_first_batch, "key long")
+    outcomes = dispatch_once(assign_ids(rows, ["key"]), ["id"], connect, Workspace(spark, str(tmp_path)), "sent")
+    assert tuples_of(outcomes, "id", "response") == [(key + 1, str(key)) for key in range(1000)]
+
+
 def test_a_new_loan_under_an_old_line_number_is_not_taken_for_sent(spark, tmp_path):
     first, second = (write_export(tmp_path / item, "loans", {"a.csv": f"banner\nCopyID\n{item}\n"}) for item in "12")
     checkout_dispatch(spark, first, str(tmp_path / "out"))

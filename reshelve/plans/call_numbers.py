@@ -17,16 +17,25 @@ from reshelve.operators.links import (
 from reshelve.operators.numbering import next_id, sort_rows
 from reshelve.operators.screening import accepted, is_accepted, live
 from reshelve.operators.shaping import build_dimension, conform_schema
-from reshelve.plans.holdings import screen_and_remap
+from reshelve.plans.holdings import screen_holdings
 from reshelve.schemas import CALL_NUMBERS, RECORD_MERGES
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Workspace
 
 
-def new_call_numbers(items: DataFrame, record_entries: DataFrame, first_id: int, site: Site) -> DataFrame:
-    """One call number for each ``label`` and known ``record`` among the items, numbered in that order."""
-    known = keep_referenced(materialize(items.select("label", "record").distinct()), "record", record_entries)
+def shelf_labels(holdings: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct pairs of ``egid`` and ``label``, with the ``record`` that the merges move each to.
+
+    There are far fewer pairs than holdings, so merges and call numbers are resolved on these and joined back once.
+    """
+    pairs = materialize(holdings.select("egid", "label").distinct())
+    return remap_merged_ids(pairs, "egid", merges, "record", spread_by="label")
+
+
+def new_call_numbers(labels: DataFrame, record_entries: DataFrame, first_id: int, site: Site) -> DataFrame:
+    """One call number for each distinct ``label`` and known ``record``, numbered in that order."""
+    known = keep_referenced(labels, "record", record_entries)
     constants = {"owning_lib": site.library, "creator": site.staff_id, "editor": site.staff_id}
     return conform_schema(build_dimension(known, ["label", "record"], constants, first_id), CALL_NUMBERS)
 
@@ -38,8 +47,8 @@ def call_numbers_build(
     data = Delivery(spark, data_dir)
     with Workspace(spark, out_dir).publish("call_numbers_build") as out:
         first_id = out.start(lambda: next_id(data.table("call_numbers")))
-        items = accepted(screen_and_remap(data.table("holdings"), data.table("record_merges"), site))
-        call_numbers = new_call_numbers(items, data.table("record_entries"), first_id.result(), site)
+        labels = shelf_labels(accepted(screen_holdings(data.table("holdings"), site)), data.table("record_merges"))
+        call_numbers = new_call_numbers(labels, data.table("record_entries"), first_id.result(), site)
         out.write("staged_call_numbers", sort_rows(call_numbers, ["id"]))
     return out.read("staged_call_numbers")
 

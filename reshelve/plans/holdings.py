@@ -11,7 +11,6 @@ from reshelve.config import SITE, Site
 from reshelve.functions.text import trim_spaces
 from reshelve.functions.values import bare_amount, money_total, parse_date, parse_money
 from reshelve.operators.joins import lookup_join
-from reshelve.operators.links import remap_merged_ids
 from reshelve.operators.screening import (
     REASON,
     accepted,
@@ -76,12 +75,6 @@ def screen_holdings(holdings: DataFrame, site: Site) -> DataFrame:
     return quarantine_duplicates(screen_each(holdings, site), "barcode", DUPLICATE, spread_by="hseq")
 
 
-def screen_and_remap(holdings: DataFrame, merges: DataFrame, site: Site) -> DataFrame:
-    """Apply all screens, and add the ``record`` that each holding belongs to after the merges."""
-    screened = screen_holdings(holdings, site)
-    return remap_merged_ids(screened, "egid", merges, "record", spread_by="hseq", typical_rows=holdings)
-
-
 def kept_barcodes(holdings: DataFrame, site: Site) -> DataFrame:
     """The ``barcode`` and ``hseq`` of the holdings that pass all screens, from a single aggregation."""
     counts = key_counts(accepted(screen_each(holdings, site)), "barcode", F.min("hseq").alias("hseq"))

@@ -23,8 +23,8 @@ from reshelve.operators.shaping import (
     union_all,
 )
 from reshelve.operators.tuning import use_all_cores
-from reshelve.plans.call_numbers import new_call_numbers
-from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_and_remap, screen_holdings, write_screened
+from reshelve.plans.call_numbers import new_call_numbers, shelf_labels
+from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_holdings, write_screened
 from reshelve.plans.locations import first_free_shelf_id, map_locations, resolve_shelves
 from reshelve.plans.stages import run_stage, run_stages
 from reshelve.schemas import COPIES
@@ -51,36 +51,51 @@ def as_copies(items: DataFrame, site: Site, keep: tuple[str, ...] = ()) -> DataF
     return conform_schema(owned, COPIES, copy_defaults(site), keep)
 
 
-def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
-    """Stage: cleanse the holdings and build ``staged_copies``, ``staged_shelves`` and ``staged_call_numbers``."""
+def _screen_items(out: Draft, data: Delivery, site: Site) -> DataFrame:
+    """Write the screened, mapped and parsed holdings and the reports on them, and return those that are kept."""
     lookups = data.table("lookups")
-    holdings = screen_and_remap(use_all_cores(data.table("holdings")), data.table("record_merges"), site)
+    holdings = screen_holdings(use_all_cores(data.table("holdings")), site)
     holdings = parse_holdings(map_locations(holdings, lookups), site)
     write_screened(out, holdings.drop("l_barcode", "l_call_num", "l_location", "location_key", "mapped"))
-
     map_keys = worksheet(lookups, "location_map").withColumn("location_key", fold_case("name"))
     out.write("repeated_map_keys", check_unique(map_keys, ["location_key"], ["mapped_to", "shelf"]))
-    first_copy = out.start(lambda: next_id(data.table("copies")))
-    first_call_number = out.start(lambda: next_id(data.table("call_numbers")))
-    first_shelf = first_free_shelf_id(data.shelves(), site)
 
     kept = out.read("screened", "kept")
     raw_values = kept.select("hseq", "barcode", "bad_price", "l_price", "bad_date", "l_create_date")
     out.write("invalid_values", raw_values.where(F.col("bad_price") | F.col("bad_date")))
+    return kept
+
+
+def _link_items(items: DataFrame, shelves: DataFrame, labels: DataFrame, site: Site) -> DataFrame:
+    """Give each item the ``location`` of its shelf, and the ``record`` and ``call_number`` of its egid and label."""
+    locations = shelves.select(F.col("name").alias("shelf"), F.col("location_id").alias("location"))
+    shelved = lookup_join(items, locations, "shelf", spread_by="hseq")
+    # An item without a label still has a record. Inside a list, a null label equals another.
+    boxed = {"boxed_label": F.array("label")}
+    links = labels.withColumns(boxed).select("egid", *boxed, "record", "call_number")
+    linked = lookup_join(shelved.withColumns(boxed), links, ["egid", *boxed], spread_by="hseq")
+    return linked.fillna({"location": site.default_location, "call_number": NO_ID})
+
+
+def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
+    """Stage: cleanse the holdings and build ``staged_copies``, ``staged_shelves`` and ``staged_call_numbers``."""
+    first_copy = out.start(lambda: next_id(data.table("copies")))
+    first_call_number = out.start(lambda: next_id(data.table("call_numbers")))
+    first_shelf = out.start(lambda: first_free_shelf_id(data.shelves(), site))
+    kept = _screen_items(out, data, site)
 
     # A shelf that only duplicates stand on is created too: staff will put those items there once they are relabelled.
     names = out.read("screened", "kept", "duplicates").select(F.col("shelf").alias("name")).dropna()
     owner = {"owning_lib": site.library}
-    shelves = out.start(lambda: build_dimension(names, ["name"], owner, first_shelf, "location_id"))
+    shelves = out.start(lambda: build_dimension(names, ["name"], owner, first_shelf.result(), "location_id"))
     numbered = out.start(lambda: shift_ids(kept, "hseq", first_copy.result()))
-    call_numbers = new_call_numbers(kept, data.table("record_entries"), first_call_number.result(), site)
+    labels = shelf_labels(kept, data.table("record_merges"))
+    call_numbers = new_call_numbers(labels, data.table("record_entries"), first_call_number.result(), site)
 
-    locations = shelves.result().select(F.col("name").alias("shelf"), F.col("location_id").alias("location"))
-    linked = lookup_join(numbered.result(), locations, "shelf", spread_by="hseq")
-    linked = link_call_numbers(linked.fillna({"location": site.default_location}), call_numbers, spread_by="hseq")
-    out.write("staged_copies", as_copies(linked, site, keep=STAGING_COLUMNS))
     out.write("staged_call_numbers", call_numbers)
     out.write("staged_shelves", shelves.result())
+    linked = _link_items(numbered.result(), shelves.result(), link_call_numbers(labels, call_numbers), site)
+    out.write("staged_copies", as_copies(linked, site, keep=STAGING_COLUMNS))
 
 
 def replace_items(out: Draft, data: Delivery, site: Site) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
+from reshelve.functions.arrow import send_with_tasks
 from reshelve.functions.barcodes import loan_barcode
 from reshelve.functions.values import parse_date, utc_midnight
 from reshelve.operators.dispatch import Handler, HandlerFactory, dispatch_once
@@ -72,10 +73,8 @@ def migrate_loans(out: Draft, data: Delivery, site: Site) -> None:
 
 def send_checkouts(loans: Version, workspace: Workspace, handler_factory: HandlerFactory | None) -> DataFrame:
     """Send the requests that have no outcome yet. Rehearsals are logged apart, so they never pass for the real run."""
-    if handler_factory is None:
-        rehearse = rehearsal_handler()
-        return dispatch_once(loans.read("requests"), RECORD_KEY, lambda: rehearse, workspace, "checkout_rehearsal")
-    return dispatch_once(loans.read("requests"), RECORD_KEY, handler_factory, workspace, "checkout_dispatch")
+    stage = "checkout_dispatch" if handler_factory else "checkout_rehearsal"
+    return dispatch_once(loans.read("requests"), RECORD_KEY, handler_factory or rehearsal_handler, workspace, stage)
 
 
 def loan_migration(
@@ -194,3 +193,6 @@ def checkout_live_outcomes(
         "due_date",
         "copy_status",
     )
+
+
+send_with_tasks(__name__)

@@ -144,8 +144,9 @@ def catalog_snapshot(spark: SparkSession, data_dir: Folders, out_dir: str | None
 
 def catalog_fingerprint_export(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Export the target's catalogue as XML with ids stamped in, with its match fingerprints and their exceptions."""
-    parsed = snapshot_catalog(Delivery(spark, data_dir).table("record_entries").select("id", "deleted", "marc"))
+    record_entries = Delivery(spark, data_dir).table("record_entries")
     with Workspace(spark, out_dir).publish("catalog_fingerprint_export") as out:
+        parsed = materialize(snapshot_catalog(record_entries.select("id", "deleted", "marc")))
         out.export("records_xml", partial(write_marcxml, stamp_ids(accepted(parsed), *marc.TARGET_ID_FIELD)))
         prints = fingerprint_records(parsed).select("id", "deleted", REASON, "fingerprint", "quality")
         out.split("fingerprints", prints, usable=is_accepted(), otherwise="exceptions")

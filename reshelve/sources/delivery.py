@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from reshelve.sources import raw_files
 from reshelve.storage import files
 from reshelve.storage.workspace import PART, QUARANTINE
 
-Folders = str | Sequence[str]
+Folders = str | PathLike | Sequence[str | PathLike]
 
 RAW_READERS = {
     "fines": raw_files.read_lines,
@@ -45,7 +46,8 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, folders: Folders):
         self.spark = spark
-        self.folders = [folder.rstrip("/") for folder in ([folders] if isinstance(folders, str) else folders)]
+        listed = [folders] if isinstance(folders, str | PathLike) else folders
+        self.folders = [str(folder).rstrip("/") for folder in listed]
 
     def _find(self, name: str) -> str | None:
         paths = (f"{folder}/{name}" for folder in self.folders)

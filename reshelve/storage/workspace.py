@@ -115,7 +115,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.folder = out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
+        self.folder = str(out_dir).rstrip("/") if out_dir else new_folder(spark, "output")
 
     def _version_names(self, stage: str) -> list[str]:
         names = files.child_names(self.spark, f"{self.folder}/{stage}")

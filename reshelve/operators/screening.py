@@ -71,6 +71,12 @@ def quarantine_duplicates(df: DataFrame, key: str, reason: str, spread_by: str |
     return reject(flagged, F.col("_repeated"), reason).drop("_repeated")
 
 
+def keep_unique(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs once. Where the others are not needed, this takes one shuffle and no join."""
+    values = [F.any_value(name).alias(name) for name in df.columns if name != key]
+    return key_counts(df, key, *values).where(F.col("n_rows") == 1).select(*df.columns)
+
+
 def live(table: DataFrame) -> DataFrame:
     """The rows of a target table that are not flagged as deleted."""
     return table.where(~F.col("deleted"))

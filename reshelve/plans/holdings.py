@@ -18,7 +18,7 @@ from reshelve.operators.screening import (
     exclude_values,
     find_collisions,
     is_accepted,
-    key_counts,
+    keep_unique,
     quarantine_duplicates,
     reject_blank_key,
     status,
@@ -76,9 +76,8 @@ def screen_holdings(holdings: DataFrame, site: Site) -> DataFrame:
 
 
 def kept_barcodes(holdings: DataFrame, site: Site) -> DataFrame:
-    """The ``barcode`` and ``hseq`` of the holdings that pass all screens, from a single aggregation."""
-    counts = key_counts(accepted(screen_each(holdings, site)), "barcode", F.min("hseq").alias("hseq"))
-    return counts.where(F.col("n_rows") == 1).drop("n_rows")
+    """The ``barcode`` and ``hseq`` of the holdings that have a barcode and pass all screens."""
+    return keep_unique(accepted(screen_each(holdings, site)).select("barcode", "hseq"), "barcode")
 
 
 def parse_holdings(holdings: DataFrame, site: Site) -> DataFrame:

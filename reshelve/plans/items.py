@@ -10,7 +10,7 @@ from reshelve.operators.joins import lookup_join
 from reshelve.operators.links import cascade_delete, children_of, link_call_numbers
 from reshelve.operators.lookups import check_unique, worksheet
 from reshelve.operators.numbering import next_id, shift_ids
-from reshelve.operators.screening import accepted, live
+from reshelve.operators.screening import accepted, keep_unique, live
 from reshelve.operators.shaping import (
     append_aligned,
     assign_columns,
@@ -24,7 +24,7 @@ from reshelve.operators.shaping import (
 )
 from reshelve.operators.tuning import use_all_cores
 from reshelve.plans.call_numbers import new_call_numbers, shelf_labels
-from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_holdings, write_screened
+from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_each, screen_holdings, write_screened
 from reshelve.plans.locations import first_free_shelf_id, map_locations, resolve_shelves
 from reshelve.plans.stages import run_stage, run_stages
 from reshelve.schemas import COPIES
@@ -206,7 +206,7 @@ def _in_trial_load(site: Site) -> Column:
 
 def _copy_changes(data: Delivery, site: Site) -> DataFrame:
     """Compare kept holdings with the trial load: one row per barcode on either side, with the ``action`` it needs."""
-    kept = accepted(screen_holdings(use_all_cores(data.table("holdings")), site)).dropna(subset="barcode")
+    kept = keep_unique(accepted(screen_each(data.table("holdings"), site)), "barcode")
     shelved = resolve_shelves(map_locations(kept, data.table("lookups")), data.shelves(), site)
     values = F.struct("price", "circ_modifier")
     exported = parse_holdings(shelved, site).select(

@@ -13,7 +13,7 @@ from reshelve.storage.workspace import Workspace
 
 
 def merge_map_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Judge each distinct pair of a hand-edited merge map before it moves holdings and retires records."""
+    """Check each distinct pair of a hand-edited merge map before it moves holdings and retires records."""
     data = Delivery(spark, data_dir)
     pairs = data.table("record_merges").groupBy("lead_id", "sub_id").agg(F.count("*").alias("n_rows"))
     subs = pairs.groupBy(F.col("sub_id").alias("id")).agg(F.count("lead_id").alias("n_leads"))

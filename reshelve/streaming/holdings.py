@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
-from reshelve.operators.joins import flag_matches, lookup_join
+from reshelve.operators.joins import flag_matches, rows_with_keys_of
 from reshelve.operators.screening import REASON, accepted, duplicate_key_counts, reject, status
 from reshelve.operators.shaping import union_all
 from reshelve.plans.holdings import DUPLICATE, screen_each, write_screened
@@ -20,6 +20,14 @@ def staged_holdings(journal: Journal) -> DataFrame:
     return journal.read("screened", "kept").join(quarantined, "hseq", "left_anti")
 
 
+def _withdrawn(journal: Journal, repeated: DataFrame) -> DataFrame:
+    """The staged holdings whose barcode is repeated for the first time."""
+    known = rows_with_keys_of(journal.read("screened", "duplicates").select("barcode", "hseq"), repeated, ["barcode"])
+    newly_repeated = repeated.join(known.select("barcode").distinct(), "barcode", "left_anti")
+    twins = rows_with_keys_of(journal.read("screened", "kept"), newly_repeated, ["barcode"])
+    return twins.withColumn(REASON, F.lit(DUPLICATE))
+
+
 def stream_holdings_quarantine(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, every: str | None = None
 ) -> DataFrame:
@@ -39,8 +47,7 @@ def stream_holdings_quarantine(
         flagged = flag_matches(arrived, "barcode", repeated, "repeated", spread_by="hseq")
         changes = reject(flagged, F.col("repeated"), DUPLICATE).drop("repeated")
         if not journal.is_empty():
-            withdrawn = lookup_join(staged_holdings(journal), repeated, "barcode", "left_semi", spread_by="hseq")
-            changes = changes.unionByName(withdrawn.withColumn(REASON, F.lit(DUPLICATE)))
+            changes = changes.unionByName(_withdrawn(journal, repeated))
         write_screened(out, changes)
 
     journal.follow(union_all([arrivals, repeats]), stage, every)

@@ -1,4 +1,4 @@
-"""Prices, dates, barcodes and notes. The malformed values are made up for the tests."""
+"""Prices, dates, barcodes and notes. All values are made up for the tests."""
 
 from datetime import UTC, date, datetime
 from decimal import Decimal

@@ -6,7 +6,6 @@ still unresolved.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +15,44 @@ from pyspark.sql import functions as F
 from reshelve.functions.arrow import send_with_tasks
 from reshelve.operators.joins import flag_matches, lookup_join
 from reshelve.operators.shaping import union_all
-from reshelve.storage.scratch import materialize
+from reshelve.storage.scratch import materialize, temporary_tables
 
-# A task contracts this many Arrow batches of edges at a time: a million edges at Spark's default batch size.
-BATCHES_PER_CHUNK = 100
+# A task contracts about this many edges at a time.
+EDGES_PER_CHUNK = 1_000_000
 # An odd number, so that multiplying by its powers permutes the 64-bit integers.
 _SCRAMBLER = 0x9E3779B97F4A7C15
+_REACHED = "node long, root long, rank long"
 
 
-def _contract_chunks(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1, the lowest node that the edges (``left``, ``right``) connect it to."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _contract_chunks(batches: Iterator[pa.RecordBatch], step: int, size: int) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the node of lowest scrambled rank that it reaches within the chunk."""
     scramble, unscramble = (np.uint64(pow(_SCRAMBLER, power, 1 << 64)) for power in (step + 1, -step - 1))
-    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+    for chunk in _chunks(batches, size):
+        ends = np.concatenate([column.to_numpy() for column in chunk.columns])
         ranks, slots = np.unique((ends.view(np.uint64) * scramble).view(np.int64), return_inverse=True)
-        left, right = np.split(slots, 2)
-        root = np.arange(len(ranks))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_reachable(len(ranks), *np.split(slots, 2))
         nodes = (ranks.view(np.uint64) * unscramble).view(np.int64)
         yield pa.record_batch([nodes, nodes[root], ranks[root]], names=["node", "root", "rank"])
 
@@ -45,27 +62,29 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _components(edges: DataFrame, step: int) -> DataFrame:
+    edges = materialize(edges)
+    contract = partial(_contract_chunks, step=step, size=EDGES_PER_CHUNK)
+    if edges.count() <= EDGES_PER_CHUNK:
+        return edges.coalesce(1).mapInArrow(contract, _REACHED).select("node", F.col("root").alias("component"))
+    # Ranges keep a node's edges together, yet still split a node that has too many for one task.
+    reached = edges.repartitionByRange("b", "a").mapInArrow(contract, _REACHED)
+    merged = materialize(reached.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
+    remaining = _relabel(_relabel(edges, "a", merged), "b", merged).where("a != b").distinct()
+    with temporary_tables(edges.sparkSession) as keep:
+        labels = keep(_components(remaining, step + 1))
+    return _relabel(merged, "component", labels)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with a ``component``: some node that all connected nodes share.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each
     pass merges every node into the lowest-ranked node that its task sees it connected to, which shrinks the graph by
-    at least a constant factor. The labels are then carried back through the passes.
+    at least a constant factor, until one chunk holds what is left. The labels are then carried back through the passes.
     """
-    edges = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
-    passes = []
-    while not passes or not edges.isEmpty():
-        # Ranges keep a node's edges together, yet still split a node that has too many for one task.
-        neighbours = edges.repartitionByRange("b", "a")
-        reached = neighbours.mapInArrow(partial(_contract_chunks, step=len(passes)), "node long, root long, rank long")
-        merged = materialize(reached.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
-        passes.append(merged)
-        edges = materialize(_relabel(_relabel(edges, "a", merged), "b", merged).where("a != b").distinct())
-
-    labels = passes.pop()
-    for merged in reversed(passes):
-        labels = materialize(_relabel(merged, "component", labels))
-    return labels
+    with temporary_tables(edges.sparkSession) as keep:
+        return keep(_components(edges.select(F.col("a").cast("long"), F.col("b").cast("long")), step=0))
 
 
 def cluster_by_shared_keys(nodes: DataFrame, holders: DataFrame, max_holders: int | None = None) -> DataFrame:

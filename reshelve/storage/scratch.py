@@ -4,9 +4,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,21 +39,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame once and cut its lineage.
 
-    Unlike a checkpoint, a Parquet table lets later steps read single columns and tells them its true size.
+    Unlike a checkpoint, a Parquet table lets later steps read single columns and tells them its true size. The table
+    lasts until the enclosing ``temporary_tables`` block ends, or else until the application does.
     """
-    path = new_folder(df.sparkSession, "table")
+    spark = df.sparkSession
+    path = new_folder(spark, "table")
     df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    _TABLES_MADE.get([]).append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if (made := _TABLES_MADE.get(None)) is None:
+        system, own_table = locate(spark, path)
+        system.deleteOnExit(own_table)
+    else:
+        made.append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` created inside it, and nothing else."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the tables that ``materialize`` created inside it, and nothing else.
+
+    The block is given a function ``keep``, which materializes a result so that it outlives the block.
+    """
+    keep = partial(copy_context().run, materialize)
     made: list[str] = []
     outer = _TABLES_MADE.set(made)
     try:
-        yield
+        yield keep
     finally:
         _TABLES_MADE.reset(outer)
         for own_table in made:

@@ -6,7 +6,6 @@ slots must be consistent: where the item repeats a value the document repeats on
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from reshelve.operators.tuning import use_all_cores
 from reshelve.storage.scratch import materialize
 
 # A token is a number, a word or a sign for a unit. Everything else, such as punctuation, only separates tokens.
-TOKEN = r"[a-zA-Z\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[%$€£¥°]"
+TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[%$€£¥°]"
 # Spelled-out numbers, and units in the singular; a final s is added by rule.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
@@ -52,12 +51,12 @@ def _spellings(words: list[str]) -> list[str]:
 
 
 def _template_token(token: Column) -> Column:
-    """A placeholder, or the hash of a word in lower case. Any capitalised word may be a name, also a sentence's first."""
+    """A placeholder, or a word's hash, with capitals folded. Any capitalised word may be a name, also a sentence's first."""
     numbers = _spellings(NUMBER_WORDS)
     units = _spellings([*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS), *OTHER_UNITS])
     return (
         F.when(token.isin(*numbers, *units), F.when(token.isin(*numbers), NUMBER).otherwise(UNIT))
-        .when(token.between("a", "{"), F.xxhash64(F.lower(token)))
+        .when(token.between("a", "{"), F.xxhash64(token))
         .when(token.between("0", ":"), NUMBER)
         .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
         .otherwise(F.xxhash64(F.lower(token)))
@@ -69,17 +68,19 @@ def _templates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("tokens", tokens).drop("text").withColumn("template", F.transform("tokens", _template_token))
 
 
-def _windows(templates: DataFrame) -> DataFrame:
+def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     """A row for each place ``at`` which ``width`` tokens start, with those ``tokens`` and the ``window``'s hash.
 
     A window that is mostly slots would match any table or list, so it is hashed with its values.
     """
     at, width = F.col("at"), F.col("width")
-    last = F.size("tokens") - width + 1
-    placed = templates.withColumn("at", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    template, tokens = F.slice("template", at, width), F.slice("tokens", at, width)
-    literal = F.size(reduce(F.array_remove, PLACEHOLDERS, template))
-    window = F.when(2 * literal >= width, F.xxhash64(template)).otherwise(F.xxhash64(F.lower(F.array_join(tokens, " "))))
+    last = F.size("tokens") - width
+    placed = templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    template, tokens = F.slice("template", at + 1, width), F.slice("tokens", at + 1, width)
+    # Reading the elements one by one spares an array for each of the corpus's tokens.
+    elements = [F.when(width > step, F.get("template", at + step)) for step in range(max_width)]
+    slots = sum(F.when(element.isin(*PLACEHOLDERS), 1).otherwise(0) for element in elements)
+    window = F.when(2 * slots <= width, F.xxhash64(*elements)).otherwise(F.xxhash64(F.lower(F.array_join(tokens, " "))))
     return placed.withColumns({"window": window, "template": template, "tokens": tokens})
 
 
@@ -94,7 +95,7 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = _templates(benchmark.select("item_id", F.explode(forms).alias("text")).distinct().withColumn("form", F.xxhash64("text")))
     size = F.size("tokens")
     items = items.where(size >= rules.min_item_tokens)
-    return _windows(items.withColumns({"item_tokens": size, "width": F.least(size, F.lit(rules.window))})).select(
+    return _windows(items.withColumns({"item_tokens": size, "width": F.least(size, F.lit(rules.window))}), rules.window).select(
         "window",
         "item_id",
         "form",
@@ -111,7 +112,7 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     windows_by_width = dict(items.groupBy(F.size("kinds")).count().collect())
     widths = F.lit(sorted(windows_by_width)).cast("array<int>")
     templates = _templates(use_all_cores(docs).select(*row_key(), "text"))
-    windows = _windows(templates.withColumn("width", F.explode(widths))).select(*ROW_KEY, "window", "at", "tokens")
+    windows = _windows(templates.withColumn("width", F.explode(widths)), rules.window).select(*ROW_KEY, "window", "at", "tokens")
     if sum(windows_by_width.values()) <= MAX_BROADCAST_WINDOWS:
         hits = windows.join(F.broadcast(items), "window")
     else:

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from reshelve.functions.text import ColumnOrName
 from reshelve.operators.tuning import array_literal
-from reshelve.schemas import LONG
 from reshelve.storage.scratch import materialize
 
 # monotonically_increasing_id holds the partition number above these bits and the row's position below them.
 POSITION_BITS = 33
-# A running number is reused as an id if that spends at most this many ids per row.
-MAX_IDS_PER_ROW = 4
 
 
 def next_id(table: DataFrame, column: ColumnOrName = "id") -> int:
@@ -40,15 +37,3 @@ def assign_ids(df: DataFrame, order_by: Sequence[ColumnOrName], start: int = 1,
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     return placed.withColumn(name, array_literal(list(starts), "bigint")[range_no] + position)
-
-
-def shift_ids(df: DataFrame, running_number: str, start: int, name: str = "id") -> DataFrame:
-    """Give rows unique ids from ``start`` on, where gaps are allowed.
-
-    Shifting a unique running number needs no shuffle. One with wide gaps would waste the target's ids or overflow, so
-    then the rows are numbered consecutively.
-    """
-    lowest, highest, count = df.agg(F.min(running_number), F.max(running_number), F.count("*")).first()
-    if count and highest - lowest >= MAX_IDS_PER_ROW * count:
-        return assign_ids(df, [running_number], start, name)
-    return df.withColumn(name, F.col(running_number).cast(LONG) - (lowest or 0) + start)

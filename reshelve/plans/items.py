@@ -9,7 +9,7 @@ from reshelve.functions.values import utc_day, utc_midnight
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.links import cascade_delete, children_of, link_call_numbers
 from reshelve.operators.lookups import check_unique, worksheet
-from reshelve.operators.numbering import next_id, shift_ids
+from reshelve.operators.numbering import assign_ids, next_id
 from reshelve.operators.screening import accepted, keep_unique, live
 from reshelve.operators.shaping import (
     append_aligned,
@@ -51,6 +51,12 @@ def as_copies(items: DataFrame, site: Site, keep: tuple[str, ...] = ()) -> DataF
     return conform_schema(owned, COPIES, copy_defaults(site), keep)
 
 
+def _first_free_copy_id(data: Delivery) -> int:
+    """Circulations of copies that no longer exist count too, so that none comes to name a new copy."""
+    taken = data.table("copies").select("id")
+    return next_id(taken.union(data.table("circulations").select("target_copy")) if data.has("circulations") else taken)
+
+
 def _screen_items(out: Draft, data: Delivery, site: Site) -> DataFrame:
     """Write the screened, mapped and parsed holdings and the reports on them, and return those that are kept."""
     lookups = data.table("lookups")
@@ -63,23 +69,23 @@ def _screen_items(out: Draft, data: Delivery, site: Site) -> DataFrame:
     kept = out.read("screened", "kept")
     raw_values = kept.select("hseq", "barcode", "bad_price", "l_price", "bad_date", "l_create_date")
     out.write("invalid_values", raw_values.where(F.col("bad_price") | F.col("bad_date")))
-    return kept
+    return kept.drop("bad_price", "l_price", "bad_date", "l_create_date", "legacy_location")
 
 
 def _link_items(items: DataFrame, shelves: DataFrame, labels: DataFrame, site: Site) -> DataFrame:
     """Give each item the ``location`` of its shelf, and the ``record`` and ``call_number`` of its egid and label."""
     locations = shelves.select(F.col("name").alias("shelf"), F.col("location_id").alias("location"))
-    shelved = lookup_join(items, locations, "shelf", spread_by="hseq")
     # An item without a label still has a record. Inside a list, a null label equals another.
     boxed = {"boxed_label": F.array("label")}
     links = labels.withColumns(boxed).select("egid", *boxed, "record", "call_number")
-    linked = lookup_join(shelved.withColumns(boxed), links, ["egid", *boxed], spread_by="hseq")
-    return linked.fillna({"location": site.default_location, "call_number": NO_ID})
+    linked = lookup_join(items.withColumns(boxed), links, ["egid", *boxed], spread_by="hseq")
+    shelved = lookup_join(linked, locations, "shelf", spread_by="hseq", stored=True, typical_rows=items)
+    return shelved.fillna({"location": site.default_location, "call_number": NO_ID})
 
 
 def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
     """Stage: cleanse the holdings and build ``staged_copies``, ``staged_shelves`` and ``staged_call_numbers``."""
-    first_copy = out.start(lambda: next_id(data.table("copies")))
+    first_copy = out.start(lambda: _first_free_copy_id(data))
     first_call_number = out.start(lambda: next_id(data.table("call_numbers")))
     first_shelf = out.start(lambda: first_free_shelf_id(data.shelves(), site))
     kept = _screen_items(out, data, site)
@@ -88,7 +94,7 @@ def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
     names = out.read("screened", "kept", "duplicates").select(F.col("shelf").alias("name")).dropna()
     owner = {"owning_lib": site.library}
     shelves = out.start(lambda: build_dimension(names, ["name"], owner, first_shelf.result(), "location_id"))
-    numbered = out.start(lambda: shift_ids(kept, "hseq", first_copy.result()))
+    numbered = out.start(lambda: assign_ids(kept, ["hseq"], first_copy.result()))
     labels = shelf_labels(kept, data.table("record_merges"))
     call_numbers = new_call_numbers(labels, data.table("record_entries"), first_call_number.result(), site)
 
@@ -227,7 +233,7 @@ def _copy_changes(data: Delivery, site: Site) -> DataFrame:
 def _upsert_copies(out: Draft, data: Delivery, site: Site) -> None:
     copies = data.table("copies")
     out.split("changes", _copy_changes(data, site), inserts=F.col("action") == "insert", otherwise="existing")
-    first_id = next_id(copies)
+    first_id = _first_free_copy_id(data)
 
     change = F.struct("action", "copy_id", "price", "circ_modifier").alias("change")
     changes = out.read("changes", "existing").select("barcode", change)
@@ -238,7 +244,7 @@ def _upsert_copies(out: Draft, data: Delivery, site: Site) -> None:
     }
     updated = trial.withColumns({"deleted": ~stands, **updates}).drop("change")
 
-    inserts = shift_ids(out.read("changes", "inserts"), "hseq", first_id).withColumn("call_number", F.lit(NO_ID))
+    inserts = assign_ids(out.read("changes", "inserts"), ["hseq"], first_id).withColumn("call_number", F.lit(NO_ID))
     out.write("copies", union_all([copies.where(~_in_trial_load(site)), updated, as_copies(inserts, site)]))
 
 

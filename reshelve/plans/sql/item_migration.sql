@@ -1,6 +1,7 @@
--- The staged copy of each kept holding. Copy ids are those of an export whose running numbers have no wide gaps.
+-- The staged copy of each kept holding.
 -- Uses: holdings_cleanse, location_mapping, merged_ids_remap, call_numbers_build, staged_shelf_ids
-SELECT hseq, (SELECT coalesce(max(id), 0) FROM copies) + 1 + hseq - min(hseq) OVER () AS id, h.barcode, h.price,
+WITH taken AS (SELECT id FROM copies UNION ALL SELECT target_copy FROM circulations)
+SELECT hseq, (SELECT coalesce(max(id), 0) FROM taken) + row_number() OVER (ORDER BY hseq) AS id, h.barcode, h.price,
        h.create_date, h.age_protect, m.shelf, m.circ_modifier, r.record, h.label, coalesce(n.id, -1) AS call_number,
        coalesce(s.location_id, 1) AS location, 105 AS circ_lib, 1::BIGINT AS creator, 1::BIGINT AS editor,
        2 AS loan_duration, 2 AS fine_level

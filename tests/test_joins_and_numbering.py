@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reshelve.operators.joins import flag_matches, lookup_join
-from reshelve.operators.numbering import assign_ids, next_id, shift_ids
+from reshelve.operators.numbering import assign_ids, next_id
 from reshelve.operators.tuning import use_all_cores
 from reshelve.storage.scratch import materialize
 from tests.support import plan_of, session_settings, tuples_of
@@ -75,16 +75,10 @@ def test_ids_follow_code_point_order_whatever_the_partitioning(spark, partitions
 
 def test_no_rows_need_no_ids(spark):
     empty = spark.range(0).toDF("key")
-    assert assign_ids(empty, ["key"]).count() == shift_ids(empty, "key", 1).count() == 0
+    assert assign_ids(empty, ["key"]).count() == 0
     assert next_id(empty, "key") == 1
 
 
-@pytest.mark.parametrize("numbers, ids", [([-2, 0, 5], [10, 12, 17]), ([-(2**63), 0, 2**63 - 1], [10, 11, 12])])
-def test_running_numbers_are_shifted_unless_their_gaps_are_wide(spark, numbers, ids):
-    df = spark.createDataFrame([(number,) for number in numbers], "hseq long")
-    assert tuples_of(shift_ids(df, "hseq", 10)) == list(zip(numbers, ids))
-
-
 def test_only_an_input_of_too_few_files_is_dealt_out(spark):
     rows = spark.range(100_000).select(F.md5(F.col("id").cast("string")).alias("text"))
     assert "Exchange" in plan_of(use_all_cores(materialize(rows.coalesce(1))))

@@ -14,7 +14,7 @@ from reshelve.schemas import COPIES, HOLDINGS, RECORD_ENTRIES, RECORD_MERGES
 from reshelve.sources.copy_text import read_copy_text
 from reshelve.sources.marcxml import parse_records, read_marcxml
 from reshelve.sources.raw_files import read_lines
-from tests.support import binary_record, published, rows_of, text_of, tuples_of, write_export
+from tests.support import binary_record, published, rows_of, text_of, tuples_of, write_delivery, write_export
 
 
 @pytest.fixture
@@ -92,6 +92,12 @@ def test_staging_accounts_for_every_holding(run, given):
     assert version.read("invalid_values").count() > 0 and version.read("repeated_map_keys").count() > 0
 
 
+def test_copy_ids_ignore_gaps_in_the_running_numbers_and_avoid_stale_loans(spark, tiny, tmp_path):
+    holdings = [{"hseq": hseq} for hseq in (1, 3, 5, 2**62)]
+    data = [write_delivery(tmp_path, holdings=holdings, copies=[], circulations=[{"id": 1, "target_copy": 99}]), tiny]
+    assert tuples_of(JOBS["item_migration"](spark, data), "hseq", "id") == [(1, 100), (3, 101), (5, 102), (2**62, 103)]
+
+
 def test_upserted_copies_keep_their_ids_and_leave_one_live_copy_per_barcode(run, given):
     changes, version = run("copies_upsert")
     copies = version.read("copies")

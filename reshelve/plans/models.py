@@ -1,16 +1,17 @@
 """Models that propose what legacy data leaves open: modifiers, prices and merges.
 
-Each job holds back some labelled rows, learns from the others with Spark ML, and publishes the ``model`` and a
-``report`` on the held-back rows. To score a later export, load the model with ``PipelineModel.load`` and pass it to the
-matching ``predict_`` function. Predictions are rounded, so the order in which partial sums arrive cannot show in them.
+Each job holds back some labelled rows, learns from the others, and publishes the ``model`` and a ``report`` on the
+held-back rows. To score a later export, pass the model to the matching ``predict_`` function. The models of modifiers
+and prices are tables with a ``weight`` for every ``token`` seen, so a vocabulary may be of any size; that of merges is
+a ``PipelineModel``. Predictions are rounded, so the order in which partial sums arrive cannot show in them.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from collections.abc import Mapping
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +19,20 @@ from reshelve.functions import marc
 from reshelve.functions.text import fold_case, letters_and_digits, location_key, or_empty
 from reshelve.functions.values import parse_date, parse_money
 from reshelve.operators.joins import lookup_join
-from reshelve.operators.tuning import use_all_cores
+from reshelve.operators.shaping import union_all
+from reshelve.operators.tuning import array_literal, compute_once, use_all_cores
 from reshelve.plans.locations import apply_location_map
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.sources.marcxml import snapshot_catalog
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Workspace
 
-# A model has one weight for each of this many of the commonest tokens.
-VOCABULARY_SIZE = 256
+# The token that every holding has. Its weight is a model's prior or intercept.
+BASE = "base"
+# Naive Bayes counts every token this much more with every label.
+SMOOTHING = 0.1
+# Price weights are fitted in this many sweeps over the kinds of token, as if each token had one more row without error.
+SWEEPS = 2
 # Every n-th labelled row is held back for the report.
 HOLDINGS_TEST_STEP = 5
 PAIRS_TEST_STEP = 3
@@ -41,37 +47,68 @@ def _in_split(name: str) -> Column:
     return F.col("split") == name
 
 
-def _token(kind: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(kind), value)
+def _tokens(**values: Column) -> dict[str, Column]:
+    """For each kind of value a token such as ``year=1999``, after the base token."""
+    return {BASE: F.lit(BASE), **{kind: F.concat_ws("=", F.lit(kind), value) for kind, value in values.items()}}
 
 
-def _call_number_tokens() -> list[Column]:
+def _call_number_traits() -> dict[str, Column]:
     """What a call number says about an item: the collection code that opens it, and the shape of the whole label."""
     label = F.regexp_replace(fold_case(F.trim(or_empty("l_call_num"))), r"\d+", "9")
-    shape = F.regexp_replace(label, r"(?<= )\p{L}+", "A")
-    return [_token("collection", F.substring_index(label, " ", 1)), _token("shape", shape)]
+    return {"collection": F.substring_index(label, " ", 1), "shape": F.regexp_replace(label, r"(?<= )\p{L}+", "A")}
 
 
-def _fit_on_tokens(train: DataFrame, *stages: Estimator) -> PipelineModel:
-    """Fit a pipeline on ``tokens``. CountVectorizer would break ties in its vocabulary differently on each run."""
-    counts = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").limit(VOCABULARY_SIZE).collect()]
-    if not vocabulary:
+def _examples(train: DataFrame, tokens: Mapping[str, Column], keys: list[str], *measures: Column) -> DataFrame:
+    """The training rows, with the ``n`` that agree in all tokens and keys taken together."""
+    alike = train.groupBy(*keys, *(token.alias(kind) for kind, token in tokens.items()))
+    examples = materialize(alike.agg(F.count("*").alias("n"), *measures))
+    if examples.isEmpty():
         raise ValueError("There are no labelled holdings to learn from")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    return Pipeline(stages=[vectorizer, *stages]).fit(train)
+    return examples
+
+
+def _with_weights(holdings: DataFrame, tokens: Mapping[str, Column], model: DataFrame) -> DataFrame:
+    """Add ``weights``: a list of the model's weights for those of a holding's tokens that it knows."""
+    keyed = weighted = holdings.withColumns({f"_{kind}": token for kind, token in tokens.items()})
+    for kind in tokens:
+        of_kind = model.where(F.col("token").startswith(kind)).toDF(f"_{kind}", f"_{kind}_weight")
+        weighted = lookup_join(weighted, of_kind, f"_{kind}", spread_by="hseq", typical_rows=keyed)
+    weights = F.array_compact(F.array(*(f"_{kind}_weight" for kind in tokens)))
+    return weighted.select(*holdings.columns, weights.alias("weights"))
+
+
+def _modifier_tokens() -> dict[str, Column]:
+    return _tokens(**_call_number_traits(), price=F.round(2 * F.log2(parse_money("l_price"))).cast("int"))
+
+
+def _fit_naive_bayes(examples: DataFrame, label_counts: Mapping[str, int]) -> DataFrame:
+    """For each token a list of (``log_chance``, ``label``): how likely a holding with that label is to have it."""
+    tokens = examples.select("label", "n", F.explode(F.array(*_modifier_tokens())).alias("token"))
+    by_label = tokens.groupBy("token", "label").agg(F.sum("n").alias("n"))
+    counted = by_label.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"))
 
+    def entry(total: Column) -> Column:
+        seen = F.coalesce(F.col("counts")[total["label"]], F.lit(0))
+        chance = F.when(F.col("token") == BASE, seen).otherwise((seen + SMOOTHING) / (total["n"] + 1))
+        return F.struct(F.log(chance).alias("log_chance"), total["label"].alias("label"))
 
-def _modifier_tokens() -> Column:
-    price_band = F.round(2 * F.log2(parse_money("l_price"))).cast("int")
-    return F.array(*_call_number_tokens(), _token("price", price_band))
+    totals = array_literal([{"label": label, "n": n} for label, n in label_counts.items()], "struct<label:string,n:long>")
+    return counted.select("token", F.transform(totals, entry).alias("weight"))
 
 
-def predict_modifiers(holdings: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_modifiers(holdings: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted`` modifier and its ``confidence``, from ``l_call_num`` and ``l_price``."""
-    scored = model.transform(holdings.withColumn("tokens", _modifier_tokens()))
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DIGITS)
-    return scored.select(*holdings.columns, "predicted", confidence.alias("confidence"))
+
+    def score(entry: Column, at: Column) -> Column:
+        total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight[at]["log_chance"])
+        return entry.withField("log_chance", total)
+
+    weighted = _with_weights(holdings, _modifier_tokens(), model)
+    scored = compute_once(weighted, "scores", F.transform(F.col("weights")[0], score))
+    scored, best = scored.withColumn("best", F.array_max("scores")), F.col("best")
+    odds = F.aggregate("scores.log_chance", F.lit(0.0), lambda so_far, own: so_far + F.exp(own - best["log_chance"]))
+    confidence = F.round(1 / odds, SCORE_DIGITS)
+    return scored.select(*holdings.columns, best["label"].alias("predicted"), confidence.alias("confidence"))
 
 
 def circ_modifier_predict(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -81,41 +118,46 @@ def circ_modifier_predict(spark: SparkSession, data_dir: Folders, out_dir: str |
     holdings = holdings.withColumn("label", fold_case("circ_modifier")).withColumn(
         "split", F.when(F.col("label").isNull(), "unlabelled").otherwise(_split("hseq", HOLDINGS_TEST_STEP))
     )
-    train = materialize(holdings.where(_in_split("train")).groupBy("label", _modifier_tokens().alias("tokens")).count())
+    examples = _examples(holdings.where(_in_split("train")), _modifier_tokens(), ["label"])
     # The labels come from the location map, so there are no more of them than it has lines.
-    by_frequency = train.groupBy("label").agg(F.sum("count").alias("n")).collect()
-    labels = [row.label for row in sorted(by_frequency, key=lambda row: (-row.n, row.label))]
-    model = _fit_on_tokens(
-        StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_no").transform(train),
-        NaiveBayes(labelCol="label_no", weightCol="count"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    )
+    label_counts = dict(sorted(examples.groupBy("label").sum("n").collect()))
     with Workspace(spark, out_dir).publish("circ_modifier_predict") as out:
-        out.export("model", model.save)
-        predicted = predict_modifiers(holdings, model)
+        out.write("model", _fit_naive_bayes(examples, label_counts))
+        predicted = predict_modifiers(holdings, out.read("model"))
         out.write("predictions", predicted.select("hseq", "split", "label", "predicted", "confidence"))
+        commonest = max(label_counts, key=label_counts.get)
         report = out.read("predictions").where(_in_split("test")).agg(
             F.count("*").alias("n_test"),
             F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
-            F.avg((F.col("label") == labels[0]).cast("int")).alias("baseline_accuracy"),
+            F.avg((F.col("label") == commonest).cast("int")).alias("baseline_accuracy"),
         )
         out.write("report", report)
     return out.read("predictions")
 
 
-def _price_tokens() -> Column:
-    year = F.year(parse_date("l_create_date"))
-    return F.array(_token("location", location_key("l_location")), _token("year", year), *_call_number_tokens())
+def _price_tokens() -> dict[str, Column]:
+    return _tokens(location=location_key("l_location"), year=F.year(parse_date("l_create_date")), **_call_number_traits())
 
 
-def predict_prices(holdings: DataFrame, model: PipelineModel) -> DataFrame:
+def _fit_additive(examples: DataFrame) -> DataFrame:
+    """Weights whose sum over a row's tokens comes close to its ``error``, fitted for one kind of token after another."""
+    steps = []
+    for kind in [BASE, *SWEEPS * [kind for kind in _price_tokens() if kind != BASE]]:
+        shrunken_mean = F.sum(F.col("n") * F.col("error")) / (F.sum("n") + int(kind != BASE))
+        steps.append(materialize(examples.groupBy(kind).agg(shrunken_mean.alias("weight"))))
+        fitted = lookup_join(examples, steps[-1], kind, stored=True)
+        examples = fitted.withColumn("error", F.col("error") - F.col("weight")).drop("weight")
+    return union_all(step.toDF("token", "weight") for step in steps).groupBy("token").agg(F.sum("weight").alias("weight"))
+
+
+def predict_prices(holdings: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted`` price, from ``l_location``, ``l_call_num`` and ``l_create_date``."""
-    scored = model.transform(holdings.withColumn("tokens", _price_tokens()))
-    return scored.select(*holdings.columns, F.greatest(F.round(F.exp("prediction"), 2), F.lit(0.01)).alias("predicted"))
+    price = F.greatest(F.round(F.exp(F.aggregate("weights", F.lit(0.0), lambda total, own: total + own)), 2), F.lit(0.01))
+    return _with_weights(holdings, _price_tokens(), model).select(*holdings.columns, price.alias("predicted"))
 
 
 def price_impute(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Learn item prices by ridge regression, and estimate a replacement price for every holding.
+    """Learn item prices by backfitting an additive model, and estimate a replacement price for every holding.
 
     Location, collection and age scale a price rather than add to it, so the model is fitted to its logarithm.
     """
@@ -124,14 +166,11 @@ def price_impute(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     holdings = holdings.withColumn(
         "split", F.when(F.col("price").isNull(), "missing").otherwise(_split("hseq", HOLDINGS_TEST_STEP))
     )
-    train = holdings.where(_in_split("train"))
     # Least squares on the weighted means of equal rows has the same solution as on the rows themselves.
-    alike = train.groupBy(_price_tokens().alias("tokens"))
-    means = materialize(alike.agg(F.avg(F.log("price")).alias("log_price"), F.count("*").alias("n")))
-    model = _fit_on_tokens(means, LinearRegression(labelCol="log_price", weightCol="n", regParam=0.01, solver="normal"))
+    means = _examples(holdings.where(_in_split("train")), _price_tokens(), [], F.avg(F.log("price")).alias("error"))
     with Workspace(spark, out_dir).publish("price_impute") as out:
-        out.export("model", model.save)
-        out.write("predictions", predict_prices(holdings, model).select("hseq", "split", "price", "predicted"))
+        out.write("model", _fit_additive(means))
+        out.write("predictions", predict_prices(holdings, out.read("model")).select("hseq", "split", "price", "predicted"))
         predictions, actual = out.read("predictions"), F.col("price").cast("double")
         median_price = predictions.where(_in_split("train")).agg(F.percentile_approx(actual, 0.5)).first()[0]
         report = predictions.where(_in_split("test")).agg(

@@ -42,7 +42,7 @@ def test_modifiers_are_predicted_with_under_half_the_errors_of_guessing(spark, s
 
     version = published(spark, tmp_path, "circ_modifier_predict")
     assert tuples_of(version.read("report")) == [pytest.approx((len(test), accuracy, baseline))]
-    later = predict_modifiers(Delivery(spark, sample).table("holdings"), PipelineModel.load(version.path("model")))
+    later = predict_modifiers(Delivery(spark, sample).table("holdings"), version.read("model"))
     assert tuples_of(later, "hseq", "predicted", "confidence") == tuples_of(result, "hseq", "predicted", "confidence")
 
 
@@ -56,7 +56,7 @@ def test_prices_are_estimated_well_below_the_error_of_the_median(spark, sample,
 
     version = published(spark, tmp_path, "price_impute")
     assert tuples_of(version.read("report")) == [pytest.approx((len(test), error, baseline), rel=0.02)]
-    later = predict_prices(Delivery(spark, sample).table("holdings"), PipelineModel.load(version.path("model")))
+    later = predict_prices(Delivery(spark, sample).table("holdings"), version.read("model"))
     assert tuples_of(later, "hseq", "predicted") == tuples_of(result, "hseq", "predicted")
 
 
@@ -131,3 +131,17 @@ def test_one_labelled_holding_is_enough(spark, tiny, tmp_path):
     ]
     assert tuples_of(circ_modifier_predict(spark, data), "predicted") == [("KIT",)] * 2
     assert tuples_of(price_impute(spark, data), "predicted") == [(4.0,)] * 2
+
+
+def test_thousands_of_locations_and_collections_are_all_learnt(spark, tmp_path):
+    def code(number):
+        return "".join(chr(ord("A") + int(digit)) for digit in str(number))
+
+    priced = [{"hseq": n, "l_location": code(n % 2001), "l_price": str(5 + n % 2001 % 50)} for n in range(20_010)]
+    _, test = train_and_test(price_impute(spark, write_delivery(tmp_path / "prices", holdings=priced)))
+    assert max(abs(float(row["price"]) - row["predicted"]) for row in test) < 1
+
+    shelved = [{"hseq": n, "l_call_num": code(n % 601), "l_location": code(n % 601 % 7)} for n in range(6010)]
+    lookups = [{"entry_no": n, "kind": "location_map", "name": code(n), "mapped_to": code(n)} for n in range(7)]
+    _, test = train_and_test(circ_modifier_predict(spark, write_delivery(tmp_path, holdings=shelved, lookups=lookups)))
+    assert all(row["predicted"] == row["label"] for row in test)

@@ -71,9 +71,14 @@ def migrate_loans(out: Draft, data: Delivery, site: Site) -> None:
     out.write("error_log", report_rejects(report))
 
 
+def _dispatch_stage(loans: Version, handler_factory: HandlerFactory | None) -> str:
+    """Rehearsals are logged apart, so they never pass for the real run, and begin afresh when the requests change."""
+    return "checkout_dispatch" if handler_factory else f"checkout_rehearsal/{loans.name}_requests"
+
+
 def send_checkouts(loans: Version, workspace: Workspace, handler_factory: HandlerFactory | None) -> DataFrame:
-    """Send the requests that have no outcome yet. Rehearsals are logged apart, so they never pass for the real run."""
-    stage = "checkout_dispatch" if handler_factory else "checkout_rehearsal"
+    """Send the requests that have no outcome yet."""
+    stage = _dispatch_stage(loans, handler_factory)
     return dispatch_once(loans.read("requests"), RECORD_KEY, handler_factory or rehearsal_handler, workspace, stage)
 
 

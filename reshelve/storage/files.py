@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+import hashlib
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,12 +36,29 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The relative name, size and modification time of a file, or of every file in or below a folder."""
+    system, location = locate(spark, path)
+    folders = [("", location)]
+    while folders:
+        prefix, folder = folders.pop()
+        for status in system.listStatus(folder):
+            child = status.getPath()
+            if status.isDirectory():
+                folders.append((f"{prefix}{child.getName()}/", child))
+            else:
+                yield prefix + child.getName(), status.getLen(), status.getModificationTime()
+
+
 def change_stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file is rewritten, or when a folder gains, loses or resizes a file."""
+    """A text that changes when any file at or below a path is added, removed, renamed or rewritten."""
+    return f"{path}: {hashlib.sha256(repr(sorted(walk(spark, path))).encode()).hexdigest()}"
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many folders deep a path lies in its file system."""
     system, location = locate(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+    return system.makeQualified(location).depth()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

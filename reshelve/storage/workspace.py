@@ -41,6 +41,10 @@ class Version:
         self.basis = list(basis)
         self.tables = tables
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """Where the output of this name lies."""
         return f"{self.folder}/{name}.parquet" if name in self.tables else f"{self.folder}/{name}"

@@ -9,7 +9,7 @@ from reshelve import Site, Workspace
 from reshelve.cli import main
 from reshelve.operators.dispatch import dispatch_once
 from reshelve.operators.numbering import assign_ids
-from reshelve.plans.loans import checkout_dispatch
+from reshelve.plans.loans import checkout_dispatch, loan_migration, rehearsal_handler
 from reshelve.plans.migration import STAGE_NAMES, full_migration, run_migration
 from reshelve.plans.patrons import patron_migration
 from tests.support import Stop, add_file, published, stop_at_commit, tuples_of, write_delivery, write_export
@@ -49,6 +49,15 @@ def test_a_finished_stage_is_not_reused_for_other_input_or_settings(spark, tiny,
     assert len(history(spark, out, "patron_migration")) == 3
 
 
+def test_an_edit_that_keeps_the_length_of_a_raw_file_is_noticed(spark, tmp_path):
+    data, out = write_export(tmp_path, "loans", {"a.csv": "banner\nCopyID\n42\n"}), str(tmp_path / "out")
+    for _ in range(2):
+        assert tuples_of(loan_migration(spark, data, out), "barcode") == [("33577000000042",)]
+    (tmp_path / "exports/loans/a.csv").write_text("banner\nCopyID\n43\n")
+    assert tuples_of(loan_migration(spark, data, out), "barcode") == [("33577000000043",)]
+    assert len(history(spark, out, "loan_migration")) == 2
+
+
 def test_a_restarted_dispatch_sends_only_requests_without_an_outcome(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 
@@ -93,9 +102,9 @@ def test_tasks_that_die_halfway_leave_no_gaps_and_no_repeats(spark, tmp_path, as
 
 def test_a_new_loan_under_an_old_line_number_is_not_taken_for_sent(spark, tmp_path):
     first, second = (write_export(tmp_path / item, "loans", {"a.csv": f"banner\nCopyID\n{item}\n"}) for item in "12")
-    checkout_dispatch(spark, first, str(tmp_path / "out"))
+    checkout_dispatch(spark, first, str(tmp_path / "out"), handler_factory=rehearsal_handler)
     with pytest.raises(ValueError, match="different request"):
-        checkout_dispatch(spark, second, str(tmp_path / "out"))
+        checkout_dispatch(spark, second, str(tmp_path / "out"), handler_factory=rehearsal_handler)
 
 
 def test_a_rehearsal_does_not_count_as_sent(spark, tiny, tmp_path):

@@ -35,7 +35,7 @@ def report_fines(out: Draft, data: Delivery, site: Site) -> None:
     """Stage: write the ``fines``, the same as printable text in input order, and an ``error_log`` of bad lines."""
     report = read_report_csv(data.exports("fines"), FINE_CELLS)
     out.write("fines", build_fines(report, site))
-    out.write("error_log", report_rejects(report))
+    out.write("error_log", data.with_skipped_files(report_rejects(report), "fines"))
     paragraph = F.concat_ws("", "barcode", F.lit("\n"), "note", "amount", F.lit("\n"))
     out.export("fines_text", sort_rows(out.read("fines"), RECORD_KEY).select(paragraph).write.text)
 

@@ -23,6 +23,14 @@ WORKSHEETS = {
     "location_map": columns(name=TEXT, mapped_to=TEXT, shelf=TEXT),
     "profile_map": columns(name=TEXT, mapped_to=TEXT),
 }
+# The kinds of export that each table is read from.
+SOURCES = {
+    "holdings": ["holdings"],
+    "patrons": ["patrons"],
+    "incoming_records": ["marc", "marcxml"],
+    "record_merges": ["merges"],
+    "lookups": list(WORKSHEETS),
+}
 
 
 def _in_delivery_order(rows: DataFrame, exported: DataFrame, name: str) -> DataFrame:
@@ -67,7 +75,7 @@ def delivery_import(spark: SparkSession, data_dir: Folders, out_dir: str | None
         if delivered("patrons"):
             exported = data.exports("patrons")
             tables["patrons"] = _in_delivery_order(read_header_csv(exported, PATRON_FILE), exported, "row_no")
-        if kinds := delivered("marc", "marcxml"):
+        if kinds := delivered(*SOURCES["incoming_records"]):
             tables["incoming_records"] = _incoming_records(data.exports(*kinds), site)
         if data.has_files("merges"):
             tables["record_merges"] = read_copy_text(data.exports("merges"), RECORD_MERGES)
@@ -76,7 +84,7 @@ def delivery_import(spark: SparkSession, data_dir: Folders, out_dir: str | None
         if not tables:
             raise FileNotFoundError(f"No export files in {', '.join(data.folders)}")
         for name, rows in tables.items():
-            out.split(name, rows, imported=is_accepted())
+            out.split(name, data.with_skipped_files(rows, *SOURCES[name]), imported=is_accepted())
 
     verdicts = union_all(out.read(name).select(F.lit(name).alias("table_name"), "file_name", REASON) for name in tables)
     from_files = verdicts.dropna(subset="file_name")

@@ -68,7 +68,7 @@ def migrate_loans(out: Draft, data: Delivery, site: Site) -> None:
     """Stage: write the checkout ``requests`` and an ``error_log`` of the report lines that give none."""
     report = read_report_csv(data.exports("loans"), LOAN_CELLS)
     out.write("requests", build_checkouts(report, site))
-    out.write("error_log", report_rejects(report))
+    out.write("error_log", data.with_skipped_files(report_rejects(report), "loans"))
 
 
 def _dispatch_stage(loans: Version, handler_factory: HandlerFactory | None) -> str:

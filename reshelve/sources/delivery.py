@@ -1,5 +1,6 @@
 """The input of a migration: the legacy exports and a snapshot of the target."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from os import PathLike
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reshelve.config import Site
 from reshelve.operators.links import derive_children
 from reshelve.operators.lookups import worksheet
+from reshelve.operators.screening import REASON
 from reshelve.operators.shaping import conform_schema, union_all
 from reshelve.schemas import COPY_LOCATIONS, EXPORT_RECORDS, PATRON_FILE, TABLES
 from reshelve.sources import raw_files
@@ -32,6 +34,8 @@ RAW_READERS = {
 # A stream takes up a backlog in batches of at most this size per core.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+log = logging.getLogger(__name__)
+
 
 def _without_quarantine(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(PART) != QUARANTINE).drop(PART) if PART in rows.columns else rows
@@ -80,8 +84,19 @@ class Delivery:
             path = path.removesuffix(".parquet") + "[.]parquet"
         return _without_quarantine(reader.parquet(path))
 
+    def _hidden_files(self, *kinds: str) -> list[str]:
+        folders = filter(None, (self._find(f"exports/{kind}") for kind in kinds))
+        return [name for folder in folders for name in raw_files.hidden_files(self.spark, folder)]
+
+    def with_skipped_files(self, rejects: DataFrame, *kinds: str) -> DataFrame:
+        """Add a row with the reason ``skipped_file`` for each raw file of these kinds that cannot be read."""
+        skipped = [(name, "skipped_file") for name in self._hidden_files(*kinds)]
+        return union_all([rejects, self.spark.createDataFrame(skipped, ["file_name", REASON])]) if skipped else rejects
+
     def exports(self, *kinds: str) -> DataFrame:
         """The physical records of some kinds of export: from raw files if there are any, else from the table."""
+        for name in self._hidden_files(*kinds):
+            log.warning("Skipping the export file %s: a name that starts with '_' or '.' hides it from Spark", name)
         folders = {kind: self._find(f"exports/{kind}") for kind in kinds}
         parts = [
             conform_schema(RAW_READERS[kind](self.spark, folder), EXPORT_RECORDS, {"kind": kind})

@@ -21,11 +21,6 @@ def csv_cells(record: Column) -> Column:
     return split_commas(record, _CELL)
 
 
-def has_cells(record: Column, width: int) -> Column:
-    """Whether a text is a well-quoted record of exactly this many cells."""
-    return F.array_size(csv_cells(record)).eqNullSafe(width)
-
-
 def read_header_csv(records: DataFrame, schema: StructType) -> DataFrame:
     """Type the records after each file's header by position. One that does not fit is refused as ``malformed``."""
     cells = F.transform(csv_cells(or_empty("line")), lambda cell: F.when(cell != "", unquote(cell)))

@@ -8,6 +8,7 @@ from reshelve.functions.text import or_empty
 from reshelve.functions.xml_parser import parse_marcxml
 from reshelve.operators.screening import REASON, reject
 from reshelve.operators.tuning import compute_once, use_all_cores
+from reshelve.sources.raw_files import read_xml_records
 from reshelve.storage.files import fill_empty_output
 
 _RECORD_START = "<record"
@@ -40,21 +41,16 @@ def validate_records(records: DataFrame) -> DataFrame:
     return judged.withColumn("message", message).drop("xml_error")
 
 
-def split_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut collection files at each record's start tag, giving its bytes as ``payload`` and the file's ``_metadata``.
-
-    Unlike Spark's XML source this reads one large file in parallel, and a damaged record cannot hide those after it.
-    """
-    pieces = spark.read.option("lineSep", _RECORD_START).text(folder)
-    text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    is_prolog = text.rlike(r"\A\s*+(?:<|\z)")
-    record = F.concat(F.lit(_RECORD_START), F.rtrim(F.substring_index(text, "</collection>", 1), F.lit(" \t\r\n")))
-    return pieces.where(~is_prolog).select(F.encode(record, "ISO-8859-1").alias("payload"), "_metadata")
+def read_marcxml(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated, nested records of any collection files. ``xml_id`` is a record's ``id`` attribute."""
+    return validate_records(read_xml_records(spark, folder))
 
 
-def read_marcxml(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated, nested records of collection files. ``xml_id`` is a record's ``id`` attribute."""
-    return validate_records(split_collections(spark, folder).select("payload"))
+def read_written_marcxml(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for files from ``write_marcxml``, in one pass: they have no comments, CDATA sections or prefixes."""
+    pieces = spark.read.text(folder, lineSep=_RECORD_START).where(~F.col("value").startswith("<"))
+    record = F.concat(F.lit(_RECORD_START), F.substring_index("value", "</collection>", 1))
+    return validate_records(pieces.withColumn("payload", record.cast("binary")).drop("value"))
 
 
 def _elements() -> list[Column]:

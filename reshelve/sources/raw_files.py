@@ -1,7 +1,8 @@
 """Splitting folders of export files into numbered physical records.
 
-Every reader here gives ``file_name``, ``rec_no`` (from 1) and the record as ``line`` or ``payload``. Files are read in
-parallel blocks, and only one summary row per block is brought together per file, so a file may be of any size.
+Every reader here gives ``file_name`` (the path below the folder), ``rec_no`` (from 1) and the record as ``line`` or
+``payload``. Files are read in parallel blocks, and only one summary row per block is brought together per file, so a
+file may be of any size.
 """
 
 from collections.abc import Callable
@@ -10,30 +11,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reshelve.operators.joins import lookup_join
-from reshelve.sources.header_csv import has_cells
+from reshelve.sources.header_csv import csv_cells
 from reshelve.sources.marc_binary import RECORD_END
-from reshelve.sources.marcxml import split_collections
+from reshelve.storage import files
 from reshelve.storage.scratch import materialize
 
+# A quoted cell, an XML comment or a CDATA section that spans more pieces than this is taken for one that never closes.
+LONGEST_SPAN = 10_000
+
 _BLOCK = ["file_name", "block"]
+_PLACE = ["file_name", "rec_no"]
+# XML is cut as single bytes, so that invalid UTF-8 survives until it is reported.
+_BYTEWISE = "ISO-8859-1"
+_NOT_MARKUP = r"<!--.*?-->|<!\[CDATA\[.*?]]>"
+_PREFIX = r"[\w.-]++:"
 
 
-def _scan(spark: SparkSession, folder: str, separator: str) -> DataFrame:
-    return spark.read.option("lineSep", separator).text(folder).select("value", "_metadata")
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files with content that Spark never reads, because a name in their path starts with '_' or '.'."""
+    filled = (name for name, size, _ in files.walk(spark, folder) if size)
+    return sorted(name for name in filled if any(part.startswith(("_", ".")) for part in name.split("/")))
 
 
 def _in_earlier_blocks(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _numbered(pieces: DataFrame, record: Column) -> DataFrame:
-    """Number the pieces of each file. A task reads a block in order, so its ids are consecutive within the block."""
+def _pieces(spark: SparkSession, folder: str, separator: str, content: Column, wanted: Column | str = "true") -> DataFrame:
+    """Cut files at a separator and number the pieces. A task reads a block in order, so its ids are consecutive."""
+    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    scanned = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True).where(wanted)
     placed = materialize(
-        pieces.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        scanned.select(
+            F.regexp_replace(path, f"^(/[^/]*){{0,{files.depth(spark, folder)}}}/", "").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("rec_no"),
-            record,
+            content,
         )
     )
     blocks = placed.groupBy(*_BLOCK).agg(F.min("rec_no").alias("first"), F.count("*").alias("size"))
@@ -42,52 +55,97 @@ def _numbered(pieces: DataFrame, record: Column) -> DataFrame:
     return shifted.withColumn("rec_no", F.col("rec_no") + F.col("shift")).drop("shift")
 
 
-def _running(
-    lines: DataFrame, name: str, value: Column, aggregate: Callable, combine: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """A running aggregate of a non-negative value over each file: within the block, plus what earlier blocks carry."""
-    totals = lines.groupBy(*_BLOCK).agg(aggregate(value).alias("total"))
-    carried = totals.select(*_BLOCK, F.coalesce(_in_earlier_blocks(aggregate("total")), F.lit(0)).alias("carried"))
-    so_far = aggregate(value).over(Window.partitionBy(*_BLOCK).orderBy("rec_no"))
-    joined = lookup_join(lines, carried, _BLOCK, spread_by="rec_no")
-    return materialize(joined.withColumn(name, combine(F.col("carried"), so_far)).drop("carried"))
+def _before(pieces: DataFrame, aggregate: Callable, combine: Callable, **values: Column) -> DataFrame:
+    """Add aggregates of non-negative values over a file's earlier pieces: those in the block, and in earlier blocks."""
+    totals = pieces.groupBy(*_BLOCK).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = totals.select(*_BLOCK, F.struct(*(_in_earlier_blocks(aggregate(n)).alias(n) for n in values)).alias("carried"))
+    earlier = Window.partitionBy(*_BLOCK).orderBy("rec_no").rowsBetween(Window.unboundedPreceding, -1)
+    combined = {
+        name: combine(*(F.coalesce(part, F.lit(0)) for part in (F.col("carried")[name], aggregate(value).over(earlier))))
+        for name, value in values.items()
+    }
+    return materialize(lookup_join(pieces, carried, _BLOCK, spread_by="rec_no").withColumns(combined).drop("carried"))
+
+
+def _last_before(pieces: DataFrame, **conditions: Column) -> DataFrame:
+    """For each condition, add the number of the last earlier piece in the file that meets it, or 0."""
+    return _before(pieces, F.max, F.greatest, **{name: F.when(met, F.col("rec_no")) for name, met in conditions.items()})
+
+
+def _joined(pieces: DataFrame, starts_record: Column, separator: str) -> DataFrame:
+    """Join the pieces from each start up to the next into one ``text``. Pieces before the first start are record 0."""
+    starts = starts_record.cast("int")
+    numbered = _before(pieces, F.sum, F.try_add, earlier=starts).withColumn("record", F.col("earlier") + starts)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("rec_no", "value")))["value"], separator)
+    return numbered.groupBy("file_name", "record").agg(text.alias("text")).withColumnRenamed("record", "rec_no")
 
 
 def _without_carriage_return(line: Column | str) -> Column:
-    return F.regexp_replace(line, r"\r\z", "").alias("line")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of UTF-8 text files, which may end in LF or CR LF."""
-    return _numbered(_scan(spark, folder, "\n"), _without_carriage_return("value")).drop("block")
+    return _pieces(spark, folder, "\n", _without_carriage_return("value").alias("line")).drop("block")
 
 
 def read_csv_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """The records of CSV files whose quoted cells may hold line breaks.
 
-    A line continues a record if an odd number of quotes precedes it. Counting starts afresh at every line that is a
-    whole record of ``width`` cells by itself, so one stray quote cannot swallow the rest of its file.
+    Lines are joined only if the first opens a quoted cell, the last closes one, none is a whole record by itself, and
+    together they are ``width`` well-quoted cells. Every other line stands alone, so a stray quote spoils nothing else.
     """
-    lines = _numbered(_scan(spark, folder, "\n"), F.col("value"))
-    quotes = F.regexp_count("value", F.lit('"'))
-    lines = _running(lines, "quotes", quotes, F.sum, F.try_add)
-    restart = F.when(has_cells(_without_carriage_return("value"), width), F.col("quotes")).otherwise(0)
-    lines = _running(lines, "settled", restart, F.max, F.greatest)
-    open_quotes = F.greatest(F.col("quotes") - quotes - F.col("settled"), F.lit(0))
-    lines = _running(lines, "record", (open_quotes % 2 == 0).cast("int"), F.sum, F.try_add)
 
-    parts = F.sort_array(F.collect_list(F.struct("rec_no", "value")))["value"]
-    records = lines.groupBy("file_name", "record").agg(F.array_join(parts, "\n").alias("text"))
-    return records.select("file_name", F.col("record").alias("rec_no"), _without_carriage_return("text"))
+    def cells(opening: str, closing: str) -> Column:
+        """The cells that a line has if these quotes are put around it; null if that breaks the grammar."""
+        return F.array_size(csv_cells(F.concat(F.lit(opening), _without_carriage_return("value"), F.lit(closing))))
+
+    roles = {"as_first": cells("", '"'), "as_last": cells('"', "")}
+    roles["as_middle"] = F.when(~cells("", "").eqNullSafe(width), cells('"', '"'))
+    lines = _last_before(_pieces(spark, folder, "\n", F.col("value")).withColumns(roles), first=F.isnull("as_middle"))
+
+    # Neighbouring lines share the cell that the line break is in.
+    following = lines.groupBy("file_name", "first").agg(
+        F.sum(F.coalesce("as_middle", "as_last") - 1).alias("more_cells"),
+        F.max(F.when(F.col("as_last").isNotNull(), F.col("rec_no"))).alias("last"),
+    )
+    openers = lines.dropna(subset="as_first").select("file_name", F.col("rec_no").alias("first"), "as_first")
+    spans = following.where(F.col("last") - F.col("first") < LONGEST_SPAN).join(openers, ["file_name", "first"])
+    spans = spans.where(F.col("as_first") + F.col("more_cells") == width).select("file_name", "first", "last")
+    lines = lookup_join(lines, spans, ["file_name", "first"], spread_by="rec_no").select(*_BLOCK, "rec_no", "value", "last")
+    return _joined(lines, F.isnull("last"), "\n").select(*_PLACE, _without_carriage_return("text").alias("line"))
 
 
 def read_binary_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of binary MARC files, split at their terminators so that a wrong length damages only its record."""
-    pieces = _scan(spark, folder, RECORD_END).where(~F.col("value").isin("\n", "\r\n"))
-    payload = F.concat(F.col("value").cast("binary"), F.lit(RECORD_END.encode()))
-    return _numbered(pieces, payload.alias("payload")).drop("block")
+    payload = F.concat(F.col("value").cast("binary"), F.lit(RECORD_END.encode())).alias("payload")
+    return _pieces(spark, folder, RECORD_END, payload, ~F.col("value").isin("\n", "\r\n")).drop("block")
 
 
 def read_xml_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``record`` elements of XML collection files, as unparsed bytes."""
-    return _numbered(split_collections(spark, folder), F.col("payload")).drop("block")
+    """The ``record`` elements of XML collection files, as unparsed bytes and without namespace prefixes.
+
+    A record runs from its start tag to the next, so a damaged one cannot hide those after it. Tags in comments and
+    CDATA sections do not count. Any content before a file's first record is given as record 0, so it is not lost.
+    """
+    piece = F.col("value")
+    unpaired = F.regexp_replace(piece, f"(?s){_NOT_MARKUP}", "")
+    pieces = _last_before(
+        _pieces(spark, folder, "record", F.decode(piece.cast("binary"), _BYTEWISE).alias("value")),
+        tag_opened=piece.rlike(rf"<({_PREFIX})?\z"),
+        section_opened=unpaired.rlike(r"<!--|<!\[CDATA\["),
+    )
+    section = ["file_name", "section_opened"]
+    closing = pieces.where((F.col("section_opened") > 0) & unpaired.rlike("-->|]]>"))
+    closed = closing.groupBy(*section).agg(F.min("rec_no").alias("closed")).where(f"closed - section_opened < {LONGEST_SPAN}")
+    in_section = (F.col("rec_no") <= F.col("closed")).eqNullSafe(True)
+    starts = (F.col("rec_no") > 1) & (F.col("tag_opened") == F.col("rec_no") - 1) & piece.rlike(r"\A[\s/>]")
+    records = _joined(lookup_join(pieces, closed, section, spread_by="rec_no"), starts & ~in_section, "record")
+
+    text = F.concat(F.when(F.col("rec_no") > 0, "<record").otherwise(""), "text")
+    text = F.regexp_replace(text, rf"(?s)({_NOT_MARKUP})|(</?){_PREFIX}", "$1$2")
+    wrapping = r"\A\xEF\xBB\xBF|<\?xml.*?\?>|<!DOCTYPE[^<>]*+>|</?collection(\s[^<>]*+|/)?>|<\z"
+    records = records.withColumn("text", F.regexp_replace(text, f"(?s)({_NOT_MARKUP})|{wrapping}", "$1"))
+    has_content = (F.col("rec_no") > 0) | F.regexp_replace("text", "(?s)<!--.*?-->", "").rlike(r"\S")
+    payload = F.encode(F.rtrim(F.col("text"), F.lit(" \t\r\n")), _BYTEWISE)
+    return records.where(has_content).select(*_PLACE, payload.alias("payload"))

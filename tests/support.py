@@ -92,9 +92,10 @@ def write_delivery(folder: Path, **tables: list[dict]) -> str:
 
 def write_export(folder: Path, kind: str, contents: dict[str, str | bytes]) -> str:
     """Put raw export files into a delivery."""
-    (folder / "exports" / kind).mkdir(parents=True)
     for name, content in contents.items():
-        (folder / "exports" / kind / name).write_bytes(content.encode() if isinstance(content, str) else content)
+        path = folder / "exports" / kind / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 
 

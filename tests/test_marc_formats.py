@@ -104,6 +104,32 @@ def test_a_damaged_record_in_a_collection_file_hides_no_other(spark, tmp_path):
     ]
 
 
+def test_comments_cdata_and_prefixes_neither_cut_nor_hide_records(spark, tmp_path):
+    def record(leader, prefix=""):
+        return f"<{prefix}record><{prefix}leader>{leader}</{prefix}leader></{prefix}record>"
+
+    files = {
+        "comments.xml": f"<!-- one <record> --><collection>{record('a<!--<record>-->')}<!--{record('no')}--></collection>",
+        "cdata.xml": f"<collection>{record('<![CDATA[<record> <m:x></collection>]]>')}{record('a record')}</collection>",
+        "prefixed.xml": f"\ufeff<m:collection xmlns:m='urn:x'>{record('c', 'm:')}\n{record('d', 'm:')}</m:collection>",
+        "unclosed.xml": f"<collection><record><!-- cut{record('e')}{record('f<!-- record -->')}</collection>",
+        "other.xml": "This is no collection.",
+        "empty.xml": "<?xml version='1.0'?><collection/>",
+    }
+    write_export(tmp_path, "marcxml", files)
+    assert tuples_of(read_marcxml(spark, f"{tmp_path}/exports/marcxml"), "file_name", "rec_no", "reason", "leader") == [
+        ("cdata.xml", 1, None, "<record> <m:x></collection>"),
+        ("cdata.xml", 2, None, "a record"),
+        ("comments.xml", 1, None, "a"),
+        ("other.xml", 0, "malformed", None),
+        ("prefixed.xml", 1, None, "c"),
+        ("prefixed.xml", 2, None, "d"),
+        ("unclosed.xml", 1, "malformed", None),
+        ("unclosed.xml", 2, None, "e"),
+        ("unclosed.xml", 3, None, "f"),
+    ]
+
+
 @given(
     texts=texts_from(" ", "\t", "\r", "\n", "<record>", "</collection>", "&amp;", "]]>", '"', "'", "\x85", "😀"),
     tasks=st.integers(1, 3),

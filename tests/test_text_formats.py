@@ -137,6 +137,27 @@ def test_a_stray_quote_in_a_patron_file_spoils_only_its_record(spark, tmp_path):
     ]
 
 
+def test_a_stray_quote_joins_no_lines(spark, tmp_path):
+    files = {
+        "inside.csv": ['1,O"Neil,x', '2,"two\nlines",x', '3,"never closed,x', '4,"a\n\nb","c\nd"', '5,"open', 'y",too,wide'],
+        "wrong width.csv": ['1,"stray,x,y', *(f"{number},a,b,c" for number in range(2, 400)), 'end",a,b,c'],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records))
+    with session_settings(spark, SMALL_BLOCKS):
+        found = tuples_of(read_csv_records(spark, str(tmp_path), width=3))
+    assert found == [(name, *record) for name, records in files.items() for record in enumerate(records, 1)]
+
+
+def test_subfolders_are_read_and_hidden_files_are_reported(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "branch/a.csv", "year=2024/c.csv", ".old/d.csv"]
+    data = write_export(tmp_path, "fines", {"_SUCCESS": "", **dict.fromkeys(names, "banner\nCopyID\n1\n")})
+    read = fines_report(spark, data, f"{data}/out")
+    assert tuples_of(read, "file_name") == [("a.csv",), ("branch/a.csv",), ("year=2024/c.csv",)]
+    log = published(spark, f"{data}/out", "fines_report").read("error_log")
+    assert tuples_of(log, "file_name", "reason") == [(".old/d.csv", "skipped_file"), ("_b.csv", "skipped_file")]
+
+
 def test_each_report_file_has_its_own_header(spark, tmp_path):
     write_export(
         tmp_path, "loans", {"a.csv": 'banner\nA,B\n"The "Big" One",2,extra\n"open\n3\n', "c.csv": 'x\n"A\n1\n'}

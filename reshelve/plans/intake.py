@@ -42,6 +42,12 @@ def _in_delivery_order(rows: DataFrame, exported: DataFrame, name: str) -> DataF
     return numbered.withColumns({"place_in_file": place, name: F.col("file_no") * stride + place}).drop("file_no")
 
 
+def _holdings(exported: DataFrame) -> DataFrame:
+    """Each file may count from 1 or leave its number out, so that is kept as ``file_hseq`` and ``hseq`` is new."""
+    holdings = read_copy_text(exported, HOLDINGS, HOLDINGS_PREAMBLE_LINES).withColumn("file_hseq", F.col("hseq"))
+    return _in_delivery_order(holdings, exported, "hseq")
+
+
 def _incoming_records(exported: DataFrame, site: Site) -> DataFrame:
     binary = read_marc_binary(exported.where(F.col("kind") == "marc"), site.marc_encoding)
     xml = validate_records(exported.where(F.col("kind") == "marcxml"))
@@ -71,7 +77,7 @@ def delivery_import(spark: SparkSession, data_dir: Folders, out_dir: str | None
     with Workspace(spark, out_dir).publish("delivery_import") as out:
         tables = {}
         if delivered("holdings"):
-            tables["holdings"] = read_copy_text(data.exports("holdings"), HOLDINGS, HOLDINGS_PREAMBLE_LINES)
+            tables["holdings"] = _holdings(data.exports("holdings"))
         if delivered("patrons"):
             exported = data.exports("patrons")
             tables["patrons"] = _in_delivery_order(read_header_csv(exported, PATRON_FILE), exported, "row_no")

@@ -225,3 +225,16 @@ def test_a_delivery_of_raw_files_can_be_imported_and_migrated(spark, tiny, tmp_p
     assert (copy["shelf"], copy["circ_modifier"], copy["record"], copy["price"]) == ("Loft", "Print", 1, 5)
     assert tuples_of(JOBS["patron_migration"](spark, imported), "usrname", "profile") == [("77", 13)]
     assert [status for _, status, _ in tuples_of(JOBS["records_clean"](spark, imported))] == ["ok", "ok", "empty"]
+
+
+def test_files_that_each_count_from_one_give_distinct_copies(spark, tiny, tmp_path):
+    def export(*holdings):
+        return "\n\n\n" + "".join(f"1\t{hseq}\t\tQ\t{barcode}\t\t\n" for hseq, barcode in holdings)
+
+    raw = write_export(tmp_path, "holdings", {"a.tsv": export((1, "a"), (2, "b")), "b.tsv": export((1, "c"), (r"\N", "d"))})
+    JOBS["delivery_import"](spark, raw, f"{raw}/out")
+    imported = published(spark, f"{raw}/out", "delivery_import")
+    assert [own for _, own in tuples_of(imported.read("holdings"), "hseq", "file_hseq")] == [1, 2, 1, None]
+    JOBS["item_publish"](spark, [imported.folder, tiny], f"{raw}/out")
+    copies = published(spark, f"{raw}/out", "item_publish").read("copies").where("circ_lib = 105 AND id IS NOT NULL")
+    assert list(dict(tuples_of(copies, "id", "barcode")).values()) == list("abcd")

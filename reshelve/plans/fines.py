@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
 from reshelve.functions.barcodes import fine_barcode
-from reshelve.functions.text import compose_note, or_empty
+from reshelve.functions.text import compose_note, has_text
 from reshelve.functions.values import money_total, parse_money
 from reshelve.operators.numbering import sort_rows
 from reshelve.operators.screening import accepted, status
@@ -13,7 +13,7 @@ from reshelve.plans.holdings import kept_barcodes
 from reshelve.plans.patrons import screen_patrons
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
-from reshelve.sources.reports import read_report_csv, report_rejects
+from reshelve.sources.reports import read_report_csv, repeats_header, report_rejects
 from reshelve.storage.workspace import Draft, Workspace
 
 # The columns of a fine report: item, note, the details that extend the note, and amount.
@@ -71,11 +71,15 @@ def patron_fine_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Total the outstanding fines per patron, to show how much is owed by people who will not be migrated.
 
     ``patron_status`` is ``loaded``, the reason why the patron is quarantined, or ``unknown`` if the export has no
-    patron with exactly that card number. Fines that name no patron are totalled under ''.
+    patron with exactly that card number. Fines that name no patron are totalled under '' as ``unattributed``: whose
+    they are cannot be told. A header that is repeated within a report is no fine.
     """
     data = Delivery(spark, data_dir)
     fines = accepted(read_report_csv(data.exports("fines"), ["PatronId", "OutstandingFine"]))
-    balances = _balances(fines, or_empty("PatronId").alias("patron_barcode"), "OutstandingFine")
+    patron = F.when(has_text("PatronId"), F.col("PatronId")).otherwise("").alias("patron_barcode")
+    balances = _balances(fines.where(~repeats_header()), patron, "OutstandingFine")
     patrons = screen_patrons(data.table("patrons").select("row_no", "patron_id"), data.table("accounts"))
     statuses = patrons.select("usrname", status("loaded")).distinct().toDF("patron_barcode", "patron_status")
-    return balances.join(statuses, "patron_barcode", "left").fillna({"patron_status": "unknown"})
+    no_patron = F.when(F.col("patron_barcode") == "", "unattributed").otherwise("unknown")
+    judged = balances.join(statuses, "patron_barcode", "left")
+    return judged.withColumn("patron_status", F.coalesce("patron_status", no_patron))

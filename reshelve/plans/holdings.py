@@ -139,18 +139,17 @@ def duplicate_barcode_counts(spark: SparkSession, data_dir: Folders, site: Site
 def duplicate_barcode_triage(spark: SparkSession, data_dir: Folders, site: Site = SITE) -> DataFrame:
     """Tell staff what to do with each holding that is quarantined for a repeated barcode.
 
-    Where all rows of a barcode agree in record, label, location, price and date, one item was exported several times:
-    ``keep`` the first row and ``drop`` the others. Otherwise different items share it, and each needs a ``relabel``.
+    Rows of a barcode that agree in record, label, location, price and date are one item exported several times:
+    ``drop`` all but the first. If one item is then left, ``keep`` it; if several are, each needs a ``relabel``.
     """
     screened = accepted(screen_each(Delivery(spark, data_dir).table("holdings"), site))
     repeated = lookup_join(screened, duplicate_key_counts(screened, "barcode"), "barcode", "inner", spread_by="hseq")
     item = F.struct("egid", "label", "legacy_location", "price", "create_date").alias("item")
     described = materialize(parse_holdings(repeated, site).select("hseq", "barcode", "n_rows", item))
-    verdicts = described.groupBy("barcode").agg(
-        F.min("hseq").alias("first_hseq"), (F.min("item") == F.max("item")).alias("one_item")
-    )
-    action = F.when(~F.col("one_item"), "relabel").when(F.col("hseq") == F.col("first_hseq"), "keep").otherwise("drop")
-    judged = lookup_join(described, verdicts, "barcode", spread_by="hseq")
+    items = materialize(described.groupBy("barcode", "item").agg(F.min("hseq").alias("hseq")).drop("item"))
+    counted = lookup_join(items, items.groupBy("barcode").count(), "barcode", spread_by="hseq")
+    judged = described.join(counted.select("hseq", "count"), "hseq", "left")
+    action = F.when(F.col("count") == 1, "keep").when(F.col("count") > 1, "relabel").otherwise("drop")
     return judged.select("hseq", "barcode", "n_rows", action.alias("action"))
 
 

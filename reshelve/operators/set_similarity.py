@@ -7,9 +7,9 @@ the right-hand sets that list a subset, only the smallest can be the best partne
 that one before the join. The work is linear, however common the words are.
 
 *Rare words.* A long set has too many subsets and lists only those that drop its rarest words. That finds a good
-partner inside any family of near-identical sets. A better one must then share one of the set's rare words, and is
-looked for with prefix and position filters (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
-detection", 2008).
+partner inside any family of near-identical sets. A better one must then share several of the set's rare words. Position
+filters (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008) say where one could
+be, and ids are joined on signatures of up to four rare words, which are rare even if no single word is.
 """
 
 from itertools import combinations, count
@@ -26,6 +26,9 @@ from reshelve.storage.scratch import materialize
 # A set is short if it has at most this many subsets to list, and few enough words for a bit mask.
 MAX_SUBSETS = 64
 MAX_SHORT_WORDS = 30
+# A signature has as many words, up to four, as leaves a set with at most this many signatures.
+MAX_SIGNATURES = 512
+MAX_SIGNATURE_WORDS = 4
 _ROUNDING_SLACK = 1e-9
 
 
@@ -90,28 +93,63 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return counted.groupBy("is_left", "id").agg(in_order.alias("words"))
 
 
-def _pairs_by_rare_word(ranked: DataFrame, found: DataFrame, longest_short: int, threshold: float) -> DataFrame:
-    """The pairs with a long set that could beat what was ``found``, with their true similarity."""
+def _signature_words(match_size: Column, threshold: float) -> Column:
+    """The length of the signatures on which a right set is joined. Its largest partner lists the most of them."""
+    fewest_shared = F.ceil(match_size * threshold - _ROUNDING_SLACK)
+    most_dropped = F.floor(match_size / threshold) - match_size
+    words = F.lit(1)
+    for more in range(2, MAX_SIGNATURE_WORDS + 1):
+        affordable = next(dropped for dropped in count() if comb(dropped + 1 + more, more) > MAX_SIGNATURES)
+        words = F.when((most_dropped <= affordable) & (fewest_shared >= more), more).otherwise(words)
+    return words
+
+
+def _signatures(rows: DataFrame, at: str, dropped: Column, threshold: float) -> DataFrame:
+    """Add every ``signature`` that begins with the word at a position.
+
+    If a partner lacks at most ``dropped`` of a set's words, the n-th rarest shared word is among its first dropped + n.
+    """
+    length = _signature_words(F.col("match_size"), threshold)
+    rows = rows.withColumns({"last": F.col(at), "dropped": dropped, "length": length, "signature": F.xxhash64("word")})
+    for taken in range(1, MAX_SIGNATURE_WORDS):
+        onward = F.when(F.col("length") > taken, F.sequence(F.col("last") + 1, F.col("dropped") + taken))
+        rows = rows.withColumn("last", F.explode_outer(onward))
+        rows = rows.withColumn("signature", F.xxhash64("signature", F.get("words", "last")))
+    return rows
+
+
+def candidate_pairs(ranked: DataFrame, found: DataFrame, longest_short: int, threshold: float) -> DataFrame:
+    """The pairs (``id``, ``match_id``) with a long set that could beat what was ``found``."""
     prefix = F.posexplode(F.slice("words", 1, _droppable(threshold) + 1))
     postings = ranked.where("not is_left").select(
-        F.col("id").alias("match_id"),
-        F.col("words").alias("match_words"),
-        F.size("words").alias("match_size"),
-        prefix.alias("match_at", "word"),
+        F.col("id").alias("match_id"), "words", F.size("words").alias("match_size"), prefix.alias("match_at", "word")
     )
     seekers = ranked.where("is_left").join(found.select("id", "similarity"), "id", "left").fillna({"similarity": 0.0})
     probes = seekers.where("similarity < 1").select("id", "words", "similarity", prefix.alias("at", "word"))
 
     # If a word is the rarest that two sets share, they can share no more than the words from there on. That bound
     # depends only on sizes and positions, so whole classes of partners are ruled out before any pair is formed.
-    shape = ["word", "match_size", "match_at"]
+    shape = ["match_size", "match_at"]
     size, match_size = F.size("words"), F.col("match_size")
     bound = _jaccard(F.least(size - F.col("at"), match_size - F.col("match_at")), size, match_size)
-    promising = lookup_join(probes, postings.select(*shape).distinct(), "word", "inner", spread_by="id").where(
+    promising = lookup_join(probes, postings.select("word", *shape).distinct(), "word", "inner", spread_by="id").where(
         (bound >= threshold) & (bound > F.col("similarity")) & (F.greatest(size, match_size) > longest_short)
     )
-    similarity = _jaccard(F.size(F.array_intersect("words", "match_words")), size, match_size)
-    return promising.join(postings, shape).select("id", "match_id", similarity.alias("similarity"))
+    to_beat = F.greatest("similarity", F.lit(threshold))
+    needed = F.ceil(to_beat / (1 + to_beat) * (size + match_size) - _ROUNDING_SLACK).cast("int")
+    sought = _signatures(promising, "at", size - needed, threshold).select("signature", *shape, "id")
+    offered = _signatures(postings, "match_at", _droppable(threshold), threshold).select("signature", *shape, "match_id")
+    pairs = lookup_join(materialize(sought), materialize(offered), ["signature", *shape], "inner", spread_by="id", stored=True)
+    return pairs.select("id", "match_id")
+
+
+def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    pairs = filled = materialize(pairs.distinct())
+    for side, key, words in (("is_left", "id", "words"), ("not is_left", "match_id", "match_words")):
+        of_side = sets.where(side).select("id", "words").toDF(key, words)
+        filled = lookup_join(filled, of_side, key, "inner", stored=True, typical_rows=pairs)
+    similarity = _jaccard(F.size(F.array_intersect("words", "match_words")), F.size("words"), F.size("match_words"))
+    return filled.select("id", "match_id", similarity.alias("similarity"))
 
 
 def _best(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -135,7 +173,8 @@ def most_similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> Da
     ranked = materialize(_rarest_first(sets.where(F.size("words") >= _fewest_shared(longest_short + 1, threshold))))
     subsets = union_all([_all_subsets(sets, longest_short, threshold), _common_tails(ranked, threshold)])
     found = materialize(_best(_pairs_by_subset(subsets), threshold))
-    best = _best(union_all([found, _pairs_by_rare_word(ranked, found, longest_short, threshold)]), threshold)
+    rivals = _with_similarity(candidate_pairs(ranked, found, longest_short, threshold), ranked)
+    best = _best(union_all([found, rivals]), threshold)
 
     best_by_words = sets.where("is_left").join(best, "id").select("words", "match_id", "similarity")
     return lookup_join(left, best_by_words, "words", "inner", spread_by="id").drop("words")

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reshelve.operators import graph, set_similarity
 from reshelve.operators.graph import cluster_by_shared_keys, follow_pointers
 from reshelve.operators.set_similarity import most_similar_sets
 from reshelve.operators.spelling import closest_entry, within_one_edit
@@ -12,7 +13,8 @@ from tests.brute_force.duplicates import best_partners, clusters, edit_distance
 from tests.support import tuples_of
 
 
-def test_clusters_span_partitions_paths_and_hubs(spark, as_if_large):
+def test_clusters_span_partitions_paths_and_hubs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 100)
     rng = random.Random(0)
     nodes = [-(2**63), 2**63 - 1, 0, *rng.sample(range(1, 10**12), 2997)]
     linked = [nodes[at : at + 2] for at in range(1000)] + [nodes[1100:2100]]
@@ -102,3 +104,15 @@ def test_a_large_family_of_near_identical_titles_is_not_compared_pairwise(spark)
         for side in "xy"
     )
     assert tuples_of(most_similar_sets(left, right, 0.7).groupBy("similarity").count()) == [(14 / 16, 20_000)]
+
+
+def test_long_titles_from_a_small_vocabulary_give_few_candidate_pairs(spark, monkeypatch):
+    """Joined on single rare words, these 8,000 titles a side would give eight million pairs."""
+    rng, vocabulary = random.Random(1), [f"w{number}" for number in range(200)]
+    left, right = ({number: rng.sample(vocabulary, 12) for number in range(8000)} for _ in range(2))
+    left |= {number: [*right[number][:10], "extra", "words"] for number in range(100)}
+    formed, candidate_pairs = [], set_similarity.candidate_pairs
+    monkeypatch.setattr(set_similarity, "candidate_pairs", lambda *given: formed.append(candidate_pairs(*given)) or formed[0])
+    found = tuples_of(most_similar_sets(word_sets(spark, left), word_sets(spark, right), 0.7))
+    assert found == [(number, number, 10 / 14) for number in range(100)]
+    assert formed[0].count() < 2 * len(left)

@@ -111,7 +111,9 @@ def read_csv_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     )
     openers = lines.dropna(subset="as_first").select("file_name", F.col("rec_no").alias("first"), "as_first")
     spans = following.where(F.col("last") - F.col("first") < LONGEST_SPAN).join(openers, ["file_name", "first"])
-    spans = spans.where(F.col("as_first") + F.col("more_cells") == width).select("file_name", "first", "last")
+    spans = materialize(spans.where(F.col("as_first") + F.col("more_cells") == width).select("file_name", "first", "last"))
+    # A line whose quote could close one record or open the next does the former.
+    spans = spans.join(spans.selectExpr("file_name", "last as first"), ["file_name", "first"], "left_anti")
     lines = lookup_join(lines, spans, ["file_name", "first"], spread_by="rec_no").select(*_BLOCK, "rec_no", "value", "last")
     return _joined(lines, F.isnull("last"), "\n").select(*_PLACE, _without_carriage_return("text").alias("line"))
 

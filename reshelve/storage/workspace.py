@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from itertools import count
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,13 +34,16 @@ log = logging.getLogger(__name__)
 
 
 class Version:
-    """The outputs of one run of a stage. ``basis`` says what they were computed from."""
+    """The outputs of one run of a stage. ``basis`` says what they were computed from, ``notes`` what else it kept."""
 
-    def __init__(self, spark: SparkSession, folder: str, basis: Sequence[str], tables: dict[str, dict]):
+    def __init__(
+        self, spark: SparkSession, folder: str, basis: Sequence[str], tables: dict[str, dict], notes: dict | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.basis = list(basis)
         self.tables = tables
+        self.notes = notes or {}
 
     @property
     def name(self) -> str:
@@ -59,7 +63,11 @@ class Version:
 
     def read(self, name: str, *parts: str) -> DataFrame:
         """Read a table, or only the named parts of it."""
-        return self.spark.read.schema(self.schema(name)).parquet(*self.table_paths(name, *parts))
+        return self.read_folders(name, self.table_paths(name, *parts))
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Read folders that hold rows of a table, in this version or in others."""
+        return self.spark.read.schema(self.schema(name)).parquet(*folders, recursiveFileLookup=True)
 
 
 class Draft(Version):
@@ -106,7 +114,7 @@ class Draft(Version):
         """Wait for every write, then make all of them visible at once."""
         for write in self._writes.values():
             write.result()
-        manifest = json.dumps({"basis": self.basis, "tables": self.tables})
+        manifest = json.dumps({"basis": self.basis, "tables": self.tables, "notes": self.notes})
         files.write_text_atomically(self.spark, f"{self.folder}/{MANIFEST}", manifest)
         log.info("Published %s: %s", self.folder, ", ".join(self._writes))
 
@@ -120,17 +128,31 @@ class Workspace:
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
         self.folder = str(out_dir).rstrip("/") if out_dir else new_folder(spark, "output")
+        self._last_numbers: dict[str, int] = {}
 
     def _version_names(self, stage: str) -> list[str]:
         names = files.child_names(self.spark, f"{self.folder}/{stage}")
         return sorted((name for name in names if re.fullmatch(r"v\d+", name)), key=lambda name: int(name[1:]))
 
+    def _new_version_folder(self, stage: str) -> str:
+        """A stage's versions are listed only the first time, as a stream adds one with every batch."""
+        last = self._last_numbers.get(stage) or max((int(name[1:]) for name in self._version_names(stage)), default=0)
+        for number in count(last + 1):
+            if not files.exists(self.spark, folder := f"{self.folder}/{stage}/v{number:06d}"):
+                files.make_folder(self.spark, folder)
+                self._last_numbers[stage] = number
+                return folder
+
+    def version(self, stage: str, name: str) -> Version | None:
+        """The version of a stage with this name, if it was published."""
+        folder = f"{self.folder}/{stage}/{name}"
+        if not files.exists(self.spark, f"{folder}/{MANIFEST}"):
+            return None
+        return Version(self.spark, folder, **json.loads(files.read_text(self.spark, f"{folder}/{MANIFEST}")))
+
     def history(self, stage: str) -> Iterator[Version]:
         """The published versions of a stage, newest first."""
-        for name in reversed(self._version_names(stage)):
-            folder = f"{self.folder}/{stage}/{name}"
-            if files.exists(self.spark, f"{folder}/{MANIFEST}"):
-                yield Version(self.spark, folder, **json.loads(files.read_text(self.spark, f"{folder}/{MANIFEST}")))
+        return filter(None, (self.version(stage, name) for name in reversed(self._version_names(stage))))
 
     def latest(self, stage: str) -> Version | None:
         """The current version of a stage, if it ever finished."""
@@ -142,12 +164,8 @@ class Workspace:
 
         Intermediate tables that are made inside the block last until its end, so read results from the version.
         """
-        taken = self._version_names(stage)
-        number = int(taken[-1][1:]) + 1 if taken else 1
-        folder = f"{self.folder}/{stage}/v{number:06d}"
-        files.make_folder(self.spark, folder)
         with temporary_tables(self.spark), ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-            draft = Draft(self.spark, folder, basis, pool)
+            draft = Draft(self.spark, self._new_version_folder(stage), basis, pool)
             yield draft
             draft.commit()
 

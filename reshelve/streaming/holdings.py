@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
-from reshelve.operators.joins import flag_matches, rows_with_keys_of
-from reshelve.operators.screening import REASON, accepted, duplicate_key_counts, reject, status
+from reshelve.operators.joins import flag_matches
+from reshelve.operators.screening import REASON, accepted, duplicate_key_counts, key_counts, reject, status
 from reshelve.operators.shaping import union_all
 from reshelve.plans.holdings import DUPLICATE, screen_each, write_screened
 from reshelve.sources.delivery import Delivery, Folders
@@ -16,16 +16,24 @@ from reshelve.streaming.journal import Journal
 
 def staged_holdings(journal: Journal) -> DataFrame:
     """The current staging table: the holdings that were accepted and have not been withdrawn since."""
-    quarantined = journal.read("screened", "duplicates").select("hseq")
-    return journal.read("screened", "kept").join(quarantined, "hseq", "left_anti")
+    return journal.read("screened", "kept").join(journal.read("withdrawn").select("hseq"), "hseq", "left_anti")
 
 
-def _withdrawn(journal: Journal, repeated: DataFrame) -> DataFrame:
-    """The staged holdings whose barcode is repeated for the first time."""
-    known = rows_with_keys_of(journal.read("screened", "duplicates").select("barcode", "hseq"), repeated, ["barcode"])
-    newly_repeated = repeated.join(known.select("barcode").distinct(), "barcode", "left_anti")
-    twins = rows_with_keys_of(journal.read("screened", "kept"), newly_repeated, ["barcode"])
-    return twins.withColumn(REASON, F.lit(DUPLICATE))
+def duplicate_holdings(journal: Journal) -> DataFrame:
+    """The current table of duplicates: the holdings that had a twin when they arrived, and those withdrawn since."""
+    withdrawn = journal.read("screened", "kept").join(journal.read("withdrawn").select("hseq"), "hseq", "left_semi")
+    return journal.read("screened", "duplicates").unionByName(withdrawn.withColumn(REASON, F.lit(DUPLICATE)))
+
+
+def _withdrawn(repeated: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The holdings that had a barcode to themselves until this batch.
+
+    A barcode's state has the exclusive or of all its running numbers. Taking out those of this batch leaves that of
+    the one earlier holding, so no earlier output is read.
+    """
+    in_batch = key_counts(accepted(arrived), "barcode", F.bit_xor("hseq")).toDF("barcode", "n_arrived", "arrived_xor")
+    compared = repeated.join(in_batch, "barcode").where("n_rows - n_arrived = 1")
+    return compared.selectExpr("hseq_xor ^ arrived_xor as hseq", "barcode")
 
 
 def stream_holdings_quarantine(
@@ -33,23 +41,21 @@ def stream_holdings_quarantine(
 ) -> DataFrame:
     """Keep a staging table free of repeated barcodes, withdrawing an accepted holding as soon as its twin arrives.
 
-    Spark's state holds one count per barcode and has no watermark, because twins may arrive any time apart. Returns
-    every holding that is staged or quarantined so far.
+    Spark's state holds two numbers per barcode and has no watermark, because twins may arrive any time apart.
+    Returns every holding that is staged or quarantined so far.
     """
     journal = Journal(Workspace(spark, out_dir), "stream_holdings_quarantine")
     arrivals = screen_each(Delivery(spark, data_dir).stream("holdings"), site)
-    repeats = duplicate_key_counts(accepted(arrivals), "barcode")
+    repeats = duplicate_key_counts(accepted(arrivals), "barcode", F.bit_xor("hseq").alias("hseq_xor"))
 
     def stage(batch: DataFrame, out: Draft) -> None:
         batch = materialize(batch)
-        repeated = batch.dropna(subset="n_rows").select("barcode")
-        arrived = batch.where(F.col("n_rows").isNull()).drop("n_rows")
-        flagged = flag_matches(arrived, "barcode", repeated, "repeated", spread_by="hseq")
-        changes = reject(flagged, F.col("repeated"), DUPLICATE).drop("repeated")
-        if not journal.is_empty():
-            changes = changes.unionByName(_withdrawn(journal, repeated))
-        write_screened(out, changes)
+        repeated = batch.dropna(subset="n_rows").select(*repeats.columns)
+        arrived = batch.where(F.col("n_rows").isNull()).select(*arrivals.columns)
+        flagged = flag_matches(arrived, "barcode", repeated.select("barcode"), "repeated", spread_by="hseq")
+        write_screened(out, reject(flagged, F.col("repeated"), DUPLICATE).drop("repeated"))
+        out.write("withdrawn", _withdrawn(repeated, arrived))
 
     journal.follow(union_all([arrivals, repeats]), stage, every)
-    current = staged_holdings(journal).unionByName(journal.read("screened", "duplicates"))
+    current = staged_holdings(journal).unionByName(duplicate_holdings(journal))
     return current.select("hseq", "barcode", status("kept"))

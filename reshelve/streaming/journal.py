@@ -1,17 +1,50 @@
 """The output of a stream: each micro-batch publishes only what it changed, all tables together and exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.storage.workspace import Draft, Workspace
+from reshelve.operators.shaping import union_all
+from reshelve.storage.workspace import PART, Draft, Version, Workspace
+from reshelve.streaming.index import look_up, write_indexed
 
 BATCH_NO = "batch_no"
+# This many versions that cover equally many batches are merged into one.
+MERGED_AT_ONCE = 8
+
+
+def _read(versions: Sequence[Version], name: str, *parts: str) -> DataFrame:
+    return versions[-1].read_folders(name, [path for version in versions for path in version.table_paths(name, *parts)])
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of an upserted table, the latest row for each key; of an appended one, all rows."""
+    if BATCH_NO not in rows.columns:
+        return rows
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH_NO).alias("row")).select("row.*")
+
+
+def _merge(versions: Sequence[Version], out: Draft) -> None:
+    """Write all rows of some versions as one. Upserted tables lose the rows that were replaced."""
+    for name, layout in versions[-1].tables.items():
+        rows = _read(versions, name)
+        if layout["parts"]:
+            *first_parts, last_part = layout["parts"]
+            labelled = union_all(_read(versions, name, part).withColumn(PART, F.lit(part)) for part in layout["parts"])
+            out.split(name, labelled, **{part: F.col(PART) == part for part in first_parts}, otherwise=last_part)
+        elif keys := layout.get("keys"):
+            write_indexed(out, name, _latest(rows, keys), keys, rows.count())
+        else:
+            out.write(name, rows)
 
 
 class Journal:
-    """The versions of one stage, one per micro-batch, with Spark's own checkpoint beside them.
+    """The versions of one stage that together hold a stream's output, with Spark's own checkpoint beside them.
+
+    Each micro-batch adds a version, and versions are merged as the digits of a counter carry over. A million batches
+    thus lie in fewer than 50 versions, and each row has been rewritten at most six times. The newest manifest lists them.
 
     If a run stops after a batch was published but before Spark recorded it, Spark offers that batch again and the
     journal skips it. If it stops earlier, the batch's files are never seen.
@@ -20,31 +53,58 @@ class Journal:
     def __init__(self, workspace: Workspace, stage: str):
         self.workspace = workspace
         self.stage = stage
-        self.versions = list(workspace.history(stage))[::-1]
+        self.versions: list[Version] = []
+        if newest := workspace.latest(stage):
+            self.versions = [*(workspace.version(stage, name) for name in newest.notes["follows"]), newest]
 
     def is_empty(self) -> bool:
         return not self.versions
 
+    def note(self, name: str, default: int) -> int:
+        """A number that the last batch left in the ``notes`` of its version."""
+        return self.versions[-1].notes[name] if self.versions else default
+
     def read(self, name: str, *parts: str) -> DataFrame:
         """All rows that published batches wrote to a table, or to the named parts of it."""
-        paths = [path for version in self.versions for path in version.table_paths(name, *parts)]
-        return self.workspace.spark.read.schema(self.versions[-1].schema(name)).parquet(*paths)
+        return _read(self.versions, name, *parts)
 
-    def extend(self, name: str, rows: DataFrame, *parts: str) -> DataFrame:
-        """The given rows together with those that earlier batches wrote to a table."""
-        return rows if self.is_empty() else rows.unionByName(self.read(name, *parts).select(*rows.columns))
+    def append(self, out: Draft, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Write rows that later batches can find by key. They are spread over buckets once versions are merged."""
+        write_indexed(out, name, rows, keys, size=0)
 
-    def upsert(self, out: Draft, name: str, rows: DataFrame) -> None:
+    def earlier(self, name: str, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``, in the columns of ``like``. Only their buckets are read."""
+        if self.is_empty():
+            return like.limit(0)
+        return _latest(look_up(self.versions, name, wanted), self.versions[-1].tables[name]["keys"]).select(*like.columns)
+
+    def upsert(self, out: Draft, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Write rows that take the place of earlier rows with the same key; ``current`` reads the result."""
-        out.write(name, rows.withColumn(BATCH_NO, F.lit(len(self.versions))))
+        batches = sum(version.notes["batches"] for version in self.versions)
+        self.append(out, name, rows.withColumn(BATCH_NO, F.lit(batches).cast("long")), keys)
 
-    def current(self, name: str, keys: Sequence[str]) -> DataFrame:
+    def current(self, name: str) -> DataFrame:
         """The latest upserted row for each key."""
-        rows = self.read(name)
-        if len(self.versions) == 1:
-            return rows.drop(BATCH_NO)
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), BATCH_NO).alias("row"))
-        return latest.select("row.*").drop(BATCH_NO)
+        rows, keys = self.read(name), self.versions[-1].tables[name]["keys"]
+        return (rows if len(self.versions) == 1 else _latest(rows, keys)).drop(BATCH_NO)
+
+    def _publish(self, basis: Sequence[str], write: Callable[[Draft], None], follows: list[Version], notes: dict) -> None:
+        with self.workspace.publish(self.stage, basis) as out:
+            out.notes = notes | {"follows": [version.name for version in follows]}
+            write(out)
+        self.versions = [*follows, out]
+
+    def add(self, basis: Sequence[str], write: Callable[[Draft], None]) -> None:
+        """Publish one batch, and then any merges that are due."""
+        self._publish(basis, write, self.versions, {"batches": 1})
+        while True:
+            newest = self.versions[-1].notes
+            alike = [version for version in self.versions if version.notes.get("level") == newest.get("level")]
+            if len(alike) < MERGED_AT_ONCE:
+                return
+            notes = {"level": newest.get("level", 0) + 1, "batches": sum(version.notes["batches"] for version in alike)}
+            others = [version for version in self.versions if version not in alike]
+            self._publish(basis, partial(_merge, alike), others, newest | notes)
 
     def follow(self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None], every: str | None) -> None:
         """Process what has arrived since the last run, calling ``apply`` to write each batch's changes.
@@ -58,9 +118,7 @@ class Journal:
                 # Spark saves a batch's state only when all of the batch has been read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.workspace.publish(self.stage, basis) as out:
-                apply(batch, out)
-            self.versions.append(out)
+            self.add(basis, partial(apply, batch))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)

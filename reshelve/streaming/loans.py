@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
 from reshelve.functions.values import utc_day
-from reshelve.operators.joins import flag_matches, lookup_join, rows_with_keys_of
+from reshelve.operators.joins import flag_matches, lookup_join
 from reshelve.plans.loans import LOAN_CELLS, build_checkouts
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.sources.reports import data_lines, read_report_csv, report_headers, report_rejects
+from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
+from reshelve.streaming.index import touched_buckets, write_indexed
 from reshelve.streaming.journal import Journal
 
 REQUEST_KEY = ["patron_barcode", "barcode", "checkout_time", "due_date"]
@@ -31,27 +33,25 @@ def stream_loan_checkouts(
     """Turn loan report lines into checkout requests as they arrive, putting each distinct one in an ``outbox`` once.
 
     Lines that come before their header wait in a table. A stream-to-stream join would instead keep every line in
-    state for good, and all lines of one file in one task. Returns each request so far with how often it was reported.
+    state for good, and all lines of one file in one task. Headers, waiting lines and the outbox are looked up by key,
+    so a batch does not read their history. Returns each request so far with how often it was reported.
     """
     journal = Journal(Workspace(spark, out_dir), "stream_loan_checkouts")
 
     def issue(batch: DataFrame, out: Draft) -> None:
-        out.write("headers", report_headers(batch))
-        headers = journal.extend("headers", out.read("headers"))
-        lines = data_lines(batch)
-        out.write("early_lines", _with_header(lines, headers, "left_anti"))
-        if not journal.is_empty():
-            lines = lines.unionByName(waiting_lines(journal))
+        journal.append(out, "headers", report_headers(batch), ["file_name"])
+        new_headers, lines = out.read("headers"), data_lines(batch)
+        headers = new_headers.unionByName(journal.earlier("headers", lines, like=new_headers))
+        journal.append(out, "early_lines", _with_header(lines, headers, "left_anti"), ["file_name"])
+        lines = lines.unionByName(journal.earlier("early_lines", new_headers, like=lines))
 
         report = read_report_csv(_with_header(lines, headers), LOAN_CELLS, headers)
         out.write("error_log", report_rejects(report))
         requests = build_checkouts(report, site).fillna("").groupBy(*REQUEST_KEY, "permit_override")
         out.write("reported", requests.agg(F.count("*").alias("n_lines"), F.min("file_name").alias("first_file")))
-        unsent = out.read("reported").drop("n_lines")
-        if not journal.is_empty():
-            sent = rows_with_keys_of(journal.read("outbox"), unsent, REQUEST_KEY)
-            unsent = unsent.join(sent, REQUEST_KEY, "left_anti")
-        out.write("outbox", unsent)
+        reported = out.read("reported").drop("n_lines")
+        unsent = reported.join(journal.earlier("outbox", reported, like=reported), REQUEST_KEY, "left_anti")
+        journal.append(out, "outbox", unsent, REQUEST_KEY)
 
     arrivals = Delivery(spark, data_dir).stream("export_records").where(F.col("kind") == "loans")
     journal.follow(arrivals.select(*RECORD_KEY, "line"), issue, every)
@@ -64,24 +64,29 @@ def stream_cutover_activity(
 ) -> DataFrame:
     """Count checkouts per UTC day, and those on the library's trial copies, which a reload would delete.
 
-    Spark's state holds one row per day and has no watermark, so a row counts on its own day however late it comes.
-    Very busy copies are recognised from the circulations that are there when a run starts.
+    Each batch is counted by itself and added to the earlier counts of its days, so a row counts on its own day however
+    late it comes, and a copy that only becomes very busy later is still spread over several tasks.
     """
-    data = Delivery(spark, data_dir)
-    journal = Journal(Workspace(spark, out_dir), "stream_cutover_activity")
-    trial_copies = data.table("copies").where(F.col("circ_lib") == site.library).select("id")
-    checkouts = flag_matches(
-        data.stream("circulations").dropna(subset="xact_start"),
-        "target_copy",
-        trial_copies,
-        "at_risk",
-        spread_by="id",
-        typical_rows=data.table("circulations"),
-    )
-    daily = checkouts.groupBy(utc_day("xact_start").alias("day")).agg(
-        F.count("*").alias("n_checkouts"),
-        F.count_if("at_risk").alias("n_at_risk"),
-        F.count_if(F.col("at_risk") & F.col("checkin_time").isNull()).alias("n_open_at_risk"),
-    )
-    journal.follow(daily, lambda changed_days, out: journal.upsert(out, "daily_counts", changed_days), every)
-    return journal.current("daily_counts", ["day"])
+    data, workspace = Delivery(spark, data_dir), Workspace(spark, out_dir)
+    journal = Journal(workspace, "stream_cutover_activity")
+
+    def index_copies(out: Draft) -> None:
+        own = data.table("copies").where(F.col("circ_lib") == site.library)
+        write_indexed(out, "copies", own.select(F.col("id").alias("target_copy")), ["target_copy"])
+
+    trial = workspace.once("trial_copies", [data.stamp("copies"), str(site.library)], index_copies)
+
+    def count(batch: DataFrame, out: Draft) -> None:
+        checkouts = flag_matches(batch, "target_copy", touched_buckets([trial], "copies", batch), "at_risk", stored=True)
+        counts = materialize(
+            checkouts.groupBy(utc_day("xact_start").alias("day")).agg(
+                F.count("*").alias("n_checkouts"),
+                F.count_if("at_risk").alias("n_at_risk"),
+                F.count_if(F.col("at_risk") & F.col("checkin_time").isNull()).alias("n_open_at_risk"),
+            )
+        )
+        by_day = counts.unionByName(journal.earlier("daily_counts", counts, like=counts)).groupBy("day")
+        journal.upsert(out, "daily_counts", by_day.agg(*(F.sum(n).alias(n) for n in counts.columns[1:])), ["day"])
+
+    journal.follow(data.stream("circulations").dropna(subset="xact_start"), count, every)
+    return journal.current("daily_counts")

@@ -51,10 +51,10 @@ def stream_patron_latest(
         patrons = map_profiles(changed.where(~nameless), data.table("lookups"), site)
         day_phone = clean_phone("phone").alias("day_phone")
         columns = ["patron_id", "row_no", "last_name", "first_name", "email", day_phone, "profile", "n_versions"]
-        journal.upsert(out, "current_patrons", patrons.select(*columns))
+        journal.upsert(out, "current_patrons", patrons.select(*columns), ["patron_id"])
 
     journal.follow(newest, upsert, every)
-    return journal.current("current_patrons", ["patron_id"])
+    return journal.current("current_patrons")
 
 
 send_with_tasks(__name__)

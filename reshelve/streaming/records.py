@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshelve.operators.grouping import elect_masters, map_to_groups, unmapped_records
-from reshelve.operators.joins import lookup_join, rows_with_keys_of
+from reshelve.operators.joins import lookup_join
 from reshelve.operators.matching import elect_leads
 from reshelve.operators.numbering import next_id
 from reshelve.operators.records import fingerprint_records
 from reshelve.operators.screening import REASON, key_counts, live
 from reshelve.operators.shaping import union_all
-from reshelve.operators.tuning import fits_broadcast
 from reshelve.plans.records import catalog_fingerprints
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
+from reshelve.streaming.index import look_up, touched_buckets, write_indexed
 from reshelve.streaming.journal import Journal
 
 
@@ -24,18 +24,19 @@ def stream_record_matching(
     """Match incoming records against the live target as they arrive, routing them to matched, new or untitled.
 
     The target's XML is parsed once into a table of leads, which later runs reuse while the target stays the same.
+    It is bucketed by fingerprint, and a batch reads only the buckets of its own records.
     """
     data, workspace = Delivery(spark, data_dir), Workspace(spark, out_dir)
 
     def index_target(out: Draft) -> None:
         prints = catalog_fingerprints(live(data.table("record_entries"))).withColumn("origin", F.lit("target"))
-        out.write("leads", elect_leads(prints).select("fingerprint", "lead_id"))
+        write_indexed(out, "leads", materialize(elect_leads(prints).select("fingerprint", "lead_id")), ["fingerprint"])
 
-    leads = workspace.once("target_leads", [data.stamp("record_entries")], index_target).read("leads")
+    target = workspace.once("target_leads", [data.stamp("record_entries")], index_target)
 
     def route(batch: DataFrame, out: Draft) -> None:
-        candidates = leads if fits_broadcast(leads) else rows_with_keys_of(leads, batch, ["fingerprint"])
-        matched = lookup_join(batch, candidates, "fingerprint", spread_by="rec_no")
+        leads = touched_buckets([target], "leads", batch)
+        matched = lookup_join(batch, leads, "fingerprint", spread_by="rec_no", stored=True)
         status = F.coalesce(REASON, F.when(F.col("lead_id").isNull(), "new").otherwise("matched"))
         routed = matched.withColumn("status", status).drop(REASON)
         parts = {part: F.col("status") == part for part in ("matched", "new")}
@@ -51,20 +52,28 @@ def stream_metarecord_grouping(
 ) -> DataFrame:
     """Put newly loaded records into groups by stored fingerprint, creating each missing group once.
 
-    A new group's master is its best record in the batch that created it, and stays. Returns each record grouped so
-    far, with how many records were added under its fingerprint.
+    A new group's master is its best record in the batch that created it, and stays. The given groups and memberships
+    are indexed once, and each batch notes the next free id for the one after it. Returns each record grouped so far,
+    with how many records were added under its fingerprint.
     """
-    data = Delivery(spark, data_dir)
-    journal = Journal(Workspace(spark, out_dir), "stream_metarecord_grouping")
+    data, workspace = Delivery(spark, data_dir), Workspace(spark, out_dir)
+    journal = Journal(workspace, "stream_metarecord_grouping")
+
+    def index_groups(out: Draft) -> None:
+        write_indexed(out, "members", data.memberships().select("source"), ["source"])
+        write_indexed(out, "groups", data.groups().withColumn("is_new", F.lit(False)), ["fingerprint"])
+        out.notes["next_id"] = next_id(data.groups())
+
+    given = workspace.once("target_groups", [data.stamp("metarecords")], index_groups)
 
     def group(batch: DataFrame, out: Draft) -> None:
         batch = materialize(batch)
-        members = rows_with_keys_of(data.memberships(), batch.withColumnRenamed("id", "source"), ["source"])
-        pending = materialize(unmapped_records(batch, members))
-        groups = journal.extend("groups", data.groups().withColumn("is_new", F.lit(False)))
-        known = rows_with_keys_of(groups, pending, ["fingerprint"])
-        created = elect_masters(pending, known, next_id(groups)).withColumn("is_new", F.lit(True))
-        out.write("groups", created)
+        pending = materialize(unmapped_records(batch, look_up([given], "members", batch.withColumnRenamed("id", "source"))))
+        known = look_up([given, *journal.versions], "groups", pending)
+        first_id = max(given.notes["next_id"], journal.note("next_id", 0))
+        created = elect_masters(pending, known, first_id).withColumn("is_new", F.lit(True))
+        journal.append(out, "groups", created, ["fingerprint"])
+        out.notes["next_id"] = first_id + created.count()
         oldest = [F.min_by(name, "id").alias(name) for name in ("id", "master_record", "is_new")]
         out.write("members", map_to_groups(pending, union_all([known, created]).groupBy("fingerprint").agg(*oldest)))
 

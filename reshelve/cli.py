@@ -5,13 +5,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from reshelve import plans, streaming
-from reshelve.config import SITE, Site
+from reshelve.config import SITE, read_site
 from reshelve.plans.migration import STAGE_NAMES, full_migration, run_migration
 from reshelve.session import build_session
 from reshelve.storage.workspace import Workspace
@@ -45,9 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         parameters = inspect.signature(job).parameters
         if "site" in parameters:
+            command.add_argument("--site", default=SITE, metavar="FILE", help="the site's rules, in TOML")
             for setting, parse in SITE_OPTIONS.items():
-                option = "--" + setting.replace("_", "-")
-                command.add_argument(option, type=parse, default=getattr(SITE, setting), help="default: %(default)s")
+                command.add_argument("--" + setting.replace("_", "-"), type=parse, help="overrides the site file")
+        for compared in sorted(parameters.keys() & {"old_site", "new_site"}):
+            command.add_argument("--" + compared.replace("_", "-"), required=True, metavar="FILE")
         if "handler_factory" in parameters:
             command.add_argument(
                 "--handler",
@@ -67,12 +70,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reshelve").setLevel(logging.INFO)
+    overrides = {setting: options[setting] for setting in SITE_OPTIONS if options.get(setting) is not None}
+    site = replace(read_site(options.get("site", SITE)), **overrides)
     spark = build_session(options["master"])
-    settings = {
-        "out_dir": options["out"],
-        "site": Site(**{setting: options[setting] for setting in SITE_OPTIONS if setting in options}),
-        "handler_factory": options.get("handler"),
-    }
+    settings = {"out_dir": options["out"], "site": site, "handler_factory": options.get("handler")}
     if options.get("stage"):
         run_migration(spark, options["data"], stage=options["stage"], **settings)
         return

@@ -1,7 +1,11 @@
-"""The settings of one migration."""
+"""The settings of one migration, and the site files that hold them."""
 
+import re
+import tomllib
 from dataclasses import dataclass
 from datetime import date
+from os import PathLike
+from pathlib import Path
 
 # What the target stores in place of a missing record or call number.
 NO_ID = -1
@@ -64,3 +68,38 @@ class Site:
 
 
 SITE = Site()
+
+# What the texts of a setting must look like. Those of other settings may be anything but empty.
+_TEXT_FORMS = {
+    "barcode_prefix": r"\S+",
+    "marc_encoding": "marc-8|utf-8",
+    "local_tags": "[0-9]{3}",
+    "holding_tag": "[0-9]{3}",
+    "holding_subfields": r"\S",
+}
+
+
+def _checked(name: str, value: object, like: object) -> object:
+    """A value from a site file in the form that ``Site`` keeps it, provided that it is of the same kind as ``like``."""
+    if name == "holding_subfields" and isinstance(like, tuple):
+        if isinstance(value, dict) and value.keys() <= dict(like).keys():
+            return tuple((column, _checked(name, value.get(column, code), code)) for column, code in like)
+    elif isinstance(like, tuple):
+        is_pair = name == "location_replacements" and isinstance(like[0], str)
+        if isinstance(value, list) and (len(value) == 2 or not is_pair):
+            return tuple(_checked(name, entry, like[0]) for entry in value)
+    elif type(value) is type(like):
+        bad_text = isinstance(value, str) and not re.fullmatch(_TEXT_FORMS.get(name, "(?s).+"), value)
+        if not bad_text and not (isinstance(value, int) and value < 0):
+            return value
+    raise ValueError(f"The site setting {name} cannot hold {value!r}")
+
+
+def read_site(site: Site | str | PathLike) -> Site:
+    """The site that a TOML file describes. It may set any field of ``Site``; an unknown or invalid one is an error."""
+    if isinstance(site, Site):
+        return site
+    settings = tomllib.loads(Path(site).read_text(encoding="utf-8"))
+    if unknown := settings.keys() - vars(SITE).keys():
+        raise ValueError(f"The site file {site} has unknown settings: {', '.join(sorted(unknown))}")
+    return Site(**{name: _checked(name, value, getattr(SITE, name)) for name, value in settings.items()})

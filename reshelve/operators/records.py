@@ -73,19 +73,20 @@ def fingerprint_records(records: DataFrame, parts: Sequence[str] = (marc.AUTHOR_
     )
 
 
-def explode_holdings(records: DataFrame, id_column: str, tag: str, mapping: Iterable[tuple[str, str]]) -> DataFrame:
-    """One row per holding field: ``egid`` is its record, and ``hseq`` counts by record and then position.
-
-    ``mapping`` pairs each further column with its subfield code. The first such subfield counts; none gives ''.
-    """
+def first_subfields(field: str, mapping: Iterable[tuple[str, str]]) -> list[Column]:
+    """A column for each (name, subfield code): the value of a field's first such subfield, or '' if it has none."""
 
     def first(code: str) -> Column:
-        coded = F.filter("field.subfields", lambda subfield: subfield["code"] == code)
+        coded = F.filter(F.col(field)["subfields"], lambda subfield: subfield["code"] == code)
         return or_empty(F.get(coded, 0)["value"])
 
+    return [first(code).alias(column) for column, code in mapping]
+
+
+def explode_holdings(records: DataFrame, id_column: str, tag: str, mapping: Iterable[tuple[str, str]]) -> DataFrame:
+    """One row per holding field, with its mapped subfields. ``egid`` is its record; ``hseq`` counts by that and place."""
     fields = records.select(F.col(id_column).alias("egid"), F.posexplode(marc.fields_tagged(tag)).alias("at", "field"))
-    holdings = fields.select("egid", "at", *(first(code).alias(column) for column, code in mapping))
-    return assign_ids(holdings, ["egid", "at"], name="hseq").drop("at")
+    return assign_ids(fields.select("egid", "at", *first_subfields("field", mapping)), ["egid", "at"], name="hseq").drop("at")
 
 
 def explode_values(records: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """The whole migration, from raw exports to published target tables."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshelve.config import SITE, Site
+from reshelve.config import SITE, Site, read_site
 from reshelve.operators.dispatch import HandlerFactory
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.shaping import union_all
@@ -12,18 +14,17 @@ from reshelve.plans.fines import report_fines
 from reshelve.plans.items import ITEM_STAGES
 from reshelve.plans.loans import migrate_loans, send_checkouts
 from reshelve.plans.patrons import migrate_patrons
-from reshelve.plans.stages import run_stages
+from reshelve.plans.stages import finished_stages, run_stages
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.workspace import Version, Workspace
 
 # Within a chain each stage reads what the one before it published. Loans come after the items and patrons they name.
-CHAINS = (
+LOADING_CHAINS = (
     {"catalog_convert": dedupe_catalog, "catalog_load": load_entries, "holdings_extract": extract_items, **ITEM_STAGES},
     {"patron_migration": migrate_patrons},
-    {"loan_migration": migrate_loans},
-    {"fines_report": report_fines},
 )
+CHAINS = (*LOADING_CHAINS, {"loan_migration": migrate_loans}, {"fines_report": report_fines})
 STAGE_NAMES = tuple(name for chain in CHAINS for name in chain)
 
 
@@ -31,18 +32,22 @@ def run_migration(
     spark: SparkSession,
     data_dir: Folders,
     out_dir: str | None = None,
-    site: Site = SITE,
+    site: Site | str | PathLike = SITE,
     stage: str | None = None,
     handler_factory: HandlerFactory | None = None,
 ) -> dict[str, Version]:
     """Run all stages that have not finished yet, or the chosen ``stage`` alone, and return each stage's version.
 
-    ``site`` holds the library, barcode prefix, first record id and run date. Each stage writes its outputs and rejects
-    to its own folder under ``out_dir``. Without ``handler_factory``, the checkouts are only rehearsed.
+    ``site``, or the site file that it names, holds the library, barcode prefix, first record id and run date. Each
+    stage writes its outputs and rejects to its own folder under ``out_dir``. Without ``handler_factory``, the checkouts
+    are only rehearsed. Real ones are refused until the items and patrons that they name are published.
     """
     if stage is not None and stage not in STAGE_NAMES:
         raise ValueError(f"Unknown stage {stage}; choose from {', '.join(STAGE_NAMES)}")
-    data, workspace = Delivery(spark, data_dir), Workspace(spark, out_dir)
+    data, workspace, site = Delivery(spark, data_dir), Workspace(spark, out_dir), read_site(site)
+    if handler_factory and stage == "loan_migration":
+        for chain in LOADING_CHAINS:
+            finished_stages(chain, data, workspace, site, needed_by=stage)
     versions: dict[str, Version] = {}
     for chain in CHAINS:
         if stage is None or stage in chain:
@@ -56,7 +61,7 @@ def full_migration(
     spark: SparkSession,
     data_dir: Folders,
     out_dir: str | None = None,
-    site: Site = SITE,
+    site: Site | str | PathLike = SITE,
     handler_factory: HandlerFactory | None = None,
 ) -> DataFrame:
     """Run or resume the whole migration, and list each migrated copy with the loans and fines that name it.

@@ -1,7 +1,8 @@
 """Running a chain of stages so that it can stop anywhere and resume."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import takewhile
 
 from reshelve.config import Site
 from reshelve.sources.delivery import Delivery
@@ -10,6 +11,24 @@ from reshelve.storage.workspace import Draft, Version, Workspace
 Stage = Callable[[Draft, Delivery, Site], None]
 
 
+def overlay(data: Delivery, versions: Iterable[Version]) -> Delivery:
+    """The delivery as it is after some stages: each table comes from the last that wrote it."""
+    return Delivery(data.spark, [*reversed([version.folder for version in versions]), *data.folders])
+
+
+def finished_stages(
+    stages: Iterable[str], data: Delivery, workspace: Workspace, site: Site, needed_by: str
+) -> dict[str, Version]:
+    """The versions of a chain of stages, all of which must have finished on this delivery and these settings."""
+    versions: dict[str, Version] = {}
+    basis = data.signature(site)
+    for name in stages:
+        if not (version := workspace.finished(name, basis)):
+            raise RuntimeError(f"Stage {needed_by} needs stage {name}, which has not finished for this delivery and site")
+        versions[name], basis = version, [version.folder]
+    return versions
+
+
 def run_stages(
     stages: Mapping[str, Stage], data: Delivery, workspace: Workspace, site: Site, only: str | None = None
 ) -> dict[str, Version]:
@@ -18,18 +37,15 @@ def run_stages(
     A stage that has finished on the same delivery, settings and predecessor is not run again. With ``only``, that stage
     alone runs, whether it had finished or not, and its predecessors must have finished.
     """
-    versions: dict[str, Version] = {}
-    basis = data.signature(site)
-    for name, stage in stages.items():
-        if name == only:
-            with workspace.publish(name, basis) as out:
-                stage(out, data, site)
-            return {**versions, name: out}
-        if only and not workspace.finished(name, basis):
-            raise RuntimeError(f"Stage {only} needs stage {name}, which has not finished for this delivery and site")
-        versions[name] = workspace.once(name, basis, partial(stage, data=data, site=site))
-        data = Delivery(data.spark, [versions[name].folder, *data.folders])
-        basis = [versions[name].folder]
+    versions = finished_stages(takewhile(lambda name: name != only, stages), data, workspace, site, only) if only else {}
+    for name in [only] if only else stages:
+        basis = [version.folder for version in versions.values()][-1:] or data.signature(site)
+        build = partial(stages[name], data=overlay(data, versions.values()), site=site)
+        if only:
+            with workspace.publish(name, basis) as versions[name]:
+                build(versions[name])
+        else:
+            versions[name] = workspace.once(name, basis, build)
     return versions
 
 

@@ -33,6 +33,9 @@ def test_a_migration_that_stops_in_every_stage_ends_as_an_undisturbed_one(spark,
     repeated = [stage for stage in STAGE_NAMES if len(history(spark, tmp_path, stage)) == 2]
     assert repeated == ["item_publish", "merged_records_retire"]
 
+    run_migration(spark, tiny, str(tmp_path), stage="loan_migration", handler_factory=rehearsal_handler)
+    assert published(spark, tmp_path, "checkout_dispatch").read("outcomes").count() > 0
+
 
 def test_a_stage_cannot_run_before_its_predecessors(spark, tiny, tmp_path):
     with pytest.raises(RuntimeError, match="needs stage catalog_convert"):
@@ -120,8 +123,12 @@ def test_the_command_line_runs_a_job_or_one_stage(spark, tiny, tmp_path, monkeyp
     assert "n_protected" in capsys.readouterr().out
     assert set(tuples_of(published(spark, tmp_path, "shelf_valuation_result").read("result"), "n_protected")) == {(0,)}
 
-    handler = ["--handler", "reshelve.plans.loans:rehearsal_handler"]
-    main(["full_migration", *folders, "--stage", "loan_migration", "--barcode-prefix", "9", *handler])
-    outcomes = published(spark, tmp_path, "checkout_dispatch").read("outcomes")
-    assert outcomes.where("barcode LIKE '9%'").count() == outcomes.count() > 0
-    assert published(spark, tmp_path, "catalog_convert") is None
+    (tmp_path / "site.toml").write_text('barcode_prefix = "8"\nbarcode_width = 12')
+    stage = ["full_migration", *folders, "--stage", "loan_migration", "--site", str(tmp_path / "site.toml")]
+    with pytest.raises(RuntimeError, match="needs stage catalog_convert"):
+        main([*stage, "--handler", "reshelve.plans.loans:rehearsal_handler"])
+    main([*stage, "--barcode-prefix", "9"])
+    requests = published(spark, tmp_path, "loan_migration").read("requests")
+    assert requests.where("barcode LIKE '9%'").count() == requests.count() > 0
+    assert requests.where("length(barcode) = 13").count() > requests.count() / 2
+    assert published(spark, tmp_path, "catalog_convert") is published(spark, tmp_path, "checkout_dispatch") is None

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 
 from reshelve import plans, streaming
 from reshelve.config import SITE, read_site
-from reshelve.plans.migration import STAGE_NAMES, full_migration, run_migration
+from reshelve.plans.cutover import AFTER_LOAD, run_cutover
+from reshelve.plans.migration import STAGE_NAMES, run_migration
 from reshelve.session import build_session
 from reshelve.storage.workspace import Workspace
 
 # The site settings that can be given as options, and how each is read.
 SITE_OPTIONS = {"library": int, "barcode_prefix": str, "first_record_id": int, "run_date": date.fromisoformat}
+# The jobs of which one stage can be run alone: their stages, and what runs one.
+STAGED_JOBS = {"full_migration": (STAGE_NAMES, run_migration), "cutover_finish": (tuple(AFTER_LOAD), run_cutover)}
 
 
 def _is_job(function: Callable) -> bool:
@@ -60,8 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
             )
         if "every" in parameters:
             command.add_argument("--every", metavar="INTERVAL", help="keep following the input, as in '1 minute'")
-        if job is full_migration:
-            command.add_argument("--stage", choices=STAGE_NAMES, help="run this stage alone")
+        if name in STAGED_JOBS:
+            command.add_argument("--stage", choices=STAGED_JOBS[name][0], help="run this stage alone")
     return parser
 
 
@@ -75,7 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options["master"])
     settings = {"out_dir": options["out"], "site": site, "handler_factory": options.get("handler")}
     if options.get("stage"):
-        run_migration(spark, options["data"], stage=options["stage"], **settings)
+        _, run_stage = STAGED_JOBS[options["job"]]
+        run_stage(spark, options["data"], stage=options["stage"], **settings)
         return
 
     job = JOBS[options["job"]]

@@ -21,7 +21,7 @@ EXTENT_TAG = "300"
 TARGET_ID_FIELD = ("901", "c")
 NEW_ID_FIELD = ("903", "a")
 
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def entries(items: ColumnOrName) -> Column:
@@ -29,6 +29,10 @@ def entries(items: ColumnOrName) -> Column:
     return F.coalesce(F.filter(items, lambda item: item.isNotNull()), F.array())
 
 
+def data_field(tag: Column, ind1: Column, ind2: Column, subfields: Column) -> Column:
+    return F.struct(tag.alias("tag"), ind1.alias("ind1"), ind2.alias("ind2"), subfields.alias("subfields"))
+
+
 def _subfield_text(subfield: Column) -> Column:
     return F.concat_ws("", F.lit("$"), subfield["code"], subfield["value"])
 
@@ -55,7 +59,7 @@ def unfit_for_xml() -> Column:
     """Whether any text in the record holds a character that XML 1.0 forbids."""
     subfields = F.flatten(entries("datafields.subfields"))
     labels = ["controlfields.tag", "datafields.tag", "datafields.ind1", "datafields.ind2", subfields["code"]]
-    return F.concat_ws("", "leader", *labels, "controlfields.value", subfields["value"]).rlike(_FORBIDDEN_IN_XML)
+    return F.concat_ws("", "leader", *labels, "controlfields.value", subfields["value"]).rlike(FORBIDDEN_IN_XML)
 
 
 def fields_tagged(tag: str) -> Column:

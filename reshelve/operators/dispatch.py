@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reshelve.functions.arrow import send_with_tasks
+from reshelve.operators.shaping import union_all
 from reshelve.schemas import FLAG, TEXT, columns
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Workspace
@@ -56,6 +57,11 @@ def _unsent(requests: DataFrame, outcomes: DataFrame, keys: Sequence[str]) -> Da
     return unmatched.select(*requests.columns)
 
 
+def _written(workspace: Workspace, stage: str) -> DataFrame:
+    waves = list(workspace.history(stage))
+    return waves[0].read_folders("outcomes", [wave.path("outcomes") for wave in waves])
+
+
 def dispatch_once(
     requests: DataFrame,
     keys: Sequence[str],
@@ -69,14 +75,8 @@ def dispatch_once(
     Requests go out in waves, each published before the next starts, so a stop repeats at most one wave. A request
     whose task or wave was lost is sent again: the service should use the key to recognise it.
     """
-    spark = requests.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-
-    def written() -> DataFrame:
-        paths = [version.path("outcomes") for version in workspace.history(stage)]
-        return spark.read.schema(StructType([*requests.schema, *OUTCOME])).parquet(*paths)
-
-    pending = _unsent(requests, written(), keys) if workspace.latest(stage) else requests
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    pending = _unsent(requests, _written(workspace, stage), keys) if workspace.latest(stage) else requests
     n_waves = pending.count() // (wave_size or cores * REQUESTS_PER_CORE_AND_WAVE) + 1
     waves = [pending]
     if n_waves > 1:
@@ -85,7 +85,37 @@ def dispatch_once(
     for wave in waves:
         with workspace.publish(stage) as out:
             out.write("outcomes", dispatch_rows(wave.repartition(cores, *keys), handler_factory))
-    return written()
+    return _written(workspace, stage)
+
+
+def all_attempts(workspace: Workspace, stage: str, runs: int) -> DataFrame:
+    """Every request and outcome written by a dispatch, which is ``run`` 1, and by its retries up to a run."""
+    stages = [stage, *(f"{stage}/run_{run}" for run in range(2, runs + 1))]
+    return union_all(_written(workspace, name).withColumn("run", F.lit(run)) for run, name in enumerate(stages, 1))
+
+
+def _last_attempts(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    last = F.max_by(F.struct(*attempts.drop("run").columns), "run").alias("last")
+    return attempts.groupBy(*keys).agg(last, F.count("*").cast("int").alias("n_attempts")).select("last.*", "n_attempts")
+
+
+def retry_failed(keys: Sequence[str], handler_factory: HandlerFactory, workspace: Workspace, stage: str) -> DataFrame:
+    """Send each request whose last attempt under ``stage`` failed once more, and publish one current outcome for each.
+
+    A retry counts as done only when those are published. One that was stopped is taken up under its own number, so it
+    does not send again what it has recorded.
+    """
+    if not workspace.latest(stage):
+        raise RuntimeError(f"There is nothing to retry: no request has been sent in {workspace.folder}/{stage}")
+    earlier = workspace.latest(f"{stage}/current")
+    run = (earlier.notes["run"] if earlier else 1) + 1
+    with workspace.publish(f"{stage}/current") as out:
+        failed = _last_attempts(all_attempts(workspace, stage, run - 1), keys).where("not ok")
+        requests = materialize(failed.drop("n_attempts", *OUTCOME.names))
+        dispatch_once(requests, keys, handler_factory, workspace, f"{stage}/run_{run}")
+        out.write("outcomes", _last_attempts(all_attempts(workspace, stage, run), keys))
+        out.notes["run"] = run
+    return out.read("outcomes")
 
 
 send_with_tasks(__name__)

@@ -12,14 +12,10 @@ from reshelve.operators.screening import reject
 from reshelve.operators.tuning import compute_once
 
 
-def _data_field(tag: Column, ind1: Column, ind2: Column, subfields: Column) -> Column:
-    return F.struct(tag.alias("tag"), ind1.alias("ind1"), ind2.alias("ind2"), subfields.alias("subfields"))
-
-
 def _tidy_field(field: Column) -> Column:
     filled = F.filter(field["subfields"], lambda subfield: subfield["code"].isNotNull() & has_text(subfield["value"]))
     blank = F.lit(" ")
-    return _data_field(field["tag"], F.coalesce(field["ind1"], blank), F.coalesce(field["ind2"], blank), filled)
+    return marc.data_field(field["tag"], F.coalesce(field["ind1"], blank), F.coalesce(field["ind2"], blank), filled)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -43,7 +39,7 @@ def drop_fields(records: DataFrame, tags: Sequence[str]) -> DataFrame:
 def stamp_ids(records: DataFrame, tag: str, code: str, id_column: str = "id") -> DataFrame:
     """Write a row's id into its record, as a last field that replaces all others with that tag."""
     subfield = F.struct(F.lit(code).alias("code"), F.col(id_column).cast("string").alias("value"))
-    stamp = _data_field(F.lit(tag), F.lit(" "), F.lit(" "), F.array(subfield))
+    stamp = marc.data_field(F.lit(tag), F.lit(" "), F.lit(" "), F.array(subfield))
     return records.withColumn("datafields", F.concat(marc.fields_except(tag), F.array(stamp)))
 
 
@@ -95,7 +91,7 @@ def explode_values(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def as_data_field(field: Column) -> Column:
         only_value = F.struct(absent.alias("code"), field["value"].alias("value"))
-        return _data_field(field["tag"], absent, absent, F.array(only_value))
+        return marc.data_field(field["tag"], absent, absent, F.array(only_value))
 
     all_fields = F.concat(F.transform(marc.entries("controlfields"), as_data_field), marc.entries("datafields"))
     n_control = F.size(marc.entries("controlfields")).alias("n_control")

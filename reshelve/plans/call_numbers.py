@@ -21,7 +21,7 @@ from reshelve.plans.holdings import screen_holdings
 from reshelve.schemas import CALL_NUMBERS, RECORD_MERGES
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.scratch import materialize
-from reshelve.storage.workspace import Workspace
+from reshelve.storage.workspace import Draft, Workspace
 
 
 def shelf_labels(holdings: DataFrame, merges: DataFrame) -> DataFrame:
@@ -78,6 +78,24 @@ def orphan_call_numbers_drop(spark: SparkSession, data_dir: Folders, out_dir: st
     return out.read("call_numbers", "used").select("id", "label", "record", "owning_lib", "n_copies")
 
 
+def consolidate_call_numbers(out: Draft, data: Delivery, site: Site = SITE) -> None:
+    """Stage: write the next call numbers and copies, and the ``changes`` to call numbers that led to them."""
+    call_numbers, keys = data.table("call_numbers"), ["label", "record", "owning_lib"]
+    survivors = children_of(final_leads(data.table("record_merges")), "lead_id", live(data.table("record_entries")))
+    moved = call_numbers.withColumn("old_record", F.col("record"))
+    moved = materialize(remap_merged_ids(moved, "old_record", survivors, "record", spread_by="id"))
+    oldest = moved.groupBy(*keys).agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
+    judged = lookup_join(moved, oldest.drop("n"), keys, spread_by="id")
+    judged = judged.withColumn("kept_id", F.coalesce("kept_id", "id"))
+    is_folded = F.col("id") != F.col("kept_id")
+    action = F.when(is_folded, "folded").when(F.col("record") != F.col("old_record"), "moved").alias("action")
+    out.write("changes", judged.select("id", action, "old_record", "record", "kept_id").dropna(subset="action"))
+    out.write("call_numbers", judged.where(~is_folded).select(*CALL_NUMBERS.names))
+
+    folds = out.read("changes").where(is_folded).select("kept_id", "id").toDF(*RECORD_MERGES.names)
+    out.write("copies", remap_merged_ids(data.table("copies"), "call_number", folds, "call_number", spread_by="id"))
+
+
 def call_numbers_consolidate(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Move every library's call numbers off merged-away records, and fold repeated call numbers into the oldest.
 
@@ -86,20 +104,6 @@ def call_numbers_consolidate(spark: SparkSession, data_dir: Folders, out_dir: st
     repeats if they then agree in a non-null label, record and library. The next call numbers and copies are published
     together. Returns each call number that was ``moved`` or ``folded``, with the one that its copies now use.
     """
-    data = Delivery(spark, data_dir)
-    call_numbers, keys = data.table("call_numbers"), ["label", "record", "owning_lib"]
     with Workspace(spark, out_dir).publish("call_numbers_consolidate") as out:
-        survivors = children_of(final_leads(data.table("record_merges")), "lead_id", live(data.table("record_entries")))
-        moved = call_numbers.withColumn("old_record", F.col("record"))
-        moved = materialize(remap_merged_ids(moved, "old_record", survivors, "record", spread_by="id"))
-        oldest = moved.groupBy(*keys).agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
-        judged = lookup_join(moved, oldest.drop("n"), keys, spread_by="id")
-        judged = judged.withColumn("kept_id", F.coalesce("kept_id", "id"))
-        is_folded = F.col("id") != F.col("kept_id")
-        action = F.when(is_folded, "folded").when(F.col("record") != F.col("old_record"), "moved").alias("action")
-        out.write("changes", judged.select("id", action, "old_record", "record", "kept_id").dropna(subset="action"))
-        out.write("call_numbers", judged.where(~is_folded).select(*CALL_NUMBERS.names))
-
-        folds = out.read("changes").where(is_folded).select("kept_id", "id").toDF(*RECORD_MERGES.names)
-        out.write("copies", remap_merged_ids(data.table("copies"), "call_number", folds, "call_number", spread_by="id"))
+        consolidate_call_numbers(out, Delivery(spark, data_dir))
     return out.read("changes")

@@ -7,7 +7,7 @@ from reshelve.config import SITE, Site
 from reshelve.functions.arrow import send_with_tasks
 from reshelve.functions.barcodes import loan_barcode
 from reshelve.functions.values import parse_date, utc_midnight
-from reshelve.operators.dispatch import Handler, HandlerFactory, dispatch_once
+from reshelve.operators.dispatch import Handler, HandlerFactory, dispatch_once, retry_failed
 from reshelve.operators.joins import flag_matches, lookup_join
 from reshelve.operators.numbering import assign_ids, next_id
 from reshelve.operators.screening import (
@@ -115,6 +115,24 @@ def checkout_dispatch(
     return send_checkouts(loans, workspace, handler_factory).select(*RECORD_KEY, "ok", "response", "error")
 
 
+def checkout_retry(
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    site: Site = SITE,
+    handler_factory: HandlerFactory | None = None,
+) -> DataFrame:
+    """Send the checkouts whose last attempt failed once more, and return each request's attempts and last outcome.
+
+    ``out_dir`` is that of the run that sent them. Without ``handler_factory`` it is the rehearsal that is retried.
+    """
+    workspace = Workspace(spark, out_dir)
+    loans = run_stage("loan_migration", migrate_loans, Delivery(spark, data_dir), workspace, site)
+    stage = _dispatch_stage(loans, handler_factory)
+    current = retry_failed(RECORD_KEY, handler_factory or rehearsal_handler, workspace, stage)
+    return current.select(*RECORD_KEY, "n_attempts", "ok", "response", "error")
+
+
 def _screen_dates(requests: DataFrame) -> DataFrame:
     """Add ``lent_on`` and ``due_on``, and refuse a request unless both are dates and in that order."""
     dated = requests.withColumns({"lent_on": parse_date("checkout_time"), "due_on": parse_date("due_date")})
@@ -163,6 +181,25 @@ def _judge_against_target(requests: DataFrame, data: Delivery) -> DataFrame:
     return _screen_superseded(loans.select(*RECORD_KEY, "barcode", "usr", "target_copy", "lent_on", "due_on", REASON))
 
 
+def replay_loans(out: Draft, data: Delivery, site: Site) -> None:
+    """Stage: write the granted and refused ``loans``, the ``new_circulations``, and the next copies and circulations."""
+    copies, circulations = data.table("copies"), data.table("circulations")
+    loans = _judge_against_target(_stored_requests(data, site), data)
+    out.split("loans", loans, granted=is_accepted(), otherwise="refused")
+    first_id = next_id(circulations)
+    granted = out.read("loans", "granted")
+    lent = flag_matches(copies, "id", granted.select("target_copy"), "lent", spread_by="id")
+    copy_status = F.when(F.col("lent"), CHECKED_OUT).otherwise(F.col("status"))
+    out.write("copies", lent.withColumn("status", copy_status).drop("lent"))
+
+    end_of_due_day = utc_midnight("due_on") + F.expr("INTERVAL 86399 SECONDS")
+    started = assign_ids(granted, ["lent_on", *RECORD_KEY], first_id).withColumns(
+        {"xact_start": utc_midnight("lent_on"), "due_date": end_of_due_day, "copy_status": F.lit(CHECKED_OUT)}
+    )
+    out.write("new_circulations", started)
+    out.write("circulations", append_aligned(circulations, started))
+
+
 def checkout_live_outcomes(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE
 ) -> DataFrame:
@@ -171,23 +208,8 @@ def checkout_live_outcomes(
     This is the bulk alternative to one service call per loan. A loan is refused unless its card and its barcode each
     name exactly one row of the target, its dates are valid, the copy is not out already, and no later loan claims it.
     """
-    data = Delivery(spark, data_dir)
-    copies, circulations = data.table("copies"), data.table("circulations")
     with Workspace(spark, out_dir).publish("checkout_live_outcomes") as out:
-        loans = _judge_against_target(_stored_requests(data, site), data)
-        out.split("loans", loans, granted=is_accepted(), otherwise="refused")
-        first_id = next_id(circulations)
-        granted = out.read("loans", "granted")
-        lent = flag_matches(copies, "id", granted.select("target_copy"), "lent", spread_by="id")
-        copy_status = F.when(F.col("lent"), CHECKED_OUT).otherwise(F.col("status"))
-        out.write("copies", lent.withColumn("status", copy_status).drop("lent"))
-
-        end_of_due_day = utc_midnight("due_on") + F.expr("INTERVAL 86399 SECONDS")
-        started = assign_ids(granted, ["lent_on", *RECORD_KEY], first_id).withColumns(
-            {"xact_start": utc_midnight("lent_on"), "due_date": end_of_due_day, "copy_status": F.lit(CHECKED_OUT)}
-        )
-        out.write("new_circulations", started)
-        out.write("circulations", append_aligned(circulations, started))
+        replay_loans(out, Delivery(spark, data_dir), site)
     return union_all([out.read("new_circulations"), out.read("loans", "refused")]).select(
         *RECORD_KEY,
         status("checked_out"),

@@ -14,7 +14,7 @@ from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
 
 
-def group_records(out: Draft, data: Delivery) -> None:
+def group_records(out: Draft, data: Delivery, site: Site = SITE) -> None:
     """Stage: write the next groups and memberships, and the memberships that were ``added``."""
     groups, members = data.groups(), data.memberships()
     first_id = out.start(lambda: next_id(groups))
@@ -36,28 +36,32 @@ def metarecord_grouping(spark: SparkSession, data_dir: Folders, out_dir: str | N
     return out.read("added").select("metarecord", "source", "fingerprint", "master_record", "is_new")
 
 
-def metarecord_master_repair(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """After merges retire records, re-elect the masters that are gone and drop the groups that are left empty."""
-    data = Delivery(spark, data_dir)
+def repair_masters(out: Draft, data: Delivery, site: Site = SITE) -> None:
+    """Stage: write the next groups and memberships, with surviving records only, and the ``repairs`` made."""
     groups = data.groups()
     records = data.table("record_entries").select("id", "deleted", "quality")
     survivors = live(soft_delete(records, data.table("record_merges").select("sub_id")))
-    with Workspace(spark, out_dir).publish("metarecord_master_repair") as out:
-        qualities = survivors.select(F.col("id").alias("source"), "quality")
-        out.write("metarecord_members", lookup_join(data.memberships(), qualities, "source", "inner"))
+    qualities = survivors.select(F.col("id").alias("source"), "quality")
+    out.write("metarecord_members", lookup_join(data.memberships(), qualities, "source", "inner"))
+
+    members = out.read("metarecord_members").withColumnRenamed("metarecord", "id")
+    with_masters = lookup_join(members, groups.select("id", "master_record"), "id", "inner", spread_by="source")
+    remaining = with_masters.groupBy("id").agg(
+        F.count("*").alias("n_members"),
+        F.bool_or(F.col("source") == F.col("master_record")).alias("has_master"),
+        best_record("source").alias("best"),
+    )
+    action = F.when(F.col("n_members").isNull(), "drop").when(F.col("has_master"), "keep").otherwise("reelect")
+    master = F.when(F.col("has_master"), F.col("master_record")).otherwise(F.col("best"))
+    judged = groups.join(remaining, "id", "left")
+    out.write("repairs", judged.withColumns({"action": action, "master_record": master}))
+    out.write("metarecords", out.read("repairs").where(F.col("action") != "drop").select(*groups.columns))
+
 
-        members = out.read("metarecord_members").withColumnRenamed("metarecord", "id")
-        with_masters = lookup_join(members, groups.select("id", "master_record"), "id", "inner", spread_by="source")
-        remaining = with_masters.groupBy("id").agg(
-            F.count("*").alias("n_members"),
-            F.bool_or(F.col("source") == F.col("master_record")).alias("has_master"),
-            best_record("source").alias("best"),
-        )
-        action = F.when(F.col("n_members").isNull(), "drop").when(F.col("has_master"), "keep").otherwise("reelect")
-        master = F.when(F.col("has_master"), F.col("master_record")).otherwise(F.col("best"))
-        judged = groups.join(remaining, "id", "left")
-        out.write("repairs", judged.withColumns({"action": action, "master_record": master}))
-        out.write("metarecords", out.read("repairs").where(F.col("action") != "drop").select(*groups.columns))
+def metarecord_master_repair(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """After merges retire records, re-elect the masters that are gone and drop the groups that are left empty."""
+    with Workspace(spark, out_dir).publish("metarecord_master_repair") as out:
+        repair_masters(out, Delivery(spark, data_dir))
     return out.read("repairs").fillna({"n_members": 0}).select("id", "action", "master_record", "n_members")
 
 

@@ -46,9 +46,13 @@ def read_marcxml(spark: SparkSession, folder: str) -> DataFrame:
     return validate_records(read_xml_records(spark, folder))
 
 
-def read_written_marcxml(spark: SparkSession, folder: str) -> DataFrame:
-    """The same for files from ``write_marcxml``, in one pass: they have no comments, CDATA sections or prefixes."""
-    pieces = spark.read.text(folder, lineSep=_RECORD_START).where(~F.col("value").startswith("<"))
+def read_written_marcxml(spark: SparkSession, folder: str, apart_by: str | None = None) -> DataFrame:
+    """The same for files from ``write_marcxml``, in one pass: they have no comments, CDATA sections or prefixes.
+
+    ``apart_by`` gives the name and type of the column by which the files were written apart.
+    """
+    reader = spark.read.schema(f"value string, {apart_by}" if apart_by else "value string")
+    pieces = reader.text(folder, lineSep=_RECORD_START).where(~F.col("value").startswith("<"))
     record = F.concat(F.lit(_RECORD_START), F.substring_index("value", "</collection>", 1))
     return validate_records(pieces.withColumn("payload", record.cast("binary")).drop("value"))
 
@@ -79,8 +83,11 @@ def record_xml() -> Column:
     return F.to_xml(F.struct(*_elements()), _XML_OPTIONS)
 
 
-def write_marcxml(records: DataFrame, path: str, id_column: str = "id") -> None:
-    """Write records as UTF-8 collection files. They must hold no character that XML forbids."""
-    elements = records.select(F.col(id_column).alias("_id"), *_elements())
-    elements.write.format("xml").options(rootTag="collection", **_XML_OPTIONS).save(path)
+def write_marcxml(records: DataFrame, path: str, id_column: str = "id", apart_by: str | None = None) -> None:
+    """Write records as UTF-8 collection files, in one folder for each value of ``apart_by`` if that is given.
+
+    They must hold no character that XML forbids.
+    """
+    elements = records.select(F.col(id_column).alias("_id"), *_elements(), *filter(None, [apart_by]))
+    elements.write.format("xml").options(rootTag="collection", **_XML_OPTIONS).save(path, partitionBy=apart_by)
     fill_empty_output(records.sparkSession, path, "<collection/>")

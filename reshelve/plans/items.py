@@ -216,7 +216,7 @@ def _copy_changes(data: Delivery, site: Site) -> DataFrame:
     shelved = resolve_shelves(map_locations(kept, data.table("lookups")), data.shelves(), site)
     values = F.struct("price", "circ_modifier")
     exported = parse_holdings(shelved, site).select(
-        "barcode", "hseq", "create_date", "age_protect", "location", values.alias("new")
+        "barcode", "hseq", "egid", "label", "create_date", "age_protect", "location", values.alias("new")
     )
     trial = data.table("copies").where(_in_trial_load(site))
     standing = trial.groupBy("barcode").agg(F.min("id").alias("copy_id"), F.min_by(values, "id").alias("old"))
@@ -230,6 +230,20 @@ def _copy_changes(data: Delivery, site: Site) -> DataFrame:
     return compared.withColumn("new", F.coalesce("new", "old")).select("*", "new.*").drop("new", "old")
 
 
+def _with_call_numbers(out: Draft, items: DataFrame, data: Delivery, site: Site) -> DataFrame:
+    """Give items the library's oldest ``call_number`` for their label and record, adding those that it lacks."""
+    if not all(map(data.has, ("call_numbers", "record_entries", "record_merges"))):
+        return items.withColumn("call_number", F.lit(NO_ID))
+    keys, call_numbers = ["label", "record"], data.table("call_numbers")
+    items = materialize(remap_merged_ids(items, "egid", data.table("record_merges"), "record", spread_by="hseq"))
+    own = call_numbers.where(F.col("owning_lib") == site.library)
+    missing = materialize(items.select(*keys).dropna().distinct().join(own.select(*keys).distinct(), keys, "left_anti"))
+    added = new_call_numbers(missing, data.table("record_entries"), next_id(call_numbers), site)
+    out.write("call_numbers", append_aligned(call_numbers, added))
+    oldest = own.unionByName(added).groupBy(*keys).agg(F.min("id").alias("call_number"))
+    return lookup_join(items, oldest, keys, spread_by="hseq").fillna({"call_number": NO_ID})
+
+
 def _upsert_copies(out: Draft, data: Delivery, site: Site) -> None:
     copies = data.table("copies")
     out.split("changes", _copy_changes(data, site), inserts=F.col("action") == "insert", otherwise="existing")
@@ -244,7 +258,7 @@ def _upsert_copies(out: Draft, data: Delivery, site: Site) -> None:
     }
     updated = trial.withColumns({"deleted": ~stands, **updates}).drop("change")
 
-    inserts = assign_ids(out.read("changes", "inserts"), ["hseq"], first_id).withColumn("call_number", F.lit(NO_ID))
+    inserts = _with_call_numbers(out, assign_ids(out.read("changes", "inserts"), ["hseq"], first_id), data, site)
     out.write("copies", union_all([copies.where(~_in_trial_load(site)), updated, as_copies(inserts, site)]))
 
 
@@ -252,7 +266,8 @@ def copies_upsert(spark: SparkSession, data_dir: Folders, out_dir: str | None =
     """Merge a newer holdings export into the trial load by barcode, so that copy ids and circulations survive.
 
     Returns what happened to each barcode. Of several copies with one barcode the oldest stands for it, and the others
-    are flagged as deleted. Inserted copies have no call number yet.
+    are flagged as deleted. Inserted copies get a call number as in ``item_migration``, an existing one where possible,
+    provided that the delivery has the call numbers, records and merges.
     """
     merged = run_stage("copies_upsert", _upsert_copies, Delivery(spark, data_dir), Workspace(spark, out_dir), site)
     return merged.read("changes").select("barcode", "action", "copy_id", "price", "circ_modifier")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshelve.llm.arrays import columns_of, light_slices, mix, offsets_of, run_heads, whole_groups
-from reshelve.llm.frames import ROW_KEY, join_by_key, keyed_texts, unpack, working_steps
+from reshelve.llm.frames import ROW_KEY, keyed_texts, selective_join, unpack, working_steps
 from reshelve.llm.spans import merge_spans, text_outside, with_spans
 from reshelve.llm.texts import SLICE_BYTES, Texts, text_batches
 from reshelve.operators.joins import lookup_join
@@ -165,7 +165,8 @@ def _with_passage(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
 
 def _cut_passages(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     ranges = _both_sides(pairs).groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    cut = join_by_key(keyed_texts(docs), materialize(ranges), "inner").select(*ROW_KEY, "text", F.inline("ranges"))
+    texts = selective_join(keyed_texts(docs), materialize(ranges), ROW_KEY, spread_by="text_key")
+    cut = texts.select(*ROW_KEY, "text", F.inline("ranges"))
     return cut.withColumn("passage", F.expr("substring(text, int(start + 1), int(end - start))")).drop("text")
 
 

@@ -1,22 +1,16 @@
 """Allowing or blocking URLs by a few host and path rules and by a block list of any size."""
 
 from collections.abc import Sequence
-from functools import reduce
-from math import ceil
-from operator import and_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reshelve.llm.bloom import screen
 from reshelve.llm.frames import unpack
 from reshelve.operators.joins import lookup_join
 from reshelve.storage.scratch import materialize
 
-# A block is one cache line of 64-bit words, and a URL sets one bit in each word of its block.
-WORDS_PER_BLOCK = 8
-# The filter is broadcast, so it never exceeds 32 MB. A longer list only sends more URLs on to the exact join.
-MAX_BLOCKS = 1 << 19
 # Query parameters that only track the visitor.
 TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid)(=|\z)"
 
@@ -59,27 +53,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(_url_part(url, 1) != "", F.concat_ws("?", F.concat(host, path), query))
 
 
-def _block(url_hash: str, blocks: int) -> Column:
-    return F.pmod(url_hash, F.lit(blocks)).alias("block")
-
-
-def _bit_masks(url_hash: str) -> list[Column]:
-    """For each word of a block, the bit that a URL sets in it."""
-    return [
-        F.expr(f"shiftleft(1L, int(shiftright(xxhash64({url_hash}), {6 * word}) & 63))") for word in range(WORDS_PER_BLOCK)
-    ]
-
-
-def screen_with_bloom_filter(rows: DataFrame, listed: DataFrame, bits_per_url: float = 16) -> DataFrame:
-    """Add ``possible``: true for each ``url_hash`` of ``listed``, and at 16 bits for about 0.1% of the others."""
-    blocks = min(max(ceil(listed.count() * bits_per_url / (64 * WORDS_PER_BLOCK)), 1), MAX_BLOCKS)
-    masks = _bit_masks("url_hash")
-    words = listed.groupBy(_block("url_hash", blocks)).agg(F.array(*map(F.bit_or, masks)).alias("words"))
-    probed = rows.select("*", _block("url_hash", blocks)).join(F.broadcast(words), "block", "left")
-    all_set = reduce(and_, (F.col("words")[word].bitwiseAND(mask) != 0 for word, mask in enumerate(masks)))
-    return probed.withColumn("possible", F.coalesce(all_set, F.lit(False))).drop("block", "words")
-
-
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
@@ -111,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_list: DataFrame, b
         url_path(url).alias("path"),
         F.explode(F.array(canonical_url(url))).alias("canonical"),
     )
-    screened = screen_with_bloom_filter(rows.withColumn("url_hash", F.xxhash64("canonical")), listed, bits_per_url)
+    screened = screen(rows.withColumn("url_hash", F.xxhash64("canonical")), listed, F.col("url_hash"), bits_per_url)
     possible = screened.where("possible").withColumn("spread", F.xxhash64(F.col("row").cast("string")))
     checked = lookup_join(possible, listed, ["url_hash", "canonical"], spread_by="spread", stored=True)
     judged = checked.unionByName(screened.where("not possible"), allowMissingColumns=True)

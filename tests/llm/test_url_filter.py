@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from reshelve.llm.url_filter import Rule, canonical_url, judge_urls, screen_with_bloom_filter
+from reshelve.llm.bloom import screen
+from reshelve.llm.url_filter import Rule, canonical_url, judge_urls
 from tests.llm.corpus import frame, in_order
 from tests.support import evaluate, tuples_of
 
@@ -39,7 +40,7 @@ def test_spellings_of_one_page_share_a_canonical_form(spark):
 
 def test_the_filter_passes_every_member_and_few_others(spark):
     hashes = spark.range(40_000).withColumn("url_hash", F.xxhash64("id"))
-    screened = screen_with_bloom_filter(hashes, hashes.where("id < 10000")).where("possible")
+    screened = screen(hashes, hashes.where("id < 10000"), F.col("url_hash")).where("possible")
     passed = dict(screened.groupBy(F.col("id") < 10_000).count().collect())
     assert passed[True] == 10_000 and 0 < passed[False] < 100
 

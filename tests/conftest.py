@@ -3,15 +3,23 @@ from pathlib import Path
 
 import hypothesis
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reshelve import build_session
 from reshelve.cli import JOBS
 from reshelve.operators import joins
 from tests.odd_delivery import write_odd_delivery
-from tests.support import session_settings
+from tests.support import assert_scalable, session_settings
 
 # Between them, these jobs use most operators.
 SOME_JOBS = ["full_migration", "loan_precheck", "metarecord_grouping", "near_title_matches", "stream_cutover_activity"]
+# The tests run thousands of tiny jobs, which never repay the optimising compiler.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+]
 
 hypothesis.settings.register_profile(
     "spark", max_examples=3, deadline=None, database=None, derandomize=True, phases=[hypothesis.Phase.generate]
@@ -44,7 +52,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone.
@@ -57,6 +65,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,3 +91,10 @@ def as_if_large(spark, monkeypatch):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Check the plan behind every table and file that is written, as that is where most jobs do their work."""
+    write = DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: assert_scalable(df) or write(df)))

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
@@ -42,6 +43,15 @@ def plan_of(df, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def assert_scalable(df) -> None:
+    """No cross join, no row-at-a-time Python, and nothing but partial aggregates and limits sent to a single task."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    faults = re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    faults += [source.strip() for source in gathered if not re.search("partial_|Limit", source)]
+    assert not faults, f"{faults} in\n{plan}"
+
+
 def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
     """The result of a column expression for each value."""
     df = spark.createDataFrame([(value,) for value in values], f"value {data_type}")

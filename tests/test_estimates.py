@@ -10,6 +10,8 @@ from reshelve.storage.scratch import materialize
 from tests.brute_force import formats
 from tests.support import data_files, published, read_table, tuples_of
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 
 def by_location(folder):
     holdings = defaultdict(list)

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from reshelve import Workspace
 from reshelve.cli import JOBS
+from reshelve.plans import items
 from tests.odd_delivery import LAYOUTS, write_odd_delivery
 from tests.support import assert_same_rows, plan_of, rows_of, write_delivery
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 # Sketches merged from other partitions may differ within their error; test_estimates.py bounds that error.
 SKETCHED_COLUMNS = ["est_barcodes", "est_records", "est_call_numbers", "p50", "p90", "p99"]
 WITH_GRAND_TOTAL = {"distinct_keys_estimate", "item_publish"}
@@ -25,10 +29,25 @@ def empty(tmp_path_factory):
     return write_delivery(tmp_path_factory.mktemp("empty"), **dict.fromkeys(LAYOUTS, []))
 
 
+def run(name, spark, data):
+    if name != "checkout_retry":
+        return JOBS[name](spark, data)
+    out_dir = Workspace(spark).folder
+    JOBS["checkout_dispatch"](spark, data, out_dir)
+    return JOBS[name](spark, data, out_dir)
+
+
+def test_a_cross_join_behind_a_written_table_is_caught(spark, tiny, monkeypatch):
+    as_copies = items.as_copies
+    monkeypatch.setattr(items, "as_copies", lambda *given, **named: as_copies(*given, **named).crossJoin(spark.range(2).drop("id")))
+    with pytest.raises(AssertionError, match="NestedLoopJoin|Cartesian"):
+        JOBS["item_migration"](spark, tiny)
+
+
 def test_the_plan_for_large_inputs_gives_the_same_rows(spark, distorted, request, job_name):
-    expected = rows_of(JOBS[job_name](spark, distorted).drop(*SKETCHED_COLUMNS))
+    expected = rows_of(run(job_name, spark, distorted).drop(*SKETCHED_COLUMNS))
     request.getfixturevalue("as_if_large")
-    result = JOBS[job_name](spark, distorted)
+    result = run(job_name, spark, distorted)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     assert ("SinglePartition" in plan_of(result)) == (job_name in WITH_GRAND_TOTAL)
     assert_same_rows(rows_of(result.drop(*SKETCHED_COLUMNS)), expected)
@@ -39,7 +58,7 @@ def test_empty_tables_are_no_error(spark, empty, job_name):
         with pytest.raises(ValueError, match="no labelled holdings"):
             JOBS[job_name](spark, empty)
     else:
-        assert len(rows_of(JOBS[job_name](spark, empty))) == ROWS_WITHOUT_INPUT.get(job_name, 0)
+        assert len(rows_of(run(job_name, spark, empty))) == ROWS_WITHOUT_INPUT.get(job_name, 0)
 
 
 def test_filters_and_column_choices_reach_the_files(spark, tiny):

@@ -12,6 +12,8 @@ from reshelve.statements import statement
 from tests.brute_force import catalog, duplicates, exports, records
 from tests.support import assert_same_rows, read_table, rows_of, run_sql, write_delivery
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 EXACT = [
     catalog.catalog_convert,
     catalog.catalog_fingerprint_export,

@@ -4,12 +4,16 @@ import pytest
 
 from reshelve.cli import JOBS
 from reshelve.statements import statement, statement_names
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, assert_scalable, run_sql
+
+pytestmark = pytest.mark.usefixtures("checked_writes")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & statement_names()))
 def test_job_agrees_with_its_statement(spark, delivery, name):
-    actual = JOBS[name](spark, delivery).toArrow()
+    result = JOBS[name](spark, delivery)
+    assert_scalable(result)
+    actual = result.toArrow()
     expected = run_sql(delivery, statement(name))
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema

@@ -20,6 +20,8 @@ from reshelve.statements import statement
 from tests.brute_force import formats
 from tests.support import published, read_table, rows_of, run_sql, tuples_of, write_delivery
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 
 @pytest.fixture
 def sample(data_root):

@@ -106,6 +106,11 @@ def test_upserted_copies_keep_their_ids_and_leave_one_live_copy_per_barcode(run,
     values = ("barcode", "price", "circ_modifier")
     assert tuples_of(own, *values) == tuples_of(changes.where("action != 'retire'"), *values)
 
+    inserted = changes.where("action = 'insert'").select("barcode")
+    linked = own.join(inserted, "barcode").join(version.read("call_numbers").withColumnRenamed("id", "call_number"), "call_number")
+    staged = JOBS["item_migration"](given.spark, given.folders).join(inserted, "barcode").where("call_number != -1")
+    assert tuples_of(linked, "barcode", "label", "record") == tuples_of(staged, "barcode", "label", "record") != []
+
 
 def test_each_new_user_owns_the_card_and_address_pointed_at(run, given):
     new, version = run("patron_migration")
@@ -138,11 +143,14 @@ def test_replayed_loans_check_their_copies_out_once(spark, tiny, run, tmp_path):
     assert again.where("status = 'checked_out'").count() == 0
 
 
-def test_upsert_conflicts_are_quarantined(run):
+def test_upsert_conflicts_are_quarantined_and_new_users_are_complete(run):
     users, version = run("patron_upsert")
     conflicts = version.read("quarantine").where("reason = 'conflict'").selectExpr("string(patron_id)")
     assert tuples_of(conflicts) == tuples_of(users.where("action = 'conflict'"), "usrname")
     assert version.read("accounts").select("id").dropna().distinct().count() == users.count()
+    inserted = version.read("accounts").join(users.where("action = 'insert'").select("usrname"), "usrname")
+    usable = inserted.where("card = cards[0].id AND cards[0].barcode = usrname AND mailing_address = addresses[0].id")
+    assert usable.count() == inserted.count() and inserted.select("profile").distinct().count() > 1
 
 
 def test_conversion_outputs_describe_the_same_records(spark, run):
@@ -205,7 +213,7 @@ def test_the_site_reaches_every_stage(spark, run, tmp_path):
     assert loaded.where("year(create_date) > 1990 AND age_protect IS NULL").count() == 0
 
 
-def test_a_delivery_of_raw_files_can_be_imported_and_migrated(spark, tiny, tmp_path):
+def test_a_delivery_of_raw_files_can_be_imported_and_migrated(spark, tiny, tmp_path, checked_writes):
     for table in ("lookups", "accounts", "copies", "call_numbers", "record_entries"):
         source = Path(tiny, f"{table}.parquet")
         (shutil.copytree if source.is_dir() else shutil.copyfile)(source, tmp_path / source.name)

@@ -35,7 +35,17 @@ from reshelve.llm.arrays import (
     run_slices,
     whole_groups,
 )
-from reshelve.llm.frames import NULL_ID, ROW_KEY, join_by_key, keyed_rows, keyed_texts, row_key, text_udf, working_steps
+from reshelve.llm.frames import (
+    NULL_ID,
+    ROW_KEY,
+    join_by_key,
+    keyed_rows,
+    keyed_texts,
+    row_key,
+    selective_join,
+    text_udf,
+    working_steps,
+)
 from reshelve.llm.texts import Texts
 from reshelve.operators.graph import connected_components, lowest_reachable
 from reshelve.operators.joins import lookup_join
@@ -55,8 +65,9 @@ SETS_PER_PRODUCT = 512
 CELLS_PER_PRODUCT = 1 << 21
 
 _MULTIPLIERS = mix(np.arange(1, HASH_FUNCTIONS + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | np.uint32(1)
-# What a node does with a member: send it to a child, to a comparison of full sets, or to the node's central members.
+# What a node does with members: send them to a child, to a comparison of full sets, or to the node's central members.
 _BRANCH, _COMPARE, _DENSE = range(3)
+_MOVES = "move long, node long, members array<long>, shared array<long>"
 
 
 @dataclass(frozen=True)
@@ -141,6 +152,15 @@ def _branch(node: int, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return members, mix(labels[function] + signatures[members, function]).view(np.int64), common.sum(axis=1)
 
 
+def _gathered(move: np.ndarray, node: np.ndarray, member: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+    """One row for the members that a batch moves to the same place, those with the most common tokens first."""
+    order = np.lexsort([member, -shared, node, move])
+    order = order[run_heads(move[order], node[order], member[order])]
+    heads = np.flatnonzero(run_heads(move[order], node[order]))
+    lists = (pa.ListArray.from_arrays(np.append(heads, len(order)), values[order]) for values in (member, shared))
+    return pa.record_batch([move[order[heads]], node[order[heads]], *lists], names=["move", "node", "members", "shared"])
+
+
 def _visit_nodes(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["node", "block"]):
         node, block, crowded, set_id = columns_of(batch, "node", "block", "crowded", "set_id")
@@ -156,7 +176,7 @@ def _visit_nodes(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Itera
             else:
                 members, first = _plausible_members(signatures[rows], min_agreement)
                 moves.append(np.broadcast_arrays(_COMPARE, ids[first], ids[members], 0))
-        yield pa.record_batch(list(map(np.concatenate, zip(*moves))), names=["move", "node", "set_id", "shared"])
+        yield _gathered(*map(np.concatenate, zip(*moves)))
 
 
 def _lowest_linked(shingles: np.ndarray, sizes: np.ndarray, min_percent: int) -> np.ndarray:
@@ -190,43 +210,50 @@ def _confirm_links(batches: Iterator[pa.RecordBatch], min_percent: int) -> Itera
         yield pa.record_batch({"a": set_id[linked != set_id], "b": linked[linked != set_id]})
 
 
-def _in_blocks(members: DataFrame, limit: int) -> DataFrame:
-    """Leave out members that are alone in their ``node``, and deal those of a ``crowded`` one into even blocks."""
-    sizes = members.groupBy("node").count().where("count > 1")
-    blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / limit)))).cast("long")
-    sized = lookup_join(members, sizes, "node", "inner", spread_by="set_id")
-    return sized.withColumns({"block": F.pmod(F.xxhash64("set_id"), blocks), "crowded": F.col("count") > limit})
+def _in_blocks(parts: DataFrame, limit: int) -> DataFrame:
+    """A row for each of the ``members`` that is not alone in its ``node``. A ``crowded`` node is dealt into blocks."""
+    sizes = materialize(parts.groupBy("node").agg(F.sum(F.size("members")).alias("size")).where("size > 1"))
+    members = selective_join(parts, sizes, ["node"]).select("node", "size", F.explode("members").alias("set_id"))
+    blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / limit)))).cast("long")
+    block, crowded = F.pmod(F.xxhash64("set_id"), blocks), F.col("size") > limit
+    return materialize(members.select("node", "set_id", block.alias("block"), crowded.alias("crowded")))
 
 
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> DataFrame:
     """The moves of all nodes, level by level. A child is at most about two thirds of its parent, so levels are few."""
     visit = partial(_visit_nodes, min_agreement=join.min_agreement())
-    members, levels = sets.select("set_id", F.explode(join.root_nodes()).alias("node")), []
-    while not levels or not members.isEmpty():
-        blocks = _in_blocks(members, join.node_limit).drop("count").join(sets.select("set_id", "signature"), "set_id")
-        blocks = blocks.repartition("node", "block").sortWithinPartitions("node", "block", "set_id")
-        levels.append(materialize(blocks.mapInArrow(visit, "move long, node long, set_id long, shared long")))
-        members = levels[-1].where(F.col("move") == _BRANCH).select("set_id", "node")
+    parts, levels = sets.select(F.explode(join.root_nodes()).alias("node"), F.array("set_id").alias("members")), []
+    while not levels or not parts.isEmpty():
+        members = _in_blocks(parts, join.node_limit)
+        signed = selective_join(sets.select("set_id", "signature"), members, ["set_id"], spread_by="set_id")
+        blocks = signed.repartition("node", "block").sortWithinPartitions("node", "block", "set_id")
+        levels.append(materialize(blocks.mapInArrow(visit, _MOVES)))
+        parts = levels[-1].where(F.col("move") == _BRANCH).select("node", "members")
     return union_all(levels)
 
 
+def _around_centres(dense: DataFrame, limit: int) -> DataFrame:
+    """The dense members of each crowded node in blocks, each joined by the most central members of the whole node."""
+    closest = F.slice(F.arrays_zip(F.col("members").alias("set_id"), "shared"), 1, CENTRAL_MEMBERS)
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "set_id"))
+    ranked = dense.select("node", F.inline(closest)).withColumn("rank", rank).where(F.col("rank") <= CENTRAL_MEMBERS)
+    centres = ranked.groupBy("node").agg(F.min_by("set_id", "rank").alias("anchor"), F.collect_list("set_id").alias("ids"))
+    blocks = _in_blocks(dense.select("node", "members"), limit).groupBy("node", "block")
+    joined = lookup_join(blocks.agg(F.collect_list("set_id").alias("members")), centres, "node", "inner")
+    return joined.select("anchor", "block", F.explode(F.array_union("ids", "members")).alias("set_id"))
+
+
 def _comparisons(moves: DataFrame, limit: int) -> DataFrame:
     """Groups (``anchor``, ``block``) of sets to compare in full. Nodes with the same anchor share one comparison."""
+    groups = moves.where(F.col("move") == _COMPARE).selectExpr("node as anchor", "-1L as block", "explode(members) as set_id")
     dense = moves.where(F.col("move") == _DENSE)
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "set_id"))
-    central = dense.withColumn("rank", rank).where(F.col("rank") <= CENTRAL_MEMBERS).groupBy("node")
-    central = central.agg(F.min_by("set_id", "rank").alias("anchor"), F.collect_list("set_id").alias("central"))
-    around_centres = lookup_join(_in_blocks(dense, limit), central, "node", "inner", typical_rows=dense).select(
-        "anchor", "block", F.explode(F.array_append("central", F.col("set_id"))).alias("set_id")
-    )
-    in_small_nodes = moves.where(F.col("move") == _COMPARE).selectExpr("node as anchor", "-1L as block", "set_id")
-    return around_centres.unionByName(in_small_nodes).distinct()
+    return (groups if dense.isEmpty() else groups.unionByName(_around_centres(dense, limit))).distinct()
 
 
 def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
     groups = materialize(_comparisons(_grow_trees(sets, join), join.node_limit))
     needed = materialize(sets.join(groups.select("set_id").distinct(), "set_id").select("first.*", "set_id"))
-    texts = join_by_key(keyed_texts(docs), needed, "inner").dropDuplicates(ROW_KEY)
+    texts = selective_join(keyed_texts(docs), needed, ROW_KEY, spread_by="text_key").dropDuplicates(ROW_KEY)
     full = texts.select("set_id", text_udf(partial(_full_sets, width=join.shingle_words), "binary").alias("shingles"))
     filled = lookup_join(groups, materialize(full), "set_id", "inner", stored=True)
     filled = filled.repartition("anchor", "block").sortWithinPartitions("anchor", "block", "set_id")

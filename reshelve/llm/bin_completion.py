@@ -89,6 +89,16 @@ def _subsets(counts: Sequence[int], sums: list[int], total: int, longest: int) -
                 yield from ((length,) * copies + tail for tail in _subsets(counts, sums, rest, length - 1))
 
 
+def _completions(counts: Sequence[int], sums: list[int], total: int, longest: int) -> Iterator[Filling]:
+    """The same choices, ordered to spare the scarce short items: one item, then the most plentiful two, then more."""
+    if 0 < total <= longest and counts[total]:
+        yield (total,)
+    pairs = [(total - short, short) for short in range(max(1, total - longest), total // 2 + 1)]
+    supply = {(long, short): min(counts[long], counts[short] // (1 + (long == short))) for long, short in pairs}
+    yield from sorted(filter(supply.get, pairs), key=supply.get, reverse=True)
+    yield from (chosen for chosen in _subsets(counts, sums, total, longest) if len(chosen) not in (1, 2))
+
+
 def is_dominated(chosen: Filling, spare: int, counts: Sequence[int]) -> bool:
     """Whether an item left outside could be added, or take the place of a shorter one, of two, or of all."""
     used = Counter(chosen)
@@ -123,7 +133,7 @@ class _Search:
         room = self.capacity - largest
         sums = _reachable_sums(others, room)
         for spare in range(room + 1):
-            for chosen in _subsets(others, sums, room - spare, largest):
+            for chosen in _completions(others, sums, room - spare, largest):
                 self.effort -= 1
                 if spare > self.slack() or self.effort < 0:
                     return

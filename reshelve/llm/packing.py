@@ -68,7 +68,7 @@ def pack_documents(
     end_id: int = 2,
     tokenizer_path: str | None = None,
     keep_ids: bool = True,
-    max_fillings: int = 10_000,
+    max_fillings: int = 5_000,
 ) -> DataFrame:
     """Place every token of every document in as few sequences of ``capacity`` tokens as the search can find.
 

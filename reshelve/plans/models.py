@@ -14,6 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reshelve.functions import marc
 from reshelve.functions.text import fold_case, letters_and_digits, location_key, or_empty
@@ -68,12 +69,15 @@ def _examples(train: DataFrame, tokens: Mapping[str, Column], keys: list[str], *
 
 
 def _with_weights(holdings: DataFrame, tokens: Mapping[str, Column], model: DataFrame) -> DataFrame:
-    """Add ``weights``: a list of the model's weights for those of a holding's tokens that it knows."""
-    keyed = weighted = holdings.withColumns({f"_{kind}": token for kind, token in tokens.items()})
-    for kind in tokens:
+    """Add ``weights``: the model's base weight, followed by those of a holding's other tokens that it knows."""
+    kinds = [kind for kind in tokens if kind != BASE]
+    keyed = weighted = holdings.withColumns({f"_{kind}": tokens[kind] for kind in kinds})
+    for kind in kinds:
         of_kind = model.where(F.col("token").startswith(kind)).toDF(f"_{kind}", f"_{kind}_weight")
         weighted = lookup_join(weighted, of_kind, f"_{kind}", spread_by="hseq", typical_rows=keyed)
-    weights = F.array_compact(F.array(*(f"_{kind}_weight" for kind in tokens)))
+    [base] = model.where(F.col("token") == BASE).select(F.to_json(F.array("weight"))).first()
+    known = F.array_compact(F.array(*(f"_{kind}_weight" for kind in kinds)))
+    weights = F.concat(F.from_json(F.lit(base), ArrayType(model.schema["weight"].dataType)), known)
     return weighted.select(*holdings.columns, weights.alias("weights"))
 
 

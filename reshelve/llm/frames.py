@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reshelve.llm.bloom import screen
 from reshelve.llm.texts import SLICE_BYTES, text_slices
 from reshelve.operators.joins import lookup_join
-from reshelve.operators.tuning import fits_broadcast, use_all_cores
+from reshelve.operators.tuning import use_all_cores
 from reshelve.storage.scratch import temporary_tables
 
 # A row is known by its id and a hash of its text, so ids that are null or repeated never mix up different texts.
@@ -51,8 +51,8 @@ def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "left") -> Data
 
 def selective_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
     """An inner ``lookup_join`` to a written table that few rows match. A Bloom filter spares the others the shuffle."""
-    narrowed = rows if fits_broadcast(wanted) else screen(rows, wanted, F.xxhash64(*keys)).where("possible")
-    return lookup_join(narrowed.drop("possible"), wanted, keys, "inner", spread_by=spread_by, stored=True)
+    narrowed = screen(rows, wanted, F.xxhash64(*keys)).where("possible").drop("possible")
+    return lookup_join(narrowed, wanted, keys, "inner", spread_by=spread_by, stored=True)
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], result: str, budget: int = SLICE_BYTES) -> Column:

@@ -14,7 +14,7 @@ SHRINKAGE = 1.0
 class Forest:
     """Complete binary trees, one per row. Node n has the children 2n + 1 and 2n + 2, and ``leaves`` is the last level.
 
-    A row goes right where its ``feature`` exceeds the node's ``threshold``, which is infinite if the node does not split.
+    A row goes right where its ``feature`` exceeds the ``threshold``, which is infinite in a node that does not split.
     """
 
     feature: np.ndarray
@@ -42,7 +42,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def _best_split(
     bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, trends: np.ndarray, low: float, high: float
 ) -> tuple[int, int, float] | None:
-    """The feature and last left bin that lower the loss most within the constraints, and the value between the sides."""
+    """The feature and last left bin of the best allowed split, and the value midway between its two sides."""
     size = int(bins.max(initial=0)) + 1
     sums = [[np.bincount(column, weights, size) for column in bins] for weights in (gradient, hessian, None)]
     left = np.cumsum(sums, axis=2)

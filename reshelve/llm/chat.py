@@ -51,8 +51,11 @@ def parse_chat(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under a loss mask, unescaped, with nothing between the spans."""
-    bodies = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
-    return F.array_join(F.transform(bodies, unescape), "")
+
+    def body(span: Column) -> Column:
+        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+
+    return F.array_join(F.transform(loss_spans, body), "")
 
 
 def _render(header: Column, role: Column, text: Column) -> Column:
@@ -74,7 +77,7 @@ def format_chats(turns: DataFrame, turns_per_part: int | None = 1024) -> DataFra
     ``part``. With None, conversations stay whole.
 
     A null role or text counts as empty, and invalid UTF-8 as the replacement character. Rows are ordered by turn, null
-    last, then by role and text. Repeated rows are repeated turns, and all rows without ``conv_id`` are one conversation.
+    last, then by role and text. Repeated rows are repeated turns, and rows without ``conv_id`` are one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
@@ -98,7 +101,8 @@ def format_chats(turns: DataFrame, turns_per_part: int | None = 1024) -> DataFra
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", unescape(body))
     end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     placed = rendered.repartition("conv_id", "part").withColumn("end", end)
-    span = F.struct((F.col("end") - size + F.col("header_chars")).alias("start"), (F.col("end") - len(f"{CLOSING}\n")).alias("end"))
+    body_start, body_end = F.col("end") - size + F.col("header_chars"), F.col("end") - len(f"{CLOSING}\n")
+    span = F.struct(body_start.alias("start"), body_end.alias("end"))
     chats = placed.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_turns"),
         F.count_if("escaped").alias("n_escaped"),

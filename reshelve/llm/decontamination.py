@@ -51,7 +51,7 @@ def _spellings(words: list[str]) -> list[str]:
 
 
 def _template_token(token: Column) -> Column:
-    """A placeholder, or a word's hash, with capitals folded. Any capitalised word may be a name, also a sentence's first."""
+    """A placeholder, or a word's hash with capitals folded. Even a sentence's first word may be a name."""
     numbers = _spellings(NUMBER_WORDS)
     units = _spellings([*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS), *OTHER_UNITS])
     return (
@@ -65,7 +65,8 @@ def _template_token(token: Column) -> Column:
 
 def _templates(texts: DataFrame) -> DataFrame:
     tokens = F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(TOKEN), 0)
-    return texts.withColumn("tokens", tokens).drop("text").withColumn("template", F.transform("tokens", _template_token))
+    tokenized = texts.withColumn("tokens", tokens).drop("text")
+    return tokenized.withColumn("template", F.transform("tokens", _template_token))
 
 
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
@@ -92,10 +93,12 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """A copy in all capitals or all small letters shows no names, so each item is also indexed in such a form."""
     text = F.col("text").cast("string")
     forms = F.array_distinct(F.array(text, F.lower(text), F.lower(F.upper(text))))
-    items = _templates(benchmark.select("item_id", F.explode(forms).alias("text")).distinct().withColumn("form", F.xxhash64("text")))
+    spelled = benchmark.select("item_id", F.explode(forms).alias("text")).distinct()
+    items = _templates(spelled.withColumn("form", F.xxhash64("text")))
     size = F.size("tokens")
     items = items.where(size >= rules.min_item_tokens)
-    return _windows(items.withColumns({"item_tokens": size, "width": F.least(size, F.lit(rules.window))}), rules.window).select(
+    items = items.withColumns({"item_tokens": size, "width": F.least(size, F.lit(rules.window))})
+    return _windows(items, rules.window).select(
         "window",
         "item_id",
         "form",
@@ -112,7 +115,8 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     windows_by_width = dict(items.groupBy(F.size("kinds")).count().collect())
     widths = F.lit(sorted(windows_by_width)).cast("array<int>")
     templates = _templates(use_all_cores(docs).select(*row_key(), "text"))
-    windows = _windows(templates.withColumn("width", F.explode(widths)), rules.window).select(*ROW_KEY, "window", "at", "tokens")
+    windows = _windows(templates.withColumn("width", F.explode(widths)), rules.window)
+    windows = windows.select(*ROW_KEY, "window", "at", "tokens")
     if sum(windows_by_width.values()) <= MAX_BROADCAST_WINDOWS:
         hits = windows.join(F.broadcast(items), "window")
     else:
@@ -122,9 +126,10 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     columns = {"place": places, "kind": F.col("kinds"), "original": F.col("item_values"), "found": _values("tokens")}
     cells = F.arrays_zip(*(values.alias(name) for name, values in columns.items()))
     shift = (F.col("at") - F.col("item_at")).alias("shift")
+    copied = F.when(columns["found"] == columns["original"], places)
     return hits.groupBy(*ROW_KEY, "item_id", "form", "item_tokens", shift).agg(
         F.array_distinct(F.flatten(F.collect_set(cells))).alias("cells"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(columns["found"] == columns["original"], places)))).alias("copied"),
+        F.array_distinct(F.flatten(F.collect_set(copied))).alias("copied"),
     )
 
 

@@ -24,7 +24,7 @@ _FINDINGS = (
 
 
 def _occurrences(texts: Texts, words: Words, matcher: Matcher, anchor: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Each match as (text, first word, end). Hashes find the anchor in all texts at once; the automata read on from it."""
+    """Each match as (text, first word, end). Hashes find the anchor in all texts, and the automata read on from it."""
     places = np.flatnonzero(words.hashes[: max(len(words.hashes) - len(anchor) + 1, 0)] == anchor[0])
     for step in range(1, len(anchor)):
         places = places[words.hashes[places + step] == anchor[step]]
@@ -49,7 +49,8 @@ def _scan(values: pa.Array, compiled: Sequence[tuple[Template, Matcher, np.ndarr
     for template, matcher, anchor in compiled:
         for text, start, end in _occurrences(texts, words, matcher, anchor):
             covered[start:end] = True
-            matches[text].append((start - words.offsets[text], end - words.offsets[text], template.label, template.name))
+            first_word = words.offsets[text]
+            matches[text].append((start - first_word, end - first_word, template.label, template.name))
     findings = {
         "n_words": words.counts,
         "matches": pa.array([sorted(found) for found in matches], pa.list_(_MATCH)),
@@ -60,7 +61,7 @@ def _scan(values: pa.Array, compiled: Sequence[tuple[Template, Matcher, np.ndarr
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = (*BASE_PHRASES, *NOTICES)) -> DataFrame:
-    """Add each whole ``text``'s ``n_words``, its ``matches``, their sorted ``labels`` and the share of words they cover.
+    """Add each whole ``text``'s ``n_words``, its ``matches``, their sorted ``labels`` and the share of words covered.
 
     A template matches where all its mandatory words stand in order with nothing between them but its optional and
     replaceable regions. Each match gives the longest such range of words [``start``, ``end``), and matches may overlap.

@@ -158,7 +158,8 @@ def _gathered(move: np.ndarray, node: np.ndarray, member: np.ndarray, shared: np
     order = order[run_heads(move[order], node[order], member[order])]
     heads = np.flatnonzero(run_heads(move[order], node[order]))
     lists = (pa.ListArray.from_arrays(np.append(heads, len(order)), values[order]) for values in (member, shared))
-    return pa.record_batch([move[order[heads]], node[order[heads]], *lists], names=["move", "node", "members", "shared"])
+    first = order[heads]
+    return pa.record_batch([move[first], node[first], *lists], names=["move", "node", "members", "shared"])
 
 
 def _visit_nodes(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
@@ -237,7 +238,8 @@ def _around_centres(dense: DataFrame, limit: int) -> DataFrame:
     closest = F.slice(F.arrays_zip(F.col("members").alias("set_id"), "shared"), 1, CENTRAL_MEMBERS)
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "set_id"))
     ranked = dense.select("node", F.inline(closest)).withColumn("rank", rank).where(F.col("rank") <= CENTRAL_MEMBERS)
-    centres = ranked.groupBy("node").agg(F.min_by("set_id", "rank").alias("anchor"), F.collect_list("set_id").alias("ids"))
+    anchor = F.min_by("set_id", "rank").alias("anchor")
+    centres = ranked.groupBy("node").agg(anchor, F.collect_list("set_id").alias("ids"))
     blocks = _in_blocks(dense.select("node", "members"), limit).groupBy("node", "block")
     joined = lookup_join(blocks.agg(F.collect_list("set_id").alias("members")), centres, "node", "inner")
     return joined.select("anchor", "block", F.explode(F.array_union("ids", "members")).alias("set_id"))
@@ -245,7 +247,8 @@ def _around_centres(dense: DataFrame, limit: int) -> DataFrame:
 
 def _comparisons(moves: DataFrame, limit: int) -> DataFrame:
     """Groups (``anchor``, ``block``) of sets to compare in full. Nodes with the same anchor share one comparison."""
-    groups = moves.where(F.col("move") == _COMPARE).selectExpr("node as anchor", "-1L as block", "explode(members) as set_id")
+    plausible = moves.where(F.col("move") == _COMPARE)
+    groups = plausible.selectExpr("node as anchor", "-1L as block", "explode(members) as set_id")
     dense = moves.where(F.col("move") == _DENSE)
     return (groups if dense.isEmpty() else groups.unionByName(_around_centres(dense, limit))).distinct()
 
@@ -293,7 +296,8 @@ def near_duplicate_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) ->
     with working_steps(docs.sparkSession) as keep:
         lowest = F.nullif(F.col("leader.id_key"), F.lit(NULL_ID))
         kept = F.col("id_key") == F.col("leader.id_key")
-        return keep(_leaders(docs, join).select("doc_id", "n_shingles", lowest.alias("component_id"), kept.alias("kept")))
+        rows = _leaders(docs, join)
+        return keep(rows.select("doc_id", "n_shingles", lowest.alias("component_id"), kept.alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
@@ -304,4 +308,5 @@ def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Da
     with working_steps(docs.sparkSession) as keep:
         followers = keep(_leaders(docs, join).where(F.col("leader") != F.struct(*ROW_KEY)).select(*ROW_KEY).distinct())
     copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    return join_by_key(keyed_rows(docs), followers, "left_anti").withColumn("copy", copy).where("copy = 1").select("row.*")
+    leading = join_by_key(keyed_rows(docs), followers, "left_anti")
+    return leading.withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -72,7 +72,7 @@ def pack_documents(
 ) -> DataFrame:
     """Place every token of every document in as few sequences of ``capacity`` tokens as the search can find.
 
-    A document is its ids followed by ``end_id``. A longer one is cut into full pieces after a first that may be shorter.
+    A document is its ids followed by ``end_id``. A longer one is cut into full pieces, but its first may be shorter.
     Each piece gives a row: ``doc_id``, ``piece``, its ``start`` in the document, ``length``, ``ids_crc32``,
     ``sequence_id``, its ``offset`` there and, with ``keep_ids``, its ``ids`` as little-endian unsigned 32-bit numbers.
 

@@ -33,14 +33,16 @@ _POSITION = np.uint64(0xFFFFFFFF)
 
 # In bytes: where the first and the last shortest passage of a window start, and where the last one ends.
 _PLACE = [*ROW_KEY, "start", "last_start", "end"]
-_WINDOWS = "id_key long, text_key long, start int, last_start int, end int, function int, minhash long, before int, after int"
+_WINDOWS = (
+    "id_key long, text_key long, start int, last_start int, end int, function int, minhash long, before int, after int"
+)
 _PAIR = [*ROW_KEY, "start", "end", *SOURCE_KEY, "source_start", "source_end"]
 _PAIRS = ", ".join(f"{name} long" for name in _PAIR)
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """Passages of at least ``min_words`` words match if their shingle sets have a Jaccard similarity of ``min_percent``.
+    """Passages of ``min_words`` or more match if their shingle sets have a Jaccard similarity of ``min_percent``.
 
     A passage is verified if ``min_votes`` of its ``hashes`` min-hashes have an earlier holder. By default that is
     certain for an exact copy, and has a chance of 97% for the shortest and least similar pair that can match.
@@ -87,7 +89,8 @@ def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator
             first, last = np.maximum(low, centre - rules.min_tokens + 1), np.minimum(centre, high - rules.min_tokens)
             text = np.searchsorted(words.offsets, centre, "right") - 1
             place = np.array([words.starts[first], words.starts[last], words.ends[last + rules.min_words - 1]])
-            around = np.clip(centre + [[-rules.shingle_words], [rules.shingle_words]], text_low[text], text_high[text] - 1)
+            neighbours = centre + [[-rules.shingle_words], [rules.shingle_words]]
+            around = np.clip(neighbours, text_low[text], text_high[text] - 1)
             columns = [
                 *(batch[key].take(text) for key in ROW_KEY),
                 *(place - texts.offsets[text]).astype(np.int32),
@@ -146,7 +149,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], votes: int) -> Iterator[pa.Re
         by_pair = np.lexsort(pair)
         voted = batch.select(_PAIR).take(rows[by_pair])
         chain = np.cumsum(run_heads(*(column[by_pair] for column in pair)))
-        chain = _chain(_chain(chain, *columns_of(voted, "start", "end")), *columns_of(voted, "source_start", "source_end"))
+        for side in ("", "source_"):
+            chain = _chain(chain, *columns_of(voted, f"{side}start", f"{side}end"))
         by_chain = np.argsort(chain)
         heads = np.flatnonzero(run_heads(chain[by_chain]))
         hull = [
@@ -177,7 +181,8 @@ def _both_sides(pairs: DataFrame) -> DataFrame:
 def _widest_gap(places: list[int]) -> tuple[int, int, int]:
     """The widest step between places, of equal ones the most central: its width, a tie-breaker and its far end."""
     middle = (places[0] + places[-1]) // 2
-    return max(((after - at, -abs(after - middle), after) for at, after in pairwise(places) if after > at + 1), default=(0, 0, 0))
+    gaps = ((after - at, -abs(after - middle), after) for at, after in pairwise(places) if after > at + 1)
+    return max(gaps, default=(0, 0, 0))
 
 
 def matching_parts(own: list[int], other: list[int], rules: PassageRules) -> Iterator[tuple[range, range]]:
@@ -193,7 +198,8 @@ def matching_parts(own: list[int], other: list[int], rules: PassageRules) -> Ite
         if not shared or min(mine[-1] - mine[0], theirs[-1] - theirs[0]) + 1 < rules.min_tokens:
             continue
         here, there = range(mine[0], mine[-1] + 1), range(theirs[0], theirs[-1] + 1)
-        if 100 * len(shared) >= rules.min_percent * len({*own[here.start : here.stop], *other[there.start : there.stop]}):
+        either = {*own[here.start : here.stop], *other[there.start : there.stop]}
+        if 100 * len(shared) >= rules.min_percent * len(either):
             yield here, there
         elif (my_gap := _widest_gap(mine)) >= (their_gap := _widest_gap(theirs)):
             pending += [(range(here.start, my_gap[-1]), there), (range(my_gap[-1], here.stop), there)]

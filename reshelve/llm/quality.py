@@ -155,6 +155,8 @@ def judge_quality(docs: DataFrame, model: Forest, rules: BaseRules = BaseRules()
     return with_fields(use_all_cores(docs), _verdict(model, rules, min_score))
 
 
-def drop_low_quality(docs: DataFrame, model: Forest, rules: BaseRules = BaseRules(), min_score: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: Forest, rules: BaseRules = BaseRules(), min_score: float = 0.5
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns untouched."""
     return use_all_cores(docs).where(_verdict(model, rules, min_score)["kept"])

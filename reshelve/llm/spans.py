@@ -15,12 +15,14 @@ def merge_spans(ranges: DataFrame) -> DataFrame:
     opening = F.when(reached >= F.col("start"), None).otherwise(F.col("start"))
     opened = ranges.select(*ROW_KEY, "start", "end", opening.alias("opening"))
     start = F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    spans = opened.select(*ROW_KEY, start.alias("first"), "end").groupBy(*ROW_KEY, "first").agg(F.max("end").alias("end"))
-    return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).cast(_SPANS).alias("spans"))
+    members = opened.select(*ROW_KEY, start.alias("first"), "end")
+    spans = members.groupBy(*ROW_KEY, "first").agg(F.max("end").alias("end"))
+    in_one_list = F.sort_array(F.collect_list(F.struct("first", "end"))).cast(_SPANS)
+    return spans.groupBy(*ROW_KEY).agg(in_one_list.alias("spans"))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each document's ``row`` and its text's ``bytes``, with the columns of a written table of spans, empty if absent."""
+    """Each document's ``row`` and text ``bytes``, with the columns of a written table of spans, empty if absent."""
     joined = join_by_key(keyed_rows(docs), spans)
     found = [F.coalesce(name, F.array().cast(_SPANS)).alias(name) for name in spans.columns if name not in ROW_KEY]
     return joined.select("row", text_bytes("row.text").alias("bytes"), *found)

@@ -1,6 +1,6 @@
 """Removing every byte string of a given length that a corpus holds twice, by a distributed sort of its suffixes.
 
-Only the first ``length`` bytes of a suffix matter: its window. Shuffling a window for every byte of the corpus is out of
+Only the first ``length`` bytes of a suffix matter: its window. Shuffling a window for every byte of text is out of
 the question, so suffixes travel in runs. Each window names a lead: the stretch inside it that hashes lowest (a
 minimizer). Equal windows have equal leads, and neighbouring suffixes mostly share theirs, so they share one record.
 
@@ -23,6 +23,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reshelve.llm.arrays import GOLDEN, columns_of, expand, light_slices, run_heads
 from reshelve.llm.frames import ROW_KEY, join_by_key, keyed_texts, unpack, working_steps
@@ -30,6 +32,7 @@ from reshelve.llm.spans import bytes_outside, merge_spans, text_outside, with_sp
 from reshelve.llm.texts import Texts, text_batches
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.shaping import union_all
+from reshelve.schemas import BYTES, LONG, columns
 from reshelve.storage.scratch import materialize
 
 # Leads are chosen for this many suffixes at a time, and about this many bytes of windows are sorted at a time.
@@ -38,25 +41,29 @@ SORTED_BYTES = 4 << 20
 _POSITION = np.uint64(0xFFFFFFFF)
 
 # A row without a lead is a range of bytes known to repeat; any other is a run, with the bytes of all its windows.
-_SURVEYED = "id_key long, text_key long, start long, end long, lead_at long, lead_hash long"
-_SORTED = "id_key long, text_key long, start long, end long, lead_at long, bytes binary"
+_SURVEYED = columns(id_key=LONG, text_key=LONG, start=LONG, end=LONG, lead_at=LONG, lead_hash=LONG)
+_SORTED = columns(id_key=LONG, text_key=LONG, start=LONG, end=LONG, lead_at=LONG, bytes=BYTES)
 
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of suffixes in a ``Texts``: the text of each, the bytes [start, end) of its windows, and its lead's place."""
+    """Runs of suffixes in a ``Texts``: each one's text, the bytes [start, end) of its windows, and its lead's place."""
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     lead: np.ndarray
 
+    @property
+    def lead_at(self) -> np.ndarray:
+        return self.lead - self.start
+
     def __getitem__(self, chosen: np.ndarray) -> "Runs":
         return Runs(self.text[chosen], self.start[chosen], self.end[chosen], self.lead[chosen])
 
 
 def _lead_changes(texts: Texts, choices: int, lead_length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The suffixes at which the lead moves on, and where to: the leftmost lowest hash of the next ``choices`` places."""
+    """The suffixes at which the lead moves on, and where to: the first lowest hash of the next ``choices`` places."""
     hashed = np.uint64((1 << 8 * min(lead_length, 8)) - 1)
     for first in range(0, len(texts.octets) - choices + 1, SUFFIXES_PER_STEP):
         ranks = texts.octets[first : first + SUFFIXES_PER_STEP + choices - 1] & hashed
@@ -128,59 +135,76 @@ def _tied_suffixes(texts: Texts, starts: np.ndarray, parts: np.ndarray, length:
     return np.flatnonzero(tied)
 
 
-def _ranges(batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray, **more) -> pa.RecordBatch:
-    """Byte ranges in the documents of some rows of a batch. A type in place of further values stands for nulls."""
-    more = {name: pa.nulls(len(rows), value) if isinstance(value, pa.DataType) else value for name, value in more.items()}
-    return pa.record_batch({**{key: batch[key].take(rows) for key in ROW_KEY}, "start": start, "end": end, **more})
+def _ranges(layout: StructType, batch: pa.RecordBatch, rows: np.ndarray, **values) -> pa.RecordBatch:
+    """Byte ranges in the documents of some rows of a batch. Columns that are not given are null."""
+    schema, given = to_arrow_schema(layout), {key: batch[key].take(rows) for key in ROW_KEY} | values
+    return pa.record_batch([given.get(field.name, pa.nulls(len(rows), field.type)) for field in schema], schema=schema)
+
+
+def _echoes(texts: Texts, runs: Runs, length: int) -> np.ndarray:
+    """For each run, the distance to the next lead if its bytes stand again that much later in its text, or else 0."""
+    period = np.diff(runs.lead, append=len(texts.raw))
+    echoed = (period < length) & (runs.end + period < texts.offsets[runs.text + 1])
+    some = runs[echoed]
+    echoed[echoed] = texts.equal_ranges(some.start, some.start + period[echoed], some.end - some.start)
+    return period * echoed
 
 
 def _survey(batches: Iterator[pa.RecordBatch], length: int, lead_length: int) -> Iterator[pa.RecordBatch]:
-    """The runs of each text. Periodic text would give a run per period, so a run that the next echoes is settled here."""
+    """The runs of each text. Periodic text would give a run per period, so runs with an echo are settled here."""
     for batch in text_batches(batches):
-        texts = Texts(batch["text"])
+        texts, ranges = Texts(batch["text"]), partial(_ranges, _SURVEYED, batch)
         runs = suffix_runs(texts, length, lead_length)
-        base = texts.offsets[runs.text]
-        period = np.diff(runs.lead, append=len(texts.raw))
-        echoed = (period < length) & (runs.end + period <= base + texts.sizes[runs.text])
-        echoed[echoed] = texts.equal_ranges(*(v[echoed] for v in (runs.start, runs.start + period, runs.end - runs.start)))
-        if echoed.any():
-            start, end = runs.start[echoed], np.maximum.accumulate((runs.end + period)[echoed])
-            first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
-            shift, last = base[echoed][first], np.append(first[1:], len(start)) - 1
-            rows = runs.text[echoed][first]
-            yield _ranges(batch, rows, start[first] - shift, end[last] - shift, lead_at=pa.int64(), lead_hash=pa.int64())
-        runs, base = runs[~echoed], base[~echoed]
-        hashes = texts.hash_ranges(runs.lead, runs.lead + lead_length).view(np.int64)
-        yield _ranges(batch, runs.text, runs.start - base, runs.end - base, lead_at=runs.lead - runs.start, lead_hash=hashes)
+        period = _echoes(texts, runs, length)
+        if period.any():
+            echoed = runs[period > 0]
+            reach = np.maximum.accumulate(echoed.end + period[period > 0])
+            apart = echoed.start[1:] > reach[:-1]
+            first, end = echoed[np.append(True, apart)], reach[np.append(apart, True)]
+            yield ranges(first.text, start=first.start - texts.offsets[first.text], end=end - texts.offsets[first.text])
+        runs = runs[period == 0]
+        base, hashes = texts.offsets[runs.text], texts.hash_ranges(runs.lead, runs.lead + lead_length).view(np.int64)
+        yield ranges(runs.text, start=runs.start - base, end=runs.end - base, lead_at=runs.lead_at, lead_hash=hashes)
+
+
+def _ties(bucket: pa.RecordBatch, rows: np.ndarray, lead: np.ndarray, length: int) -> pa.RecordBatch:
+    """Sort the suffixes of some runs, and give the bytes covered by those that tie.
+
+    Equal windows have the same lead at the same place, so only such suffixes need to be sorted together.
+    """
+    texts, (start, lead_at) = Texts(bucket["bytes"].take(rows)), columns_of(bucket, "start", "lead_at")
+    run, step = expand(texts.sizes - length + 1)
+    parts = (lead[rows].astype(np.int64) * length + lead_at[rows])[run] - step
+    tied = _tied_suffixes(texts, texts.offsets[run] + step, parts, length)
+    first, last = tied[np.diff(tied, prepend=-2) > 1], tied[np.diff(tied, append=len(texts.raw)) > 1]
+    run = np.searchsorted(texts.offsets, first, "right") - 1
+    shift = start[rows[run]] - texts.offsets[run]
+    return _ranges(_SORTED, bucket, rows[run], start=first + shift, end=last + length + shift)
+
+
+def _recut(bucket: pa.RecordBatch, rows: np.ndarray, length: int, lead_length: int) -> pa.RecordBatch:
+    """The suffixes of some runs, divided anew into runs with leads of another length."""
+    texts = Texts(bucket["bytes"].take(rows))
+    runs = suffix_runs(texts, length, lead_length)
+    shift = bucket["start"].to_numpy()[rows[runs.text]] - texts.offsets[runs.text]
+    content = pa.array([texts.raw[a:b] for a, b in zip(runs.start.tolist(), runs.end.tolist())], pa.binary())
+    place = {"start": runs.start + shift, "end": runs.end + shift, "lead_at": runs.lead_at}
+    return _ranges(_SORTED, bucket, rows[runs.text], **place, bytes=content)
 
 
 def _sort_buckets(buckets: Iterator[pa.RecordBatch], length: int, next_lead_length: int) -> Iterator[pa.RecordBatch]:
     """Each batch of runs in lead order is a bucket. Gives its repeats, and the runs at its two ends on longer leads."""
     for bucket in filter(len, buckets):
-        start, end, lead_at = columns_of(bucket, "start", "end", "lead_at")
+        start, end = columns_of(bucket, "start", "end")
         lead, content = (bucket[name].dictionary_encode().indices.to_numpy() for name in ("lead", "bytes"))
         _, distinct, copies = np.unique(content, return_index=True, return_counts=True)
         twins = np.flatnonzero(copies[content] > 1)
-        yield _ranges(bucket, twins, start[twins], end[twins], lead_at=pa.int64(), bytes=pa.binary())
-
-        # Equal windows have their lead at the same place, so only such suffixes need to be sorted together.
+        yield _ranges(_SORTED, bucket, twins, start=start[twins], end=end[twins])
         rivals = distinct[np.bincount(lead[distinct])[lead[distinct]] > 1]
         if len(rivals):
-            texts = Texts(bucket["bytes"].take(rivals))
-            run, step = expand(texts.sizes - length + 1)
-            parts = (lead[rivals].astype(np.int64) * length + lead_at[rivals])[run] - step
-            tied = _tied_suffixes(texts, texts.offsets[run] + step, parts, length)
-            first, last = tied[np.diff(tied, prepend=-2) > 1], tied[np.diff(tied, append=len(texts.raw)) > 1]
-            run = np.searchsorted(texts.offsets, first, "right") - 1
-            shift = start[rivals[run]] - texts.offsets[run]
-            yield _ranges(bucket, rivals[run], first + shift, last + length + shift, lead_at=pa.int64(), bytes=pa.binary())
-
-        outer = distinct[(lead[distinct] == lead[0]) | (lead[distinct] == lead[-1])]
-        texts = Texts(bucket["bytes"].take(outer))
-        runs = suffix_runs(texts, length, next_lead_length)
-        shift = start[outer[runs.text]] - texts.offsets[runs.text]
-        content = pa.array([texts.raw[a:b] for a, b in zip(runs.start.tolist(), runs.end.tolist())], pa.binary())
-        yield _ranges(bucket, outer[runs.text], runs.start + shift, runs.end + shift, lead_at=runs.lead - runs.start, bytes=content)
+            yield _ties(bucket, rivals, lead, length)
+        at_boundary = (lead[distinct] == lead[0]) | (lead[distinct] == lead[-1])
+        yield _recut(bucket, distinct[at_boundary], length, next_lead_length)
 
 
 def _runs_with_shared_leads(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -204,7 +228,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         runs = _runs_with_shared_leads(texts, found.where("lead_at is not null"))
         for lead_length, next_lead_length in zip(lead_lengths, [*lead_lengths[1:], length]):
             lead = F.expr(f"substring(bytes, int(lead_at + 1), {lead_length})")
-            buckets = runs.repartitionByRange(lead, *ROW_KEY, "start").withColumn("lead", lead).sortWithinPartitions("lead")
+            ranged = runs.repartitionByRange(lead, *ROW_KEY, "start")
+            buckets = ranged.withColumn("lead", lead).sortWithinPartitions("lead")
             sort = partial(_sort_buckets, length=length, next_lead_length=next_lead_length)
             found = materialize(buckets.mapInArrow(sort, _SORTED))
             repeats.append(found.where("lead_at is null"))

@@ -1,7 +1,7 @@
 """Templates with optional and replaceable regions, compiled into automata over words.
 
 In the markup, ``[...]`` is optional and may nest, ``<name:8>`` stands for one to eight words of any kind, and
-``licence|license`` is one word with several spellings. All other wording is mandatory. Case and punctuation are ignored.
+``licence|license`` is one word with several spellings. Other wording is mandatory. Case and punctuation are ignored.
 """
 
 import re
@@ -83,8 +83,9 @@ def compile_template(markup: str) -> Matcher:
     if not anchor:
         raise ValueError(f"The template {markup!r} has no mandatory word with one spelling")
     start, end = anchor[0], anchor[-1] + 1
+    mirrored_skips = [(start - target, start - origin) for origin, target in skips if target <= start]
     return Matcher(
         tuple(steps[state][0] for state in anchor),
-        Automaton(steps[:start][::-1], [(start - target, start - origin) for origin, target in skips if target <= start]),
+        Automaton(steps[:start][::-1], mirrored_skips),
         Automaton(steps[end:], [(origin - end, target - end) for origin, target in skips if origin >= end]),
     )

@@ -77,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_list: DataFrame, b
     """
     url = F.col("url").cast("string")
     listed = block_list.select(canonical_url(url).alias("canonical")).dropna().distinct()
-    listed = materialize(listed.select("canonical", F.xxhash64("canonical").alias("url_hash"), F.lit(True).alias("listed")))
+    listed = materialize(listed.withColumns({"url_hash": F.xxhash64("canonical"), "listed": F.lit(True)}))
     rows = pages.select(
         F.struct("*").alias("row"),
         url_host(url).alias("host"),

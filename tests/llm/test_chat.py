@@ -9,7 +9,7 @@ from tests.llm.corpus import frame, in_order
 from tests.support import evaluate, plan_of, rows_of, tuples_of
 
 TURNS = "conv_id long, turn long, role string, text string"
-CONFLICTS = ["\\", "\\\\", "#", "### ", "### Assistant: ", "</turn>", "<\\/turn>", "</turn>\n", "/", ": ", "\n", "🙂", "ok"]
+CONFLICTS = [*"\\#/\n🙂", "\\\\", "### ", "### Assistant: ", "</turn>", "<\\/turn>", "</turn>\n", ": ", "ok"]
 
 
 def sha256(text):

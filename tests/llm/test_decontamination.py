@@ -10,7 +10,13 @@ from tests.support import read_table, tuples_of
 
 ITEMS = "item_id long, text string"
 # Made-up questions.
-QUESTION = "{0} walks {2} {4} to the market and {1} walks {3} {4} more than {0}. If {0} walks {2} {4} again, how far behind is {1} then?"
+QUESTION = (
+    "{0} walks {2} {4} to the market and {1} walks {3} {4} more than {0}. "
+    "If {0} walks {2} {4} again, how far behind is {1} then?"
+)
+INCONSISTENT = (
+    "Cy walks 4 km to the market and Di walks 5 km more than Ed. If Flo walks 6 feet again, how far behind is Di then?"
+)
 SUMS = "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15."
 BENCHMARK = [(1, QUESTION.format("Ada", "Bo", 3, 12, "miles")), (2, SUMS), (3, "which river is the longest?")]
 
@@ -26,7 +32,7 @@ def test_new_values_are_caught_only_if_they_fill_the_slots_consistently(spark, m
         (" ".join(original.split()[3:17]), [1], False),
         (" ".join(original.split()[3:14]), [], False),
         (QUESTION.format("Émile", "Yusuf", "1,250.5", "seven", "km"), [1], True),
-        (QUESTION.format("Cy", "Di", 4, 5, "km").replace("than Cy", "than Ed").replace("Cy walks 4 km a", "Flo walks 6 feet a"), [], False),
+        (INCONSISTENT, [], False),
         (SUMS, [2], False),
         ("Add " + " ".join(map(str, range(40, 70))), [], False),
         ("so which river is the longest", [3], False),
@@ -59,4 +65,5 @@ def test_odd_rows_stay_and_odd_items_do_no_harm(spark):
 
 def test_either_table_may_be_empty(spark):
     assert tuples_of(flag_contamination(frame(spark, []), frame(spark, BENCHMARK, ITEMS))) == []
-    assert tuples_of(flag_contamination(frame(spark, [(1, SUMS)]), frame(spark, [], ITEMS)), "contaminated") == [(False,)]
+    flagged = flag_contamination(frame(spark, [(1, SUMS)]), frame(spark, [], ITEMS))
+    assert tuples_of(flagged, "contaminated") == [(False,)]

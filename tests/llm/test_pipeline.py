@@ -37,7 +37,8 @@ def test_each_stage_takes_effect_and_clean_documents_are_packed_whole(spark, tmp
 
 def test_cutting_corrects_the_length_and_leaves_other_rows_alone(spark, tmp_path):
     passage = f"[{prose('passage', 40)}]"
-    rows = [(1, f"é{passage}", "en", "a", 0), (2, passage, "en", "a", 0), (3, None, None, None, None), (4, "", "", "", 7)]
+    rows = [(1, f"é{passage}", "en", "a", 0), (2, passage, "en", "a", 0)]
+    rows += [(3, None, None, None, None), (4, "", "", "", 7)]
     cut = corpus_pipeline.cut_repeated_strings(spark, frame(spark, rows, DOCUMENTS), str(tmp_path))
     assert cut.dtypes == frame(spark, rows, DOCUMENTS).dtypes
     assert tuples_of(cut) == [(*row, *CLASHING_COLUMNS) for row in [(1, "é", "en", "a", 1), *rows[2:]]]

@@ -38,8 +38,9 @@ def test_trees_learn_an_interaction_and_keep_their_trends_despite_noise():
 
 
 def test_statistics_agree_with_brute_force_and_without_labels_only_they_decide(spark, sample_rows):
-    rows = sample_rows + [(500, "a b\n \n \na b\na b \r\n<a b>"), (501, "a a a a"), (502, prose(1, 49)), (503, prose(1, 50))]
-    rows += [(504, f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}"), (505, f"{prose(2, 25)} {prose(3, 49)} {prose(2, 25)}")]
+    texts = ["a b\n \n \na b\na b \r\n<a b>", "a a a a", prose(1, 49), prose(1, 50)]
+    texts += [f"{prose(2, 25)} {prose(3, between)} {prose(2, 25)}" for between in (49, 50)]
+    rows = sample_rows + list(enumerate(texts, 500))
     docs = frame(spark, rows)
     model = fit_quality_model(docs, frame(spark, [(None, 0), (1, None), (-1, 0)], LABELS))
     expected = [brute_force(*row) for row in rows]

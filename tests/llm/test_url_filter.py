@@ -28,7 +28,8 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         (f"http://example.org{long}", "example.org", long, None, "block", True),
         *((url, "", "", None, "allow", False) for url in (None, None, "", "example.com/en/", "http://")),
     ]
-    listed = ["http://example.org/bad"] * 2 + ["http://example.com/EN", f"http://example.org{long}", None, "", "http://"]
+    listed = ["http://example.org/bad"] * 2 + ["http://example.com/EN", f"http://example.org{long}"]
+    listed += [None, "", "http://"]
     judged = judge_urls(pages(spark, [row[0] for row in expected]), RULES, pages(spark, listed))
     assert tuples_of(judged, "url", "host", "path", "rule", "verdict", "listed") == in_order(expected)
 

@@ -37,7 +37,11 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     cut = remove_repeated_strings(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.size("removed_spans") == 0
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    columns = {name: F.when(untouched, F.col("row")[name]).otherwise(changed[name]) for name in changed if name in docs.columns}
+    columns = {
+        name: F.when(untouched, F.col("row")[name]).otherwise(value)
+        for name, value in changed.items()
+        if name in docs.columns
+    }
     return unpack(cut.where(untouched | (F.col("kept_text") != "")), **columns)
 
 

@@ -96,7 +96,8 @@ def all_attempts(workspace: Workspace, stage: str, runs: int) -> DataFrame:
 
 def _last_attempts(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
     last = F.max_by(F.struct(*attempts.drop("run").columns), "run").alias("last")
-    return attempts.groupBy(*keys).agg(last, F.count("*").cast("int").alias("n_attempts")).select("last.*", "n_attempts")
+    counted = attempts.groupBy(*keys).agg(last, F.count("*").cast("int").alias("n_attempts"))
+    return counted.select("last.*", "n_attempts")
 
 
 def retry_failed(keys: Sequence[str], handler_factory: HandlerFactory, workspace: Workspace, stage: str) -> DataFrame:

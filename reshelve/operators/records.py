@@ -80,9 +80,10 @@ def first_subfields(field: str, mapping: Iterable[tuple[str, str]]) -> list[Colu
 
 
 def explode_holdings(records: DataFrame, id_column: str, tag: str, mapping: Iterable[tuple[str, str]]) -> DataFrame:
-    """One row per holding field, with its mapped subfields. ``egid`` is its record; ``hseq`` counts by that and place."""
+    """One row per holding field, with its mapped subfields. ``hseq`` counts by record (``egid``) and then position."""
     fields = records.select(F.col(id_column).alias("egid"), F.posexplode(marc.fields_tagged(tag)).alias("at", "field"))
-    return assign_ids(fields.select("egid", "at", *first_subfields("field", mapping)), ["egid", "at"], name="hseq").drop("at")
+    holdings = fields.select("egid", "at", *first_subfields("field", mapping))
+    return assign_ids(holdings, ["egid", "at"], name="hseq").drop("at")
 
 
 def explode_values(records: DataFrame, keys: Sequence[str]) -> DataFrame:

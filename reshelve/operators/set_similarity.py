@@ -137,9 +137,10 @@ def candidate_pairs(ranked: DataFrame, found: DataFrame, longest_short: int, thr
     )
     to_beat = F.greatest("similarity", F.lit(threshold))
     needed = F.ceil(to_beat / (1 + to_beat) * (size + match_size) - _ROUNDING_SLACK).cast("int")
-    sought = _signatures(promising, "at", size - needed, threshold).select("signature", *shape, "id")
-    offered = _signatures(postings, "match_at", _droppable(threshold), threshold).select("signature", *shape, "match_id")
-    pairs = lookup_join(materialize(sought), materialize(offered), ["signature", *shape], "inner", spread_by="id", stored=True)
+    keys = ["signature", *shape]
+    sought = materialize(_signatures(promising, "at", size - needed, threshold).select(*keys, "id"))
+    offered = materialize(_signatures(postings, "match_at", _droppable(threshold), threshold).select(*keys, "match_id"))
+    pairs = lookup_join(sought, offered, keys, "inner", spread_by="id", stored=True)
     return pairs.select("id", "match_id")
 
 

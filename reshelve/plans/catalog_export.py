@@ -27,14 +27,16 @@ def _holding_field(site: Site) -> Column:
         "l_create_date": utc_day("create_date").cast("string"),
     }
     codes = dict(site.holding_subfields)
-    subfields = F.array(*(F.struct(F.lit(codes[name]).alias("code"), value.alias("value")) for name, value in values.items()))
+    coded = (F.struct(F.lit(codes[name]).alias("code"), value.alias("value")) for name, value in values.items())
+    subfields = F.array(*coded)
     filled = F.filter(subfields, lambda subfield: subfield["value"].isNotNull())
     return marc.data_field(F.lit(site.holding_tag), F.lit(" "), F.lit(" "), filled)
 
 
 def _judge_copies(data: Delivery, records: DataFrame, site: Site) -> DataFrame:
     """Each live copy with its ``record`` and its holding ``field``, or with the reason why it cannot be exported."""
-    copies = live(data.table("copies")).select("id", "circ_lib", "call_number", "location", "barcode", "price", "create_date")
+    exported_columns = ["id", "circ_lib", "call_number", "location", "barcode", "price", "create_date"]
+    copies = live(data.table("copies")).select(*exported_columns)
     first_name = F.min_by("name", F.struct(F.col("entry_no").isNull(), "entry_no")).alias("shelf")
     shelves = data.shelves().groupBy(F.col("location_id").alias("location")).agg(first_name)
     verdicts = records.select(F.col("id").alias("record"), status())

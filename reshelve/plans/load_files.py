@@ -101,6 +101,8 @@ def target_load_files(
     grouped = run_stage("metarecord_grouping", group_records, overlay(data, versions.values()), workspace, site)
     versions["metarecord_grouping"] = grouped
     basis = [version.folder for version in versions.values()]
-    written = workspace.once("target_load_files", basis, lambda out: _write_load_files(out, _changes(data, versions, site)))
+    written = workspace.once(
+        "target_load_files", basis, lambda out: _write_load_files(out, _changes(data, versions, site))
+    )
     steps = json.loads(files.read_text(spark, written.path(LOAD_ORDER)))
     return union_all(_lines(written, site, **step) for step in steps)

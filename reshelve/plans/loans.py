@@ -182,7 +182,7 @@ def _judge_against_target(requests: DataFrame, data: Delivery) -> DataFrame:
 
 
 def replay_loans(out: Draft, data: Delivery, site: Site) -> None:
-    """Stage: write the granted and refused ``loans``, the ``new_circulations``, and the next copies and circulations."""
+    """Stage: write the judged ``loans``, the ``new_circulations``, and the next copies and circulations."""
     copies, circulations = data.table("copies"), data.table("circulations")
     loans = _judge_against_target(_stored_requests(data, site), data)
     out.split("loans", loans, granted=is_accepted(), otherwise="refused")

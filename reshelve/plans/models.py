@@ -96,7 +96,8 @@ def _fit_naive_bayes(examples: DataFrame, label_counts: Mapping[str, int]) -> Da
         chance = F.when(F.col("token") == BASE, seen).otherwise((seen + SMOOTHING) / (total["n"] + 1))
         return F.struct(F.log(chance).alias("log_chance"), total["label"].alias("label"))
 
-    totals = array_literal([{"label": label, "n": n} for label, n in label_counts.items()], "struct<label:string,n:long>")
+    listed = [{"label": label, "n": n} for label, n in label_counts.items()]
+    totals = array_literal(listed, "struct<label:string,n:long>")
     return counted.select("token", F.transform(totals, entry).alias("weight"))
 
 
@@ -140,23 +141,26 @@ def circ_modifier_predict(spark: SparkSession, data_dir: Folders, out_dir: str |
 
 
 def _price_tokens() -> dict[str, Column]:
-    return _tokens(location=location_key("l_location"), year=F.year(parse_date("l_create_date")), **_call_number_traits())
+    year = F.year(parse_date("l_create_date"))
+    return _tokens(location=location_key("l_location"), year=year, **_call_number_traits())
 
 
 def _fit_additive(examples: DataFrame) -> DataFrame:
-    """Weights whose sum over a row's tokens comes close to its ``error``, fitted for one kind of token after another."""
+    """Weights whose sum over a row's tokens comes close to its ``error``, fitted for one kind of token at a time."""
     steps = []
     for kind in [BASE, *SWEEPS * [kind for kind in _price_tokens() if kind != BASE]]:
         shrunken_mean = F.sum(F.col("n") * F.col("error")) / (F.sum("n") + int(kind != BASE))
         steps.append(materialize(examples.groupBy(kind).agg(shrunken_mean.alias("weight"))))
         fitted = lookup_join(examples, steps[-1], kind, stored=True)
         examples = fitted.withColumn("error", F.col("error") - F.col("weight")).drop("weight")
-    return union_all(step.toDF("token", "weight") for step in steps).groupBy("token").agg(F.sum("weight").alias("weight"))
+    corrections = union_all(step.toDF("token", "weight") for step in steps)
+    return corrections.groupBy("token").agg(F.sum("weight").alias("weight"))
 
 
 def predict_prices(holdings: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted`` price, from ``l_location``, ``l_call_num`` and ``l_create_date``."""
-    price = F.greatest(F.round(F.exp(F.aggregate("weights", F.lit(0.0), lambda total, own: total + own)), 2), F.lit(0.01))
+    log_price = F.aggregate("weights", F.lit(0.0), lambda total, own: total + own)
+    price = F.greatest(F.round(F.exp(log_price), 2), F.lit(0.01))
     return _with_weights(holdings, _price_tokens(), model).select(*holdings.columns, price.alias("predicted"))
 
 
@@ -174,7 +178,8 @@ def price_impute(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     means = _examples(holdings.where(_in_split("train")), _price_tokens(), [], F.avg(F.log("price")).alias("error"))
     with Workspace(spark, out_dir).publish("price_impute") as out:
         out.write("model", _fit_additive(means))
-        out.write("predictions", predict_prices(holdings, out.read("model")).select("hseq", "split", "price", "predicted"))
+        predicted = predict_prices(holdings, out.read("model"))
+        out.write("predictions", predicted.select("hseq", "split", "price", "predicted"))
         predictions, actual = out.read("predictions"), F.col("price").cast("double")
         median_price = predictions.where(_in_split("train")).agg(F.percentile_approx(actual, 0.5)).first()[0]
         report = predictions.where(_in_split("test")).agg(

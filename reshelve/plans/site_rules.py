@@ -49,7 +49,8 @@ def site_rules_impact(
     """
     old, new = read_site(old_site), read_site(new_site)
     records = Delivery(spark, data_dir).table("incoming_records")
-    fields = records.select("rec_no", F.posexplode("datafields").alias("at", "field")).withColumn("field_no", F.col("at") + 1)
+    fields = records.select("rec_no", F.posexplode("datafields").alias("at", "field"))
+    fields = fields.withColumn("field_no", F.col("at") + 1)
     holdings = _cleansed_holdings(fields, old, "old").join(_cleansed_holdings(fields, new, "new"), _FIELD_KEY, "full")
     cleansing = {aspect: (F.col("old")[aspect], F.col("new")[aspect]) for aspect in ("status", "label")}
     compared = _aspects(holdings, **cleansing).union(_aspects(fields, field=(_fate(old), _fate(new))))

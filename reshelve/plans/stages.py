@@ -24,7 +24,7 @@ def finished_stages(
     basis = data.signature(site)
     for name in stages:
         if not (version := workspace.finished(name, basis)):
-            raise RuntimeError(f"Stage {needed_by} needs stage {name}, which has not finished for this delivery and site")
+            raise RuntimeError(f"Stage {needed_by} needs stage {name}, which has not finished for this data and site")
         versions[name], basis = version, [version.folder]
     return versions
 
@@ -37,7 +37,8 @@ def run_stages(
     A stage that has finished on the same delivery, settings and predecessor is not run again. With ``only``, that stage
     alone runs, whether it had finished or not, and its predecessors must have finished.
     """
-    versions = finished_stages(takewhile(lambda name: name != only, stages), data, workspace, site, only) if only else {}
+    predecessors = takewhile(lambda name: name != only, stages)
+    versions = finished_stages(predecessors, data, workspace, site, needed_by=only) if only else {}
     for name in [only] if only else stages:
         basis = [version.folder for version in versions.values()][-1:] or data.signature(site)
         build = partial(stages[name], data=overlay(data, versions.values()), site=site)

@@ -37,9 +37,12 @@ def _in_earlier_blocks(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _pieces(spark: SparkSession, folder: str, separator: str, content: Column, wanted: Column | str = "true") -> DataFrame:
+def _pieces(
+    spark: SparkSession, folder: str, separator: str, content: Column, wanted: Column | str = "true"
+) -> DataFrame:
     """Cut files at a separator and number the pieces. A task reads a block in order, so its ids are consecutive."""
-    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    without_host = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))
     scanned = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True).where(wanted)
     placed = materialize(
         scanned.select(
@@ -58,10 +61,11 @@ def _pieces(spark: SparkSession, folder: str, separator: str, content: Column, w
 def _before(pieces: DataFrame, aggregate: Callable, combine: Callable, **values: Column) -> DataFrame:
     """Add aggregates of non-negative values over a file's earlier pieces: those in the block, and in earlier blocks."""
     totals = pieces.groupBy(*_BLOCK).agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    carried = totals.select(*_BLOCK, F.struct(*(_in_earlier_blocks(aggregate(n)).alias(n) for n in values)).alias("carried"))
+    so_far = F.struct(*(_in_earlier_blocks(aggregate(name)).alias(name) for name in values))
+    carried = totals.select(*_BLOCK, so_far.alias("carried"))
     earlier = Window.partitionBy(*_BLOCK).orderBy("rec_no").rowsBetween(Window.unboundedPreceding, -1)
     combined = {
-        name: combine(*(F.coalesce(part, F.lit(0)) for part in (F.col("carried")[name], aggregate(value).over(earlier))))
+        name: combine(F.zeroifnull(F.col("carried")[name]), F.zeroifnull(aggregate(value).over(earlier)))
         for name, value in values.items()
     }
     return materialize(lookup_join(pieces, carried, _BLOCK, spread_by="rec_no").withColumns(combined).drop("carried"))
@@ -69,7 +73,8 @@ def _before(pieces: DataFrame, aggregate: Callable, combine: Callable, **values:
 
 def _last_before(pieces: DataFrame, **conditions: Column) -> DataFrame:
     """For each condition, add the number of the last earlier piece in the file that meets it, or 0."""
-    return _before(pieces, F.max, F.greatest, **{name: F.when(met, F.col("rec_no")) for name, met in conditions.items()})
+    places = {name: F.when(met, F.col("rec_no")) for name, met in conditions.items()}
+    return _before(pieces, F.max, F.greatest, **places)
 
 
 def _joined(pieces: DataFrame, starts_record: Column, separator: str) -> DataFrame:
@@ -111,10 +116,10 @@ def read_csv_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     )
     openers = lines.dropna(subset="as_first").select("file_name", F.col("rec_no").alias("first"), "as_first")
     spans = following.where(F.col("last") - F.col("first") < LONGEST_SPAN).join(openers, ["file_name", "first"])
-    spans = materialize(spans.where(F.col("as_first") + F.col("more_cells") == width).select("file_name", "first", "last"))
+    spans = materialize(spans.where(f"as_first + more_cells = {width}").select("file_name", "first", "last"))
     # A line whose quote could close one record or open the next does the former.
     spans = spans.join(spans.selectExpr("file_name", "last as first"), ["file_name", "first"], "left_anti")
-    lines = lookup_join(lines, spans, ["file_name", "first"], spread_by="rec_no").select(*_BLOCK, "rec_no", "value", "last")
+    lines = lookup_join(lines.drop(*roles), spans, ["file_name", "first"], spread_by="rec_no")
     return _joined(lines, F.isnull("last"), "\n").select(*_PLACE, _without_carriage_return("text").alias("line"))
 
 
@@ -139,7 +144,8 @@ def read_xml_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     section = ["file_name", "section_opened"]
     closing = pieces.where((F.col("section_opened") > 0) & unpaired.rlike("-->|]]>"))
-    closed = closing.groupBy(*section).agg(F.min("rec_no").alias("closed")).where(f"closed - section_opened < {LONGEST_SPAN}")
+    closed = closing.groupBy(*section).agg(F.min("rec_no").alias("closed"))
+    closed = closed.where(F.col("closed") - F.col("section_opened") < LONGEST_SPAN)
     in_section = (F.col("rec_no") <= F.col("closed")).eqNullSafe(True)
     starts = (F.col("rec_no") > 1) & (F.col("tag_opened") == F.col("rec_no") - 1) & piece.rlike(r"\A[\s/>]")
     records = _joined(lookup_join(pieces, closed, section, spread_by="rec_no"), starts & ~in_section, "record")

@@ -26,7 +26,7 @@ def write_indexed(out: Draft, name: str, rows: DataFrame, keys: Sequence[str], s
 
 
 def touched_buckets(versions: Sequence[Version], name: str, wanted: DataFrame) -> DataFrame:
-    """The rows of a table, across versions, that share a bucket with a wanted key. One number per bucket is collected."""
+    """The rows of a table, across versions, in the buckets of the wanted keys. One number per bucket is collected."""
     most = max(version.tables[name]["buckets"] for version in versions)
     numbers = wanted.select(_bucket(versions[-1].tables[name]["keys"], most)).distinct()
     touched = [row.bucket for row in numbers.collect()] if most > 1 else [0]
@@ -35,7 +35,8 @@ def touched_buckets(versions: Sequence[Version], name: str, wanted: DataFrame) -
         for version in versions
         for number in touched
     }
-    return versions[-1].read_folders(name, [path for path in sorted(folders) if files.exists(wanted.sparkSession, path)])
+    filled = [folder for folder in sorted(folders) if files.exists(wanted.sparkSession, folder)]
+    return versions[-1].read_folders(name, filled)
 
 
 def look_up(versions: Sequence[Version], name: str, wanted: DataFrame) -> DataFrame:

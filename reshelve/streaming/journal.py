@@ -44,7 +44,7 @@ class Journal:
     """The versions of one stage that together hold a stream's output, with Spark's own checkpoint beside them.
 
     Each micro-batch adds a version, and versions are merged as the digits of a counter carry over. A million batches
-    thus lie in fewer than 50 versions, and each row has been rewritten at most six times. The newest manifest lists them.
+    thus lie in under 50 versions, and each row has been rewritten at most six times. The newest manifest lists them.
 
     If a run stops after a batch was published but before Spark recorded it, Spark offers that batch again and the
     journal skips it. If it stops earlier, the batch's files are never seen.
@@ -76,7 +76,8 @@ class Journal:
         """The current rows with the keys of ``wanted``, in the columns of ``like``. Only their buckets are read."""
         if self.is_empty():
             return like.limit(0)
-        return _latest(look_up(self.versions, name, wanted), self.versions[-1].tables[name]["keys"]).select(*like.columns)
+        keys = self.versions[-1].tables[name]["keys"]
+        return _latest(look_up(self.versions, name, wanted), keys).select(*like.columns)
 
     def upsert(self, out: Draft, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Write rows that take the place of earlier rows with the same key; ``current`` reads the result."""
@@ -88,7 +89,9 @@ class Journal:
         rows, keys = self.read(name), self.versions[-1].tables[name]["keys"]
         return (rows if len(self.versions) == 1 else _latest(rows, keys)).drop(BATCH_NO)
 
-    def _publish(self, basis: Sequence[str], write: Callable[[Draft], None], follows: list[Version], notes: dict) -> None:
+    def _publish(
+        self, basis: Sequence[str], write: Callable[[Draft], None], follows: list[Version], notes: dict
+    ) -> None:
         with self.workspace.publish(self.stage, basis) as out:
             out.notes = notes | {"follows": [version.name for version in follows]}
             write(out)

@@ -77,7 +77,8 @@ def stream_cutover_activity(
     trial = workspace.once("trial_copies", [data.stamp("copies"), str(site.library)], index_copies)
 
     def count(batch: DataFrame, out: Draft) -> None:
-        checkouts = flag_matches(batch, "target_copy", touched_buckets([trial], "copies", batch), "at_risk", stored=True)
+        trial_copies = touched_buckets([trial], "copies", batch)
+        checkouts = flag_matches(batch, "target_copy", trial_copies, "at_risk", spread_by="id", stored=True)
         counts = materialize(
             checkouts.groupBy(utc_day("xact_start").alias("day")).agg(
                 F.count("*").alias("n_checkouts"),

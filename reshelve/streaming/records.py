@@ -68,7 +68,8 @@ def stream_metarecord_grouping(
 
     def group(batch: DataFrame, out: Draft) -> None:
         batch = materialize(batch)
-        pending = materialize(unmapped_records(batch, look_up([given], "members", batch.withColumnRenamed("id", "source"))))
+        members = look_up([given], "members", batch.withColumnRenamed("id", "source"))
+        pending = materialize(unmapped_records(batch, members))
         known = look_up([given, *journal.versions], "groups", pending)
         first_id = max(given.notes["next_id"], journal.note("next_id", 0))
         created = elect_masters(pending, known, first_id).withColumn("is_new", F.lit(True))

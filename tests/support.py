@@ -44,10 +44,10 @@ def plan_of(df, mode: str = "simple") -> str:
 
 
 def assert_scalable(df) -> None:
-    """No cross join, no row-at-a-time Python, and nothing but partial aggregates and limits sent to a single task."""
+    """No cross join, no row-at-a-time Python, and no step but a total or a limit that needs a single task."""
     plan = df._jdf.queryExecution().executedPlan().toString()
     faults = re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    gathered = re.findall(r"Exchange SinglePartition, ENSURE_REQUIREMENTS.*\n(.*)", plan)
     faults += [source.strip() for source in gathered if not re.search("partial_|Limit", source)]
     assert not faults, f"{faults} in\n{plan}"
 

@@ -34,9 +34,11 @@ def test_the_chain_resumes_grants_loans_and_reports_the_final_tables(spark, data
     final = overlay(Delivery(spark, data), versions.values())
     call_number_of = dict(tuples_of(final.table("copies"), "id", "call_number"))
     record_of = dict(tuples_of(final.table("call_numbers"), "id", "record")) | {-1: None}
-    master_of, name_of = dict(tuples_of(final.groups(), "id", "master_record")), dict(tuples_of(final.table("accounts"), "id", "usrname"))
+    master_of = dict(tuples_of(final.groups(), "id", "master_record"))
+    name_of = dict(tuples_of(final.table("accounts"), "id", "usrname"))
     members = tuples_of(final.memberships())
-    group_of, size_of = {source: group for group, source in reversed(members)}, dict(Counter(group for group, _ in members))
+    group_of = {source: group for group, source in reversed(members)}
+    size_of = dict(Counter(group for group, _ in members))
     open_loans = tuples_of(final.table("circulations").where("checkin_time IS NULL"), "target_copy", "usr", "due_date")
     loan_of = {copy: (name_of.get(usr), due and due.date()) for copy, usr, due in open_loans}
     expected = []
@@ -65,12 +67,16 @@ def test_applying_the_load_files_to_the_input_gives_the_published_tables(spark,
             "memberships": data.memberships(),
             **{name: accounts.selectExpr(f"inline({name})", "id AS usr") for name in ("cards", "addresses")},
         }
-        return {name: rows_of(df.select(*(database_text(f).alias(f.name) for f in df.schema))) for name, df in tables.items()}
+        return {
+            name: rows_of(df.select(*(database_text(field).alias(field.name) for field in df.schema)))
+            for name, df in tables.items()
+        }
 
     tables = database(Delivery(spark, tiny))
     for step in json.loads(Path(load_files.path(LOAD_ORDER)).read_text()):
         written = text_of(load_files.path(step["folder"])).split("\n")[:-1]
-        returned = [row["line"] for row in lines if (row["table_name"], row["action"]) == (step["table"], step["action"])]
+        kind = (step["table"], step["action"])
+        returned = [row["line"] for row in lines if (row["table_name"], row["action"]) == kind]
         assert sorted(written) == sorted(returned) != []
         table = tables[step["table"]]
         for cells in (dict(zip(step["columns"], formats.copy_text_cells(line), strict=True)) for line in written):
@@ -119,7 +125,8 @@ def test_each_library_gets_its_records_with_its_own_copies(spark, delivery, tmp_
     entries = {entry["id"]: entry["record"] for entry in catalog.live_target(delivery) if entry["id"] != -1}
     call_numbers = {row["id"]: row for row in read_table(delivery, "call_numbers")}
     last_first = sorted(read_table(delivery, "lookups"), key=lambda entry: -entry["entry_no"])
-    shelves = {entry["location_id"]: entry["name"] for entry in last_first if entry["kind"] == "copy_location"} | {None: None}
+    shelves = {entry["location_id"]: entry["name"] for entry in last_first if entry["kind"] == "copy_location"}
+    shelves.pop(None, None)
     live = sorted((copy for copy in read_table(delivery, "copies") if not copy["deleted"]), key=lambda copy: copy["id"])
     held = defaultdict(list)
     for copy in live:
@@ -134,10 +141,12 @@ def test_each_library_gets_its_records_with_its_own_copies(spark, delivery, tmp_
     expected = []
     for (library, record_id), fields in sorted(held.items()):
         bare = records.without(records.stamp(entries[record_id], "901", "c", record_id), "852")
-        expected.append((library, record_id, len(fields), records.body(bare | {"datafields": bare["datafields"] + fields})))
+        body = records.body(bare | {"datafields": bare["datafields"] + fields})
+        expected.append((library, record_id, len(fields), body))
     assert tuples_of(library_catalog_export(spark, delivery, str(tmp_path))) == expected
 
     version = published(spark, tmp_path, "library_catalog_export")
     assert version.read("judged_copies", "quarantine").count() == len(live) - sum(map(len, held.values()))
-    collections = [ElementTree.parse(path).getroot() for path in Path(version.path("collections")).glob("circ_lib=*/part-*")]
+    files = Path(version.path("collections")).glob("circ_lib=*/part-*")
+    collections = [ElementTree.parse(path).getroot() for path in files]
     assert sum(map(len, collections)) == len(expected)

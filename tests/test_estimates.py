@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from reshelve.operators.sketches import build_bloom_filter, frequent_values, might_contain

@@ -39,7 +39,11 @@ def run(name, spark, data):
 
 def test_a_cross_join_behind_a_written_table_is_caught(spark, tiny, monkeypatch):
     as_copies = items.as_copies
-    monkeypatch.setattr(items, "as_copies", lambda *given, **named: as_copies(*given, **named).crossJoin(spark.range(2).drop("id")))
+
+    def doubled(*arguments, **options):
+        return as_copies(*arguments, **options).crossJoin(spark.range(2).drop("id"))
+
+    monkeypatch.setattr(items, "as_copies", doubled)
     with pytest.raises(AssertionError, match="NestedLoopJoin|Cartesian"):
         JOBS["item_migration"](spark, tiny)
 

@@ -112,7 +112,12 @@ def test_long_titles_from_a_small_vocabulary_give_few_candidate_pairs(spark, mon
     left, right = ({number: rng.sample(vocabulary, 12) for number in range(8000)} for _ in range(2))
     left |= {number: [*right[number][:10], "extra", "words"] for number in range(100)}
     formed, candidate_pairs = [], set_similarity.candidate_pairs
-    monkeypatch.setattr(set_similarity, "candidate_pairs", lambda *given: formed.append(candidate_pairs(*given)) or formed[0])
+
+    def recording(*arguments):
+        formed.append(candidate_pairs(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(set_similarity, "candidate_pairs", recording)
     found = tuples_of(most_similar_sets(word_sets(spark, left), word_sets(spark, right), 0.7))
     assert found == [(number, number, 10 / 14) for number in range(100)]
     assert formed[0].count() < 2 * len(left)

@@ -74,7 +74,7 @@ def test_full_migration_equals_its_steps_done_by_hand(spark, delivery, tmp_path)
         holdings=list(catalog.extract_holdings(converted, "id")),
         record_entries=read_table(delivery, "record_entries") + [{"id": record["id"]} for record in converted],
         record_merges=[{"lead_id": record["lead_id"], "sub_id": record["id"]} for record in converted],
-        **{name: read_table(delivery, name) for name in ("lookups", "call_numbers", "copies")},
+        **{name: read_table(delivery, name) for name in ("lookups", "call_numbers", "copies", "circulations")},
     )
     users = {user["usrname"] for user in read_table(delivery, "accounts") + result(delivery, "patron_migration")}
     loans = Counter(loan["barcode"] for loan in result(delivery, "loan_migration") if loan["patron_barcode"] in users)

@@ -109,8 +109,8 @@ def test_comments_cdata_and_prefixes_neither_cut_nor_hide_records(spark, tmp_pat
         return f"<{prefix}record><{prefix}leader>{leader}</{prefix}leader></{prefix}record>"
 
     files = {
-        "comments.xml": f"<!-- one <record> --><collection>{record('a<!--<record>-->')}<!--{record('no')}--></collection>",
-        "cdata.xml": f"<collection>{record('<![CDATA[<record> <m:x></collection>]]>')}{record('a record')}</collection>",
+        "comments.xml": f"<!-- <record> --><collection>{record('a<!--<record>-->')}<!--{record('no')}--></collection>",
+        "cdata.xml": "<collection>" + record("<![CDATA[<record> <m:x></collection>]]>") + record("a record"),
         "prefixed.xml": f"\ufeff<m:collection xmlns:m='urn:x'>{record('c', 'm:')}\n{record('d', 'm:')}</m:collection>",
         "unclosed.xml": f"<collection><record><!-- cut{record('e')}{record('f<!-- record -->')}</collection>",
         "other.xml": "This is no collection.",

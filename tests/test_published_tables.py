@@ -107,7 +107,8 @@ def test_upserted_copies_keep_their_ids_and_leave_one_live_copy_per_barcode(run,
     assert tuples_of(own, *values) == tuples_of(changes.where("action != 'retire'"), *values)
 
     inserted = changes.where("action = 'insert'").select("barcode")
-    linked = own.join(inserted, "barcode").join(version.read("call_numbers").withColumnRenamed("id", "call_number"), "call_number")
+    call_numbers = version.read("call_numbers").withColumnRenamed("id", "call_number")
+    linked = own.join(inserted, "barcode").join(call_numbers, "call_number")
     staged = JOBS["item_migration"](given.spark, given.folders).join(inserted, "barcode").where("call_number != -1")
     assert tuples_of(linked, "barcode", "label", "record") == tuples_of(staged, "barcode", "label", "record") != []
 
@@ -239,7 +240,8 @@ def test_files_that_each_count_from_one_give_distinct_copies(spark, tiny, tmp_pa
     def export(*holdings):
         return "\n\n\n" + "".join(f"1\t{hseq}\t\tQ\t{barcode}\t\t\n" for hseq, barcode in holdings)
 
-    raw = write_export(tmp_path, "holdings", {"a.tsv": export((1, "a"), (2, "b")), "b.tsv": export((1, "c"), (r"\N", "d"))})
+    files = {"a.tsv": export((1, "a"), (2, "b")), "b.tsv": export((1, "c"), (r"\N", "d"))}
+    raw = write_export(tmp_path, "holdings", files)
     JOBS["delivery_import"](spark, raw, f"{raw}/out")
     imported = published(spark, f"{raw}/out", "delivery_import")
     assert [own for _, own in tuples_of(imported.read("holdings"), "hseq", "file_hseq")] == [1, 2, 1, None]

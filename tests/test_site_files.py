@@ -9,7 +9,8 @@ from tests.support import tuples_of, write_delivery
 
 def test_the_example_states_the_defaults_and_a_file_overrides_them(tmp_path):
     assert read_site(EXAMPLES / "current.toml") == SITE
-    (tmp_path / "site.toml").write_text('run_date = 2030-01-02\ncard_as_password = false\nlocation_replacements = [["A", "B"]]')
+    settings = ["run_date = 2030-01-02", "card_as_password = false", 'location_replacements = [["A", "B"]]']
+    (tmp_path / "site.toml").write_text("\n".join(settings))
     expected = Site(run_date=date(2030, 1, 2), card_as_password=False, location_replacements=(("A", "B"),))
     assert read_site(tmp_path / "site.toml") == expected
 

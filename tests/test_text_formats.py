@@ -139,7 +139,7 @@ def test_a_stray_quote_in_a_patron_file_spoils_only_its_record(spark, tmp_path):
 
 def test_a_stray_quote_joins_no_lines(spark, tmp_path):
     files = {
-        "inside.csv": ['1,O"Neil,x', '2,"two\nlines",x', '3,"never closed,x', '4,"a\n\nb","c\nd"', '5,"open', 'y",too,wide'],
+        "inside.csv": ['1,O"Neil,x', '2,"two\nlines",x', '3,"unclosed,x', '4,"a\n\nb","c\nd"', '5,"a', 'y",too,wide'],
         "wrong width.csv": ['1,"stray,x,y', *(f"{number},a,b,c" for number in range(2, 400)), 'end",a,b,c'],
     }
     for name, records in files.items():

@@ -31,7 +31,8 @@ def run(spark, tmp_path):
 
 
 def test_lookup_keys_repeat_ignoring_case_only_for_locations_and_modifiers(run):
-    entries = [("location_map", name, "kit", shelf) for name, shelf in [("Attic", "A"), ("ATTIC", None), ("attic ", "A")]]
+    shelves = {"Attic": "A", "ATTIC": None, "attic ": "A"}
+    entries = [("location_map", name, "kit", shelf) for name, shelf in shelves.items()]
     entries += [("profile_map", name, "Learner") for name in ("Kid", "KID", "Kid", None, None)]
     expected = [("location_map", "ATTIC", 2, 1, True), ("profile_map", "Kid", 2, 4, False)]
     assert run("lookup_key_check", lookups=lookups(*entries)) == expected
@@ -131,10 +132,16 @@ def test_repeated_exports_are_dropped_before_items_are_relabelled(run):
 
 def test_fines_without_a_patron_are_not_unknown_and_a_repeated_header_is_no_patron(run):
     header = "PatronId,OutstandingFine"
+    with_patrons = report("fines", "a", header, "7,1", header, "8,2", "9,3", " ,4")
     found = run(
         "patron_fine_totals",
-        export_records=report("fines", "a", header, "7,1", header, "8,2", "9,3", " ,4") + report("fines", "b", "OutstandingFine", "5"),
+        export_records=with_patrons + report("fines", "b", "OutstandingFine", "5"),
         patrons=table("row_no patron_id", (1, 7), (2, 8)),
         accounts=table("id usrname", (1, "8")),
     )
-    assert found == [("", 2, 0, 9, "unattributed"), ("7", 1, 0, 1, "loaded"), ("8", 1, 0, 2, "taken"), ("9", 1, 0, 3, "unknown")]
+    assert found == [
+        ("", 2, 0, 9, "unattributed"),
+        ("7", 1, 0, 1, "loaded"),
+        ("8", 1, 0, 2, "taken"),
+        ("9", 1, 0, 3, "unknown"),
+    ]

@@ -1,6 +1,6 @@
 """How operators tell rows apart, run array code on texts, and hand results back to the caller's rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -49,10 +49,12 @@ def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "left") -> Data
     return lookup_join(rows, findings, ROW_KEY, how, spread_by="text_key", stored=True)
 
 
-def selective_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
-    """An inner ``lookup_join`` to a written table that few rows match. A Bloom filter spares the others the shuffle."""
-    narrowed = screen(rows, wanted, F.xxhash64(*keys)).where("possible").drop("possible")
-    return lookup_join(narrowed, wanted, keys, "inner", spread_by=spread_by, stored=True)
+def selective_join(rows: DataFrame, wanted: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or semi join to a written table that few rows match. A Bloom filter spares the others the shuffle.
+
+    Both sides come straight from their shuffles, so Spark's adaptive execution can split a hot key over many tasks.
+    """
+    return screen(rows, wanted, F.xxhash64(*keys)).where("possible").drop("possible").join(wanted, keys, how)
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], result: str, budget: int = SLICE_BYTES) -> Column:

@@ -67,7 +67,7 @@ CELLS_PER_PRODUCT = 1 << 21
 _MULTIPLIERS = mix(np.arange(1, HASH_FUNCTIONS + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | np.uint32(1)
 # What a node does with members: send them to a child, to a comparison of full sets, or to the node's central members.
 _BRANCH, _COMPARE, _DENSE = range(3)
-_MOVES = "move long, node long, members array<long>, shared array<long>"
+_MOVES = "move long, node long, block long, members array<struct<set_id:long,shared:long,signature:binary>>"
 
 
 @dataclass(frozen=True)
@@ -152,32 +152,35 @@ def _branch(node: int, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return members, mix(labels[function] + signatures[members, function]).view(np.int64), common.sum(axis=1)
 
 
-def _gathered(move: np.ndarray, node: np.ndarray, member: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-    """One row for the members that a batch moves to the same place, those with the most common tokens first."""
-    order = np.lexsort([member, -shared, node, move])
-    order = order[run_heads(move[order], node[order], member[order])]
-    heads = np.flatnonzero(run_heads(move[order], node[order]))
-    lists = (pa.ListArray.from_arrays(np.append(heads, len(order)), values[order]) for values in (member, shared))
-    first = order[heads]
-    return pa.record_batch([move[first], node[first], *lists], names=["move", "node", "members", "shared"])
+def _gathered(batch: pa.RecordBatch, moves: np.ndarray) -> pa.RecordBatch:
+    """From moves (kind, node, block, shared, row), one row per destination, its members by descending ``shared``.
+
+    Only members that branch take their signature along.
+    """
+    move, node, block, shared, row = moves[:, np.lexsort([-moves[3], *moves[:3]])]
+    heads = np.flatnonzero(run_heads(move, node, block))
+    signature = batch["signature"].take(pa.array(row, mask=move != _BRANCH))
+    members = pa.record_batch({"set_id": batch["set_id"].take(row), "shared": shared, "signature": signature})
+    listed = pa.ListArray.from_arrays(np.append(heads, len(row)), members.to_struct_array())
+    return pa.record_batch({"move": move[heads], "node": node[heads], "block": block[heads], "members": listed})
 
 
 def _visit_nodes(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["node", "block"]):
-        node, block, crowded, set_id = columns_of(batch, "node", "block", "crowded", "set_id")
+        nodes, blocks, crowded, set_id = columns_of(batch, "node", "block", "crowded", "set_id")
         signatures = binary_content(batch["signature"])[0].view("<u2").reshape(len(batch), HASH_FUNCTIONS)
         moves = []
-        for rows in run_slices(run_heads(node, block)):
-            ids = set_id[rows]
-            if crowded[rows.start]:
-                members, children, shared = _branch(node[rows.start], signatures[rows])
-                dense = shared >= min_agreement
-                moves.append(np.broadcast_arrays(_BRANCH, children, ids[members], 0))
-                moves.append(np.broadcast_arrays(_DENSE, node[rows.start], ids[dense], shared[dense]))
+        for rows in run_slices(run_heads(nodes, blocks)):
+            top = rows.start
+            if crowded[top]:
+                members, children, shared = _branch(nodes[top], signatures[rows])
+                dense = np.flatnonzero(shared >= min_agreement)
+                moves.append(np.broadcast_arrays(_BRANCH, children, 0, 0, top + members))
+                moves.append(np.broadcast_arrays(_DENSE, nodes[top], blocks[top], shared[dense], top + dense))
             else:
                 members, first = _plausible_members(signatures[rows], min_agreement)
-                moves.append(np.broadcast_arrays(_COMPARE, ids[first], ids[members], 0))
-        yield _gathered(*map(np.concatenate, zip(*moves)))
+                moves.append(np.broadcast_arrays(_COMPARE, set_id[top + first], -1, 0, top + members))
+        yield _gathered(batch, np.hstack(moves))
 
 
 def _lowest_linked(shingles: np.ndarray, sizes: np.ndarray, min_percent: int) -> np.ndarray:
@@ -211,54 +214,57 @@ def _confirm_links(batches: Iterator[pa.RecordBatch], min_percent: int) -> Itera
         yield pa.record_batch({"a": set_id[linked != set_id], "b": linked[linked != set_id]})
 
 
-def _in_blocks(parts: DataFrame, limit: int) -> DataFrame:
-    """A row for each of the ``members`` that is not alone in its ``node``. A ``crowded`` node is dealt into blocks."""
-    sizes = materialize(parts.groupBy("node").agg(F.sum(F.size("members")).alias("size")).where("size > 1"))
-    members = selective_join(parts, sizes, ["node"]).select("node", "size", F.explode("members").alias("set_id"))
-    blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / limit)))).cast("long")
-    block, crowded = F.pmod(F.xxhash64("set_id"), blocks), F.col("size") > limit
-    return materialize(members.select("node", "set_id", block.alias("block"), crowded.alias("crowded")))
+def _shared_nodes(parts: DataFrame, members: Column) -> DataFrame:
+    """A written table with the ``size`` of each ``node`` that has more than one member."""
+    return materialize(parts.groupBy("node").agg(F.sum(members).alias("size")).where("size > 1"))
+
+
+def _visit(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """A written table of the moves of one level. A crowded node is dealt into blocks no larger than a small one."""
+    blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / join.node_limit)))).cast("long")
+    block, crowded = F.pmod(F.xxhash64("set_id"), blocks), F.col("size") > join.node_limit
+    dealt = members.select("node", block.alias("block"), crowded.alias("crowded"), "set_id", "signature")
+    dealt = dealt.repartition("node", "block").sortWithinPartitions("node", "block", "set_id")
+    return materialize(dealt.mapInArrow(partial(_visit_nodes, min_agreement=join.min_agreement()), _MOVES))
 
 
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> DataFrame:
-    """The moves of all nodes, level by level. A child is at most about two thirds of its parent, so levels are few."""
-    visit = partial(_visit_nodes, min_agreement=join.min_agreement())
-    parts, levels = sets.select(F.explode(join.root_nodes()).alias("node"), F.array("set_id").alias("members")), []
-    while not levels or not parts.isEmpty():
-        members = _in_blocks(parts, join.node_limit)
-        signed = selective_join(sets.select("set_id", "signature"), members, ["set_id"], spread_by="set_id")
-        blocks = signed.repartition("node", "block").sortWithinPartitions("node", "block", "set_id")
-        levels.append(materialize(blocks.mapInArrow(visit, _MOVES)))
-        parts = levels[-1].where(F.col("move") == _BRANCH).select("node", "members")
-    return union_all(levels)
+    """The moves of all nodes, level by level. A child is at most about two thirds of its parent, so levels are few.
 
+    Most sets are alone in all their first nodes, so signatures are attached only after those have been counted.
+    """
+    rooted = sets.select("set_id", F.explode(join.root_nodes()).alias("node"))
+    accompanied = selective_join(rooted, _shared_nodes(rooted, F.lit(1)), ["node"])
+    levels = [_visit(accompanied.join(sets.select("set_id", "signature"), "set_id"), join)]
+    while not (children := levels[-1].where(F.col("move") == _BRANCH)).isEmpty():
+        sized = children.join(_shared_nodes(children, F.size("members")), "node")
+        levels.append(_visit(sized.select("node", "size", F.inline("members")), join))
+    return union_all(levels)
 
-def _around_centres(dense: DataFrame, limit: int) -> DataFrame:
-    """The dense members of each crowded node in blocks, each joined by the most central members of the whole node."""
-    closest = F.slice(F.arrays_zip(F.col("members").alias("set_id"), "shared"), 1, CENTRAL_MEMBERS)
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "set_id"))
-    ranked = dense.select("node", F.inline(closest)).withColumn("rank", rank).where(F.col("rank") <= CENTRAL_MEMBERS)
-    anchor = F.min_by("set_id", "rank").alias("anchor")
-    centres = ranked.groupBy("node").agg(anchor, F.collect_list("set_id").alias("ids"))
-    blocks = _in_blocks(dense.select("node", "members"), limit).groupBy("node", "block")
-    joined = lookup_join(blocks.agg(F.collect_list("set_id").alias("members")), centres, "node", "inner")
-    return joined.select("anchor", "block", F.explode(F.array_union("ids", "members")).alias("set_id"))
 
+def _comparisons(moves: DataFrame) -> DataFrame:
+    """Groups (``anchor``, ``block``) of sets to compare in full. Nodes with the same anchor share one comparison.
 
-def _comparisons(moves: DataFrame, limit: int) -> DataFrame:
-    """Groups (``anchor``, ``block``) of sets to compare in full. Nodes with the same anchor share one comparison."""
-    plausible = moves.where(F.col("move") == _COMPARE)
-    groups = plausible.selectExpr("node as anchor", "-1L as block", "explode(members) as set_id")
+    Each block of a crowded node's dense members is joined by the most central members of the whole node.
+    """
+    groups = moves.where(F.col("move") == _COMPARE).selectExpr("node as anchor", "block", "members.set_id as ids")
     dense = moves.where(F.col("move") == _DENSE)
-    return (groups if dense.isEmpty() else groups.unionByName(_around_centres(dense, limit))).distinct()
+    if not dense.isEmpty():
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "set_id"))
+        ranked = dense.select("node", F.inline(F.slice("members", 1, CENTRAL_MEMBERS))).withColumn("rank", rank)
+        centres = ranked.where(F.col("rank") <= CENTRAL_MEMBERS).groupBy("node").agg(
+            F.min_by("set_id", "rank").alias("anchor"), F.collect_list("set_id").alias("central")
+        )
+        joined = dense.join(materialize(centres), "node")
+        groups = groups.union(joined.select("anchor", "block", F.array_union("central", "members.set_id")))
+    return groups.select("anchor", "block", F.explode("ids").alias("set_id")).distinct()
 
 
 def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
-    groups = materialize(_comparisons(_grow_trees(sets, join), join.node_limit))
-    needed = materialize(sets.join(groups.select("set_id").distinct(), "set_id").select("first.*", "set_id"))
-    texts = selective_join(keyed_texts(docs), needed, ROW_KEY, spread_by="text_key").dropDuplicates(ROW_KEY)
-    full = texts.select("set_id", text_udf(partial(_full_sets, width=join.shingle_words), "binary").alias("shingles"))
-    filled = lookup_join(groups, materialize(full), "set_id", "inner", stored=True)
+    groups = materialize(_comparisons(_grow_trees(sets, join)).join(sets.select("set_id", "first.*"), "set_id"))
+    texts = selective_join(keyed_texts(docs), groups, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    full = texts.select(*ROW_KEY, text_udf(partial(_full_sets, width=join.shingle_words), "binary").alias("shingles"))
+    filled = lookup_join(groups, materialize(full), ROW_KEY, "inner", stored=True).drop(*ROW_KEY)
     filled = filled.repartition("anchor", "block").sortWithinPartitions("anchor", "block", "set_id")
     return filled.mapInArrow(partial(_confirm_links, min_percent=join.min_percent), "a long, b long")
 
@@ -275,10 +281,10 @@ def _leaders(docs: DataFrame, join: ChosenPath) -> DataFrame:
 
     components = connected_components(_links(docs, sets, join)).withColumnRenamed("node", "set_id")
     classed = sets.join(components, "set_id", "left").where("copies > 1 or component is not null")
-    classed = materialize(classed.select("digest", "first", F.coalesce("component", "set_id").alias("component")))
-    leaders = classed.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup_join(classed, leaders, "component", "inner").select("digest", "leader")
-    found = lookup_join(rows.drop("signature"), led, "digest", spread_by="id_key")
+    classed = classed.select("digest", "first", F.coalesce("component", "set_id").alias("component"))
+    # With the leaders written, adaptive execution can split a huge class in both of these joins.
+    leaders = materialize(classed.groupBy("component").agg(F.min("first").alias("leader")))
+    found = rows.join(classed.join(leaders, "component").select("digest", "leader"), "digest", "left")
     return found.select("doc_id", *ROW_KEY, "n_shingles", F.coalesce("leader", F.struct(*ROW_KEY)).alias("leader"))
 
 

@@ -169,7 +169,7 @@ def _with_passage(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
 
 def _cut_passages(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     ranges = _both_sides(pairs).groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    texts = selective_join(keyed_texts(docs), materialize(ranges), ROW_KEY, spread_by="text_key")
+    texts = selective_join(keyed_texts(docs), materialize(ranges), ROW_KEY)
     cut = texts.select(*ROW_KEY, "text", F.inline("ranges"))
     return cut.withColumn("passage", F.expr("substring(text, int(start + 1), int(end - start))")).drop("text")
 

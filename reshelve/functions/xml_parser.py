@@ -8,7 +8,7 @@ from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 from reshelve.functions.arrow import decoder_udf
-from reshelve.schemas import CONTROL_FIELDS, DATA_FIELDS, TEXT, columns
+from reshelve.schemas import CONTROL_FIELDS, DATA_FIELDS, INT, TEXT, columns
 
 _PARSED = columns(xml_error=TEXT, xml_id=TEXT, leader=TEXT, controlfields=CONTROL_FIELDS, datafields=DATA_FIELDS)
 
@@ -46,4 +46,10 @@ def _parse(document: bytes) -> tuple:
     return None, record.get("id"), record.findtext("leader"), controlfields, datafields
 
 
+def _count_fields(document: bytes) -> tuple:
+    error, *_, datafields = _parse(document)
+    return (None if error else len(datafields),)
+
+
 parse_marcxml = decoder_udf(_parse, _PARSED)
+count_marcxml_fields = decoder_udf(_count_fields, columns(n_fields=INT))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reshelve.config import SITE, Site
 from reshelve.functions import marc
+from reshelve.functions.xml_parser import count_marcxml_fields
 from reshelve.operators.matching import assign_control_numbers, match_fingerprints, select_loadset
 from reshelve.operators.records import clean_records, drop_fields, explode_holdings, fingerprint_records, stamp_ids
 from reshelve.operators.screening import REASON, accepted, is_accepted, live, live_keys, status
@@ -20,7 +21,7 @@ from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.copy_text import write_copy_text
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.sources.marc_binary import read_marc_binary
-from reshelve.sources.marcxml import parse_records, record_xml, write_marcxml
+from reshelve.sources.marcxml import record_xml, write_marcxml
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
 
@@ -122,8 +123,8 @@ def catalog_load(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     """
     stages = {"catalog_prepare": prepare_entries, "catalog_load": load_entries}
     prepared, loaded = run_stages(stages, Delivery(spark, data_dir), Workspace(spark, out_dir), site).values()
-    written = parse_records(loaded.read("record_entries"), "marc")
-    written = written.select("id", "deleted", "tcn_value", F.array_size("datafields").alias("n_fields"))
+    n_fields = count_marcxml_fields(F.col("marc").cast("binary"))["n_fields"].alias("n_fields")
+    written = use_all_cores(loaded.read("record_entries")).select("id", "deleted", "tcn_value", n_fields)
     added = prepared.read("new_entries").select("id", "kept_tcn", "rec_no")
     is_new = F.col("rec_no").isNotNull()
     kept_tcn = F.when(is_new, F.col("kept_tcn")).otherwise(F.col("tcn_value"))

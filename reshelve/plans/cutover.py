@@ -11,7 +11,7 @@ from reshelve.plans.items import ITEM_STAGES
 from reshelve.plans.loans import replay_loans
 from reshelve.plans.metarecords import group_records, repair_masters
 from reshelve.plans.patrons import migrate_patrons
-from reshelve.plans.stages import finished_stages, overlay, run_stages
+from reshelve.plans.stages import finished_stages, overlay, run_chains, run_stages
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.workspace import Version, Workspace
 
@@ -24,11 +24,6 @@ AFTER_LOAD = {
 }
 
 
-def publish_loads(data: Delivery, workspace: Workspace, site: Site) -> dict[str, Version]:
-    """Publish the library's items and patrons, unless that has been done in this workspace."""
-    return {name: version for chain in LOADS for name, version in run_stages(chain, data, workspace, site).items()}
-
-
 def run_cutover(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE, stage: str | None = None
 ) -> dict[str, Version]:
@@ -42,7 +37,7 @@ def run_cutover(
     if stage:
         for chain in LOADS:
             finished_stages(chain, data, workspace, site, needed_by=stage)
-    loads = publish_loads(data, workspace, site)
+    loads = run_chains(LOADS, data, workspace, site)
     return loads | run_stages(AFTER_LOAD, overlay(data, loads.values()), workspace, site, only=stage)
 
 

@@ -12,9 +12,9 @@ from reshelve.operators.links import children_of, derive_children
 from reshelve.operators.numbering import next_id
 from reshelve.operators.screening import live
 from reshelve.operators.shaping import union_all
-from reshelve.plans.cutover import publish_loads
+from reshelve.plans.cutover import LOADS
 from reshelve.plans.metarecords import group_records
-from reshelve.plans.stages import overlay, run_stage
+from reshelve.plans.stages import overlay, run_chains, run_stage
 from reshelve.schemas import COPIES
 from reshelve.sources.copy_text import write_copy_text
 from reshelve.sources.delivery import Delivery, Folders
@@ -97,7 +97,7 @@ def target_load_files(
     read back, and each ``masked``: without new copy, shelf and user ids, so that two trial runs can be compared.
     """
     data, workspace = Delivery(spark, data_dir), Workspace(spark, out_dir)
-    versions = publish_loads(data, workspace, site)
+    versions = run_chains(LOADS, data, workspace, site)
     grouped = run_stage("metarecord_grouping", group_records, overlay(data, versions.values()), workspace, site)
     versions["metarecord_grouping"] = grouped
     basis = [version.folder for version in versions.values()]

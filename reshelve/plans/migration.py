@@ -14,12 +14,12 @@ from reshelve.plans.fines import report_fines
 from reshelve.plans.items import ITEM_STAGES
 from reshelve.plans.loans import migrate_loans, send_checkouts
 from reshelve.plans.patrons import migrate_patrons
-from reshelve.plans.stages import finished_stages, run_stages
+from reshelve.plans.stages import finished_stages, run_chains, run_stages
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.workspace import Version, Workspace
 
-# Within a chain each stage reads what the one before it published. Loans come after the items and patrons they name.
+# Within a chain each stage reads what the one before it published. The chains run side by side.
 LOADING_CHAINS = (
     {"catalog_convert": dedupe_catalog, "catalog_load": load_entries, "holdings_extract": extract_items, **ITEM_STAGES},
     {"patron_migration": migrate_patrons},
@@ -48,12 +48,13 @@ def run_migration(
     if handler_factory and stage == "loan_migration":
         for chain in LOADING_CHAINS:
             finished_stages(chain, data, workspace, site, needed_by=stage)
-    versions: dict[str, Version] = {}
-    for chain in CHAINS:
-        if stage is None or stage in chain:
-            versions |= run_stages(chain, data, workspace, site, only=stage)
-            if "loan_migration" in chain:
-                send_checkouts(versions["loan_migration"], workspace, handler_factory)
+    if stage:
+        [chain] = (chain for chain in CHAINS if stage in chain)
+        versions = run_stages(chain, data, workspace, site, only=stage)
+    else:
+        versions = run_chains(CHAINS, data, workspace, site)
+    if "loan_migration" in versions:
+        send_checkouts(versions["loan_migration"], workspace, handler_factory)
     return versions
 
 

@@ -1,9 +1,12 @@
 """Running a chain of stages so that it can stop anywhere and resume."""
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import takewhile
 
+from pyspark import inheritable_thread_target
+
 from reshelve.config import Site
 from reshelve.sources.delivery import Delivery
 from reshelve.storage.workspace import Draft, Version, Workspace
@@ -50,6 +53,18 @@ def run_stages(
     return versions
 
 
+def run_chains(
+    chains: Iterable[Mapping[str, Stage]], data: Delivery, workspace: Workspace, site: Site
+) -> dict[str, Version]:
+    """Run chains that do not depend on each other side by side. If one fails, the others still finish."""
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(inheritable_thread_target(data.spark)(run_stages), chain, data, workspace, site)
+            for chain in chains
+        ]
+    return {name: version for run in runs for name, version in run.result().items()}
+
+
 def run_stage(name: str, stage: Stage, data: Delivery, workspace: Workspace, site: Site) -> Version:
     """Publish one stage, unless it has finished on the same delivery and settings."""
     return run_stages({name: stage}, data, workspace, site)[name]

@@ -148,15 +148,15 @@ class Stop(Exception):
     """Stands for a crash."""
 
 
-def stop_at_commit(stage: str, after: bool = False):
-    """Crash when a stage is about to be published, or just after it has been."""
+def stop_at_commit(*stages: str, after: bool = False):
+    """Crash when one of the stages is about to be published, or just after it has been."""
     commit = Draft.commit
 
     def crashing_commit(draft: Draft) -> None:
-        is_stage = Path(draft.folder).parent.name == stage
+        is_stage = Path(draft.folder).parent.name in stages
         if after or not is_stage:
             commit(draft)
         if is_stage:
-            raise Stop(stage)
+            raise Stop(draft.folder)
 
     return patch.object(Draft, "commit", crashing_commit)

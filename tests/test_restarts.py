@@ -1,5 +1,6 @@
 """Stopping a job at an awkward moment and starting it again."""
 
+from itertools import zip_longest
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from reshelve.cli import main
 from reshelve.operators.dispatch import dispatch_once
 from reshelve.operators.numbering import assign_ids
 from reshelve.plans.loans import checkout_dispatch, loan_migration, rehearsal_handler
-from reshelve.plans.migration import STAGE_NAMES, full_migration, run_migration
+from reshelve.plans.migration import CHAINS, STAGE_NAMES, full_migration, run_migration
 from reshelve.plans.patrons import patron_migration
 from tests.support import Stop, add_file, published, stop_at_commit, tuples_of, write_delivery, write_export
 
@@ -20,10 +21,10 @@ def history(spark, folder, stage):
 
 
 def test_a_migration_that_stops_in_every_stage_ends_as_an_undisturbed_one(spark, tiny, tmp_path):
-    for stage in STAGE_NAMES:
-        with stop_at_commit(stage), pytest.raises(Stop):
+    for side_by_side in zip_longest(*CHAINS):
+        with stop_at_commit(*side_by_side), pytest.raises(Stop):
             full_migration(spark, tiny, str(tmp_path))
-        assert history(spark, tmp_path, stage) == []
+        assert all(history(spark, tmp_path, stage) == [] for stage in side_by_side if stage)
     assert tuples_of(full_migration(spark, tiny, str(tmp_path))) == tuples_of(full_migration(spark, tiny))
     assert all(history(spark, tmp_path, stage) == ["v000002"] for stage in STAGE_NAMES)
 

@@ -13,6 +13,7 @@ from reshelve.llm.near_duplicates import drop_near_duplicates
 from reshelve.llm.packing import pack_documents
 from reshelve.llm.quality import drop_low_quality, fit_quality_model
 from reshelve.llm.suffix_array import remove_repeated_strings
+from reshelve.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +68,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    with working_steps(spark) as keep_for_caller:
-        for name, stage in STAGES:
-            with working_steps(spark) as keep_for_next_stage:
-                keep = keep_for_caller if name == STAGES[-1][0] else keep_for_next_stage
-                docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, pack) = STAGES
+    with working_steps(spark) as keep:
+        for _, stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(pack(spark, docs, sf_dir))

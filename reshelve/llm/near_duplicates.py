@@ -75,7 +75,8 @@ class ChosenPath:
     """Sets of ``shingle_words``-word shingles are linked from a Jaccard similarity of ``min_percent`` on.
 
     There are so many trees that a pair at that threshold shares a node below the root with probability ``recall``.
-    A node with more than ``node_limit`` members is crowded.
+    A node with more than ``node_limit`` members is crowded. A tree can part a pair that it has sent to such a node, so
+    for pairs that only ever meet there the chance is lower.
     """
 
     shingle_words: int = 5

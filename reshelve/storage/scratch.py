@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reshelve-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame once and cut its lineage.
 
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells them its true size. The table
@@ -44,7 +44,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")
-    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by, compression=compression)
     if (made := _TABLES_MADE.get(None)) is None:
         system, own_table = locate(spark, path)
         system.deleteOnExit(own_table)

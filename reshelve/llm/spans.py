@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reshelve.llm.bloom import screen
 from reshelve.llm.frames import ROW_KEY, join_by_key, keyed_rows, text_bytes
 
 _SPANS = "array<struct<start:long,end:long>>"
@@ -22,8 +23,13 @@ def merge_spans(ranges: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each document's ``row`` and text ``bytes``, with the columns of a written table of spans, empty if absent."""
-    joined = join_by_key(keyed_rows(docs), spans)
+    """Each document's ``row`` and text ``bytes``, with the columns of a written table of spans, empty if absent.
+
+    Most documents have no spans. A Bloom filter leads those past the join, so that their texts are not shuffled.
+    """
+    screened = screen(keyed_rows(docs), spans, F.xxhash64(*ROW_KEY))
+    joined = join_by_key(screened.where("possible"), spans)
+    joined = joined.unionByName(screened.where("not possible"), allowMissingColumns=True)
     found = [F.coalesce(name, F.array().cast(_SPANS)).alias(name) for name in spans.columns if name not in ROW_KEY]
     return joined.select("row", text_bytes("row.text").alias("bytes"), *found)
 

@@ -16,7 +16,11 @@ from reshelve.storage.scratch import temporary_tables
 # A row is known by its id and a hash of its text, so ids that are null or repeated never mix up different texts.
 ROW_KEY = ["id_key", "text_key"]
 NULL_ID = (1 << 63) - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The session settings under which operators run their steps. They bound disk and memory, and change no result.
+_WORKING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,12 +84,14 @@ def unpack(packed: DataFrame, **added: Column) -> DataFrame:
 
 
 @contextmanager
-def working_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Like ``temporary_tables``, and each step's shuffle files are released as soon as its table is written."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def working_steps(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Like ``temporary_tables``, with small Arrow batches, and with shuffle files released after each step."""
+    earlier = {name: spark.conf.get(name) for name in _WORKING_SETTINGS}
     try:
+        for name, value in _WORKING_SETTINGS.items():
+            spark.conf.set(name, value)
         with temporary_tables(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reshelve.llm.arrays import offsets_of
 from reshelve.llm.bin_completion import Plan, plan_bins
+from reshelve.llm.frames import working_steps
 from reshelve.llm.tokens import token_udf
 from reshelve.operators.tuning import use_all_cores
-from reshelve.storage.scratch import materialize
 
 _PIECES = "array<struct<start:long,length:long,ids_crc32:long,ids:binary>>"
 _SEAT_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
@@ -88,7 +88,9 @@ def pack_documents(
     spark = docs.sparkSession
     cut = token_udf(spark, partial(_cut, capacity=capacity, end_id=end_id, keep_ids=keep_ids), _PIECES, tokenizer_path)
     pieces = use_all_cores(docs).select("doc_id", F.posexplode_outer(cut).alias("piece", "cut"))
-    pieces = materialize(pieces.select("doc_id", "piece", "cut.*"))
+    with working_steps(spark) as keep:
+        # Half the bytes of an id are zero, which Snappy hardly exploits.
+        pieces = keep(pieces.select("doc_id", "piece", "cut.*"), compression="zstd")
 
     histogram = dict(pieces.groupBy("length").count().collect())
     plan = plan_bins([histogram.get(length, 0) for length in range(capacity + 1)], max_fillings)

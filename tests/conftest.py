@@ -13,13 +13,7 @@ from tests.support import assert_scalable, session_settings
 
 # Between them, these jobs use most operators.
 SOME_JOBS = ["full_migration", "loan_precheck", "metarecord_grouping", "near_title_matches", "stream_cutover_activity"]
-# The tests run thousands of tiny jobs, which never repay the optimising compiler.
-JVM_OPTIONS = [
-    "-XX:TieredStopAtLevel=1",
-    "-XX:+UseParallelGC",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-Djdk.lang.Process.launchMechanism=VFORK",
-]
+JVM_OPTIONS = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m", "-Djdk.lang.Process.launchMechanism=VFORK"]
 
 hypothesis.settings.register_profile(
     "spark", max_examples=3, deadline=None, database=None, derandomize=True, phases=[hypothesis.Phase.generate]
@@ -55,6 +49,9 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Hadoop starts a process for every local file that it makes, so leave out checksum and marker files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Chicago",
         },

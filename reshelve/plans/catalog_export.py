@@ -72,9 +72,10 @@ def library_catalog_export(
         embedded = embedded.withColumn("datafields", F.concat(marc.fields_except(site.holding_tag), "holdings"))
         out.export("collections", partial(write_marcxml, embedded, id_column="record", apart_by="circ_lib"))
 
-    written = accepted(read_written_marcxml(spark, out.path("collections"), apart_by="circ_lib int"))
+    written = accepted(read_written_marcxml(spark, out.path("collections")))
+    library = F.col("circ_lib") if "circ_lib" in written.columns else F.lit(None)
     return written.select(
-        "circ_lib",
+        library.cast("int").alias("circ_lib"),
         F.col("xml_id").cast("long").alias("record"),
         F.size(marc.fields_tagged(site.holding_tag)).cast("long").alias("n_copies"),
         marc.record_body().alias("body"),

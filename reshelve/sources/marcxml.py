@@ -46,13 +46,12 @@ def read_marcxml(spark: SparkSession, folder: str) -> DataFrame:
     return validate_records(read_xml_records(spark, folder))
 
 
-def read_written_marcxml(spark: SparkSession, folder: str, apart_by: str | None = None) -> DataFrame:
+def read_written_marcxml(spark: SparkSession, folder: str) -> DataFrame:
     """The same for files from ``write_marcxml``, in one pass: they have no comments, CDATA sections or prefixes.
 
-    ``apart_by`` gives the name and type of the column by which the files were written apart.
+    If any files were written apart by a column, the records have that column too.
     """
-    reader = spark.read.schema(f"value string, {apart_by}" if apart_by else "value string")
-    pieces = reader.text(folder, lineSep=_RECORD_START).where(~F.col("value").startswith("<"))
+    pieces = spark.read.text(folder, lineSep=_RECORD_START).where(~F.col("value").startswith("<"))
     record = F.concat(F.lit(_RECORD_START), F.substring_index("value", "</collection>", 1))
     return validate_records(pieces.withColumn("payload", record.cast("binary")).drop("value"))
 

@@ -54,7 +54,7 @@ def materialize(df: DataFrame, partition_by: str | None = None, compression: str
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """On leaving the block, remove the tables that ``materialize`` created inside it, and nothing else.
 
     The block is given a function ``keep``, which materializes a result so that it outlives the block.

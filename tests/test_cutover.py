@@ -16,7 +16,17 @@ from reshelve.plans.loans import checkout_dispatch, checkout_retry
 from reshelve.plans.stages import overlay
 from reshelve.sources.copy_text import database_text
 from tests.brute_force import catalog, formats, records
-from tests.support import Stop, published, read_table, rows_of, stop_at_commit, text_of, tuples_of, write_export
+from tests.support import (
+    Stop,
+    published,
+    read_table,
+    rows_of,
+    stop_at_commit,
+    text_of,
+    tuples_of,
+    write_delivery,
+    write_export,
+)
 
 pytestmark = pytest.mark.usefixtures("checked_writes")
 
@@ -150,3 +160,7 @@ def test_each_library_gets_its_records_with_its_own_copies(spark, delivery, tmp_
     files = Path(version.path("collections")).glob("circ_lib=*/part-*")
     collections = [ElementTree.parse(path).getroot() for path in files]
     assert sum(map(len, collections)) == len(expected)
+
+
+def test_without_copies_nothing_is_exported(spark, tiny, tmp_path):
+    assert rows_of(library_catalog_export(spark, [write_delivery(tmp_path, copies=[]), tiny])) == []

@@ -1,7 +1,8 @@
 """Classes of near-duplicate documents, by a chosen-path similarity join (Christiani, Pagh and Sivertsen, 2018).
 
 A document is its set of word shingles, and equal sets are joined as one. A set's signature lists its minwise tokens:
-its lowest shingle under each of many hash functions.
+its lowest shingle under each of many hash functions. A light edit of a long text often changes none of them, so the
+signature ends with checksums, which tell the original of a family from its edited copies.
 
 1. Each of several independent trees sends a set to the node named by a few of its minwise tokens.
 2. A small node is compared exhaustively: first by signature, then the plausible members by their full sets.
@@ -54,6 +55,7 @@ from reshelve.operators.tuning import use_all_cores
 from reshelve.storage.scratch import materialize
 
 HASH_FUNCTIONS = 128
+CHECKSUMS = 32
 # The first levels of a tree are always crowded, so up to this many are taken at once, without a shuffle.
 ROOT_LEVELS = 3
 # A member of a crowded node follows this many tokens. A token is passed over if more than this share of members has it.
@@ -122,6 +124,13 @@ def _full_sets(values: pa.Array, width: int) -> pa.Array:
     return binary_array(shingles, 8 * offsets)
 
 
+def _checksums(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Deal the shingles of each set into ``CHECKSUMS`` parts by their hash, and sum each part into 16 bits."""
+    part = np.repeat(np.arange(len(sizes)) * CHECKSUMS, sizes) + shingles.astype(np.uint8) % CHECKSUMS
+    sums = np.bincount(part, weights=shingles >> np.uint64(48), minlength=len(sizes) * CHECKSUMS)
+    return sums.astype(np.int64).astype("<u2").reshape(-1, CHECKSUMS)
+
+
 def _sketch(values: pa.Array, width: int) -> pa.Array:
     shingles, offsets = _shingle_sets(values, width)
     sizes, narrow = np.diff(offsets), shingles.astype(np.uint32)
@@ -130,7 +139,8 @@ def _sketch(values: pa.Array, width: int) -> pa.Array:
     lowest = np.array([np.minimum.reduceat(narrow * multiplier, offsets[filled]) for multiplier in _MULTIPLIERS])
     signatures[filled] = lowest.T.astype("<u2")
     digests = [hashlib.blake2b(shingles[start:end], digest_size=16).digest() for start, end in pairwise(offsets)]
-    signature = binary_array(signatures, np.arange(len(sizes) + 1) * 2 * HASH_FUNCTIONS)
+    signatures = np.hstack([signatures, _checksums(shingles, sizes)])
+    signature = binary_array(signatures, np.arange(len(sizes) + 1) * 2 * (HASH_FUNCTIONS + CHECKSUMS))
     return pa.record_batch({"n_shingles": sizes, "digest": digests, "signature": signature}).to_struct_array()
 
 
@@ -153,6 +163,12 @@ def _branch(node: int, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return members, mix(labels[function] + signatures[members, function]).view(np.int64), common.sum(axis=1)
 
 
+def _usual_checksums(checksums: np.ndarray) -> np.ndarray:
+    """For each member of a block, the number of parts in which it shares the block's commonest checksum."""
+    holders = (checksums[:, None] == checksums).sum(axis=1)
+    return ((holders == holders.max(axis=0)) & (holders > 1)).sum(axis=1)
+
+
 def _gathered(batch: pa.RecordBatch, moves: np.ndarray) -> pa.RecordBatch:
     """From moves (kind, node, block, shared, row), one row per destination, its members by descending ``shared``.
 
@@ -169,13 +185,15 @@ def _gathered(batch: pa.RecordBatch, moves: np.ndarray) -> pa.RecordBatch:
 def _visit_nodes(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["node", "block"]):
         nodes, blocks, crowded, set_id = columns_of(batch, "node", "block", "crowded", "set_id")
-        signatures = binary_content(batch["signature"])[0].view("<u2").reshape(len(batch), HASH_FUNCTIONS)
+        sketches = binary_content(batch["signature"])[0].view("<u2").reshape(len(batch), HASH_FUNCTIONS + CHECKSUMS)
+        signatures, checksums = np.hsplit(sketches, [HASH_FUNCTIONS])
         moves = []
         for rows in run_slices(run_heads(nodes, blocks)):
             top = rows.start
             if crowded[top]:
                 members, children, shared = _branch(nodes[top], signatures[rows])
                 dense = np.flatnonzero(shared >= min_agreement)
+                shared += _usual_checksums(checksums[rows])
                 moves.append(np.broadcast_arrays(_BRANCH, children, 0, 0, top + members))
                 moves.append(np.broadcast_arrays(_DENSE, nodes[top], blocks[top], shared[dense], top + dense))
             else:

@@ -56,6 +56,21 @@ def test_crowded_nodes_lose_no_link_and_no_comparison_gathers_half_of_a_family(s
     assert compared[0] < 250
 
 
+def test_copies_linked_only_to_the_original_of_a_large_family_are_found(spark):
+    original = words("long original", 2000)
+
+    def replaced(seed, places):
+        return " ".join(f"{seed}-{at}" if at in places else word for at, word in enumerate(original))
+
+    # One new word mostly changes no minwise token. With 54, a text is just similar enough to the original.
+    rows = [(n, replaced(n, {5 + 6 * n})) for n in range(300)] + [(300, " ".join(original))]
+    rows += [(n, replaced(n, set(random.Random(n).sample(range(2, 1990, 6), 54)))) for n in range(400, 420)]
+    join = ChosenPath(shingle_words=3, min_percent=85, node_limit=32)
+    assert [component for _, _, component, _ in brute_force([rows[0], rows[-1]], join)] == [0, 419]
+    assert [component for _, _, component, _ in brute_force(rows[300:], join)] == [300] * 21
+    assert tuples_of(near_duplicate_classes(frame(spark, rows), join).where("kept"), "doc_id") == [(0,)]
+
+
 def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose("kept", 120)
     rows = [(3, text), (1, edited(text, 1, 1)), (1, edited(text, 1, 1)), (None, text), *odd_rows()]

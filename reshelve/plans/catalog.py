@@ -11,7 +11,7 @@ from reshelve.functions.xml_parser import count_marcxml_fields
 from reshelve.operators.matching import assign_control_numbers, match_fingerprints, select_loadset
 from reshelve.operators.records import clean_records, drop_fields, explode_holdings, fingerprint_records, stamp_ids
 from reshelve.operators.screening import REASON, accepted, is_accepted, live, live_keys, status
-from reshelve.operators.shaping import append_aligned, assign_columns, count_rows, union_all
+from reshelve.operators.shaping import append_aligned, assign_columns, conform_schema, count_rows, union_all
 from reshelve.operators.tuning import use_all_cores
 from reshelve.plans.exports import keep_refused_payload
 from reshelve.plans.records import catalog_fingerprints, clean_incoming, lengthen_barcodes, renumber
@@ -19,17 +19,21 @@ from reshelve.plans.stages import run_stages
 from reshelve.schemas import HOLDINGS, RECORD_COLUMNS, RECORD_MERGES
 from reshelve.sources.cells import RECORD_KEY
 from reshelve.sources.copy_text import write_copy_text
-from reshelve.sources.delivery import Delivery, Folders
+from reshelve.sources.delivery import ADDED, Delivery, Folders
 from reshelve.sources.marc_binary import read_marc_binary
 from reshelve.sources.marcxml import record_xml, write_marcxml
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
 
 
-def describe_and_number(clean: DataFrame, order_by: list[str], record_entries: DataFrame, site: Site) -> DataFrame:
-    """Clean records with their ``old_id``, match fingerprint and quality, and with a new ``id`` stamped in."""
-    described = fingerprint_records(clean).withColumn("old_id", marc.control_number())
-    return stamp_ids(renumber(described, order_by, record_entries, site), *marc.NEW_ID_FIELD)
+def _described(clean: DataFrame) -> DataFrame:
+    """Clean records with their ``old_id``, match fingerprint and quality."""
+    return fingerprint_records(clean).withColumn("old_id", marc.control_number())
+
+
+def _numbered(records: DataFrame, order_by: list[str], record_entries: DataFrame, site: Site) -> DataFrame:
+    """Records with a new ``id`` stamped in."""
+    return stamp_ids(renumber(records, order_by, record_entries, site), *marc.NEW_ID_FIELD)
 
 
 def build_record_entries(records: DataFrame, record_entries: DataFrame, site: Site, keep: list[str]) -> DataFrame:
@@ -63,7 +67,7 @@ def dedupe_catalog(out: Draft, data: Delivery, site: Site) -> None:
     out.split("decoded", keep_refused_payload(judged, *RECORD_COLUMNS), clean=is_accepted())
 
     clean = out.read("decoded", "clean").select(*RECORD_KEY, *RECORD_COLUMNS)
-    records = describe_and_number(clean, RECORD_KEY, record_entries, site)
+    records = _numbered(_described(clean), RECORD_KEY, record_entries, site)
     prints = records.select("id", REASON, "fingerprint", "quality")
     out.write("record_merges", match_fingerprints(target.result(), accepted(prints)))
     out.write("new_entries", build_record_entries(records, record_entries, site, keep=RECORD_KEY))
@@ -80,17 +84,31 @@ def dedupe_catalog(out: Draft, data: Delivery, site: Site) -> None:
 def prepare_entries(out: Draft, data: Delivery, site: Site) -> None:
     """Stage: turn the clean incoming records into ``new_entries``, without matching them."""
     record_entries = data.table("record_entries")
-    records = describe_and_number(accepted(clean_incoming(data)), ["rec_no"], record_entries, site)
+    # A range sort reads its input twice, so the cleaned records are stored first.
+    described = materialize(_described(accepted(clean_incoming(data))))
+    records = _numbered(described, ["rec_no"], record_entries, site)
     out.write("new_entries", build_record_entries(records, record_entries, site, keep=["rec_no"]))
 
 
+def _log_load(out: Draft, site: Site, **counted: DataFrame) -> None:
+    out.write("load_log", assign_columns(count_rows(**counted), {"library": site.library, "run_date": site.run_date}))
+
+
 def load_entries(out: Draft, data: Delivery, site: Site) -> None:
     """Stage: write ``new_entries`` as bulk-load text, the next record table, and a log of the row counts."""
     record_entries, new_entries = data.table("record_entries"), data.table("new_entries")
     out.export("new_entries_text", partial(write_copy_text, new_entries))
     out.write("record_entries", append_aligned(record_entries, new_entries))
-    counts = count_rows(n_before=record_entries, n_loaded=new_entries, n_after=out.read("record_entries"))
-    out.write("load_log", assign_columns(counts, {"library": site.library, "run_date": site.run_date}))
+    _log_load(out, site, n_before=record_entries, n_loaded=new_entries, n_after=out.read("record_entries"))
+
+
+def add_entries(out: Draft, data: Delivery, site: Site) -> None:
+    """Stage: like ``load_entries`` but with the added records alone, for a chain that writes the whole table later."""
+    record_entries, new_entries = data.table("record_entries"), data.table("new_entries")
+    out.export("new_entries_text", partial(write_copy_text, new_entries))
+    out.write(f"record_entries{ADDED}", conform_schema(new_entries, record_entries.schema))
+    after = record_entries.unionByName(out.read(f"record_entries{ADDED}"))
+    _log_load(out, site, n_before=record_entries, n_loaded=new_entries, n_after=after)
 
 
 def extract_items(out: Draft, data: Delivery, site: Site) -> None:

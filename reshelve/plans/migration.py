@@ -9,7 +9,7 @@ from reshelve.config import SITE, Site, read_site
 from reshelve.operators.dispatch import HandlerFactory
 from reshelve.operators.joins import lookup_join
 from reshelve.operators.shaping import union_all
-from reshelve.plans.catalog import dedupe_catalog, extract_items, load_entries
+from reshelve.plans.catalog import add_entries, dedupe_catalog, extract_items
 from reshelve.plans.fines import report_fines
 from reshelve.plans.items import ITEM_STAGES
 from reshelve.plans.loans import migrate_loans, send_checkouts
@@ -21,7 +21,7 @@ from reshelve.storage.workspace import Version, Workspace
 
 # Within a chain each stage reads what the one before it published. The chains run side by side.
 LOADING_CHAINS = (
-    {"catalog_convert": dedupe_catalog, "catalog_load": load_entries, "holdings_extract": extract_items, **ITEM_STAGES},
+    {"catalog_convert": dedupe_catalog, "catalog_load": add_entries, "holdings_extract": extract_items, **ITEM_STAGES},
     {"patron_migration": migrate_patrons},
 )
 CHAINS = (*LOADING_CHAINS, {"loan_migration": migrate_loans}, {"fines_report": report_fines})

@@ -33,6 +33,8 @@ RAW_READERS = {
 }
 # A stream takes up a backlog in batches of at most this size per core.
 BATCH_BYTES_PER_CORE = 256 << 20
+# The rows of a table with this suffix belong to the table without it.
+ADDED = "_added"
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +47,8 @@ class Delivery:
     """A folder with Parquet tables, ``<name>.parquet``, and perhaps raw files, ``exports/<kind>/``.
 
     With several folders, each input comes from the first that has it. Listing a job's published version before the
-    original delivery thus lets the next job work on that job's result.
+    original delivery thus lets the next job work on that job's result. The folders before that first one may add rows
+    as ``<name>_added.parquet``, so a stage that only appends need not write the whole table again.
     """
 
     def __init__(self, spark: SparkSession, folders: Folders):
@@ -57,9 +60,14 @@ class Delivery:
         paths = (f"{folder}/{name}" for folder in self.folders)
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
-    def _table_path(self, name: str) -> str:
-        if path := self._find(f"{name}.parquet"):
-            return path
+    def _table_paths(self, name: str) -> list[str]:
+        """The first whole table of a name, and the additions to it."""
+        additions = []
+        for folder in self.folders:
+            if files.exists(self.spark, whole := f"{folder}/{name}.parquet"):
+                return [whole, *reversed(additions)]
+            if files.exists(self.spark, added := f"{folder}/{name}{ADDED}.parquet"):
+                additions.append(added)
         raise FileNotFoundError(f"No table {name}.parquet in {', '.join(self.folders)}")
 
     def has(self, name: str) -> bool:
@@ -70,7 +78,8 @@ class Delivery:
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema and without the rows that an earlier job quarantined."""
-        return _without_quarantine(self.spark.read.schema(TABLES[name]).parquet(self._table_path(name)))
+        reader = self.spark.read.schema(TABLES[name])
+        return union_all(_without_quarantine(reader.parquet(path)) for path in self._table_paths(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that it has and will get."""
@@ -78,11 +87,12 @@ class Delivery:
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
         # By default, Spark ignores a file that is dated a week before the newest one, as a late copy may well be.
         reader = reader.option("maxFileAge", "36500d")
-        path = self._table_path(name)
-        if not files.is_folder(self.spark, path):
-            # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-            path = path.removesuffix(".parquet") + "[.]parquet"
-        return _without_quarantine(reader.parquet(path))
+        # The file source refuses the path of a single file, but takes a pattern that matches only that path.
+        sources = [
+            path if files.is_folder(self.spark, path) else path.removesuffix(".parquet") + "[.]parquet"
+            for path in self._table_paths(name)
+        ]
+        return union_all(_without_quarantine(reader.parquet(source)) for source in sources)
 
     def _hidden_files(self, *kinds: str) -> list[str]:
         folders = filter(None, (self._find(f"exports/{kind}") for kind in kinds))
@@ -130,9 +140,10 @@ class Delivery:
 
     def stamp(self, name: str) -> str:
         """A text that changes when a table's files do."""
-        return files.change_stamp(self.spark, self._table_path(name))
+        return ", ".join(files.change_stamp(self.spark, path) for path in self._table_paths(name))
 
     def signature(self, site: Site) -> list[str]:
         """Texts that change when the delivery or a setting does, so that a resumed run never reuses a stale stage."""
-        names = [f"{name}.parquet" for name in TABLES] + [f"exports/{kind}" for kind in RAW_READERS]
-        return [repr(site), *(files.change_stamp(self.spark, path) for path in map(self._find, names) if path)]
+        tables = map(self.stamp, filter(self.has, TABLES))
+        exports = filter(None, (self._find(f"exports/{kind}") for kind in RAW_READERS))
+        return [repr(site), *tables, *(files.change_stamp(self.spark, folder) for folder in exports)]

@@ -28,6 +28,12 @@ def test_a_migration_that_stops_in_every_stage_ends_as_an_undisturbed_one(spark,
     assert tuples_of(full_migration(spark, tiny, str(tmp_path))) == tuples_of(full_migration(spark, tiny))
     assert all(history(spark, tmp_path, stage) == ["v000002"] for stage in STAGE_NAMES)
 
+    versions = {stage: published(spark, tmp_path, stage) for stage in STAGE_NAMES}
+    [records] = (version.read("record_entries") for version in versions.values() if "record_entries" in version.tables)
+    given, added = spark.read.parquet(f"{tiny}/record_entries.parquet"), versions["catalog_convert"].read("new_entries")
+    assert tuples_of(records, "id", "marc") == tuples_of(given.select("id", "marc").union(added.select("id", "marc")))
+    assert tuples_of(versions["catalog_load"].read("load_log"), "n_after") == [(records.count(),)]
+
     run_migration(spark, tiny, str(tmp_path), stage="item_publish")
     assert len(history(spark, tmp_path, "merged_records_retire")) == 1
     run_migration(spark, tiny, str(tmp_path))

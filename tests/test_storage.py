@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from reshelve import Workspace
+from reshelve import Site, Workspace
+from reshelve.sources.delivery import ADDED, Delivery
 from reshelve.storage.scratch import materialize, shared_folder, temporary_tables
-from tests.support import published, tuples_of
+from tests.support import published, tuples_of, write_delivery
 
 
 def folder_of(df) -> Path:
@@ -47,6 +48,24 @@ def test_a_split_puts_each_row_into_exactly_one_part(spark, tmp_path):
     assert tuples_of(version.read("rows")) == tuples_of(rows)
 
 
+def test_additions_count_up_to_the_first_whole_table(spark, tmp_path):
+    def addition(sub_id):
+        with Workspace(spark, str(tmp_path / "out")).publish("stage") as out:
+            out.write(f"record_merges{ADDED}", spark.createDataFrame([(1, sub_id)], "lead_id long, sub_id long"))
+        return out.folder
+
+    whole = write_delivery(tmp_path, record_merges=[{"lead_id": 1, "sub_id": 2}])
+    data = Delivery(spark, [addition(4), addition(3), whole, addition(5)])
+    assert tuples_of(data.table("record_merges"), "sub_id") == [(2,), (3,), (4,)]
+    assert data.signature(Site()) != Delivery(spark, data.folders[1:]).signature(Site())
+
+    writer = data.stream("record_merges").writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "streamed"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert tuples_of(spark.read.parquet(str(tmp_path / "streamed")), "sub_id") == [(2,), (3,), (4,)]
+    with pytest.raises(FileNotFoundError):
+        Delivery(spark, data.folders[:2]).table("record_merges")
+
+
 def test_only_tables_made_inside_a_block_are_removed_with_it(spark, tmp_path):
     with temporary_tables(spark):
         outer = folder_of(materialize(spark.range(1)))

@@ -9,7 +9,8 @@ signature ends with checksums, which tell the original of a family from its edit
 3. A crowded node selects further tokens, and its members branch on them into child nodes. Tokens that most members
    share would separate nothing and are passed over. Members that consist mostly of such tokens are near copies of
    one text, and are also compared with the node's most central members. So a huge group costs linear work.
-4. Confirmed links, a spanning forest of them for each comparison, are closed into connected components.
+4. Those that this leaves unconnected to the centre are strays. An exact search finds their links in the whole group.
+5. Confirmed links, a spanning forest of them for each comparison, are closed into connected components.
 """
 
 import hashlib
@@ -47,6 +48,7 @@ from reshelve.llm.frames import (
     text_udf,
     working_steps,
 )
+from reshelve.llm.strays import stray_tiles
 from reshelve.llm.texts import Texts
 from reshelve.operators.graph import connected_components, lowest_reachable
 from reshelve.operators.joins import lookup_join
@@ -70,6 +72,9 @@ _MULTIPLIERS = mix(np.arange(1, HASH_FUNCTIONS + 1, dtype=np.uint64) * GOLDEN).a
 # What a node does with members: send them to a child, to a comparison of full sets, or to the node's central members.
 _BRANCH, _COMPARE, _DENSE = range(3)
 _MOVES = "move long, node long, block long, members array<struct<set_id:long,shared:long,signature:binary>>"
+# The block number of a comparison that is complete in itself, and not one block of a crowded node.
+_WHOLE = -1
+_COMPARED = "anchor long, set_id long, linked long, size long, stray boolean, differences array<long>"
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,8 @@ class ChosenPath:
     """Sets of ``shingle_words``-word shingles are linked from a Jaccard similarity of ``min_percent`` on.
 
     There are so many trees that a pair at that threshold shares a node below the root with probability ``recall``.
-    A node with more than ``node_limit`` members is crowded. A tree can part a pair that it has sent to such a node, so
-    for pairs that only ever meet there the chance is lower.
+    A node with more than ``node_limit`` members is crowded. Among the near copies of one text that crowd it, every link
+    takes effect. Its other members branch on, so a tree can still part them, and their chance is slightly lower.
     """
 
     shingle_words: int = 5
@@ -198,7 +203,7 @@ def _visit_nodes(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Itera
                 moves.append(np.broadcast_arrays(_DENSE, nodes[top], blocks[top], shared[dense], top + dense))
             else:
                 members, first = _plausible_members(signatures[rows], min_agreement)
-                moves.append(np.broadcast_arrays(_COMPARE, set_id[top + first], -1, 0, top + members))
+                moves.append(np.broadcast_arrays(_COMPARE, set_id[top + first], _WHOLE, 0, top + members))
         yield _gathered(batch, np.hstack(moves))
 
 
@@ -222,15 +227,25 @@ def _lowest_linked(shingles: np.ndarray, sizes: np.ndarray, min_percent: int) ->
 
 
 def _confirm_links(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """The sets that are ``linked`` to a lower one, and each dense member with its ``differences`` from the anchor."""
     for batch in whole_groups(batches, ["anchor", "block"]):
         anchor, block, set_id = columns_of(batch, "anchor", "block", "set_id")
         data, offsets = binary_content(batch["shingles"])
-        linked = set_id.copy()
+        shingles, offsets = data.view("<i8"), offsets // 8
+        size, linked, stray = np.diff(offsets), set_id.copy(), np.zeros(len(batch), bool)
+        differences = [None] * len(batch)
         for rows in run_slices(run_heads(anchor, block)):
             bounds = offsets[rows.start : rows.stop + 1]
-            shingles = data[bounds[0] : bounds[-1]].view("<u8")
-            linked[rows] = set_id[rows][_lowest_linked(shingles, np.diff(bounds) // 8, min_percent)]
-        yield pa.record_batch({"a": set_id[linked != set_id], "b": linked[linked != set_id]})
+            lowest = _lowest_linked(shingles[bounds[0] : bounds[-1]], size[rows], min_percent)
+            linked[rows] = set_id[rows][lowest]
+            if block[rows.start] != _WHOLE:
+                sets = [shingles[start:end] for start, end in pairwise(bounds)]
+                centre = np.searchsorted(set_id[rows], anchor[rows.start])
+                stray[rows] = lowest != lowest[centre]
+                differences[rows] = [np.setxor1d(own, sets[centre], assume_unique=True) for own in sets]
+        columns = {"anchor": anchor, "set_id": set_id, "linked": linked, "size": size, "stray": stray}
+        compared = pa.record_batch(columns | {"differences": pa.array(differences, pa.list_(pa.int64()))})
+        yield compared.filter((linked != set_id) | (block != _WHOLE))
 
 
 def _shared_nodes(parts: DataFrame, members: Column) -> DataFrame:
@@ -279,13 +294,24 @@ def _comparisons(moves: DataFrame) -> DataFrame:
     return groups.select("anchor", "block", F.explode("ids").alias("set_id")).distinct()
 
 
+def _compare(groups: DataFrame, full_sets: DataFrame, join: ChosenPath) -> DataFrame:
+    filled = lookup_join(groups, full_sets, ROW_KEY, "inner", stored=True).drop(*ROW_KEY)
+    filled = filled.repartition("anchor", "block").sortWithinPartitions("anchor", "block", "set_id")
+    return filled.mapInArrow(partial(_confirm_links, min_percent=join.min_percent), _COMPARED)
+
+
 def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
-    groups = materialize(_comparisons(_grow_trees(sets, join)).join(sets.select("set_id", "first.*"), "set_id"))
+    row_keys = sets.select("set_id", "first.*")
+    groups = materialize(_comparisons(_grow_trees(sets, join)).join(row_keys, "set_id"))
     texts = selective_join(keyed_texts(docs), groups, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
-    full = texts.select(*ROW_KEY, text_udf(partial(_full_sets, width=join.shingle_words), "binary").alias("shingles"))
-    filled = lookup_join(groups, materialize(full), ROW_KEY, "inner", stored=True).drop(*ROW_KEY)
-    filled = filled.repartition("anchor", "block").sortWithinPartitions("anchor", "block", "set_id")
-    return filled.mapInArrow(partial(_confirm_links, min_percent=join.min_percent), "a long, b long")
+    shingles = text_udf(partial(_full_sets, width=join.shingle_words), "binary")
+    full_sets = materialize(texts.select(*ROW_KEY, shingles.alias("shingles")))
+    compared = materialize(_compare(groups, full_sets, join))
+    if not compared.where("stray").isEmpty():
+        tiles = stray_tiles(compared.where("differences is not null"), join.min_percent, join.node_limit)
+        tiles = tiles.select(F.col("tile").alias("anchor"), F.lit(_WHOLE).alias("block"), "set_id")
+        compared = compared.union(_compare(materialize(tiles.join(row_keys, "set_id")), full_sets, join))
+    return compared.where("linked != set_id").selectExpr("set_id as a", "linked as b")
 
 
 def _leaders(docs: DataFrame, join: ChosenPath) -> DataFrame:

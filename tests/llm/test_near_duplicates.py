@@ -8,6 +8,12 @@ from reshelve.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_
 from tests.llm.corpus import CLASHING_COLUMNS, edited, frame, in_order, odd_rows, prose, words
 from tests.support import tuples_of
 
+LONG_ORIGINAL = prose("long original", 2000)
+
+
+def replaced(seed, places, text=LONG_ORIGINAL):
+    return " ".join(f"{seed}-{at}" if at in places else word for at, word in enumerate(text.split()))
+
 
 def brute_force(rows, join):
     def shingles(text):
@@ -57,13 +63,8 @@ def test_crowded_nodes_lose_no_link_and_no_comparison_gathers_half_of_a_family(s
 
 
 def test_copies_linked_only_to_the_original_of_a_large_family_are_found(spark):
-    original = words("long original", 2000)
-
-    def replaced(seed, places):
-        return " ".join(f"{seed}-{at}" if at in places else word for at, word in enumerate(original))
-
     # One new word mostly changes no minwise token. With 54, a text is just similar enough to the original.
-    rows = [(n, replaced(n, {5 + 6 * n})) for n in range(300)] + [(300, " ".join(original))]
+    rows = [(n, replaced(n, {5 + 6 * n})) for n in range(300)] + [(300, LONG_ORIGINAL)]
     rows += [(n, replaced(n, set(random.Random(n).sample(range(2, 1990, 6), 54)))) for n in range(400, 420)]
     join = ChosenPath(shingle_words=3, min_percent=85, node_limit=32)
     assert [component for _, _, component, _ in brute_force([rows[0], rows[-1]], join)] == [0, 419]
@@ -71,6 +72,17 @@ def test_copies_linked_only_to_the_original_of_a_large_family_are_found(spark):
     assert tuples_of(near_duplicate_classes(frame(spark, rows), join).where("kept"), "doc_id") == [(0,)]
 
 
+def test_copies_linked_only_to_one_ordinary_member_of_a_large_family_are_found(spark):
+    rows = [(n, replaced(n, {5 + 6 * n})) for n in range(300)] + [(300, LONG_ORIGINAL)]
+    # Each is just similar enough to the member that it was made from, and one word too far from the original.
+    for n in range(0, 300, 15):
+        rows.append((400 + n, replaced(-n, set(random.Random(n).sample(range(2, 1990, 6), 54)), rows[n][1])))
+    join = ChosenPath(shingle_words=3, min_percent=85, node_limit=32)
+    assert all(kept for *_, kept in brute_force(rows[300:], join))
+    assert [component for _, _, component, _ in brute_force([rows[285], rows[-1]], join)] == [285, 285]
+    assert tuples_of(near_duplicate_classes(frame(spark, rows), join).where("kept"), "doc_id") == [(0,)]
+
+
 def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose("kept", 120)
     rows = [(3, text), (1, edited(text, 1, 1)), (1, edited(text, 1, 1)), (None, text), *odd_rows()]

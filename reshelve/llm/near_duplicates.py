@@ -8,7 +8,7 @@ signature ends with checksums, which tell the original of a family from its edit
 2. A small node is compared exhaustively: first by signature, then the plausible members by their full sets.
 3. A crowded node selects further tokens, and its members branch on them into child nodes. Tokens that most members
    share would separate nothing and are passed over. Members that consist mostly of such tokens are near copies of
-   one text, and are also compared with the node's most central members. So a huge group costs linear work.
+   one text, and are also compared with the node's most central members, which takes linear work.
 4. Those that this leaves unconnected to the centre are strays. An exact search finds their links in the whole group.
 5. Confirmed links, a spanning forest of them for each comparison, are closed into connected components.
 """

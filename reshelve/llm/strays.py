@@ -6,8 +6,9 @@ percent, let its cost be (100 + t) * differences - (100 - t) * size. Two members
     2 * (100 + t) * shared differences >= the sum of their costs.
 
 Members that share no difference are less like each other than like the centre, so a stray shares one with each set
-that it is linked to. The rarest of those bounds how many they can share, which rules out nearly all members without
-forming a pair (the positional filter of Xiao, Wang, Lin and Yu, 2008).
+that it is linked to. The rarest of those bounds how many they can share, which rules out members without forming a
+pair (the positional filter of Xiao, Wang, Lin and Yu, 2008). What is left of one difference costs its strays times its
+holders, in tiles of bounded size.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -7,6 +7,7 @@ node is a compact window, and a text of n words has only about 2n / t that are w
 1. Windows are joined on their min-hash, each with its first holder, so a passage held by many costs linear work.
 2. An interval join across the hash functions keeps the places where enough of them have found a holder.
 3. Those places are chained into candidate passages, which are verified on the shingle sets of both texts.
+4. What the first holders leave unsettled is searched among all other holders (``stretches.py``).
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,16 @@ from pyspark.sql import functions as F
 from reshelve.llm.arrays import columns_of, light_slices, mix, offsets_of, run_heads, whole_groups
 from reshelve.llm.frames import ROW_KEY, keyed_texts, selective_join, unpack, working_steps
 from reshelve.llm.spans import merge_spans, text_outside, with_spans
+from reshelve.llm.stretches import (
+    ALL_SHARED,
+    LATER,
+    REMOVED,
+    REPEATED,
+    SHARED,
+    cut_stretches,
+    exact_repeats,
+    near_repeats,
+)
 from reshelve.llm.texts import SLICE_BYTES, Texts, text_batches
 from reshelve.operators.joins import lookup_join
 from reshelve.storage.scratch import materialize
@@ -38,6 +49,7 @@ _WINDOWS = (
 )
 _PAIR = [*ROW_KEY, "start", "end", *SOURCE_KEY, "source_start", "source_end"]
 _PAIRS = ", ".join(f"{name} long" for name in _PAIR)
+_MARKED = "id_key long, text_key long, start long, end long, mark int"
 
 
 @dataclass(frozen=True)
@@ -102,14 +114,20 @@ def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator
         yield pa.concat_batches(found)
 
 
-def _first_holders(windows: DataFrame) -> DataFrame:
+def _shared_windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """A written table of the windows whose min-hash occurs twice, or more often if it is ``common``."""
+    with working_steps(docs.sparkSession) as keep:
+        windows = materialize(keyed_texts(docs).mapInArrow(partial(_windows, rules=rules), _WINDOWS))
+        holders = windows.groupBy("minhash").count().where("count > 1")
+        return keep(lookup_join(windows, holders.selectExpr("minhash", "count > 2 as common"), "minhash", "inner"))
+
+
+def _first_holders(shared: DataFrame) -> DataFrame:
     """Pair each window with the first window, in another document, that has its min-hash.
 
     Among more than two holders the first may merely use the same phrase, so then a window is paired with the first
     holder that also has the same words before the token, and with the first that has the same words after it.
     """
-    holders = windows.groupBy("minhash").count().where("count > 1")
-    shared = materialize(lookup_join(windows, holders.selectExpr("minhash", "count > 2 as common"), "minhash", "inner"))
     in_context = F.array(*(F.xxhash64("minhash", F.lit(side), side) for side in ("before", "after")))
     keys = F.when(F.col("common"), in_context).otherwise(F.array("minhash"))
     keyed = shared.select(*_PLACE, "function", F.explode(keys).alias("key"))
@@ -160,6 +178,33 @@ def _candidates(batches: Iterator[pa.RecordBatch], votes: int) -> Iterator[pa.Re
         yield pa.record_batch(hull, names=_PAIR)
 
 
+def _marks(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, whole_groups(batches, ROW_KEY)):
+        document = np.cumsum(run_heads(*columns_of(batch, *ROW_KEY)))
+        start, last, end, function, later = columns_of(batch, "start", "last_start", "end", "function", "later")
+        voter, base = run_heads(document, start, function), document << 32
+        for mark, voters, votes in (
+            (SHARED, voter, rules.min_votes),
+            (LATER, voter & later, rules.min_votes),
+            (ALL_SHARED, voter, rules.hashes),
+        ):
+            rows = np.flatnonzero(voters & _with_enough_votes(base + start, base + last, voters, votes))
+            if len(rows):
+                heads = np.flatnonzero(run_heads(_chain(document[rows], start[rows], end[rows])))
+                hull = np.array([start[rows[heads]], np.maximum.reduceat(end[rows], heads)], np.int64)
+                keys = batch.select(ROW_KEY).take(rows[heads]).columns
+                yield pa.record_batch([*keys, *hull, np.full(len(heads), mark, np.int32)], names=[*_PAIR[:4], "mark"])
+
+
+def _marked_ranges(shared: DataFrame, rules: PassageRules) -> DataFrame:
+    """The byte ranges that their min-hashes allow to be repeats, whoever holds those."""
+    first = shared.groupBy("minhash").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
+    later = (F.struct(*ROW_KEY) != F.col("first")).alias("later")
+    windows = lookup_join(shared, first, "minhash", "inner").select(*_PLACE, "function", later)
+    windows = windows.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "start", "function")
+    return windows.mapInArrow(partial(_marks, rules=rules), _MARKED)
+
+
 def _with_passage(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
     """Add the bytes of one side's passage. Each distinct passage is cut once, however many pairs name it."""
     names = [*ROW_KEY, "start", "end"]
@@ -241,14 +286,33 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
             yield pa.record_batch([*keys[:2], *ranges[:2], *keys[2:], *ranges[2:]], names=_PAIR)
 
 
-def _verified_pairs(docs: DataFrame, rules: PassageRules) -> DataFrame:
+def _verified_pairs(docs: DataFrame, shared: DataFrame, rules: PassageRules) -> DataFrame:
+    """A written table of the passages that match one of their first holders."""
+    with working_steps(docs.sparkSession) as keep:
+        paired = _first_holders(shared).repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "start", "function")
+        pairs = materialize(paired.mapInArrow(partial(_candidates, votes=rules.min_votes), _PAIRS))
+        passages = materialize(_cut_passages(docs, pairs))
+        filled = _with_passage(_with_passage(pairs, passages, "source_"), passages, "")
+        return keep(filled.mapInArrow(partial(_verify, rules=rules), _PAIRS))
+
+
+def _first_pass(docs: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
+    """The byte ranges that first holders verify, and a written table of the stretches that are left to search."""
+    with working_steps(docs.sparkSession) as keep:
+        shared = _shared_windows(docs, rules)
+        pairs = _verified_pairs(docs, shared, rules)
+        copies = pairs.select(*_PAIR[:4], F.lit(True).alias("removed"))
+        verified = keep(copies.union(pairs.select(*_PAIR[4:], F.lit(False))))
+        settled = verified.select(*_PAIR[:4], F.when(F.col("removed"), REMOVED).otherwise(REPEATED))
+        return verified, keep(cut_stretches(docs, _marked_ranges(shared, rules).union(settled), rules))
+
+
+def _repeats(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """A written table of the byte ranges of repeated passages, which are ``removed`` if they have an earlier holder."""
     with working_steps(docs.sparkSession) as keep:
-        paired = _first_holders(materialize(keyed_texts(docs).mapInArrow(partial(_windows, rules=rules), _WINDOWS)))
-        paired = paired.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "start", "function")
-        pairs = keep(paired.mapInArrow(partial(_candidates, votes=rules.min_votes), _PAIRS))
-    passages = materialize(_cut_passages(docs, pairs))
-    filled = _with_passage(_with_passage(pairs, passages, "source_"), passages, "")
-    return filled.mapInArrow(partial(_verify, rules=rules), _PAIRS)
+        verified, stretches = _first_pass(docs, rules)
+        near = near_repeats(stretches, rules, partial(matching_parts, rules=rules))
+        return keep(verified.union(exact_repeats(stretches, rules)).union(near))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -256,16 +320,17 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     Adds ``repeated_spans`` (byte offsets of such passages, the ones that stay included), ``removed_spans`` and the
     ``kept_text`` outside the latter. Words are split at ASCII white space, with A to Z in lower case. Every span is
-    verified. A passage can be missed if each of its min-hashes is first held by a text that has only a part of it.
+    verified. Every exact repeat is found, and a near copy with the chance that ``PassageRules`` states, however many
+    other texts hold parts of it.
 
     Null counts as empty, and short texts stay whole, as do repeats within one text. Rows equal in id and text are one
     document and get the same result. A null id counts as the highest, and a hash of the text breaks ties of ids. An
     empty table stays empty. Columns named like the added ones are replaced.
     """
     with working_steps(docs.sparkSession) as keep:
-        pairs = materialize(_verified_pairs(docs, rules))
-        repeated = merge_spans(_both_sides(pairs).distinct()).withColumnRenamed("spans", "repeated")
-        spans = keep(repeated.join(merge_spans(pairs), ROW_KEY, "left"))
+        ranges = _repeats(docs, rules)
+        repeated = merge_spans(ranges.drop("removed").distinct()).withColumnRenamed("spans", "repeated")
+        spans = keep(repeated.join(merge_spans(ranges.where("removed")), ROW_KEY, "left"))
     return unpack(
         with_spans(docs, spans),
         repeated_spans=F.col("repeated"),

@@ -1,7 +1,9 @@
+import random
 from collections import defaultdict
 
 import numpy as np
 
+from reshelve.llm import stretches
 from reshelve.llm.passages import PassageRules, compact_windows, matching_parts, remove_repeated_passages
 from tests.llm.corpus import frame, odd_rows, prose, words
 from tests.support import rows_of
@@ -67,5 +69,28 @@ def test_near_copies_and_very_common_passages_are_cut_exactly(spark):
     assert result[0]["repeated_spans"] and result[4001]["kept_text"].strip() == ""
 
 
+def test_passages_made_of_lines_that_earlier_documents_hold_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(stretches, "BLOCK_HOLDERS", 3)
+    lines = [words(("line", n), 16) for n in range(8)]
+    pairs_of_lines = [[*one, *other] for one in lines for other in lines]
+    passages = [sum(random.Random(n).sample(lines, 5), []) for n in range(20)]
+    near_copies = [[*passage[:40], f"changed{n}", *passage[41:]] for n, passage in enumerate(passages[10:])]
+    parts = [*pairs_of_lines, *passages, *passages[:10], *near_copies]
+    rows = [(n, f"{prose(n, 20)} <{n} {' '.join(part)} {n}> {prose(-n - 1, 20)}") for n, part in enumerate(parts)]
+    result = {row["doc_id"]: row for row in rows_of(remove_repeated_passages(frame(spark, rows)))}
+    assert not any(result[n]["repeated_spans"] for n in range(64))
+    assert all(result[n]["repeated_spans"] for n in range(64, 104)) and not result[64]["removed_spans"]
+    assert [n for n in range(84, 104) if f"<{n}  {n}>" not in result[n]["kept_text"]] == []
+
+
+def test_a_frequent_line_is_looked_up_only_if_it_could_make_up_a_match():
+    def looked_up(holders):
+        return {holders[at] for at in stretches.telling_tokens(np.arange(80), holders, holders > 0, PassageRules())}
+
+    assert looked_up(np.repeat([1, 1_000_000, 1], [10, 30, 40])) == set()
+    assert looked_up(np.repeat([1, 1_000_000, 2, 1], [10, 30, 30, 10])) == {2}
+    assert looked_up(np.full(80, 1_000_000)) == {1_000_000}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(frame(spark, []))) == []

@@ -6,6 +6,7 @@ slots must be consistent: where the item repeats a value the document repeats on
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ UNIT_WORDS = """second minute hour day week month year millimeter millimetre cen
 OTHER_UNITS = "inch inches foot feet percent yen mm cm km mg kg ml lb lbs oz mph % $ € £ ¥ °".split()
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = (1, 2, 3)
+# With fewer words than this between its slots, a template fits any list or table.
+MIN_FIXED_WORDS = 2
 # A window of the benchmark has a fixed size of about 250 bytes. More than this many are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 500_000
 
@@ -38,6 +41,9 @@ class LeakRules:
 
     Unless that many are copied word for word, at most ``max_conflict_share`` of the slots may be inconsistent. Items
     with fewer than ``min_item_tokens`` tokens, such as "True", cannot be told from ordinary text and are not searched.
+
+    Where over half of a window is slots, other values are found in ``min_tokens`` tokens in a row, or in all of a
+    shorter item. If fewer than ``MIN_FIXED_WORDS`` of those are not slots, as in a bare list, the values must be equal.
     """
 
     window: int = 8
@@ -69,20 +75,22 @@ def _templates(texts: DataFrame) -> DataFrame:
     return tokenized.withColumn("template", F.transform("tokens", _template_token))
 
 
-def _windows(templates: DataFrame, max_width: int) -> DataFrame:
+def _windows(templates: DataFrame, rules: LeakRules) -> DataFrame:
     """A row for each place ``at`` which ``width`` tokens start, with those ``tokens`` and the ``window``'s hash.
 
-    A window that is mostly slots would match any table or list, so it is hashed with its values.
+    A window that is mostly slots would match any table or list, so it is hashed with its values. Copies with other
+    values are found by the ``wide`` windows, which exist only where slots are many and are hashed by their template.
     """
     at, width = F.col("at"), F.col("width")
     last = F.size("tokens") - width
     placed = templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     template, tokens = F.slice("template", at + 1, width), F.slice("tokens", at + 1, width)
-    # Reading the elements one by one spares an array for each of the corpus's tokens.
-    elements = [F.when(width > step, F.get("template", at + step)) for step in range(max_width)]
-    slots = sum(F.when(element.isin(*PLACEHOLDERS), 1).otherwise(0) for element in elements)
-    window = F.when(2 * slots <= width, F.xxhash64(*elements)).otherwise(F.xxhash64(F.lower(F.array_join(tokens, " "))))
-    return placed.withColumns({"window": window, "template": template, "tokens": tokens})
+    fixed, wide = F.size(reduce(F.array_remove, PLACEHOLDERS, template)), F.col("wide")
+    most_fixed = width - F.floor(F.least(width, F.lit(rules.window)) / 2) - 1
+    needed = placed.where(~wide | ((fixed <= most_fixed) & (fixed >= MIN_FIXED_WORDS)))
+    by_value = F.xxhash64(F.lower(F.array_join(tokens, " ")))
+    window = F.when(~wide & (fixed <= most_fixed), by_value).otherwise(F.xxhash64(template))
+    return needed.withColumns({"window": window, "template": template, "tokens": tokens})
 
 
 def _values(tokens: str) -> Column:
@@ -97,9 +105,11 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = _templates(spelled.withColumn("form", F.xxhash64("text")))
     size = F.size("tokens")
     items = items.where(size >= rules.min_item_tokens)
-    items = items.withColumns({"item_tokens": size, "width": F.least(size, F.lit(rules.window))})
-    return _windows(items, rules.window).select(
+    width = F.least(size, F.when(F.col("wide"), max(rules.window, rules.min_tokens)).otherwise(rules.window))
+    items = items.withColumn("wide", F.explode(F.lit([False, True]))).withColumns({"item_tokens": size, "width": width})
+    return _windows(items, rules).select(
         "window",
+        "wide",
         "item_id",
         "form",
         "item_tokens",
@@ -112,12 +122,12 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 def _alignments(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """For each document, item and shift, the item's matched tokens. Their number is bounded by the item's length."""
     items = materialize(_item_windows(benchmark, rules))
-    windows_by_width = dict(items.groupBy(F.size("kinds")).count().collect())
-    widths = F.lit(sorted(windows_by_width)).cast("array<int>")
+    counts = sorted(items.groupBy(F.size("kinds"), "wide").count().collect())
+    shapes = F.array(*(F.struct(F.lit(width), F.lit(wide)) for width, wide, _ in counts))
     templates = _templates(use_all_cores(docs).select(*row_key(), "text"))
-    windows = _windows(templates.withColumn("width", F.explode(widths)), rules.window)
+    windows = _windows(templates.select("*", F.inline(shapes.cast("array<struct<width:int,wide:boolean>>"))), rules)
     windows = windows.select(*ROW_KEY, "window", "at", "tokens")
-    if sum(windows_by_width.values()) <= MAX_BROADCAST_WINDOWS:
+    if sum(row["count"] for row in counts) <= MAX_BROADCAST_WINDOWS:
         hits = windows.join(F.broadcast(items), "window")
     else:
         hits = lookup_join(windows, items, "window", "inner", spread_by="id_key", stored=True)

@@ -43,6 +43,25 @@ def test_new_values_are_caught_only_if_they_fill_the_slots_consistently(spark, m
     assert tuples_of(flagged, "doc_id", "contaminated", "item_ids", "reparameterised") == expected
 
 
+@pytest.mark.parametrize("broadcast_windows", [decontamination.MAX_BROADCAST_WINDOWS, 0])
+def test_items_that_are_mostly_slots_are_caught_with_new_values(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
+    # These questions are made up for the test.
+    race = "Tom drove 120 km in 2 hours and Ann drove 90 km in 3 hours. Who was faster?"
+    cases = [
+        (race, [1], False),
+        ("Raj drove 75 miles in 4 days and Eva drove 60 miles in 5 days. Who was faster?", [1], True),
+        ("Raj drove 75 miles in 4 days and Raj drove 60 feet in 5 weeks. Raj was faster?", [], False),
+        ("Raj drove 75 miles in 4 days and Eva stayed at home.", [], False),
+        ("What is 31 times 9?", [2], True),
+        ("Oslo 75 km 4 hours Rome 60 km 5 hours Bern 30 km 1 hour Riga 20 km 2 hours", [], False),
+    ]
+    docs = frame(spark, [(n, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, (text, _, _) in enumerate(cases)])
+    flagged = flag_contamination(docs, frame(spark, [(1, race), (2, "What is 12 times 7?")], ITEMS))
+    expected = [(n, items, changed, float(bool(items))) for n, (_, items, changed) in enumerate(cases)]
+    assert tuples_of(flagged, "doc_id", "item_ids", "reparameterised", "coverage") == expected
+
+
 def test_the_sample_agrees_with_a_search_for_shared_runs_of_words(spark, data_root):
     def runs(text):
         parts = re.findall(r"\w+", text.casefold())

@@ -56,8 +56,9 @@ _MARKED = "id_key long, text_key long, start long, end long, mark int"
 class PassageRules:
     """Passages of ``min_words`` or more match if their shingle sets have a Jaccard similarity of ``min_percent``.
 
-    A passage is verified if ``min_votes`` of its ``hashes`` min-hashes have an earlier holder. By default that is
-    certain for an exact copy, and has a chance of 97% for the shortest and least similar pair that can match.
+    A passage is searched for if one of its ``hashes`` min-hashes has an earlier holder. That is certain for an exact
+    copy, and by default has a chance of 99.8% for the shortest and least similar pair that can match. With
+    ``min_votes`` such min-hashes it is tried on their first holders beforehand, which settles most copies cheaply.
     """
 
     min_words: int = 50
@@ -183,11 +184,7 @@ def _marks(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[p
         document = np.cumsum(run_heads(*columns_of(batch, *ROW_KEY)))
         start, last, end, function, later = columns_of(batch, "start", "last_start", "end", "function", "later")
         voter, base = run_heads(document, start, function), document << 32
-        for mark, voters, votes in (
-            (SHARED, voter, rules.min_votes),
-            (LATER, voter & later, rules.min_votes),
-            (ALL_SHARED, voter, rules.hashes),
-        ):
+        for mark, voters, votes in ((SHARED, voter, 1), (LATER, voter & later, 1), (ALL_SHARED, voter, rules.hashes)):
             rows = np.flatnonzero(voters & _with_enough_votes(base + start, base + last, voters, votes))
             if len(rows):
                 heads = np.flatnonzero(run_heads(_chain(document[rows], start[rows], end[rows])))

@@ -92,5 +92,13 @@ def test_a_frequent_line_is_looked_up_only_if_it_could_make_up_a_match():
     assert looked_up(np.full(80, 1_000_000)) == {1_000_000}
 
 
+def test_the_shortest_and_least_similar_copies_are_nearly_all_cut(spark):
+    originals = [words(("shortest", n), 50) for n in range(2000)]
+    copies = [[*passage[:25], "changed", *passage[26:]] for passage in originals]
+    result = rows_of(remove_repeated_passages(frame(spark, enumerate(map(" ".join, originals + copies)))))
+    cut = [row["doc_id"] for row in result if row["kept_text"] == ""]
+    assert min(cut) >= 2000 and len(cut) >= 1990
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(frame(spark, []))) == []

@@ -20,8 +20,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.llm.arrays import columns_of, light_slices, mix, offsets_of, run_heads, whole_groups
+from reshelve.llm.arrays import (
+    binary_array,
+    binary_content,
+    columns_of,
+    light_slices,
+    mix,
+    offsets_of,
+    run_heads,
+    whole_groups,
+)
 from reshelve.llm.frames import ROW_KEY, keyed_texts, selective_join, unpack, working_steps
+from reshelve.llm.shingle_counts import (
+    TALLIES,
+    after_counts,
+    buckets_for,
+    groups_of,
+    in_lots,
+    look_up,
+    tally,
+    with_counts,
+)
 from reshelve.llm.spans import merge_spans, text_outside, with_spans
 from reshelve.llm.stretches import (
     ALL_SHARED,
@@ -33,7 +52,7 @@ from reshelve.llm.stretches import (
     exact_repeats,
     near_repeats,
 )
-from reshelve.llm.texts import SLICE_BYTES, Texts, text_batches
+from reshelve.llm.texts import SLICE_BYTES, Texts
 from reshelve.operators.joins import lookup_join
 from reshelve.storage.scratch import materialize
 
@@ -44,12 +63,12 @@ _POSITION = np.uint64(0xFFFFFFFF)
 
 # In bytes: where the first and the last shortest passage of a window start, and where the last one ends.
 _PLACE = [*ROW_KEY, "start", "last_start", "end"]
-_WINDOWS = (
-    "id_key long, text_key long, start int, last_start int, end int, function int, minhash long, before int, after int"
-)
+# The windows of a document are packed into one value until it is known which of them are shared.
+_SMALL_FIELDS = [*_PLACE[2:], "function", "before", "after"]
+_WINDOW = np.dtype({"names": [*_SMALL_FIELDS, "minhash"], "formats": ["<i4", "<i4", "<i4", "<u2", "<u2", "<u2", "<i8"]})
+_SHARED = f"id_key long, text_key long, {' int, '.join(_SMALL_FIELDS)} int, minhash long, common boolean"
 _PAIR = [*ROW_KEY, "start", "end", *SOURCE_KEY, "source_start", "source_end"]
 _PAIRS = ", ".join(f"{name} long" for name in _PAIR)
-_MARKED = "id_key long, text_key long, start long, end long, mark int"
 
 
 @dataclass(frozen=True)
@@ -90,7 +109,7 @@ def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, width
 
 
 def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
+    for lot, batch in in_lots(batches):
         texts = Texts(batch["text"], lower_case=True)
         words = texts.words()
         tokens = words.shingles(rules.shingle_words)
@@ -104,38 +123,72 @@ def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator
             place = np.array([words.starts[first], words.starts[last], words.ends[last + rules.min_words - 1]])
             neighbours = centre + [[-rules.shingle_words], [rules.shingle_words]]
             around = np.clip(neighbours, text_low[text], text_high[text] - 1)
-            columns = [
-                *(batch[key].take(text) for key in ROW_KEY),
-                *(place - texts.offsets[text]).astype(np.int32),
-                np.full(len(centre), function, np.int32),
-                hashes[centre].view(np.int64),
-                *tokens[around].astype(np.uint16).astype(np.int32),
-            ]
-            found.append(pa.record_batch(columns, names=[*_PLACE, "function", "minhash", "before", "after"]))
-        yield pa.concat_batches(found)
+            windows = np.empty(len(centre), _WINDOW)
+            columns = [*place - texts.offsets[text], function, *tokens[around], hashes[centre].view(np.int64)]
+            for name, column in zip(_WINDOW.names, columns):
+                windows[name] = column
+            found.append((text, windows.view(f"V{_WINDOW.itemsize}")))
+        text, windows = map(np.concatenate, zip(*found))
+        counts = np.bincount(text, minlength=len(batch))
+        packed = binary_array(windows[np.argsort(text, kind="stable")].tobytes(), offsets_of(counts) * _WINDOW.itemsize)
+        columns = [*batch.select(ROW_KEY).columns, np.full(len(batch), lot), packed]
+        yield pa.record_batch(columns, names=[*ROW_KEY, "lot", "windows"]).filter(counts > 0)
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of some documents, and the offsets between the documents."""
+    packed, offsets = binary_content(batch["windows"])
+    return packed.view(_WINDOW), offsets // _WINDOW.itemsize
+
+
+def _tallies(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for lot in groups_of(batches, "lot"):
+        minhashes = _unpacked(lot)[0]["minhash"].copy()
+        every = np.ones(len(minhashes), bool)
+        yield tally(lot["lot"][0].as_py(), buckets, minhashes, np.zeros(len(minhashes), np.int32), every, every)
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, (minhashes, counts, _) in with_counts(batches):
+        windows, offsets = _unpacked(batch)
+        _, holders = look_up(minhashes, counts, windows["minhash"].copy())
+        at = np.flatnonzero(holders > 1)
+        columns = [
+            *batch.select(ROW_KEY).take(np.searchsorted(offsets, at, "right") - 1).columns,
+            *(windows[name][at].astype(np.int32) for name in _SMALL_FIELDS),
+            windows["minhash"][at],
+            holders[at] > 2,
+        ]
+        yield pa.record_batch(columns, names=[*ROW_KEY, *_SMALL_FIELDS, "minhash", "common"])
 
 
 def _shared_windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """A written table of the windows whose min-hash occurs twice, or more often if it is ``common``."""
     with working_steps(docs.sparkSession) as keep:
-        windows = materialize(keyed_texts(docs).mapInArrow(partial(_windows, rules=rules), _WINDOWS))
-        holders = windows.groupBy("minhash").count().where("count > 1")
-        return keep(lookup_join(windows, holders.selectExpr("minhash", "count > 2 as common"), "minhash", "inner"))
+        schema = "id_key long, text_key long, lot long, windows binary"
+        windows = materialize(keyed_texts(docs).mapInArrow(partial(_windows, rules=rules), schema))
+        tallies = windows.select("lot", "windows").mapInArrow(partial(_tallies, buckets=buckets_for(windows)), TALLIES)
+        return keep(after_counts(windows, tallies).mapInArrow(_shared, _SHARED))
 
 
 def _first_holders(shared: DataFrame) -> DataFrame:
-    """Pair each window with the first window, in another document, that has its min-hash.
+    """Join each window to the first window that has its min-hash, and say whether it occurs ``elsewhere`` at all.
 
-    Among more than two holders the first may merely use the same phrase, so then a window is paired with the first
-    holder that also has the same words before the token, and with the first that has the same words after it.
+    Among more than two holders the first may merely use the same phrase, so then a window is ``paired`` with the first
+    holder that also has the same words before the token, and with the first that has the same words after it. Those
+    two rows have a ``context`` above 0.
     """
-    in_context = F.array(*(F.xxhash64("minhash", F.lit(side), side) for side in ("before", "after")))
+    in_context = F.array("minhash", *(F.xxhash64("minhash", F.lit(side), side) for side in ("before", "after")))
     keys = F.when(F.col("common"), in_context).otherwise(F.array("minhash"))
-    keyed = shared.select(*_PLACE, "function", F.explode(keys).alias("key"))
-    first = keyed.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    sources = first.select("key", *(F.col("first")[name].alias(f"source_{name}") for name in _PLACE))
-    paired = lookup_join(keyed, sources, "key", "inner").drop("key")
-    return paired.where("id_key != source_id_key or text_key != source_text_key")
+    keyed = shared.select(*_PLACE, "function", "common", F.posexplode(keys).alias("context", "key"))
+    elsewhere = (F.min("id_key") != F.max("id_key")) | (F.min("text_key") != F.max("text_key"))
+    holders = keyed.groupBy("key").agg(F.min(F.struct(*_PLACE)).alias("first"), elsewhere.alias("elsewhere"))
+    first = (F.col("first")[name].alias(f"source_{name}") for name in _PAIR[:4])
+    joined = lookup_join(keyed, holders.where("elsewhere").select("key", "elsewhere", *first), "key")
+    joined = joined.where("elsewhere or context = 0").fillna(False).fillna(0)
+    later = F.expr("elsewhere and (id_key != source_id_key or text_key != source_text_key)")
+    paired = later & F.expr("context > 0 or not common")
+    return joined.withColumns({"later": later, "paired": paired}).drop("key", "common")
 
 
 def _with_enough_votes(starts: np.ndarray, lasts: np.ndarray, voter: np.ndarray, votes: int) -> np.ndarray:
@@ -155,51 +208,57 @@ def _chain(group: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return chain
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], votes: int) -> Iterator[pa.RecordBatch]:
-    """The interval join. A document has at most two rows for each of its windows, sorted by start and function."""
-    for batch in whole_groups(batches, ROW_KEY):
-        document = np.cumsum(run_heads(*columns_of(batch, *ROW_KEY)))
-        start, last, function = columns_of(batch, "start", "last_start", "function")
-        voter = run_heads(document, start, function)
-        rows = np.flatnonzero(_with_enough_votes((document << 32) + start, (document << 32) + last, voter, votes))
-        if not len(rows):
-            continue
-        pair = [column[rows] for column in (*columns_of(batch, *SOURCE_KEY), document)]
-        by_pair = np.lexsort(pair)
-        voted = batch.select(_PAIR).take(rows[by_pair])
-        chain = np.cumsum(run_heads(*(column[by_pair] for column in pair)))
-        for side in ("", "source_"):
-            chain = _chain(chain, *columns_of(voted, f"{side}start", f"{side}end"))
-        by_chain = np.argsort(chain)
-        heads = np.flatnonzero(run_heads(chain[by_chain]))
-        hull = [
-            (np.maximum if name.endswith("end") else np.minimum).reduceat(column[by_chain], heads).astype(np.int64)
-            for name, column in zip(_PAIR, columns_of(voted, *_PAIR))
-        ]
-        yield pa.record_batch(hull, names=_PAIR)
+def _candidates(batch: pa.RecordBatch, votes: int) -> Iterator[list]:
+    """The columns of candidate pairs, from at most two rows for each window."""
+    document = np.cumsum(run_heads(*columns_of(batch, *ROW_KEY)))
+    start, last, function = columns_of(batch, "start", "last_start", "function")
+    voter = run_heads(document, start, function)
+    rows = np.flatnonzero(_with_enough_votes((document << 32) + start, (document << 32) + last, voter, votes))
+    if not len(rows):
+        return
+    pair = [column[rows] for column in (*columns_of(batch, *SOURCE_KEY), document)]
+    by_pair = np.lexsort(pair)
+    voted = batch.select(_PAIR).take(rows[by_pair])
+    chain = np.cumsum(run_heads(*(column[by_pair] for column in pair)))
+    for side in ("", "source_"):
+        chain = _chain(chain, *columns_of(voted, f"{side}start", f"{side}end"))
+    by_chain = np.argsort(chain)
+    heads = np.flatnonzero(run_heads(chain[by_chain]))
+    hull = [
+        (np.maximum if name.endswith("end") else np.minimum).reduceat(column[by_chain], heads).astype(np.int64)
+        for name, column in zip(_PAIR, columns_of(voted, *_PAIR))
+    ]
+    yield [*hull, pa.nulls(len(heads), pa.int32())]
+
+
+def _marks(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[list]:
+    """The columns of the byte ranges that their min-hashes allow to be repeats, whoever holds those."""
+    document = np.cumsum(run_heads(*columns_of(batch, *ROW_KEY)))
+    start, last, end, function = columns_of(batch, "start", "last_start", "end", "function")
+    voter, base = run_heads(document, start, function), document << 32
+    later, elsewhere = (voter & column for column in columns_of(batch, "later", "elsewhere"))
+    for mark, voters, votes in ((SHARED, voter, 1), (LATER, later, 1), (ALL_SHARED, elsewhere, rules.hashes)):
+        rows = np.flatnonzero(voters & _with_enough_votes(base + start, base + last, voters, votes))
+        if len(rows):
+            heads = np.flatnonzero(run_heads(_chain(document[rows], start[rows], end[rows])))
+            hull = np.array([start[rows[heads]], np.maximum.reduceat(end[rows], heads)], np.int64)
+            keys = batch.select(ROW_KEY).take(rows[heads]).columns
+            yield [*keys, *hull, *[pa.nulls(len(heads), pa.int64())] * 4, np.full(len(heads), mark, np.int32)]
+
+
+def _interval_join(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, whole_groups(batches, ROW_KEY)):
+        candidates = _candidates(batch.filter(batch["paired"]), rules.min_votes)
+        marks = _marks(batch.filter(batch["context"].to_numpy() == 0), rules)
+        yield from (pa.record_batch(columns, names=[*_PAIR, "mark"]) for columns in (*candidates, *marks))
 
 
-def _marks(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, whole_groups(batches, ROW_KEY)):
-        document = np.cumsum(run_heads(*columns_of(batch, *ROW_KEY)))
-        start, last, end, function, later = columns_of(batch, "start", "last_start", "end", "function", "later")
-        voter, base = run_heads(document, start, function), document << 32
-        for mark, voters, votes in ((SHARED, voter, 1), (LATER, voter & later, 1), (ALL_SHARED, voter, rules.hashes)):
-            rows = np.flatnonzero(voters & _with_enough_votes(base + start, base + last, voters, votes))
-            if len(rows):
-                heads = np.flatnonzero(run_heads(_chain(document[rows], start[rows], end[rows])))
-                hull = np.array([start[rows[heads]], np.maximum.reduceat(end[rows], heads)], np.int64)
-                keys = batch.select(ROW_KEY).take(rows[heads]).columns
-                yield pa.record_batch([*keys, *hull, np.full(len(heads), mark, np.int32)], names=[*_PAIR[:4], "mark"])
-
-
-def _marked_ranges(shared: DataFrame, rules: PassageRules) -> DataFrame:
-    """The byte ranges that their min-hashes allow to be repeats, whoever holds those."""
-    first = shared.groupBy("minhash").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
-    later = (F.struct(*ROW_KEY) != F.col("first")).alias("later")
-    windows = lookup_join(shared, first, "minhash", "inner").select(*_PLACE, "function", later)
-    windows = windows.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "start", "function")
-    return windows.mapInArrow(partial(_marks, rules=rules), _MARKED)
+def _voted_ranges(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """A written table of byte ranges that have either a ``mark`` or a candidate source."""
+    with working_steps(docs.sparkSession) as keep:
+        windows = _first_holders(_shared_windows(docs, rules))
+        windows = windows.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "start", "function")
+        return keep(windows.mapInArrow(partial(_interval_join, rules=rules), f"{_PAIRS}, mark int"))
 
 
 def _with_passage(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
@@ -235,7 +294,11 @@ def matching_parts(own: list[int], other: list[int], rules: PassageRules) -> Ite
     pending = [(range(len(own)), range(len(other)))]
     while pending:
         here, there = pending.pop()
-        shared = set(own[here.start : here.stop]).intersection(other[there.start : there.stop])
+        my_tokens, their_tokens = own[here.start : here.stop], other[there.start : there.stop]
+        if len(here) >= rules.min_tokens and my_tokens == their_tokens:
+            yield here, there
+            continue
+        shared = set(my_tokens).intersection(their_tokens)
         mine, theirs = [at for at in here if own[at] in shared], [at for at in there if other[at] in shared]
         if not shared or min(mine[-1] - mine[0], theirs[-1] - theirs[0]) + 1 < rules.min_tokens:
             continue
@@ -283,11 +346,9 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
             yield pa.record_batch([*keys[:2], *ranges[:2], *keys[2:], *ranges[2:]], names=_PAIR)
 
 
-def _verified_pairs(docs: DataFrame, shared: DataFrame, rules: PassageRules) -> DataFrame:
+def _verified_pairs(docs: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
     """A written table of the passages that match one of their first holders."""
     with working_steps(docs.sparkSession) as keep:
-        paired = _first_holders(shared).repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "start", "function")
-        pairs = materialize(paired.mapInArrow(partial(_candidates, votes=rules.min_votes), _PAIRS))
         passages = materialize(_cut_passages(docs, pairs))
         filled = _with_passage(_with_passage(pairs, passages, "source_"), passages, "")
         return keep(filled.mapInArrow(partial(_verify, rules=rules), _PAIRS))
@@ -296,12 +357,13 @@ def _verified_pairs(docs: DataFrame, shared: DataFrame, rules: PassageRules) ->
 def _first_pass(docs: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
     """The byte ranges that first holders verify, and a written table of the stretches that are left to search."""
     with working_steps(docs.sparkSession) as keep:
-        shared = _shared_windows(docs, rules)
-        pairs = _verified_pairs(docs, shared, rules)
+        voted = _voted_ranges(docs, rules)
+        pairs = _verified_pairs(docs, voted.where("mark is null").drop("mark"), rules)
         copies = pairs.select(*_PAIR[:4], F.lit(True).alias("removed"))
         verified = keep(copies.union(pairs.select(*_PAIR[4:], F.lit(False))))
         settled = verified.select(*_PAIR[:4], F.when(F.col("removed"), REMOVED).otherwise(REPEATED))
-        return verified, keep(cut_stretches(docs, _marked_ranges(shared, rules).union(settled), rules))
+        marked = voted.where("mark is not null").select(*_PAIR[:4], "mark")
+        return verified, keep(cut_stretches(docs, marked.union(settled), rules))
 
 
 def _repeats(docs: DataFrame, rules: PassageRules) -> DataFrame:

@@ -5,10 +5,12 @@ A first holder may have only a line of a passage, or a distant variant. Two sear
 - Runs of ``min_words`` words are grouped by their hash, which finds every exact repeat in linear work.
 - A stretch that is not wholly cut is verified against one earlier holder after another, until nothing more of it can
   match or no holder is left. Its commonest tokens are not looked up if they could not make up a match by themselves.
+  Holders with too few of its tokens are ruled out, and the others are verified many at a time (``alignments.py``).
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -16,9 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reshelve.llm.arrays import columns_of, expand, mix, offsets_of
+from reshelve.llm.alignments import Repeats, common_runs, similar_parts
+from reshelve.llm.arrays import binary_content, columns_of, expand, mix, offsets_of, run_heads, run_slices
 from reshelve.llm.bloom import screen
 from reshelve.llm.frames import ROW_KEY, keyed_texts, selective_join
+from reshelve.llm.shingle_counts import (
+    TALLIES,
+    after_counts,
+    buckets_for,
+    groups_of,
+    in_lots,
+    look_up,
+    tally,
+    with_counts,
+)
 from reshelve.llm.texts import Texts, Words, text_batches
 from reshelve.operators.joins import lookup_join
 from reshelve.storage.scratch import materialize
@@ -26,17 +39,22 @@ from reshelve.storage.scratch import materialize
 if TYPE_CHECKING:
     from reshelve.llm.passages import PassageRules
 
-# What is known of a byte range: other windows have some of its min-hashes, or all of them, or earlier documents have
-# some; it is verified to be a repeat, or to be a later one.
+# What is known of a byte range: other windows have some of its min-hashes, other documents have all of them, or earlier
+# documents have some; it is verified to be a repeat, or to be a later one.
 SHARED, ALL_SHARED, LATER, REPEATED, REMOVED = MARKS = range(5)
-# A stretch may hold another's passage, may hold an exact repeat not yet accounted for, or may be a near copy.
-HELD, UNSETTLED, UNCUT = range(3)
+# A stretch may hold another's passage, an exact repeat that is or is not yet accounted for, or may be a near copy.
+HELD, SETTLED, UNSETTLED, UNCUT = range(4)
 # The holders of a circle of tokens are dealt into blocks of about this many, and a task keeps one block in memory.
 BLOCK_HOLDERS = 1000
+# A stretch's tokens times the holders that it meets at once. The first turn is smaller, as it settles most copies.
+_TURN_TOKENS, _FIRST_TURN_TOKENS = 1 << 17, 1 << 13
+# Periodic texts have equal tokens nearly everywhere. Beyond so many such pairs per token they are compared as sets.
+_PAIRS_PER_TOKEN = 8
 
 _STRETCH = [*ROW_KEY, "start"]
 _STRETCHES = "id_key long, text_key long, start long"
 _SPANS = pa.schema([*((name, pa.int64()) for name in [*_STRETCH, "end"]), ("removed", pa.bool_())])
+_PROBE = [pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
 
 Matcher = Callable[[list[int], list[int]], Iterator[tuple[range, range]]]
 
@@ -58,15 +76,19 @@ def _inside(words: Words, starts: np.ndarray, ends: np.ndarray, gaps: int) -> np
 
 def _stretches(batches: Iterator[pa.RecordBatch], rules: "PassageRules") -> Iterator[pa.RecordBatch]:
     gaps = rules.min_words - 1
-    for batch, texts, words in _with_words(batches):
+    for lot, batch in in_lots(batches):
+        texts = Texts(batch["text"], lower_case=True)
+        words = texts.words()
         start, end, mark = (field.to_numpy() for field in batch["ranges"].flatten().flatten())
         shift = np.repeat(texts.offsets[:-1], batch["ranges"].value_lengths().to_numpy())
         ranges = [((start + shift)[mark == each], (end + shift)[mark == each]) for each in MARKS]
         inside = [_inside(words, *marked, gaps) for marked in ranges]
         uncut = ~_inside(words, *ranges[REMOVED], max(1, rules.shingle_words - 1))
+        settled = inside[REMOVED] | (inside[REPEATED] & ~inside[LATER])
         runs = {
             HELD: inside[SHARED],
-            UNSETTLED: inside[ALL_SHARED] & ~inside[REMOVED] & (inside[LATER] | ~inside[REPEATED]),
+            SETTLED: inside[ALL_SHARED] & settled,
+            UNSETTLED: inside[ALL_SHARED] & ~settled,
             UNCUT: inside[LATER],
         }
         for kind, chosen in runs.items():
@@ -86,47 +108,71 @@ def _stretches(batches: Iterator[pa.RecordBatch], rules: "PassageRules") -> Iter
                 pa.array([texts.raw[low:high] for low, high in zip(starts.tolist(), ends.tolist())], pa.binary()),
                 pa.array(masks, pa.binary()),
                 np.full(len(row), kind, np.int32),
+                np.full(len(row), lot, np.int64),
             ]
-            yield pa.record_batch(columns, names=[*_STRETCH, "text", "uncut", "kind"])
+            yield pa.record_batch(columns, names=[*_STRETCH, "text", "uncut", "kind", "lot"])
 
 
 def cut_stretches(docs: DataFrame, marked: DataFrame, rules: "PassageRules") -> DataFrame:
     """The ``start``, ``text`` and ``kind`` of the stretches to search, from byte ranges that each have a ``mark``.
 
-    Those that may be near copies have a byte for each token, which says whether it is still ``uncut``.
+    Those that may be near copies have a byte for each token, which says whether it is still ``uncut``. The stretches of
+    neighbouring documents form a ``lot``.
     """
     ranges = marked.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end", "mark")).alias("ranges"))
     texts = selective_join(keyed_texts(docs), materialize(ranges), ROW_KEY)
-    return texts.mapInArrow(partial(_stretches, rules=rules), f"{_STRETCHES}, text binary, uncut binary, kind int")
+    schema = f"{_STRETCHES}, text binary, uncut binary, kind int, lot long"
+    return texts.mapInArrow(partial(_stretches, rules=rules), schema)
+
 
+def _of_kind(stretches: DataFrame, kind: int, *more: str) -> DataFrame:
+    return stretches.where(F.col("kind") == kind).select(*_STRETCH, "text", *more)
 
-def _of_kind(stretches: DataFrame, kind: int) -> DataFrame:
-    return stretches.where(F.col("kind") == kind).drop("kind")
 
+def _run_places(words: Words, width: int, distinct: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and hash of each run of so many words, or of each that is ``distinct`` in its text."""
+    row, place = expand(words.counts - width + 1)
+    at = words.offsets[row] + place
+    hashes = words.shingles(width)[at]
+    if not distinct:
+        return row, at, hashes
+    keys = hashes + mix(row.astype(np.uint64))
+    order, once = np.argsort(keys), np.empty(len(keys), bool)
+    once[order] = run_heads(keys[order])
+    return row[once], at[once], hashes[once]
 
-def _hashed_runs(batches: Iterator[pa.RecordBatch], width: int, distinct: bool) -> Iterator[pa.RecordBatch]:
+
+def _hashed_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch, texts, words in _with_words(batches):
-        row, place = expand(words.counts - width + 1)
-        at = words.offsets[row] + place
-        hashes = words.shingles(width)[at]
-        if distinct:
-            once = np.sort(np.unique(hashes + mix(row.astype(np.uint64)), return_index=True)[1])
-            row, at, hashes = row[once], at[once], hashes[once]
+        row, at, hashes = _run_places(words, width)
         ends = np.array([words.starts[at], words.ends[at + width - 1]]) - texts.offsets[row]
         columns = [*batch.select(_STRETCH).take(row).columns, *ends.astype(np.int32), hashes.view(np.int64)]
         yield pa.record_batch(columns, names=[*_STRETCH, "low", "high", "run"])
 
 
-def _runs(stretches: DataFrame, width: int, distinct: bool = False) -> DataFrame:
+def _runs(stretches: DataFrame, width: int) -> DataFrame:
     """The hash of each ``run`` of so many words, with its bytes [``low``, ``high``) in the stretch."""
-    hashed = partial(_hashed_runs, width=width, distinct=distinct)
-    return stretches.mapInArrow(hashed, f"{_STRETCHES}, low int, high int, run long")
+    return stretches.mapInArrow(partial(_hashed_runs, width=width), f"{_STRETCHES}, low int, high int, run long")
+
+
+def _run_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch, _, words in _with_words(batches):
+        row, _, hashes = _run_places(words, width, True)
+        offsets = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
+        yield batch.select(_STRETCH).append_column("runs", pa.ListArray.from_arrays(offsets, hashes.view(np.int64)))
+
+
+def _distinct_runs(stretches: DataFrame, width: int) -> DataFrame:
+    """The hash of each ``run`` of so many words, once for each stretch that has it."""
+    sets = stretches.mapInArrow(partial(_run_sets, width=width), f"{_STRETCHES}, runs array<long>")
+    return sets.select(*_STRETCH, F.explode("runs").alias("run"))
 
 
 def exact_repeats(stretches: DataFrame, rules: "PassageRules") -> DataFrame:
     """The byte ranges of unsettled runs that another document has too; ``removed`` if an earlier one has."""
     wanted = materialize(_runs(_of_kind(stretches, UNSETTLED), rules.min_words))
-    held = screen(_runs(_of_kind(stretches, HELD), rules.min_words), wanted, F.xxhash64("run")).where("possible")
+    settled = screen(_distinct_runs(_of_kind(stretches, SETTLED), rules.min_words), wanted, F.xxhash64("run"))
+    held = settled.where("possible").drop("possible").unionByName(wanted.drop("low", "high"))
     document = F.struct(*ROW_KEY)
     holders = held.groupBy("run").agg(F.min(document).alias("first"), F.max(document).alias("last"))
     repeated = materialize(holders.where("first != last").drop("last"))
@@ -138,91 +184,211 @@ def exact_repeats(stretches: DataFrame, rules: "PassageRules") -> DataFrame:
     )
 
 
+class MatchBound:
+    """Scores that no passage of a stretch can beat if the other text has only some of its tokens. A match needs 0.
+
+    Similarity is that of sets: a missing token counts only once, and a shared one not again within a shortest passage.
+    Several stretches may be laid end to end, with the number of each token's stretch in ``row``.
+    """
+
+    def __init__(self, tokens: np.ndarray, rules: "PassageRules", row: np.ndarray | int = 0):
+        self.repeats = Repeats.of(tokens)
+        earlier, later = self.repeats.earlier, self.repeats.later
+        close = later - earlier < rules.min_tokens
+        self._missing = np.full(len(tokens), -rules.min_percent)
+        self._entering, self._leaving = np.full((2, len(tokens)), 100 - rules.min_percent)
+        self._missing[later] = self._entering[later[close]] = self._leaving[earlier[close]] = 0
+        self._places, self._width, self._base = np.arange(len(tokens)), rules.min_tokens, row << 40
+        self.rules, self._close = rules, (earlier[close], later[close])
+
+    @cached_property
+    def fewest_shared(self) -> int:
+        """How many distinct tokens a match has in common at least."""
+        left, entered = (offsets_of(np.bincount(at, minlength=len(self._places))) for at in self._close)
+        repeats = (entered[self._width :] - left[: -self._width]).max()
+        return -(-(self._width - repeats) * self.rules.min_percent // 100)
+
+    def scores(self, shared: np.ndarray, uncut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A passage scores the closing of its last token less the opening of its first, which has a latest start."""
+        closing = np.where(shared, self._entering, self._missing).cumsum() - self._base
+        steps = np.where(shared, self._leaving, self._missing)
+        opening = np.where(shared, steps.cumsum() - steps - self._base, np.iinfo(np.int64).max)
+        last_uncut = np.maximum.accumulate(np.where(shared & uncut, self._places, -1))
+        return opening, closing, np.minimum(self._places - self._width + 1, last_uncut)
+
+    def ends(self, shared: np.ndarray, uncut: np.ndarray) -> np.ndarray:
+        """Where a match that shares an ``uncut`` token could end."""
+        return _closes(shared, *self.scores(shared, uncut))
+
+
+def _closes(shared: np.ndarray, opening: np.ndarray, closing: np.ndarray, latest_start: np.ndarray) -> np.ndarray:
+    lowest = np.minimum.accumulate(opening)[np.maximum(latest_start, 0)]
+    return shared & (latest_start >= 0) & (closing >= lowest)
+
+
 def telling_tokens(tokens: np.ndarray, holders: np.ndarray, uncut: np.ndarray, rules: "PassageRules") -> Iterator[int]:
     """The places of some tokens, as rare as can be, of which every match that shares an ``uncut`` token has one.
 
     While the shared tokens that are left could make up such a match, the rarest ones in that match are taken out.
     """
-    left, width, places = holders > 1, rules.min_tokens, np.arange(len(tokens))
-    # Similarity is that of sets, so a token that is missing counts against a match only once.
-    missing = np.zeros(len(tokens), np.int64)
-    missing[np.unique(tokens, return_index=True)[1]] = -rules.min_percent
+    left, bound = holders > 1, MatchBound(tokens, rules)
     while True:
-        score = offsets_of(np.where(left, 100 - rules.min_percent, missing))
-        opening = np.where(left, score[:-1], np.inf)
-        latest_start = np.minimum(places - width + 1, np.maximum.accumulate(np.where(left & uncut, places, -1)))
-        closes = left & (latest_start >= 0) & (score[1:] >= np.minimum.accumulate(opening)[latest_start])
+        opening, closing, latest_start = bound.scores(left, uncut)
+        closes = _closes(left, opening, closing, latest_start)
         if not closes.any():
             return
         last = closes.argmax()
-        first = np.flatnonzero(opening[: latest_start[last] + 1] <= score[last + 1])[-1]
+        first = np.flatnonzero(opening[: latest_start[last] + 1] <= closing[last])[-1]
         members = first + np.flatnonzero(left[first : last + 1])
         rarest = members[holders[members] == holders[members].min()]
         yield from rarest
         left[rarest] = False
 
 
+def _tallies(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each lot counts the tokens of its held stretches, and asks for those of its uncut ones."""
+    for lot in groups_of(batches, "lot"):
+        found = []
+        for batch, _, words in _with_words([lot]):
+            row, _, hashes = _run_places(words, width, True)
+            circle, kind = columns_of(batch, "circle", "kind")
+            found.append((hashes.view(np.int64), circle[row], kind[row] == HELD, kind[row] == UNCUT))
+        yield tally(lot["lot"][0].as_py(), buckets, *map(np.concatenate, zip(*found)))
+
+
 def _probes(batches: Iterator[pa.RecordBatch], rules: "PassageRules") -> Iterator[pa.RecordBatch]:
     """For each stretch and ``circle``, the telling tokens ``sought`` there, and those ``tried`` in earlier circles."""
-    for batch, _, words in _with_words(batches):
-        all_tokens = words.shingles(rules.shingle_words).view(np.int64)
-        runs, counts, circles = (field.to_numpy() for field in batch["shared"].flatten().flatten())
-        offsets = offsets_of(batch["shared"].value_lengths().to_numpy())
-        for row, uncut in enumerate(batch["uncut"].to_pylist()):
-            tokens = all_tokens[words.offsets[row] : words.offsets[row + 1] - rules.shingle_words + 1]
-            entry = offsets[row] + np.searchsorted(runs[offsets[row] : offsets[row + 1] - 1], tokens)
-            holders = np.where(runs[entry] == tokens, counts[entry], 1)
-            telling = entry[list(telling_tokens(tokens, holders, np.frombuffer(uncut, bool), rules))]
-            if len(telling):
-                visited = np.unique(circles[telling])
-                columns = [
-                    *batch.select([*_STRETCH, "text", "uncut"]).take([row] * len(visited)).columns,
-                    [(holders > 1).tobytes()] * len(visited),
-                    visited,
-                    pa.array([runs[telling[circles[telling] == circle]] for circle in visited], pa.list_(pa.int64())),
-                    pa.array([runs[telling[circles[telling] < circle]] for circle in visited], pa.list_(pa.int64())),
-                ]
-                yield pa.record_batch(columns, [*_STRETCH, "text", "uncut", "shared", "circle", "sought", "tried"])
+    counted = ((*part, *counts) for rows, counts in with_counts(batches) for part in _with_words([rows]))
+    for batch, _, words, runs, counts, all_circles in counted:
+        owner, _, hashes = _run_places(words, rules.shingle_words)
+        tokens, offsets = hashes.view(np.int64), offsets_of(words.counts - rules.shingle_words + 1)
+        entry, holders = look_up(runs, counts, tokens)
+        uncut = binary_content(batch["uncut"])[0].view(bool)
+        hopeful = MatchBound(hashes + mix(owner.astype(np.uint64)), rules, owner).ends(holders > 1, uncut)
+        found = []
+        for row in np.unique(owner[hopeful]):
+            own = slice(offsets[row], offsets[row + 1])
+            telling = own.start + np.fromiter(telling_tokens(tokens[own], holders[own], uncut[own], rules), np.int64)
+            entries, shared = np.unique(entry[telling]), (holders[own] > 1).tobytes()
+            sought, circles = runs[entries], all_circles[entries]
+            found += [(row, shared, each, sought[circles == each], sought[circles < each]) for each in set(circles)]
+        if found:
+            rows, *columns = map(list, zip(*found))
+            columns = [*batch.select([*_STRETCH, "text", "uncut"]).take(rows).columns, *map(pa.array, columns, _PROBE)]
+            yield pa.record_batch(columns, [*_STRETCH, "text", "uncut", "shared", "circle", "sought", "tried"])
 
 
 class _Stretch:
     """The tokens of a stretch, and where they lie in its document."""
 
     def __init__(self, document: tuple[int, int], tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        self.document, self.tokens = document, tokens.tolist()
-        self.distinct = set(self.tokens)
+        self.document, self.tokens = document, tokens
         self._starts, self._ends = starts, ends
 
     def span(self, tokens: range, removed: bool) -> tuple:
         return *self.document, int(self._starts[tokens[0]]), int(self._ends[tokens[-1]]), removed
 
 
-def _try_holders(own: _Stretch, probe: dict, holders: Iterable[_Stretch], rules: "PassageRules", match: Matcher) -> set:
+class _Block:
+    """Holders in order, laid end to end, with an index from a token and a holder to the places where it stands."""
+
+    def __init__(self, holders: list[_Stretch]):
+        self.holders, self.sizes = holders, np.array([len(holder.tokens) for holder in holders])
+        self.offsets, self.holder = offsets_of(self.sizes), np.repeat(np.arange(len(holders)), self.sizes)
+        tokens = np.concatenate([holder.tokens for holder in holders])
+        order = np.argsort(tokens)
+        new_token = run_heads(tokens[order])
+        number = (new_token.cumsum() - 1) << 32
+        self._tokens, self._places = tokens[order[new_token]], np.sort(number + order) - number
+        keys = number + self.holder[self._places]
+        new_entry = run_heads(keys)
+        self._entries, self._firsts = keys[new_entry], np.append(np.flatnonzero(new_entry), len(keys))
+        self.repeats = Repeats(self._places, new_entry)
+
+    def entries(self, tokens: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each holder in [first, end) of each token: the token's place in the list, the holder and its entry."""
+        number = np.searchsorted(self._tokens[:-1], tokens)
+        low, high = (np.searchsorted(self._entries, (number << 32) + holder) for holder in (first, end))
+        token, entry = _ranges(low, (high - low) * (self._tokens[number] == tokens))
+        return token, self._entries[entry] & 0xFFFFFFFF, entry
+
+    def counts(self, entries: np.ndarray) -> np.ndarray:
+        return self._firsts[entries + 1] - self._firsts[entries]
+
+    def places(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All places of some entries, each with the number of its entry in the list."""
+        owner, at = _ranges(self._firsts[entries], self.counts(entries))
+        return owner, self._places[at]
+
+    def turns(self, own: _Stretch, sought: np.ndarray, tried: np.ndarray) -> Iterator[np.ndarray]:
+        """The holders in earlier documents that have a sought token and no tried one, some at a time."""
+        earlier = bisect_left(self.holders, own.document, key=lambda holder: holder.document)
+        weight = np.arange(earlier) * len(own.tokens)
+        for rows in run_slices(run_heads((weight - _FIRST_TURN_TOKENS) // _TURN_TOKENS)):
+            chosen = np.zeros(earlier, bool)
+            chosen[self.entries(sought, rows.start, rows.stop)[1]] = True
+            if len(tried) and chosen.any():
+                chosen[self.entries(tried, rows.start, rows.stop)[1]] = False
+            if chosen.any():
+                yield chosen
+
+
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in some ranges, each after the number of its range."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, (firsts + counts - counts.cumsum())[owner] + np.arange(len(owner))
+
+
+def _matches(
+    own: _Stretch, bound: MatchBound, block: _Block, chosen: np.ndarray, uncut: np.ndarray, match: Matcher
+) -> np.ndarray:
+    """The parts that match the chosen holders, as ``similar_parts`` gives them, with places counted in each holder."""
+    among = np.flatnonzero(chosen)
+    here, holder, entry = block.entries(own.tokens, among[0], among[-1] + 1)
+    chosen = chosen & (np.bincount(holder, minlength=len(chosen)) >= bound.fewest_shared)
+    if not chosen.any():
+        return np.empty((5, 0), np.int64)
+    chosen &= np.bincount(holder[uncut[here]], minlength=len(chosen)) > 0
+    pairs = np.bincount(holder, block.counts(entry), len(chosen))
+    periodic = chosen & (pairs > _PAIRS_PER_TOKEN * (len(own.tokens) + block.sizes[: len(chosen)]))
+    kept = (chosen & ~periodic)[holder]
+    owner, there = block.places(entry[kept])
+    runs = common_runs(here[kept][owner], there, block.holder, bound.repeats, block.repeats)
+    parts = similar_parts(runs, bound.repeats, block.repeats, block.offsets, uncut, bound.rules)
+    as_sets = [
+        (at, mine.start, mine.stop, theirs.start, theirs.stop)
+        for at in np.flatnonzero(periodic)
+        for mine, theirs in match(own.tokens.tolist(), block.holders[at].tokens.tolist())
+    ]
+    return np.concatenate([parts, np.array(as_sets, np.int64).reshape(-1, 5).T], 1)
+
+
+def _try_holders(own: _Stretch, probe: dict, block: _Block, rules: "PassageRules", match: Matcher) -> Iterator[tuple]:
     """Verify a stretch against each earlier holder that may cut more. Those with a tried token are met elsewhere."""
-    tokens, sought, tried, found = np.array(own.tokens), set(probe["sought"]), set(probe["tried"]), set()
-    shared = np.frombuffer(probe["shared"], bool) & ~np.isin(tokens, probe["tried"])
-    uncut = shared & np.frombuffer(probe["uncut"], bool)
-    wanted = set(tokens[uncut].tolist())
-    for holder in holders:
-        if holder.document >= own.document:
-            break
-        lacks = holder.distinct.isdisjoint
-        if lacks(sought) or lacks(wanted) or not lacks(tried):
-            continue
-        parts = [(here, there) for here, there in match(own.tokens, holder.tokens) if uncut[here[0] : here.stop].any()]
-        for here, there in parts:
-            found |= {own.span(here, True), holder.span(there, False)}
-            uncut[here.start : here.stop] = False
-        if parts:
-            if next(telling_tokens(tokens, shared + 1, uncut, rules), None) is None:
+    sought, tried, bound = np.array(probe["sought"], np.int64), np.array(probe["tried"], np.int64), None
+    for chosen in block.turns(own, sought, tried):
+        if bound is None:
+            shared = np.frombuffer(probe["shared"], bool) & ~np.isin(own.tokens, tried)
+            bound, uncut = MatchBound(own.tokens, rules), shared & np.frombuffer(probe["uncut"], bool)
+        parts = _matches(own, bound, block, chosen, uncut, match)
+        while parts.size:
+            before = offsets_of(uncut)
+            parts = parts[:, before[parts[2]] > before[parts[1]]]
+            if not parts.size:
                 break
-            wanted = set(tokens[uncut].tolist())
-    return found
+            first = parts[0].min()
+            holder, taken, parts = block.holders[first], parts[1:, parts[0] == first], parts[:, parts[0] != first]
+            if np.isin(own.tokens[uncut], holder.tokens).any():
+                for low, high, their_low, their_high in taken.T.tolist():
+                    yield from (own.span(range(low, high), True), holder.span(range(their_low, their_high), False))
+                    uncut[low:high] = False
+                if not bound.ends(shared, uncut).any():
+                    return
 
 
 def _search(batches: Iterator[pa.RecordBatch], rules: "PassageRules", match: Matcher) -> Iterator[pa.RecordBatch]:
     """Each block brings its holders in order, and then the stretches that look for its tokens."""
-    current, holders, overhang = None, {}, rules.shingle_words - 1
+    current, holders, block, overhang = None, {}, None, rules.shingle_words - 1
     for batch, texts, words in _with_words(batches):
         tokens, found = words.shingles(rules.shingle_words).view(np.int64), set()
         for at, row in enumerate(batch.drop_columns("text").to_pylist()):
@@ -230,11 +396,12 @@ def _search(batches: Iterator[pa.RecordBatch], rules: "PassageRules", match: Mat
             places = words.starts[low:high] + shift, words.ends[low + overhang : high] + shift
             stretch = _Stretch((row["id_key"], row["text_key"]), tokens[low : high - overhang], *places)
             if current != (row["circle"], row["block"]):
-                current, holders = (row["circle"], row["block"]), {}
+                current, holders, block = (row["circle"], row["block"]), {}, None
             if row["tried"] is None:
                 holders[stretch.document, row["start"]] = stretch
-            else:
-                found |= _try_holders(stretch, row, holders.values(), rules, match)
+            elif holders:
+                block = block or _Block(list(holders.values()))
+                found.update(_try_holders(stretch, row, block, rules, match))
         if found:
             yield pa.record_batch(list(map(list, zip(*found))), schema=_SPANS)
 
@@ -245,15 +412,15 @@ def near_repeats(stretches: DataFrame, rules: "PassageRules", match: Matcher) ->
     A token's ``circle`` is the min-hash of its holders. Tokens with much the same holders are thus looked up together,
     and the texts of a family travel once for all of them.
     """
-    held, uncut = _of_kind(stretches, HELD), _of_kind(stretches, UNCUT)
-    held_tokens, uncut_tokens = (_runs(side, rules.shingle_words, True).drop("low", "high") for side in (held, uncut))
-    counts = held_tokens.groupBy("run").agg(F.count("*").alias("holders"), F.min(F.hash(*_STRETCH)).alias("circle"))
-    shared = selective_join(uncut_tokens, materialize(counts.where("holders > 1")), ["run"])
-    in_one_list = F.sort_array(F.collect_set(F.struct("run", "holders", "circle")))
-    counted = uncut.join(shared.groupBy(*_STRETCH).agg(in_one_list.alias("shared")), _STRETCH)
+    lots = stretches.where(F.col("kind").isin(HELD, UNCUT)).withColumn("circle", F.hash(*_STRETCH))
+    tallied = partial(_tallies, width=rules.shingle_words, buckets=buckets_for(stretches))
+    tallies = lots.select("lot", "kind", "text", "circle").mapInArrow(tallied, TALLIES)
+    counted = after_counts(_of_kind(stretches, UNCUT, "uncut", "lot"), tallies)
     schema = "text binary, uncut binary, shared binary, circle int, sought array<long>, tried array<long>"
     probes = materialize(counted.mapInArrow(partial(_probes, rules=rules), f"{_STRETCHES}, {schema}"))
 
+    held = _of_kind(stretches, HELD)
+    held_tokens = _distinct_runs(held, rules.shingle_words)
     sought = materialize(probes.select(F.explode("sought").alias("run"), "circle").distinct())
     members = materialize(selective_join(held_tokens, sought, ["run"]).drop("run").distinct())
     sizes = materialize(members.groupBy("circle").agg(F.ceil(F.count("*") / BLOCK_HOLDERS).alias("blocks")))

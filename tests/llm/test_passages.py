@@ -4,7 +4,11 @@ from collections import defaultdict
 import numpy as np
 
 from reshelve.llm import stretches
+from reshelve.llm.alignments import Repeats, common_runs, similar_parts
+from reshelve.llm.frames import keyed_texts
 from reshelve.llm.passages import PassageRules, compact_windows, matching_parts, remove_repeated_passages
+from reshelve.llm.shingle_counts import TALLIES, after_counts, tally
+from reshelve.storage.scratch import materialize
 from tests.llm.corpus import frame, odd_rows, prose, words
 from tests.support import rows_of
 
@@ -100,5 +104,70 @@ def test_the_shortest_and_least_similar_copies_are_nearly_all_cut(spark):
     assert min(cut) >= 2000 and len(cut) >= 1990
 
 
+def test_a_family_below_the_threshold_is_not_verified_pair_by_pair(spark):
+    def filled_in(n):
+        values = {at: f"slot{at}-{(n + n // 60 * (at // 15)) % 60}" for at in range(7, 150, 15)}
+        return [values.get(at, word) for at, word in enumerate(words("form", 150))]
+
+    def counted(own, other):
+        calls.add(1)
+        return matching_parts(own, other, rules)
+
+    rules, calls = PassageRules(), spark.sparkContext.accumulator(0)
+    # Made-up forms. Each value also stands in a second form, so every shingle is shared and yet no two forms match.
+    forms = [filled_in(n) for n in range(120)]
+    forms += [[*forms[119][:70], "changed", *forms[119][71:]]]
+    forms += [[word if at % 35 != n % 35 else f"edit{n}" for at, word in enumerate(words("f", 300))] for n in range(70)]
+    docs = frame(spark, enumerate(map(" ".join, forms)))
+    marks = f"explode(array({stretches.SHARED}, {stretches.LATER})) as mark"
+    marked = keyed_texts(docs).selectExpr("id_key", "text_key", "0L as start", "bigint(length(text)) as end", marks)
+    found = rows_of(stretches.near_repeats(materialize(stretches.cut_stretches(docs, marked, rules)), rules, counted))
+    tokens = [[tuple(form[at : at + 5]) for at in range(len(form) - 4)] for form in forms]
+    copies = {n for n, own in enumerate(tokens) if any(any(matching_parts(own, other, rules)) for other in tokens[:n])}
+    assert {row["id_key"] for row in found if row["removed"]} == copies and min(copies) == 120
+    assert calls.value < len(forms)
+
+
+def test_verifying_many_texts_at_once_gives_the_parts_of_each_pair():
+    def variant(base):
+        tokens = list(base)
+        for _ in range(rng.randint(0, 8)):
+            at, start = rng.randrange(len(tokens)), rng.randrange(len(base))
+            repeated, new = base[start : start + rng.randint(0, 20)], rng.choices(range(1000, 1020), k=5)
+            tokens[at : at + rng.randint(0, 6)] = rng.choice([repeated, new])
+        return tokens
+
+    rng, rules = random.Random(1), PassageRules(min_words=14)
+    for _ in range(200):
+        base = rng.choices(range(rng.choice([10, 100, 1000])), k=80)
+        own, *others = (variant(base) for _ in range(7))
+        text, joined = np.repeat(np.arange(6), list(map(len, others))), np.concatenate(others)
+        repeats = Repeats.of(np.array(own)), Repeats.of(joined + 10_000 * text)
+        runs = common_runs(*np.nonzero(np.array(own)[:, None] == joined), text, *repeats)
+        parts = similar_parts(runs, *repeats, np.searchsorted(text, range(6)), np.ones(len(own), bool), rules)
+        assert sorted(parts.T.tolist()) == sorted(
+            [n, here.start, here.stop, there.start, there.stop]
+            for n, other in enumerate(others)
+            for here, there in matching_parts(own, other, rules)
+        )
+
+
+def test_lots_learn_the_holders_of_the_shared_runs_that_they_ask_for(spark):
+    rng = np.random.default_rng(2)
+    runs = rng.choice(rng.integers(-(2**63), 2**63, 300), (5, 100))
+    circles = rng.integers(99, size=(5, 100), dtype=np.int32)
+    held, asked = rng.random((2, 5, 100)) < 0.7
+    lots = [tally(lot, 7, *columns) for lot, columns in enumerate(zip(runs, circles, held, asked))]
+    tallies = spark.createDataFrame([row for lot in lots for row in lot.to_pylist()], TALLIES)
+    answers = after_counts(spark.range(0).toDF("lot"), tallies).collect()
+    holders = {run: circles[held & (runs == run)] for run in runs.ravel().tolist()}
+    assert {(lot, *entry) for lot, *lists in answers for entry in zip(*lists)} == {
+        (lot, run, len(holders[run]), holders[run].min())
+        for lot in range(5)
+        for run in runs[lot, asked[lot]].tolist()
+        if len(holders[run]) > 1
+    }
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(frame(spark, []))) == []

@@ -31,7 +31,8 @@ def elect_masters(pending: DataFrame, groups: DataFrame, first_id: int) -> DataF
     return assign_ids(missing, ["fingerprint"], first_id).select("id", "fingerprint", "master_record")
 
 
-def map_to_groups(pending: DataFrame, groups: DataFrame) -> DataFrame:
+def map_to_groups(pending: DataFrame, groups: DataFrame, **join_options) -> DataFrame:
     """Join each pending record to every group with its fingerprint; the group's id becomes ``metarecord``."""
     named = groups.withColumnRenamed("id", "metarecord")
-    return lookup_join(pending.select("source", "fingerprint"), named, "fingerprint", "inner", spread_by="source")
+    records = pending.select("source", "fingerprint")
+    return lookup_join(records, named, "fingerprint", "inner", spread_by="source", **join_options)

@@ -24,12 +24,11 @@ from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
 
 
-def shelf_labels(holdings: DataFrame, merges: DataFrame) -> DataFrame:
-    """The distinct pairs of ``egid`` and ``label``, with the ``record`` that the merges move each to.
+def shelf_labels(pairs: DataFrame, merges: DataFrame) -> DataFrame:
+    """Add to a stored table of distinct pairs of ``egid`` and ``label`` the ``record`` that the merges move each to.
 
     There are far fewer pairs than holdings, so merges and call numbers are resolved on these and joined back once.
     """
-    pairs = materialize(holdings.select("egid", "label").distinct())
     return remap_merged_ids(pairs, "egid", merges, "record", spread_by="label")
 
 
@@ -47,7 +46,8 @@ def call_numbers_build(
     data = Delivery(spark, data_dir)
     with Workspace(spark, out_dir).publish("call_numbers_build") as out:
         first_id = out.start(lambda: next_id(data.table("call_numbers")))
-        labels = shelf_labels(accepted(screen_holdings(data.table("holdings"), site)), data.table("record_merges"))
+        kept = accepted(screen_holdings(data.table("holdings"), site))
+        labels = shelf_labels(materialize(kept.select("egid", "label").distinct()), data.table("record_merges"))
         call_numbers = new_call_numbers(labels, data.table("record_entries"), first_id.result(), site)
         out.write("staged_call_numbers", sort_rows(call_numbers, ["id"]))
     return out.read("staged_call_numbers")
@@ -81,12 +81,14 @@ def orphan_call_numbers_drop(spark: SparkSession, data_dir: Folders, out_dir: st
 def consolidate_call_numbers(out: Draft, data: Delivery, site: Site = SITE) -> None:
     """Stage: write the next call numbers and copies, and the ``changes`` to call numbers that led to them."""
     call_numbers, keys = data.table("call_numbers"), ["label", "record", "owning_lib"]
-    survivors = children_of(final_leads(data.table("record_merges")), "lead_id", live(data.table("record_entries")))
+    # The chains come as one table per pass, and Spark would join each of those to the records separately.
+    chains = materialize(final_leads(data.table("record_merges")))
+    survivors = children_of(chains, "lead_id", live(data.table("record_entries")))
     moved = call_numbers.withColumn("old_record", F.col("record"))
     moved = materialize(remap_merged_ids(moved, "old_record", survivors, "record", spread_by="id"))
     oldest = moved.groupBy(*keys).agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1")
-    judged = lookup_join(moved, oldest.drop("n"), keys, spread_by="id")
-    judged = judged.withColumn("kept_id", F.coalesce("kept_id", "id"))
+    judged = lookup_join(moved, oldest, keys, spread_by="id", counted_by="n").drop("n")
+    judged = materialize(judged.withColumn("kept_id", F.coalesce("kept_id", "id")))
     is_folded = F.col("id") != F.col("kept_id")
     action = F.when(is_folded, "folded").when(F.col("record") != F.col("old_record"), "moved").alias("action")
     out.write("changes", judged.select("id", action, "old_record", "record", "kept_id").dropna(subset="action"))

@@ -47,7 +47,7 @@ def _groups_of_records(final: Delivery) -> DataFrame:
     sizes = members.distinct().groupBy("metarecord").agg(F.count("*").alias("n_members"))
     groups = sizes.join(final.groups().select(F.col("id").alias("metarecord"), "master_record"), "metarecord")
     oldest = members.groupBy(F.col("source").alias("record")).agg(F.min("metarecord").alias("metarecord"))
-    return lookup_join(oldest, groups, "metarecord", spread_by="record", typical_rows=members)
+    return lookup_join(oldest, groups, "metarecord", spread_by="record", counted_by="n_members")
 
 
 def cutover_finish(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:
@@ -66,7 +66,7 @@ def cutover_finish(spark: SparkSession, data_dir: Folders, out_dir: str | None =
     copies = copies.join(lookup_join(loans, names, "usr", spread_by="id", stored=True), "id", "left")
 
     records = final.table("call_numbers").where(F.col("id") != NO_ID).select(F.col("id").alias("call_number"), "record")
-    grouped = lookup_join(records, _groups_of_records(final), "record", spread_by="call_number")
-    return lookup_join(copies, grouped, "call_number", spread_by="id", typical_rows=own).select(
+    grouped = lookup_join(records, _groups_of_records(final), "record", spread_by="call_number", stored=True)
+    return lookup_join(copies, grouped, "call_number", spread_by="id", stored=True, typical_rows=own).select(
         "hseq", "barcode", "call_number", "record", "metarecord", "master_record", "n_members", "borrower", "due_date"
     )

@@ -10,7 +10,7 @@ from reshelve.operators.joins import lookup_join
 from reshelve.operators.links import cascade_delete, children_of, link_call_numbers, remap_merged_ids
 from reshelve.operators.lookups import check_unique, worksheet
 from reshelve.operators.numbering import assign_ids, next_id
-from reshelve.operators.screening import accepted, keep_unique, live
+from reshelve.operators.screening import accepted, is_accepted, keep_unique, live
 from reshelve.operators.shaping import (
     append_aligned,
     assign_columns,
@@ -73,13 +73,22 @@ def _screen_items(out: Draft, data: Delivery, site: Site) -> DataFrame:
     return kept.drop("bad_price", "l_price", "bad_date", "l_create_date", "legacy_location")
 
 
+def _shelves_and_pairs(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In one pass: the ``name`` of each shelf in use, and ``n_kept`` for each egid and label of the kept holdings."""
+    grouped = holdings.groupingSets([["shelf"], ["egid", "label"]], "shelf", "egid", "label")
+    is_pair = F.grouping("shelf") == 1
+    counts = materialize(grouped.agg(is_pair.alias("is_pair"), F.count_if(is_accepted()).alias("n_kept")))
+    names = counts.where(F.col("shelf").isNotNull()).select(F.col("shelf").alias("name"))
+    return names, counts.where(F.col("is_pair") & (F.col("n_kept") > 0)).select("egid", "label", "n_kept")
+
+
 def _link_items(items: DataFrame, shelves: DataFrame, labels: DataFrame, site: Site) -> DataFrame:
     """Give each item the ``location`` of its shelf, and the ``record`` and ``call_number`` of its egid and label."""
     locations = shelves.select(F.col("name").alias("shelf"), F.col("location_id").alias("location"))
     # An item without a label still has a record. Inside a list, a null label equals another.
     boxed = {"boxed_label": F.array("label")}
-    links = labels.withColumns(boxed).select("egid", *boxed, "record", "call_number")
-    linked = lookup_join(items.withColumns(boxed), links, ["egid", *boxed], spread_by="hseq")
+    links = labels.withColumns(boxed).select("egid", *boxed, "record", "call_number", "n_kept")
+    linked = lookup_join(items.withColumns(boxed), links, ["egid", *boxed], spread_by="hseq", counted_by="n_kept")
     shelved = lookup_join(linked, locations, "shelf", spread_by="hseq", stored=True, typical_rows=items)
     return shelved.fillna({"location": site.default_location, "call_number": NO_ID})
 
@@ -90,13 +99,13 @@ def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
     first_call_number = out.start(lambda: next_id(data.table("call_numbers")))
     first_shelf = out.start(lambda: first_free_shelf_id(data.shelves(), site))
     kept = _screen_items(out, data, site)
+    numbered = out.start(lambda: assign_ids(kept, ["hseq"], first_copy.result()))
 
     # A shelf that only duplicates stand on is created too: staff will put those items there once they are relabelled.
-    names = out.read("screened", "kept", "duplicates").select(F.col("shelf").alias("name")).dropna()
+    names, pairs = _shelves_and_pairs(out.read("screened", "kept", "duplicates"))
     owner = {"owning_lib": site.library}
     shelves = out.start(lambda: build_dimension(names, ["name"], owner, first_shelf.result(), "location_id"))
-    numbered = out.start(lambda: assign_ids(kept, ["hseq"], first_copy.result()))
-    labels = shelf_labels(kept, data.table("record_merges"))
+    labels = materialize(shelf_labels(pairs, data.table("record_merges")))
     call_numbers = new_call_numbers(labels, data.table("record_entries"), first_call_number.result(), site)
 
     out.write("staged_call_numbers", call_numbers)

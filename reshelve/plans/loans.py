@@ -165,11 +165,16 @@ def loan_precheck(spark: SparkSession, data_dir: Folders, site: Site = SITE) ->
 def _judge_against_target(requests: DataFrame, data: Delivery) -> DataFrame:
     """Resolve each request to its ``usr`` and ``target_copy``, and refuse those that the target could not accept."""
     on_loan = data.table("circulations").where(F.col("checkin_time").isNull()).select("target_copy").distinct()
-    copies = flag_matches(live(data.table("copies")).select("id", "barcode"), "id", on_loan, "on_loan", spread_by="id")
+    copies = live(data.table("copies")).select("id", "barcode")
     cards = data.cards().select("usr", "barcode").toDF("id", "patron_barcode")
     sole_id = F.when(F.min("id") == F.max("id"), F.min("id"))
     users = key_counts(cards, "patron_barcode", sole_id.alias("usr")).withColumnRenamed("n_rows", "n_cards")
-    items = key_counts(copies, "barcode", sole_id.alias("target_copy"), F.bool_or("on_loan").alias("on_loan"))
+
+    # Requests are counted along with the copies, so that only the barcodes that both have are stored and joined.
+    mentions = union_all([copies, requests.select("barcode", F.lit(True).alias("requested"))])
+    measures = [F.count("requested").alias("n_requests"), F.min("id").alias("oldest"), sole_id.alias("target_copy")]
+    items = key_counts(mentions, "barcode", *measures).where("n_requests > 0 AND n_requests < n_rows")
+    items = flag_matches(items, "oldest", on_loan, "on_loan", spread_by="oldest").drop("oldest", "n_requests")
 
     loans = lookup_join(requests, users, "patron_barcode")
     loans = lookup_join(loans, items, "barcode", typical_rows=requests)

@@ -22,7 +22,7 @@ def group_records(out: Draft, data: Delivery, site: Site = SITE) -> None:
     new_groups = elect_masters(pending, groups, first_id.result())
     out.write("metarecords", append_aligned(groups, new_groups))
     marked = union_all([groups.withColumn("is_new", F.lit(False)), new_groups.withColumn("is_new", F.lit(True))])
-    out.write("added", map_to_groups(pending, marked))
+    out.write("added", map_to_groups(pending, marked, stored=True))
     out.write("metarecord_members", append_aligned(members, out.read("added")))
 
 
@@ -45,7 +45,8 @@ def repair_masters(out: Draft, data: Delivery, site: Site = SITE) -> None:
     out.write("metarecord_members", lookup_join(data.memberships(), qualities, "source", "inner"))
 
     members = out.read("metarecord_members").withColumnRenamed("metarecord", "id")
-    with_masters = lookup_join(members, groups.select("id", "master_record"), "id", "inner", spread_by="source")
+    masters = groups.select("id", "master_record")
+    with_masters = lookup_join(members, masters, "id", "inner", spread_by="source", stored=True)
     remaining = with_masters.groupBy("id").agg(
         F.count("*").alias("n_members"),
         F.bool_or(F.col("source") == F.col("master_record")).alias("has_master"),

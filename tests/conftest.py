@@ -90,6 +90,15 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def computed(monkeypatch) -> list[DataFrame]:
+    """The DataFrames that are written or collected during a test. Each is one pass over the tables behind it."""
+    frames, write, collect = [], DataFrame.write.fget, DataFrame.collect
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: frames.append(df) or write(df)))
+    monkeypatch.setattr(DataFrame, "collect", lambda df: frames.append(df) or collect(df))
+    return frames
+
+
 @pytest.fixture
 def checked_writes(monkeypatch):
     """Check the plan behind every table and file that is written, as that is where most jobs do their work."""

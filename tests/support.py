@@ -52,6 +52,11 @@ def assert_scalable(df) -> None:
     assert not faults, f"{faults} in\n{plan}"
 
 
+def passes_over(table: str, frames: list) -> int:
+    """How many of the frames read the table of this name."""
+    return sum(any(f"/{table}.parquet" in path for path in frame.inputFiles()) for frame in frames)
+
+
 def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
     """The result of a column expression for each value."""
     df = spark.createDataFrame([(value,) for value in values], f"value {data_type}")

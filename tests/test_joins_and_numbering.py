@@ -43,6 +43,17 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, lookup):
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 6
 
 
+def test_a_lookup_with_counts_gives_the_hot_keys_without_a_pass_over_the_rows(spark, skewed, computed):
+    counts = materialize(skewed.groupBy("key").agg(F.count("*").alias("n")))
+    computed.clear()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup_join(skewed, counts, "key", spread_by="id", stored=True, counted_by="n")
+        tasks = tuples_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")))
+    assert [set(frame.inputFiles()) for frame in computed] == [set(counts.inputFiles())]
+    assert max(size for _, size, _ in tasks) < 30_000 / 6
+    assert tuples_of(joined) == tuples_of(skewed.join(counts, "key", "left"), *joined.columns)
+
+
 def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         repeated = skewed.groupBy("key").count().where("count > 1")

@@ -27,7 +27,7 @@ from reshelve.plans.call_numbers import new_call_numbers, shelf_labels
 from reshelve.plans.holdings import copy_defaults, parse_holdings, screen_each, screen_holdings, write_screened
 from reshelve.plans.locations import first_free_shelf_id, map_locations, resolve_shelves
 from reshelve.plans.stages import run_stage, run_stages
-from reshelve.schemas import COPIES
+from reshelve.schemas import COPIES, TABLES
 from reshelve.sources.delivery import Delivery, Folders
 from reshelve.storage.scratch import materialize
 from reshelve.storage.workspace import Draft, Workspace
@@ -115,13 +115,14 @@ def migrate_items(out: Draft, data: Delivery, site: Site) -> None:
 
 
 def replace_items(out: Draft, data: Delivery, site: Site) -> None:
-    """Stage: replace the library's copies and shelves, drop the old copies' loans, and add the call numbers."""
+    """Stage: replace the library's copies and shelves, drop the loans of the ``removed_copies``, add call numbers."""
     copies = data.table("copies")
-    old_copies = copies.where(F.col("circ_lib") == site.library)
+    out.write("removed_copies", copies.where(F.col("circ_lib") == site.library).select("id"))
     out.write("copies", replace_scope(copies, data.table("staged_copies"), "circ_lib", site.library))
     out.write("call_numbers", append_aligned(data.table("call_numbers"), data.table("staged_call_numbers")))
     out.write("copy_locations", replace_scope(data.shelves(), data.table("staged_shelves"), "owning_lib", site.library))
-    out.write("circulations", cascade_delete(data.table("circulations"), "target_copy", old_copies))
+    old_copies = out.read("removed_copies")
+    out.write("circulations", cascade_delete(data.table("circulations"), "target_copy", old_copies, stored=True))
 
 
 def retire_merged_records(out: Draft, data: Delivery, site: Site = SITE) -> None:
@@ -200,7 +201,7 @@ def item_publish(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
         return counts.select(F.lit(table).alias("table_name"), "*")
 
     written = {table: version.read(table) for version in (replaced, retired) for table in version.tables}
-    return union_all(account_for(table, after) for table, after in written.items())
+    return union_all(account_for(table, after) for table, after in written.items() if table in TABLES)
 
 
 def library_purge(spark: SparkSession, data_dir: Folders, out_dir: str | None = None, site: Site = SITE) -> DataFrame:

@@ -35,10 +35,18 @@ _NEW_IDS = {
 
 def _changes(before: Delivery, versions: Mapping[str, Version], site: Site) -> dict[tuple[str, str], DataFrame]:
     """The rows for each (table, action), in an order in which no step leaves an item or a group without its parent."""
-    staged, groups = versions["item_migration"], versions["metarecord_grouping"]
-    old_copies = before.table("copies").where(F.col("circ_lib") == site.library)
-    old_loans = children_of(before.table("circulations").select("id", "target_copy"), "target_copy", old_copies)
+    staged, replaced, groups = versions["item_migration"], versions["item_publish"], versions["metarecord_grouping"]
+    # The stages say which copies went and where the new groups start, unless an earlier release published them.
+    if "removed_copies" in replaced.tables:
+        old_copies = replaced.read("removed_copies")
+    else:
+        old_copies = before.table("copies").where(F.col("circ_lib") == site.library)
+    first_new_group = groups.notes.get("first_new_id") or next_id(before.groups())
+
+    loans = before.table("circulations").select("id", "target_copy")
+    old_loans = children_of(loans, "target_copy", old_copies, stored=True)
     retired = versions["merged_records_retire"].read("record_entries").where("deleted")
+    flagged = children_of(live(before.table("record_entries")).select("id"), "id", retired, spread_by="id")
     accounts = versions["patron_migration"].read("accounts", "new")
 
     def owned(name: str) -> DataFrame:
@@ -52,11 +60,11 @@ def _changes(before: Delivery, versions: Mapping[str, Version], site: Site) -> d
         ("copy_locations", "insert"): staged.read("staged_shelves").select(*_SHELF),
         ("call_numbers", "insert"): staged.read("staged_call_numbers"),
         ("copies", "insert"): staged.read("staged_copies").select(*COPIES.names),
-        ("record_entries", "flag"): children_of(live(before.table("record_entries")).select("id"), "id", retired),
+        ("record_entries", "flag"): flagged,
         ("accounts", "insert"): accounts.drop("cards", "addresses"),
         ("cards", "insert"): owned("cards"),
         ("addresses", "insert"): owned("addresses"),
-        ("metarecords", "insert"): groups.read("metarecords").where(F.col("id") >= next_id(before.groups())),
+        ("metarecords", "insert"): groups.read("metarecords").where(F.col("id") >= first_new_group),
         ("memberships", "insert"): groups.read("added").select("metarecord", "source"),
     }
 

@@ -20,6 +20,7 @@ def group_records(out: Draft, data: Delivery, site: Site = SITE) -> None:
     first_id = out.start(lambda: next_id(groups))
     pending = materialize(unmapped_records(data.table("record_entries"), members))
     new_groups = elect_masters(pending, groups, first_id.result())
+    out.notes["first_new_id"] = first_id.result()
     out.write("metarecords", append_aligned(groups, new_groups))
     marked = union_all([groups.withColumn("is_new", F.lit(False)), new_groups.withColumn("is_new", F.lit(True))])
     out.write("added", map_to_groups(pending, marked, stored=True))

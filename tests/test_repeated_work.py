@@ -3,16 +3,20 @@
 All barcodes, cards and loan reports here are made up for the tests.
 """
 
+import json
 import re
+from pathlib import Path
 
 import pytest
 
 from reshelve.plans.call_numbers import call_numbers_consolidate
 from reshelve.plans.items import item_migration
+from reshelve.plans.load_files import target_load_files
 from reshelve.plans.loans import checkout_live_outcomes
 from reshelve.plans.patrons import patron_migration
 from reshelve.storage.scratch import materialize
-from tests.support import passes_over, plan_of, published, tuples_of, write_delivery, write_export
+from reshelve.storage.workspace import MANIFEST
+from tests.support import Stop, passes_over, plan_of, published, stop_at_commit, tuples_of, write_delivery, write_export
 
 
 @pytest.fixture(params=["small", "large"])
@@ -119,3 +123,38 @@ def test_loans_of_repeated_shared_and_missing_barcodes_get_their_reason(spark, t
         (8, "unknown_item", None),
         (9, "unknown_item", None),
     ]
+
+
+@pytest.mark.parametrize("recorded", [True, False])
+def test_load_files_search_the_target_only_for_what_no_stage_recorded(spark, tiny, tmp_path, computed, recorded):
+    copies = [(1, 105), (1, 105), (None, 105), (2, None), (3, 7)]
+    records = [(7, False, "new"), (8, False, None), (8, False, None), (9, True, None)]
+    odd = write_delivery(
+        tmp_path,
+        copies=[{"id": number, "circ_lib": library} for number, library in copies],
+        circulations=[{"id": number, "target_copy": copy} for number, copy in [(4, 1), (4, 1), (5, 2), (6, None)]],
+        record_entries=[dict(zip(["id", "deleted", "fingerprint"], row)) for row in records],
+        record_merges=[{"lead_id": 7, "sub_id": sub} for sub in (8, 9, None)],
+        metarecords=[{"id": 20, "fingerprint": "old"}],
+    )
+    data, out = [odd, tiny], str(tmp_path / "out")
+    with stop_at_commit("metarecord_grouping", after=True), pytest.raises(Stop):
+        target_load_files(spark, data, out)
+    for stage in [] if recorded else ["item_publish", "metarecord_grouping"]:
+        path = Path(published(spark, out, stage).folder, MANIFEST)
+        manifest = json.loads(path.read_text())
+        manifest["tables"].pop("removed_copies", None)
+        path.write_text(json.dumps(manifest | {"notes": {}}))
+
+    computed.clear()
+    lines = target_load_files(spark, data, out)
+    assert passes_over(f"{tmp_path.name}/copies", computed) == (0 if recorded else 2)
+    assert passes_over(f"{tmp_path.name}/metarecords", computed) == (0 if recorded else 1)
+    found = lines.where("table_name = 'metarecords' OR action != 'insert' AND table_name != 'copy_locations'")
+    assert tuples_of(found, "table_name", "line") == [
+        *[("circulations", "4")] * 2,
+        *[("copies", "1")] * 2,
+        ("copies", r"\N"),
+        ("metarecords", "21\tnew\t7"),
+        *[("record_entries", "8")] * 2,
+    ]

patron_account_matches: join names on their halves

Symptom: To find names one typo apart, the job shuffled a hashed row for every character of every name, and all patrons once more to drop repeated rows.
Evidence: On 0.01 GB of input it wrote and read 60 MB of shuffle, 45 MB of that in 2,790,428 name variants; its largest task held 76 MB.
Fix: One typo leaves half of a name intact, so join on halves and compare the names directly; only names that share a half with many accounts still use variants. Repeated patron rows are dropped after the match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 303 -> 308 s, shuffle 0.67 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 114 MB; at 6 GB of input CPU 624 -> 574 s, shuffle 4.03 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.81 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 303 -> 302 MB; with hot keys, at 1 GB of input CPU 276 -> 267 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 114 MB.

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from reshelve.operators.joins import lookup_join
 from reshelve.storage.scratch import materialize
 
+# Texts that share a half are compared directly up to this many partners. Larger groups are joined on their variants.
+MAX_DIRECT_PARTNERS = 64
+
 
 def closest_entry(texts: DataFrame, column: str, dictionary: DataFrame, max_distance: int) -> DataFrame:
     """Add to distinct texts the nearest entry of a short, single-column dictionary, as ``suggestion`` and ``distance``.
@@ -31,12 +34,10 @@ def _deletion_variants(texts: DataFrame, block: str, column: str, handle: str) -
     return positions.select(handle, F.xxhash64(block, shortened).alias("_variant"))
 
 
-def within_one_edit(left: DataFrame, right: DataFrame, block: str, left_text: str, right_text: str) -> DataFrame:
-    """The pairs of rows that agree in ``block`` and whose texts are at most one edit apart, with their ``distance``.
+def _pairs_by_variants(left: DataFrame, right: DataFrame, block: str, left_text: str, right_text: str) -> DataFrame:
+    """The pairs in a block whose texts hash alike when at most one code point is left out of each.
 
-    Such texts become equal when at most one code point is left out of each, so the join is on those variants. Its work
-    grows with the rows and the matches, however large a block is. Only hashes are shuffled per variant; the pairs that
-    they suggest are then checked on the texts. Each side should hold a text only once per block.
+    This suggests few false pairs however similar the texts are, but shuffles a row for every code point.
     """
     left = materialize(left.withColumn("_left", F.xxhash64(block, left_text)))
     right = materialize(right.withColumn("_right", F.xxhash64(block, right_text)))
@@ -44,5 +45,49 @@ def within_one_edit(left: DataFrame, right: DataFrame, block: str, left_text: st
     right_variants = _deletion_variants(right, block, right_text, "_right").hint("merge")
     suggested = _deletion_variants(left, block, left_text, "_left").join(right_variants, "_variant")
     pairs = suggested.drop("_variant").distinct().join(left, "_left").join(right, ["_right", block])
-    measured = pairs.drop("_left", "_right").withColumn("distance", F.levenshtein(left_text, right_text, 1))
-    return measured.where(F.col("distance") >= 0)
+    return pairs.drop("_left", "_right")
+
+
+def _halves(texts: DataFrame, block: str, column: str) -> DataFrame:
+    """Each text with its first and with its last ``_half``.
+
+    The longer text of a pair sets the size of the halves, so a text is also cut as if it were one code point longer.
+    Sizes are rounded down to even numbers, which makes both cuts the same for most texts.
+    """
+    text, length = F.col(column), F.length(column)
+    quarters = F.sequence(F.floor(length / 4), F.floor((length + 1) / 4))
+    cut = texts.where(F.col(block).isNotNull() & text.isNotNull()).withColumn("_quarter", F.explode(quarters))
+    size = 2 * F.col("_quarter").cast("int")
+    return cut.withColumn("_half", F.explode(F.array(F.left(text, size), F.right(text, size)))).drop("_quarter")
+
+
+def _split_off_crowded(
+    halves: DataFrame, crowded: DataFrame, keys: list[str], **join_options
+) -> tuple[DataFrame, DataFrame]:
+    """The halves that are not ``crowded``, and the texts with a half that is."""
+    found = lookup_join(halves, crowded, keys, stored=True, **join_options)
+    is_crowded = F.col("_partners").isNotNull()
+    return found.where(~is_crowded).drop("_partners"), found.where(is_crowded).drop("_partners", "_half").distinct()
+
+
+def within_one_edit(left: DataFrame, right: DataFrame, block: str, left_text: str, right_text: str) -> DataFrame:
+    """The pairs of rows that agree in ``block`` and whose texts are at most one edit apart, with their ``distance``.
+
+    One edit leaves the first or the last half of a text intact, so the join is on halves, and the pairs that they
+    suggest are checked on the texts. Where many texts share a half, these are joined on their deletion variants
+    instead. The work thus grows with the rows and the matches, however large a block is. Each side should hold a text
+    only once per block.
+    """
+    left_halves = _halves(materialize(left), block, left_text)
+    right_halves = _halves(materialize(right), block, right_text)
+    keys = ["_half", block]
+    sizes = right_halves.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    crowded = materialize(sizes.where(F.col("_partners") > MAX_DIRECT_PARTNERS))
+    sparse_left, crowded_left = _split_off_crowded(left_halves, crowded, keys)
+    sparse_right, crowded_right = _split_off_crowded(right_halves, crowded, keys, counted_by="_partners")
+
+    # As with the variants, Spark underestimates the size of the halves.
+    by_halves = sparse_left.join(sparse_right.hint("merge"), keys).drop("_half")
+    pairs = by_halves.unionByName(_pairs_by_variants(crowded_left, crowded_right, block, left_text, right_text))
+    measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, 1))
+    return measured.where(F.col("distance") >= 0).distinct()

@@ -95,7 +95,7 @@ def patron_account_matches(spark: SparkSession, data_dir: Folders) -> DataFrame:
         F.min("distance").alias("distance"),
         F.sum("n").alias("n_candidates"),
     )
-    return lookup_join(patrons.distinct(), best, keys, "inner", spread_by="row_no").drop(*keys)
+    return lookup_join(patrons, best, keys, "inner", spread_by="row_no").distinct().drop(*keys)
 
 
 def near_title_matches(spark: SparkSession, data_dir: Folders, threshold: float = TITLE_SIMILARITY) -> DataFrame:

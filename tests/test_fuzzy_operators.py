@@ -1,16 +1,18 @@
 """Clusters, chains, edit distance and set similarity against comparing everything. All inputs are made up."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from reshelve.operators import graph, set_similarity
+from reshelve.operators import graph, set_similarity, spelling
 from reshelve.operators.graph import cluster_by_shared_keys, follow_pointers
 from reshelve.operators.set_similarity import most_similar_sets
 from reshelve.operators.spelling import closest_entry, within_one_edit
+from reshelve.plans.duplicates import patron_account_matches
 from tests.brute_force.duplicates import best_partners, clusters, edit_distance
-from tests.support import tuples_of
+from tests.support import tuples_of, write_delivery
 
 
 def test_clusters_span_partitions_paths_and_hubs(spark, as_if_large, monkeypatch):
@@ -62,6 +64,44 @@ def test_all_pairs_within_one_edit_are_found_inside_their_block(spark):
     assert tuples_of(pairs) == sorted(pair for pair in measured if pair[3] <= 1)
 
 
+@pytest.mark.parametrize("direct_partners", [0, 3, 10_000])
+def test_an_edit_is_found_at_every_place_in_texts_of_every_length(spark, monkeypatch, as_if_large, direct_partners):
+    monkeypatch.setattr(spelling, "MAX_DIRECT_PARTNERS", direct_partners)
+    words = ["aé😀defghijklmn"[:length] for length in range(15)]
+    edits = [("", 1), ("x", 1), ("x", 0), ("xx", 1)]
+    edited = {word[:at] + new + word[at + gone :] for word in words for at in range(15) for new, gone in edits}
+    left, right = ([(None, "aé"), (1, None), *((1, text) for text in sorted(side))] for side in (words, edited))
+    sides = spark.createDataFrame(left, "block int, a string"), spark.createDataFrame(right, "block int, b string")
+    measured = [(1, a, b, edit_distance(a, b)) for a in words for b in edited]
+    assert tuples_of(within_one_edit(*sides, "block", "a", "b")) == sorted(pair for pair in measured if pair[3] <= 1)
+
+
+def test_only_texts_that_share_a_half_with_many_are_expanded_into_variants(spark):
+    numbered = [f"visitor number {number:03d}" for number in range(200)]
+    texts = spark.createDataFrame([(1, text) for text in [*numbered, "a text of its own"]], "block int, a string")
+    with patch.object(spelling, "_deletion_variants", wraps=spelling._deletion_variants) as expand:
+        pairs = within_one_edit(texts, texts.toDF("block", "b"), "block", "a", "b")
+    assert [call.args[0].count() for call in expand.call_args_list] == [200, 200]
+    assert pairs.count() == 200 * (1 + 1 + 9 + 9) + 1
+
+
+def test_account_matches_skip_null_keys_and_count_repeated_rows(spark, tmp_path):
+    # These people are made up for the test.
+    people = [(1, "Oak", "9"), (1, "Oak", "9"), (2, " OAKS", "9"), (3, None, "9"), (4, "Oak", None), (5, "Oak", "")]
+    data = write_delivery(
+        tmp_path,
+        patrons=[
+            {"row_no": at, "last_name": name, "first_name": "Al", "postal_code": code} for at, name, code in people
+        ],
+        accounts=[
+            {"id": at, "family_name": name, "first_given_name": "Al", "addresses": [None, {"post_code": code}]}
+            for at, name, code in people
+        ],
+    )
+    assert tuples_of(patron_account_matches(spark, data)) == [(1, 1, 0, 3), (2, 2, 0, 3)]
+    assert tuples_of(patron_account_matches(spark, [write_delivery(tmp_path / "empty", accounts=[]), data])) == []
+
+
 def test_the_closest_entry_is_the_lowest_among_equals(spark):
     texts, entries = short_texts(3), short_texts(4)[::25]
     dictionary = spark.createDataFrame([(entry,) for entry in [None, *entries, *entries]], "name string")
